@@ -42,8 +42,11 @@ def rating_summary(catalog: DataFrame) -> DataFrame:
 
 
 def _with_overall(per_label: DataFrame, **stats) -> DataFrame:
-    overall = per_label.agg(*[expr.alias(name) for name, expr in stats.items()])
-    return per_label.join(F.broadcast(overall), how="cross")
+    """Add statistics over all rows of a small per-label table to each of its rows.
+
+    Each statistic is an uncorrelated scalar subquery: computed once, then used as a constant.
+    """
+    return per_label.withColumns({name: per_label.select(expr).scalar() for name, expr in stats.items()})
 
 
 def films_by_decade(catalog: DataFrame) -> DataFrame:
@@ -93,19 +96,19 @@ def modal_genre(catalog: DataFrame) -> DataFrame:
 def runtime_box(catalog: DataFrame) -> DataFrame:
     """Runtime quartiles, whiskers at the extreme values within 1.5 IQR, and the outliers."""
     runtimes = catalog.where(F.col("titre_duree").isNotNull())
-    stats = runtimes.agg(F.percentile("titre_duree", F.lit(0.25)).alias("q1"),
-                         F.percentile("titre_duree", F.lit(0.5)).alias("median"),
-                         F.percentile("titre_duree", F.lit(0.75)).alias("q3"))
-    stats = (stats.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
-             .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     d = F.col("titre_duree")
-    inside = (d >= F.col("_lo")) & (d <= F.col("_hi"))
-    box = runtimes.join(F.broadcast(stats), how="cross").groupBy("q1", "median", "q3").agg(
-        F.min(F.when(d >= F.col("_lo"), d)).alias("lower_whisker"),
-        F.max(F.when(d <= F.col("_hi"), d)).alias("upper_whisker"),
+    quartiles = runtimes.select(
+        F.percentile(d, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).scalar()
+    q1, median, q3 = quartiles[0], quartiles[1], quartiles[2]
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    inside = (d >= lo) & (d <= hi)
+    # Outlier ids are the rows outside the fences: the only list this report returns.
+    return runtimes.agg(
+        q1.alias("q1"), median.alias("median"), q3.alias("q3"),
+        F.min(F.when(d >= lo, d)).alias("lower_whisker"),
+        F.max(F.when(d <= hi, d)).alias("upper_whisker"),
         F.count_if(~inside).alias("outliers"),
         F.sort_array(F.collect_list(F.when(~inside, F.col("titre_id")))).alias("outlier_ids"))
-    return box
 
 
 def runtime_box_by_decade(catalog: DataFrame) -> DataFrame:
@@ -167,3 +170,28 @@ def top_countries_rating(catalog: DataFrame, top: int = 10) -> DataFrame:
     """As :func:`top_countries`, with the countries' mean rating."""
     ranked = top_k(country_counts(catalog), [F.col("films").desc(), F.col("country")], top)
     return ranked.select("rank", "country", "films", "mean_rating")
+
+
+def approx_quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int = 10000,
+                     value_name: str = "value") -> DataFrame:
+    """Approximate quantiles of a column, one row per ``q``.
+
+    ``percentile_approx`` keeps a mergeable sketch per partition, so the work is one pass
+    with a partial aggregation; the rank error is at most ``1 / accuracy`` of the row count.
+    """
+    sketch = df.where(F.col(column).isNotNull()).agg(
+        F.percentile_approx(column, qs, accuracy).alias("_values"))
+    return sketch.select(F.posexplode("_values").alias("_i", value_name)).select(
+        F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
+        F.col(value_name).cast("bigint").alias(value_name))
+
+
+def approx_distinct_per_group(df: DataFrame, group: str, column: str, rsd: float = 0.005,
+                              value_name: str = "distinct") -> DataFrame:
+    """Approximate distinct count of ``column`` per group (HyperLogLog++ sketches).
+
+    Sketches are merged map-side, so a hot value or a very large group costs no more than a
+    small one; the relative standard error is ``rsd``.
+    """
+    return (df.where(F.col(group).isNotNull()).groupBy(group)
+            .agg(F.approx_count_distinct(column, rsd).alias(value_name)))

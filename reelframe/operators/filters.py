@@ -67,17 +67,15 @@ def above_quantile(df: DataFrame, column: str, q: float = 0.75,
                    threshold_name: str = "threshold") -> DataFrame:
     """Rows strictly above the column's exact linear-interpolated ``q`` quantile.
 
-    The quantile is a one-row aggregate joined back to every row (a broadcast of one row).
+    The quantile is an uncorrelated scalar subquery: computed once, then a constant filter.
     """
-    threshold = df.agg(F.percentile(F.col(column), F.lit(q)).alias(threshold_name))
-    return (df.join(F.broadcast(threshold), how="cross")
-            .where(F.col(column) > F.col(threshold_name)))
+    threshold = df.select(F.percentile(F.col(column), F.lit(q))).scalar()
+    return df.withColumn(threshold_name, threshold).where(F.col(column) > F.col(threshold_name))
 
 
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """All rows tied for the largest non-null value of ``column``."""
-    top = df.agg(F.max(column).alias("_max"))
-    return df.join(F.broadcast(top), F.col(column) == F.col("_max")).drop("_max")
+    return df.where(F.col(column) == df.select(F.max(column)).scalar())
 
 
 def search_title(features: DataFrame, query: str, max_rows: int = 1) -> DataFrame:

@@ -5,7 +5,7 @@ product over shared terms divided by both norms, 0 when either film has no terms
 rounded to 9 decimals and ties go to the smaller film id. When fewer than ``top`` films share a
 term with a seed, the remaining slots are filled with score 0 by the lowest film ids.
 
-Exact neighbours for *every* film avoid pairing all films that share a frequent term:
+Exact neighbours avoid pairing all films that share a frequent term:
 
 * terms held by at most ``hot_df`` films ("rare" terms) are joined film-to-film, so each
   term contributes at most ``hot_df`` squared pairs;
@@ -13,18 +13,19 @@ Exact neighbours for *every* film avoid pairing all films that share a frequent
   term score ``hot_dot(sig_a, sig_b) / (|a| |b|)``, so within one signature group the best
   partners of any seed are the films of smallest norm. Each group therefore offers only its
   ``top + 1`` smallest-norm films, and each seed signature keeps the ``top + 1`` best of those
-  offers. Together with the rare-term partners this candidate set provably contains the exact
-  top ``top`` (up to ties created by rounding scores to 9 decimals between distinct norms).
+  offers. Together with the rare-term partners this candidate set contains the exact top
+  ``top`` (up to ties created by rounding scores to 9 decimals between distinct norms).
 
-Work is bounded by the rare-term pairs and by signature pairs, never by the square of a hot
-term's film count.
+The approximate variant keeps only the rare-term partners (and the score-0 fill) as
+candidates, which skips the signature pairs entirely; every returned score is still an exact
+cosine, computed from the two films' term lists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.text import terms
@@ -39,103 +40,141 @@ def term_counts(features: DataFrame, key: str = "tmdb_id", text: str = "one_for_
     return exploded.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _norms(tc: DataFrame) -> DataFrame:
-    return tc.groupBy("film").agg(F.sum(F.col("count") * F.col("count")).alias("n2"))
+class TermIndex:
+    """Term counts of the films split into rare and hot terms, with norms and signatures."""
+
+    def __init__(self, features: DataFrame, key: str = "tmdb_id", hot_df: int = 200):
+        self.films = features.select(F.col(key).alias("film")).where(F.col("film").isNotNull()).distinct()
+        self.tc = term_counts(features, key).withColumnRenamed(key, "film")
+        self.norms = self.tc.groupBy("film").agg(F.sum(F.col("count") * F.col("count")).alias("n2"))
+        df = self.tc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+        tagged = self.tc.join(df, "term")
+        self.rare = tagged.where(F.col("df") <= hot_df).drop("df")
+        hot = tagged.where(F.col("df") > hot_df).drop("df")
+        # A film's hot terms as a sorted list of (term, count): equal lists form one group.
+        self.sigs = hot.groupBy("film").agg(
+            F.array_sort(F.collect_list(F.struct("term", "count"))).alias("sig"))
+
+
+def _hot_dot(sig_a: Column, sig_b: Column) -> Column:
+    """Dot product of two signatures (null signatures count as empty)."""
+    lookup = F.map_from_entries(F.coalesce(sig_b, F.array().cast("array<struct<term:string,count:bigint>>")))
+    return F.aggregate(F.coalesce(sig_a, F.array().cast("array<struct<term:string,count:bigint>>")),
+                       F.lit(0).cast("bigint"),
+                       lambda acc, x: acc + x["count"] * F.coalesce(F.try_element_at(lookup, x["term"]),
+                                                                    F.lit(0).cast("bigint")))
+
+
+def _rare_dots(index: TermIndex, seeds: DataFrame) -> DataFrame:
+    """(seed, film, rdot) for pairs sharing at least one rare term."""
+    seed_side = index.rare.join(seeds.select(F.col("seed").alias("film")), "film", "left_semi")
+    return (seed_side.select(F.col("film").alias("seed"), "term", F.col("count").alias("ca"))
+            .join(index.rare.select("film", "term", F.col("count").alias("cb")), "term")
+            .where(F.col("seed") != F.col("film"))
+            .groupBy("seed", "film").agg(F.sum(F.col("ca") * F.col("cb")).alias("rdot")))
+
+
+def _with_hot_dot(pairs: DataFrame, index: TermIndex) -> DataFrame:
+    """Add ``hdot``, the hot-term part of each pair's dot product, from both signatures."""
+    a = index.sigs.select(F.col("film").alias("seed"), F.col("sig").alias("sig_a"))
+    b = index.sigs.select("film", F.col("sig").alias("sig_b"))
+    return (pairs.join(a, "seed", "left").join(b, "film", "left")
+            .withColumn("hdot", _hot_dot(F.col("sig_a"), F.col("sig_b")))
+            .drop("sig_a", "sig_b"))
+
+
+def _signature_pairs(index: TermIndex, seeds: DataFrame, top: int) -> DataFrame:
+    """(seed, film, hdot) candidates from signature groups (see module docstring)."""
+    seed_sig = (index.sigs.join(seeds.select(F.col("seed").alias("film")), "film", "left_semi")
+                .select(F.col("film").alias("seed"), F.col("sig").alias("sig_a")))
+    sig_terms = (index.sigs.select("sig").distinct()
+                 .select("sig", F.explode("sig").alias("e")).select("sig", "e.term", "e.count"))
+    seed_sig_terms = sig_terms.join(seed_sig.select(F.col("sig_a").alias("sig")).distinct(),
+                                    "sig", "left_semi")
+    sig_dots = (seed_sig_terms.select(F.col("sig").alias("sig_a"), "term", F.col("count").alias("ca"))
+                .join(sig_terms.select(F.col("sig").alias("sig_b"), "term", F.col("count").alias("cb")),
+                      "term")
+                .groupBy("sig_a", "sig_b").agg(F.sum(F.col("ca") * F.col("cb")).alias("hdot")))
+    members = index.sigs.select("film", F.col("sig").alias("sig_b")).join(index.norms, "film")
+    offers = top_k_per_group(members, ["sig_b"], [F.col("n2"), F.col("film")], top + 1).drop("rank")
+    best = sig_dots.join(offers, "sig_b").withColumn("_key", F.col("hdot") / F.sqrt("n2"))
+    best = top_k_per_group(best, ["sig_a"], [F.col("_key").desc(), F.col("film")], top + 1)
+    return (seed_sig.join(best.select("sig_a", "film", "hdot"), "sig_a")
+            .where(F.col("seed") != F.col("film")).select("seed", "film", "hdot"))
 
 
-def _fill_and_rank(seeds: DataFrame, positives: DataFrame, films: DataFrame, norms: DataFrame,
-                   top: int) -> DataFrame:
-    """Score positives, add score-0 fill candidates, keep the ``top`` best per seed.
+def _fill(index: TermIndex, seeds: DataFrame, top: int) -> DataFrame:
+    """(seed, film) score-0 fill candidates: the ``2 * top + 1`` lowest film ids.
 
-    ``positives`` holds (seed, film, dot). Fill candidates are the ``2 * top + 1`` lowest film
-    ids, offered to every seed: a bounded side, so the pairing is linear in the seeds.
+    The lowest ids are a bounded constant list (a top-k), exploded next to every seed.
     """
-    scored = (positives
-              .join(norms.select(F.col("film").alias("seed"), F.col("n2").alias("n2_a")), "seed")
-              .join(norms.select("film", F.col("n2").alias("n2_b")), "film")
-              .select("seed", "film", F.round(F.col("dot") / F.sqrt(F.col("n2_a") * F.col("n2_b")),
-                                              SCORE_DECIMALS).alias("score")))
-    lowest = films.select("film").orderBy("film").limit(2 * top + 1)
-    fill = (seeds.select("seed").crossJoin(F.broadcast(lowest))
-            .where(F.col("seed") != F.col("film")).withColumn("score", F.lit(0.0)))
-    both = scored.unionByName(fill).groupBy("seed", "film").agg(F.max("score").alias("score"))
-    ranked = top_k_per_group(both, ["seed"], [F.col("score").desc(), F.col("film")], top)
+    lowest = index.films.orderBy("film").limit(2 * top + 1).select(
+        F.collect_list("film").alias("ids")).scalar()
+    return (seeds.select("seed", F.explode(lowest).alias("film"))
+            .where(F.col("seed") != F.col("film")))
+
+
+def _rank(scored: DataFrame, index: TermIndex, top: int) -> DataFrame:
+    """Turn (seed, film, dot) into cosine scores and keep the ``top`` best per seed."""
+    norms_a = index.norms.select(F.col("film").alias("seed"), F.col("n2").alias("n2_a"))
+    norms_b = index.norms.select("film", F.col("n2").alias("n2_b"))
+    cos = (scored.join(norms_a, "seed", "left").join(norms_b, "film", "left")
+           .select("seed", "film", F.coalesce(F.round(
+               F.col("dot") / F.sqrt(F.col("n2_a") * F.col("n2_b")), SCORE_DECIMALS),
+               F.lit(0.0)).alias("score")))
+    best = cos.groupBy("seed", "film").agg(F.max("score").alias("score"))
+    ranked = top_k_per_group(best, ["seed"], [F.col("score").desc(), F.col("film")], top)
     return ranked.select(F.col("seed").alias("seed_id"), F.col("rank").cast("int"),
                          F.col("film").alias("film_id"), "score")
 
 
-def _prepare(features: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    films = features.select(F.col(key).alias("film")).distinct()
-    tc = term_counts(features, key).withColumnRenamed(key, "film")
-    return films, tc, _norms(tc)
+def _seed_frame(index: TermIndex, seeds: DataFrame | Sequence[int] | None) -> DataFrame:
+    if seeds is None:
+        return index.films.select(F.col("film").alias("seed"))
+    if not isinstance(seeds, DataFrame):
+        seeds = index.films.sparkSession.createDataFrame([(int(s),) for s in seeds], "seed bigint")
+    wanted = seeds.select(F.col(seeds.columns[0]).cast("bigint").alias("film"))
+    return index.films.join(wanted, "film", "left_semi").select(F.col("film").alias("seed"))
 
 
-def similar_films(features: DataFrame, seeds: Sequence[int], top: int = 5,
+def nearest_films(features: DataFrame, seeds: DataFrame | Sequence[int] | None = None,
+                  top: int = 5, hot_df: int = 200, exact: bool = True,
                   key: str = "tmdb_id") -> DataFrame:
-    """Exact ``top`` neighbours of a list of seed films (seeds not in the catalog give nothing).
+    """The ``top`` most similar films of each seed (every film when ``seeds`` is None).
 
-    The seeds' terms are joined to the term index, so each seed costs one pass over the
-    postings of its own terms.
+    Seeds may be a list of ids or a one-column DataFrame of ids; seeds that are not films of
+    ``features`` give no rows. See the module docstring for the exact and approximate modes.
     """
-    films, tc, norms = _prepare(features, key)
-    seed_ids = films.where(F.col("film").isin(list(seeds))).select(F.col("film").alias("seed"))
-    seed_terms = tc.join(seed_ids, tc["film"] == seed_ids["seed"], "left_semi").select(
-        F.col("film").alias("seed"), "term", F.col("count").alias("ca"))
-    dots = (seed_terms.join(tc, "term").where(F.col("film") != F.col("seed"))
-            .groupBy("seed", "film").agg(F.sum(F.col("ca") * F.col("count")).alias("dot")))
-    return _fill_and_rank(seed_ids, dots, films, norms, top)
+    index = TermIndex(features, key, hot_df)
+    seed_df = _seed_frame(index, seeds)
+    rare = _with_hot_dot(_rare_dots(index, seed_df), index).select(
+        "seed", "film", (F.col("rdot") + F.col("hdot")).alias("dot"))
+    candidates = rare
+    if exact:
+        group = (_signature_pairs(index, seed_df, top)
+                 .join(_rare_dots(index, seed_df), ["seed", "film"], "left")
+                 .select("seed", "film", (F.col("hdot") + F.coalesce("rdot", F.lit(0))).alias("dot")))
+        candidates = candidates.unionByName(group)
+        fill = _fill(index, seed_df, top).withColumn("dot", F.lit(0).cast("bigint"))
+    else:
+        fill = _with_hot_dot(_fill(index, seed_df, top), index).select(
+            "seed", "film", F.col("hdot").alias("dot"))
+    return _rank(candidates.unionByName(fill), index, top)
+
+
+def similar_films(features: DataFrame, seeds: DataFrame | Sequence[int], top: int = 5,
+                  key: str = "tmdb_id") -> DataFrame:
+    """Exact ``top`` neighbours of the seed films."""
+    return nearest_films(features, seeds, top, exact=True, key=key)
 
 
 def similar_films_catalog(features: DataFrame, top: int = 5, hot_df: int = 200,
-                          exhaustive: bool = True, key: str = "tmdb_id") -> DataFrame:
-    """The ``top`` most similar films of every film (see module docstring).
+                          key: str = "tmdb_id") -> DataFrame:
+    """Exact ``top`` neighbours of every film."""
+    return nearest_films(features, None, top, hot_df, exact=True, key=key)
 
-    ``exhaustive=False`` skips the signature-group candidates: neighbours then come only from
-    shared rare terms (plus the score-0 fill), an approximation that scales with the rare-term
-    pairs alone. Scores of the returned pairs are always exact cosines.
-    """
-    films, tc, norms = _prepare(features, key)
-    df = tc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    tagged = tc.join(df, "term").withColumn("hot", F.col("df") > hot_df).drop("df")
-    rare = tagged.where(~F.col("hot")).drop("hot")
-    hot = tagged.where(F.col("hot")).drop("hot")
-
-    # Film signatures over hot terms and the hot dot product of every pair of signatures
-    # that share a hot term.
-    sigs = hot.groupBy("film").agg(
-        F.array_sort(F.collect_list(F.struct("term", "count"))).alias("sig"))
-    sig_terms = (sigs.select("sig").distinct()
-                 .select("sig", F.explode("sig").alias("e")).select("sig", "e.term", "e.count"))
-    sig_dots = (sig_terms.select(F.col("sig").alias("sig_a"), "term", F.col("count").alias("ca"))
-                .join(sig_terms.select(F.col("sig").alias("sig_b"), "term", F.col("count").alias("cb")), "term")
-                .groupBy("sig_a", "sig_b").agg(F.sum(F.col("ca") * F.col("cb")).alias("hdot")))
 
-    # Partners through rare terms, with the hot part of their dot product added.
-    rare_dots = (rare.select(F.col("film").alias("seed"), "term", F.col("count").alias("ca"))
-                 .join(rare.select("film", "term", F.col("count").alias("cb")), "term")
-                 .where(F.col("seed") != F.col("film"))
-                 .groupBy("seed", "film").agg(F.sum(F.col("ca") * F.col("cb")).alias("rdot")))
-    seed_sig = sigs.select(F.col("film").alias("seed"), F.col("sig").alias("sig_a"))
-    film_sig = sigs.select("film", F.col("sig").alias("sig_b"))
-    rare_pairs = (rare_dots.join(seed_sig, "seed", "left").join(film_sig, "film", "left")
-                  .join(sig_dots, ["sig_a", "sig_b"], "left")
-                  .select("seed", "film", (F.col("rdot") + F.coalesce("hdot", F.lit(0))).alias("dot")))
-    positives = rare_pairs
-
-    if exhaustive:
-        # Each signature group offers its top + 1 smallest-norm films ...
-        members = film_sig.join(norms, "film")
-        offers = top_k_per_group(members, ["sig_b"], [F.col("n2"), F.col("film")], top + 1).drop("rank")
-        # ... and each seed signature keeps the top + 1 best offers.
-        best = (sig_dots.join(offers, "sig_b")
-                .withColumn("key", F.col("hdot") / F.sqrt("n2")))
-        best = top_k_per_group(best, ["sig_a"], [F.col("key").desc(), F.col("film")], top + 1)
-        group_pairs = (seed_sig.join(best.select("sig_a", "film", "hdot"), "sig_a")
-                       .where(F.col("seed") != F.col("film"))
-                       .join(rare_dots, ["seed", "film"], "left")
-                       .select("seed", "film",
-                               (F.col("hdot") + F.coalesce("rdot", F.lit(0))).alias("dot")))
-        positives = positives.unionByName(group_pairs)
-
-    positives = positives.groupBy("seed", "film").agg(F.max("dot").alias("dot"))
-    return _fill_and_rank(films.select(F.col("film").alias("seed")), positives, films, norms, top)
+def similar_films_approx(features: DataFrame, top: int = 5, hot_df: int = 200,
+                         key: str = "tmdb_id") -> DataFrame:
+    """Approximate ``top`` neighbours of every film: candidates from shared rare terms only."""
+    return nearest_films(features, None, top, hot_df, exact=False, key=key)
