@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.decades import decade_label
+from reelframe.jobs.catalog import CATALOG_SQL_CTES, ROLE_FILMS_SQL_CTES, decade_label_sql
 from reelframe.jobs.inputs import Build
 from reelframe.operators import aggregates, filters, leaderboards
 from reelframe.operators.joins import country_names as name_countries
@@ -137,3 +138,145 @@ def persons_by_decade_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
                 .select("nconst", decade_label(F.col("startYear"), as_of_year or current_year())
                         .alias("cuts")))
     return aggregates.approx_distinct_per_group(labelled, "cuts", "nconst", rsd, "persons")
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the jobs above return. -------------
+
+_W = f"WITH {CATALOG_SQL_CTES}"
+_MEAN_1 = "round_even(sum(round(rating_avg * 10)) / count(rating_avg), 0) / 10"
+
+RATING_HISTOGRAM_SQL = f"""{_W}
+SELECT round(floor(round(rating_avg * 10) / 1) * 0.1, 1) AS bin_start, count(*) AS films
+FROM catalog WHERE rating_avg IS NOT NULL GROUP BY 1"""
+
+RATING_SUMMARY_SQL = f"""{_W}
+SELECT (SELECT quantile_cont(rating_avg, 0.5) FROM catalog) AS median_rating,
+  (SELECT max(n) FROM (SELECT count(*) n FROM catalog WHERE rating_avg IS NOT NULL GROUP BY rating_avg)) AS modal_count"""
+
+FILMS_BY_DECADE_SQL = f"""{_W},
+c AS (SELECT cuts, count(*) AS films FROM catalog WHERE cuts IS NOT NULL GROUP BY cuts)
+SELECT cuts, films, (SELECT quantile_cont(films, 0.5) FROM c) AS median_films FROM c"""
+
+VOTES_BY_DECADE_SQL = f"""{_W},
+c AS (SELECT cuts, avg(rating_votes) AS mean_votes FROM catalog WHERE cuts IS NOT NULL GROUP BY cuts)
+SELECT cuts, mean_votes, (SELECT quantile_cont(mean_votes, 0.25) FROM c) AS q1,
+  (SELECT quantile_cont(mean_votes, 0.5) FROM c) AS q2, (SELECT quantile_cont(mean_votes, 0.75) FROM c) AS q3
+FROM c"""
+
+RATING_BY_DECADE_SQL = f"""{_W}
+SELECT cuts, {_MEAN_1} AS mean_rating FROM catalog WHERE cuts IS NOT NULL GROUP BY cuts"""
+
+_GENRE_ROWS = "(SELECT unnest(titre_genres) AS genre, rating_avg FROM catalog) WHERE genre IS NOT NULL"
+
+FILMS_BY_GENRE_SQL = f"""{_W}
+SELECT genre, count(*) AS films, (row_number() OVER (ORDER BY count(*), genre))::INTEGER AS rank
+FROM {_GENRE_ROWS} GROUP BY genre"""
+
+RATING_BY_GENRE_SQL = f"""{_W}
+SELECT genre, {_MEAN_1} AS mean_rating FROM {_GENRE_ROWS} GROUP BY genre"""
+
+MODAL_GENRE_SQL = f"""{_W}
+SELECT genre, count(*) AS films FROM {_GENRE_ROWS} GROUP BY genre ORDER BY films DESC, genre LIMIT 1"""
+
+RUNTIME_BOX_SQL = f"""{_W},
+r AS (SELECT titre_id, titre_duree d FROM catalog WHERE titre_duree IS NOT NULL),
+q AS (SELECT quantile_cont(d, 0.25) q1, quantile_cont(d, 0.5) median, quantile_cont(d, 0.75) q3 FROM r),
+f AS (SELECT q1, median, q3, q1 - 1.5 * (q3 - q1) lo, q3 + 1.5 * (q3 - q1) hi FROM q)
+SELECT f.q1, f.median, f.q3, min(d) FILTER (WHERE d >= f.lo) AS lower_whisker,
+  max(d) FILTER (WHERE d <= f.hi) AS upper_whisker,
+  count(*) FILTER (WHERE d < f.lo OR d > f.hi) AS outliers,
+  coalesce(list_sort(list(titre_id) FILTER (WHERE d < f.lo OR d > f.hi)), []::VARCHAR[]) AS outlier_ids
+FROM r, f GROUP BY f.q1, f.median, f.q3"""
+
+RUNTIME_BOX_BY_DECADE_SQL = f"""{_W}
+SELECT cuts, min(titre_duree) AS min, quantile_cont(titre_duree, 0.25) AS q1,
+  quantile_cont(titre_duree, 0.5) AS median, quantile_cont(titre_duree, 0.75) AS q3, max(titre_duree) AS max
+FROM catalog WHERE cuts IS NOT NULL AND titre_duree IS NOT NULL GROUP BY cuts"""
+
+DECADE_OVERVIEW_SQL = f"""{_W}
+SELECT cuts, count(*) AS films, avg(rating_votes) AS mean_votes, {_MEAN_1} AS mean_rating,
+  min(titre_duree) AS runtime_min, quantile_cont(titre_duree, 0.5) AS runtime_median,
+  max(titre_duree) AS runtime_max
+FROM catalog WHERE cuts IS NOT NULL GROUP BY cuts"""
+
+DISTINCT_GENRE_COMBINATIONS_SQL = f"""{_W}
+SELECT titre_genres, count(*) AS films FROM catalog GROUP BY titre_genres"""
+
+FILMS_ABOVE_VOTE_QUANTILE_SQL = f"""{_W},
+t AS (SELECT quantile_cont(rating_votes, 0.75) AS threshold FROM catalog)
+SELECT titre_id, titre_str, rating_votes, threshold FROM catalog, t WHERE rating_votes > threshold"""
+
+LONGEST_FILMS_SQL = f"""{_W}
+SELECT titre_id, titre_str, titre_duree FROM catalog WHERE titre_duree = (SELECT max(titre_duree) FROM catalog)"""
+
+_COUNTRY_ROWS = "(SELECT unnest(production_countries) AS country, rating_avg FROM catalog) WHERE country IS NOT NULL"
+
+TOP_COUNTRIES_SQL = f"""{_W}
+SELECT (row_number() OVER (ORDER BY count(*) DESC, country))::INTEGER AS rank, country, count(*) AS films
+FROM {_COUNTRY_ROWS} GROUP BY country ORDER BY rank LIMIT 10"""
+
+TOP_COUNTRIES_RATING_SQL = f"""{_W}
+SELECT (row_number() OVER (ORDER BY count(*) DESC, country))::INTEGER AS rank, country, count(*) AS films,
+  {_MEAN_1} AS mean_rating
+FROM {_COUNTRY_ROWS} GROUP BY country ORDER BY rank LIMIT 10"""
+
+_ABOVE = """above AS (SELECT * FROM catalog
+  WHERE rating_votes > (SELECT quantile_cont(rating_votes, 0.75) FROM catalog) AND titre_str IS NOT NULL)"""
+
+TOP_RATED_FILMS_SQL = f"""{_W}, {_ABOVE}
+SELECT (row_number() OVER (ORDER BY sum(round(rating_avg * 10)) / count(rating_avg) / 10 DESC, titre_str))::INTEGER AS rank,
+  titre_str, sum(round(rating_avg * 10)) / count(rating_avg) / 10 AS mean_rating
+FROM above GROUP BY titre_str ORDER BY rank LIMIT 10"""
+
+TOP_VOTED_FILMS_SQL = f"""{_W}, {_ABOVE}
+SELECT (row_number() OVER (ORDER BY avg(rating_votes) DESC, titre_str))::INTEGER AS rank,
+  titre_str, avg(rating_votes) AS mean_votes
+FROM above GROUP BY titre_str ORDER BY rank LIMIT 10"""
+
+COUNTRY_NAMES_SQL = f"""{_W},
+codes AS (SELECT titre_id, unnest(production_countries) AS code,
+                 generate_subscripts(production_countries, 1) AS pos FROM catalog),
+named AS (SELECT c.titre_id, c.pos, coalesce(k.name, 'Inconnu') AS name
+          FROM codes c LEFT JOIN country_codes k ON k.code = c.code),
+lists AS (SELECT titre_id, array_to_string(list(name ORDER BY pos), ', ') AS countries FROM named GROUP BY titre_id)
+SELECT f.titre_id, CASE WHEN f.production_countries IS NULL THEN NULL ELSE coalesce(l.countries, '') END AS countries
+FROM catalog f LEFT JOIN lists l ON l.titre_id = f.titre_id"""
+
+_RW = f"WITH {ROLE_FILMS_SQL_CTES}"
+
+
+def _person_board_sql(measures: str, order_by: str, columns: str) -> str:
+    return f"""{_RW},
+board AS (SELECT role, person_name, {measures} FROM roles WHERE person_name IS NOT NULL
+          GROUP BY role, person_name),
+ranked AS (SELECT *, (row_number() OVER (PARTITION BY role ORDER BY {order_by} DESC NULLS LAST, person_name))::INTEGER AS rank
+           FROM board)
+SELECT role, rank, person_name, {columns} FROM ranked WHERE rank <= 10"""
+
+
+TOP_PERSONS_BY_FILMS_SQL = _person_board_sql("count(*) AS credits", "credits", "credits")
+TOP_PERSONS_BY_VOTES_SQL = _person_board_sql("sum(rating_votes)::BIGINT AS votes", "votes", "votes")
+TOP_PERSONS_RATING_SQL = _person_board_sql(
+    f"sum(rating_votes)::BIGINT AS votes, {_MEAN_1} AS mean_rating", "votes", "votes, mean_rating")
+
+TOP_PERSON_BY_DECADE_SQL = f"""{_RW}
+SELECT role, cuts, person_name, credits FROM (
+  SELECT role, cuts, person_name, count(*) AS credits,
+    row_number() OVER (PARTITION BY role, cuts ORDER BY count(*) DESC, person_name) AS r
+  FROM roles WHERE person_name IS NOT NULL AND cuts IS NOT NULL GROUP BY role, cuts, person_name)
+WHERE r = 1"""
+
+TOP_PERSON_BY_GENRE_SQL = f"""{_RW},
+g AS (SELECT role, genre, person_name, count(*) AS credits FROM (
+        SELECT role, person_name, unnest(titre_genres) AS genre FROM roles WHERE person_name IS NOT NULL)
+      WHERE genre IS NOT NULL GROUP BY role, genre, person_name),
+best AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY role, genre ORDER BY credits DESC, person_name) = 1),
+ranked AS (SELECT *, (row_number() OVER (PARTITION BY role ORDER BY credits DESC, genre))::INTEGER AS rank FROM best)
+SELECT role, rank, genre, person_name, credits FROM ranked WHERE rank <= 10"""
+
+# Exact distinct persons per decade; the approximate job must stay within 2% of it.
+EXACT_PERSONS_BY_DECADE_SQL = f"""WITH b AS (
+  SELECT tconst, CASE WHEN regexp_full_match(startYear, '[+-]?[0-9]+') THEN TRY_CAST(startYear AS INTEGER) END AS y
+  FROM title_basics)
+SELECT {decade_label_sql('b.y')} AS cuts, count(DISTINCT p.nconst) AS persons
+FROM title_principals p JOIN b ON b.tconst = p.tconst WHERE b.y IS NOT NULL GROUP BY 1"""

@@ -127,3 +127,221 @@ def dump_parse_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     texts = {t: s.dump_text(t) for t in DUMP_COLUMNS}
     store(spark, validation.quarantine(texts), "dump_quarantine", out_dir)
     return validation.parse_report(texts)
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the jobs above return. -------------
+
+def _int_sql(c: str, t: str = "INTEGER") -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS {t}) END"
+
+
+def _double_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({c} AS DOUBLE) END")
+
+
+def _text_sql(c: str) -> str:
+    return f"CASE WHEN {c} <> '\\N' THEN {c} END"
+
+
+# One item of a Python list literal, and a whole well-formed literal of such items.
+_ITEM_SQL = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|None"""
+_LITERAL_SQL = rf"""\[\s*(?:(?:{_ITEM_SQL})(?:\s*,\s*(?:{_ITEM_SQL}))*\s*,?)?\s*\]"""
+
+
+def _unescape_sql(x: str) -> str:
+    hex_decoded = (f"list_reduce(list_transform(string_split({x}, '\\x'), lambda p, i: CASE WHEN i = 1 "
+                   f"THEN p ELSE chr(('0x' || p[1:2])::INTEGER) || p[3:] END), lambda a, b: a || b)")
+    return f"replace(replace({hex_decoded}, '\\''', ''''), '\\\"', '\"')"
+
+
+def _list_literal_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL WHEN regexp_full_match({c}, $${_LITERAL_SQL}$$) "
+            f"THEN list_transform(regexp_extract_all({c}, $${_ITEM_SQL}$$), lambda x: CASE WHEN x = 'None' "
+            f"THEN NULL ELSE {_unescape_sql('x[2:-2]')} END) ELSE []::VARCHAR[] END")
+
+
+def decade_label_sql(y: str) -> str:
+    """The default-rule decade label of year expression ``y`` for the current year."""
+    s = "(1900 + 10 * ((year(current_date) - 1 - 1900) // 10))"
+    d = f"(10 * floor(({y} + 1) / 10))::INTEGER"
+    return (f"CASE WHEN {y} IS NULL THEN NULL WHEN {y} < 0 THEN 'before 0' WHEN {y} < 1900 THEN '<1900' "
+            f"WHEN {y} < 1909 THEN '1900-1909' WHEN {y} >= {s} + 9 THEN ({s} + 9)::VARCHAR || '+' "
+            f"WHEN {d} = {s} THEN '>' || {s}::VARCHAR ELSE {d}::VARCHAR || '-' || ({d} + 9)::VARCHAR END")
+
+
+_SCALARS_SQL = ("imdb_id, seq, id, title, original_title, original_language, overview, tagline, status, "
+                "release_date, runtime, budget, revenue, popularity, vote_average, vote_count, adult, "
+                "video, homepage, poster_path, backdrop_path")
+
+# The refreshed metadata: parsed snapshot rows, then landed detail rows, last row per IMDb id.
+METADATA_SQL_CTES = f"""
+snap AS (
+  SELECT {_SCALARS_SQL},
+    {_list_literal_sql('genres')} AS genres,
+    {_list_literal_sql('spoken_languages')} AS spoken_languages,
+    {_list_literal_sql('production_companies_name')} AS production_companies_name,
+    coalesce({_list_literal_sql('production_companies_country')}, []::VARCHAR[]) AS production_companies_country,
+    {_list_literal_sql('production_countries')} AS production_countries,
+    0 AS b
+  FROM metadata_snapshot),
+batch AS (
+  SELECT {_SCALARS_SQL},
+    list_transform(genres, lambda g: g.name) AS genres,
+    list_transform(spoken_languages, lambda g: g.iso_639_1) AS spoken_languages,
+    list_transform(production_companies, lambda g: g.name) AS production_companies_name,
+    CAST(NULL AS VARCHAR[]) AS production_companies_country,
+    list_transform(production_countries, lambda g: g.iso_3166_1) AS production_countries,
+    1 AS b
+  FROM film_details WHERE imdb_id IS NOT NULL),
+meta AS (
+  SELECT * EXCLUDE (b) FROM (SELECT * FROM snap UNION ALL SELECT * FROM batch)
+  QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY b DESC, seq DESC) = 1)"""
+
+# The film table and the curated catalog.
+CATALOG_SQL_CTES = METADATA_SQL_CTES + f""",
+basics AS (
+  SELECT {_text_sql('tconst')} AS tconst, {_text_sql('titleType')} AS titleType,
+    {_text_sql('primaryTitle')} AS primaryTitle, {_int_sql('isAdult')} AS isAdult,
+    {_int_sql('startYear')} AS startYear, {_int_sql('runtimeMinutes')} AS runtimeMinutes
+  FROM title_basics),
+ratings AS (
+  SELECT {_text_sql('tconst')} AS tconst, {_double_sql('averageRating')} AS averageRating,
+    {_int_sql('numVotes', 'BIGINT')} AS numVotes
+  FROM title_ratings),
+akas AS (SELECT {_text_sql('titleId')} AS titleId, {_text_sql('region')} AS region FROM title_akas),
+joined AS (
+  SELECT bs.tconst AS titre_id, bs.primaryTitle AS titre_str, bs.startYear AS titre_date_sortie,
+    bs.runtimeMinutes AS titre_duree, m.genres AS titre_genres, r.averageRating AS rating_avg,
+    r.numVotes AS rating_votes, m.original_language, m.original_title, m.popularity,
+    m.production_countries, m.revenue, m.spoken_languages, m.status, a.region,
+    {decade_label_sql('bs.startYear')} AS cuts
+  FROM basics bs JOIN ratings r ON r.tconst = bs.tconst JOIN meta m ON m.imdb_id = bs.tconst
+  JOIN akas a ON a.titleId = bs.tconst AND a.region = 'FR'
+  WHERE bs.titleType = 'movie' AND bs.isAdult = 0 AND m.status = 'Released'),
+complete AS (
+  SELECT * FROM joined WHERE titre_id IS NOT NULL AND titre_str IS NOT NULL
+    AND titre_date_sortie IS NOT NULL AND titre_duree IS NOT NULL AND titre_genres IS NOT NULL
+    AND rating_avg IS NOT NULL AND rating_votes IS NOT NULL AND original_language IS NOT NULL
+    AND original_title IS NOT NULL AND popularity IS NOT NULL AND production_countries IS NOT NULL
+    AND revenue IS NOT NULL AND spoken_languages IS NOT NULL AND status IS NOT NULL
+    AND region IS NOT NULL AND cuts IS NOT NULL),
+movies AS (SELECT * FROM complete QUALIFY count(*) OVER (PARTITION BY titre_id) = 1),
+catalog AS (
+  SELECT * FROM movies
+  WHERE titre_date_sortie >= 1960 AND rating_avg >= 6.3 AND rating_votes >= 5013
+    AND titre_duree BETWEEN 63 AND 230
+    AND len(list_filter(titre_genres, lambda g: g IN ('Documentary', 'Reality-TV', 'News'))) = 0)"""
+
+REFRESH_METADATA_SQL = f"WITH {METADATA_SQL_CTES}\nSELECT * FROM meta"
+BUILD_MOVIES_SQL = f"WITH {CATALOG_SQL_CTES}\nSELECT * FROM movies"
+BUILD_MOVIES_CLEANED_SQL = f"WITH {CATALOG_SQL_CTES}\nSELECT * FROM catalog"
+
+CLEANING_AUDIT_SQL = f"""WITH {CATALOG_SQL_CTES}
+SELECT (SELECT count(*) FROM joined) AS joined_rows,
+  (SELECT count(*) FROM joined) - (SELECT count(*) FROM complete) AS null_rows,
+  (SELECT count(*) FROM complete) - (SELECT count(*) FROM movies) AS duplicate_rows,
+  (SELECT count(*) FROM movies) AS output_rows"""
+
+THRESHOLD_DRIFT_SQL = f"""WITH {CATALOG_SQL_CTES},
+ext AS (SELECT min(titre_date_sortie) y, min(rating_avg) r, min(rating_votes) v,
+               min(titre_duree) lo, max(titre_duree) hi FROM catalog),
+flags AS (SELECT coalesce(y <> 1960, true) AS year_drift, coalesce(r <> 6.3, true) AS rating_drift,
+  coalesce(v <> 5013, true) AS votes_drift, coalesce(lo <> 63, true) AS runtime_min_drift,
+  coalesce(hi <> 230, true) AS runtime_max_drift FROM ext)
+SELECT *, year_drift OR rating_drift OR votes_drift OR runtime_min_drift OR runtime_max_drift AS drift
+FROM flags"""
+
+BUILD_PERSONS_SQL = f"""SELECT coalesce({_text_sql('nconst')}, 'Unknow') AS nconst,
+  coalesce({_text_sql('primaryName')}, 'Unknow') AS primaryName,
+  coalesce({_int_sql('birthYear')}, 0) AS birthYear,
+  coalesce(string_split({_text_sql('knownForTitles')}, ','), ['Unknow']) AS person_movies
+FROM name_basics"""
+
+BUILD_CREDITS_SQL = f"""SELECT coalesce({_text_sql('tconst')}, 'Unknow') AS tconst,
+  coalesce({_text_sql('nconst')}, 'Unknow') AS nconst,
+  coalesce(string_split({_text_sql('category')}, ','), ['Unknow']) AS category
+FROM title_principals"""
+
+
+PEOPLE_SQL_CTES = f""",
+persons AS ({BUILD_PERSONS_SQL}),
+credits AS ({BUILD_CREDITS_SQL})"""
+
+
+def person_films_sql_ctes(name: str, condition: str) -> str:
+    """CTEs ending in ``{name}``: role credits joined to persons and the catalog, with the
+    known-for ids resolved to titles of films present in the result."""
+    return f""",
+{name}_roles AS (
+  SELECT tconst, nconst, [job] AS person_job
+  FROM (SELECT tconst, nconst, unnest(category) AS job FROM credits) WHERE {condition}),
+{name}_joined AS (
+  SELECT c.*, rr.nconst AS person_id, rr.person_job, p.primaryName AS person_name,
+    p.birthYear AS person_birthdate, p.person_movies
+  FROM {name}_roles rr JOIN catalog c ON c.titre_id = rr.tconst JOIN persons p ON p.nconst = rr.nconst),
+{name}_titles AS (SELECT DISTINCT titre_id, titre_str FROM {name}_joined),
+{name}_known AS (
+  SELECT person_id, list(v ORDER BY pos) FILTER (WHERE v IS NOT NULL AND NOT starts_with(v, 'tt')) AS person_film
+  FROM (SELECT DISTINCT person_id, pos, coalesce(t.titre_str, e) AS v FROM (
+          SELECT person_id, unnest(person_movies) AS e, generate_subscripts(person_movies, 1) AS pos
+          FROM (SELECT DISTINCT person_id, person_movies FROM {name}_joined)) x
+        LEFT JOIN {name}_titles t ON t.titre_id = x.e)
+  GROUP BY person_id),
+{name} AS (
+  SELECT j.* EXCLUDE (person_movies), coalesce(k.person_film, []::VARCHAR[]) AS person_film
+  FROM {name}_joined j LEFT JOIN {name}_known k ON k.person_id = j.person_id)"""
+
+
+# The catalog with both person-by-film tables.
+ROLE_FILMS_SQL_CTES = (CATALOG_SQL_CTES + PEOPLE_SQL_CTES
+                       + person_films_sql_ctes("actor_films", "job IN ('actor', 'actress', 'self')")
+                       + person_films_sql_ctes("director_films", "contains(job, 'director')") + """,
+roles AS (SELECT *, 'actor' AS role FROM actor_films UNION ALL SELECT *, 'director' AS role FROM director_films)""")
+
+BUILD_ACTOR_FILMS_SQL = f"WITH {ROLE_FILMS_SQL_CTES}\nSELECT * FROM actor_films"
+BUILD_DIRECTOR_FILMS_SQL = f"WITH {ROLE_FILMS_SQL_CTES}\nSELECT * FROM director_films"
+
+FILTER_ADULT_GENRE_SQL = """SELECT tconst, primaryTitle, genres FROM title_basics
+WHERE genres IS NOT NULL AND genres <> '\\N' AND genres <> '0' AND NOT contains(genres, 'Adult')"""
+
+REPLACE_SENTINEL_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} = '\\N' THEN '0' ELSE {c} END AS {c}" for c in
+    ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
+     "runtimeMinutes", "genres"]) + " FROM title_basics"
+
+EMPTY_LIST_TO_NULL_SQL = "SELECT seq, " + ", ".join(
+    f"nullif({c}, '[]') AS {c}" for c in SNAPSHOT_LIST_COLUMNS) + " FROM metadata_snapshot"
+
+STRIP_AND_SPLIT_SQL = """SELECT seq, string_split(regexp_replace(production_companies_name, '[\\[\\]''" ]', '', 'g'), ',') AS items
+FROM metadata_snapshot"""
+
+PREFER_ORIGINAL_TITLE_SQL = """SELECT seq, CASE WHEN original_language = 'fr' AND original_title IS NOT NULL
+  AND NOT regexp_matches(original_title, '[^\\x00-\\xFF]') THEN original_title ELSE title END AS title
+FROM film_details"""
+
+DECADE_LABELS_SQL = f"""WITH years AS (SELECT DISTINCT {_int_sql('startYear')} AS year FROM title_basics),
+p AS (SELECT (1900 + 10 * ((year(current_date) - 1 - 1900) // 10)) AS s)
+SELECT year, {decade_label_sql('year')} AS label_default,
+  CASE WHEN year > 0 AND year <= 1900 THEN '<1900'
+       WHEN year > 1900 AND year <= (SELECT s FROM p) + 9 THEN
+         CASE WHEN (10 * floor(year / 10))::INTEGER = (SELECT s FROM p) THEN '>' || (SELECT s FROM p)::VARCHAR
+              ELSE (10 * floor(year / 10))::INTEGER::VARCHAR || '-' || ((10 * floor(year / 10))::INTEGER + 9)::VARCHAR END
+  END AS label_right_closed
+FROM years WHERE year IS NOT NULL"""
+
+
+def _report_sql(table: str, column: str, type_name: str) -> str:
+    parsed = _double_sql(column) if type_name == "DOUBLE" else _int_sql(column, type_name)
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {column} IS NULL OR {column} = '\\N') AS missing, "
+            f"count(*) FILTER (WHERE NOT ({column} IS NULL OR {column} = '\\N') AND ({parsed}) IS NULL) "
+            f"AS unparsable FROM {table}")
+
+
+DUMP_PARSE_REPORT_SQL = "\nUNION ALL\n".join(_report_sql(t, c, ty) for t, c, ty in [
+    ("title_basics", "isAdult", "INTEGER"), ("title_basics", "startYear", "INTEGER"),
+    ("title_basics", "endYear", "INTEGER"), ("title_basics", "runtimeMinutes", "INTEGER"),
+    ("title_ratings", "averageRating", "DOUBLE"), ("title_ratings", "numVotes", "BIGINT"),
+    ("title_akas", "ordering", "INTEGER"), ("title_principals", "ordering", "INTEGER"),
+    ("name_basics", "birthYear", "INTEGER"), ("name_basics", "deathYear", "INTEGER")])

@@ -24,3 +24,29 @@ def refresh_discovery_ids(spark: SparkSession, data_dir: str,
                           as_of_date: _dt.date | None = None) -> DataFrame:
     return details.refresh_discovery_ids(SourceTables(spark, data_dir).discovery_pages(),
                                          start_date, as_of_date)
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the jobs above return. -------------
+
+DISCOVERY_ENTRIES_SQL_CTES = """
+entries AS (
+  SELECT seq, position, r.id AS id, r.title AS title, r.release_date AS release_date, r.adult AS adult
+  FROM (SELECT seq, unnest(results) AS r, generate_subscripts(results, 1) - 1 AS position
+        FROM discovery_pages WHERE results IS NOT NULL)
+  WHERE r.id IS NOT NULL),
+discovered AS (
+  SELECT f.id, f.seq AS first_seq, f.position::INTEGER AS first_position, f.title, p.pages
+  FROM (SELECT * FROM entries QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq, position) = 1) f
+  JOIN (SELECT id, count(DISTINCT seq) AS pages FROM entries GROUP BY id) p ON p.id = f.id)"""
+
+DISCOVERED_IDS_SQL = f"WITH {DISCOVERY_ENTRIES_SQL_CTES}\nSELECT * FROM discovered"
+
+PENDING_DETAIL_IDS_SQL = f"""WITH {DISCOVERY_ENTRIES_SQL_CTES}
+SELECT id, first_seq FROM discovered
+WHERE id NOT IN (SELECT id FROM film_details WHERE id IS NOT NULL AND success IS NULL)"""
+
+REFRESH_DISCOVERY_IDS_SQL = f"""WITH {DISCOVERY_ENTRIES_SQL_CTES}
+SELECT id, min(seq) AS first_seq FROM entries
+WHERE adult = false
+  AND TRY_STRPTIME(release_date, '%Y-%m-%d')::DATE BETWEEN DATE '2023-05-01' AND current_date
+GROUP BY id"""

@@ -60,7 +60,7 @@ def similar_films_approx(spark: SparkSession, data_dir: str, top: int = 5,
     return similarity.similar_films_approx(Build(spark, data_dir).features, top, hot_df)
 
 
-def search_title(spark: SparkSession, data_dir: str, query: str = "the", max_rows: int = 1) -> DataFrame:
+def search_title(spark: SparkSession, data_dir: str, query: str = "imi", max_rows: int = 1) -> DataFrame:
     """Films whose title matches a free-text query (or whose id matches an id-like query)."""
     return filters.search_title(Build(spark, data_dir).features, query, max_rows)
 
@@ -83,7 +83,7 @@ def lookup_films(spark: SparkSession, data_dir: str, requests: DataFrame | Seque
     return serving.lookup_films(b.display, req)
 
 
-def filter_keyword(spark: SparkSession, data_dir: str, term: str = "love") -> DataFrame:
+def filter_keyword(spark: SparkSession, data_dir: str, term: str = "ïmi") -> DataFrame:
     """Catalog films whose keyword text contains ``term``."""
     return serving.filter_keyword(Build(spark, data_dir).display, term)
 
@@ -91,3 +91,68 @@ def filter_keyword(spark: SparkSession, data_dir: str, term: str = "love") -> Da
 def pair_names_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog film's actor and director names paired with their ids."""
     return serving.pair_names_ids(Build(spark, data_dir).display)
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the jobs above return. -------------
+
+_RELEASE = "TRY_STRPTIME(release_date, '%Y-%m-%d')::DATE"
+
+# The counted detail record per film, the screened records and the flat recommender rows.
+FLAT_SQL_CTES = f"""
+latest AS (SELECT * FROM film_details WHERE id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+screened AS (
+  SELECT * FROM latest
+  WHERE adult = false AND {_RELEASE} BETWEEN DATE '1960-01-01' AND current_date
+    AND vote_average >= 5 AND vote_count >= 420 AND runtime BETWEEN 63 AND 230
+    AND NOT coalesce(list_contains(list_transform(genres, lambda g: g.id), 99), false)),
+flat AS (
+  SELECT id, imdb_id, title, overview, tagline, {_RELEASE} AS release_date, runtime, budget, revenue,
+    popularity, vote_average, vote_count,
+    list_transform(genres, lambda g: g.name) AS genres,
+    list_transform(production_companies, lambda g: g.name) AS production_companies_name,
+    list_transform(production_countries, lambda g: g.iso_3166_1) AS production_countries,
+    list_transform(keywords.keywords, lambda k: k.name)[1:10] AS keywords,
+    list_transform(list_filter(credits."cast", lambda c: c.known_for_department = 'Acting' AND c."order" <= 2), lambda c: c.name) AS actors,
+    list_transform(list_filter(credits."cast", lambda c: c.known_for_department = 'Acting' AND c."order" <= 2), lambda c: c.id) AS actors_ids,
+    list_transform(list_filter(credits.crew, lambda c: c.job = 'Director'), lambda c: c.name) AS director,
+    list_transform(list_filter(credits.crew, lambda c: c.job = 'Director'), lambda c: c.id) AS director_ids,
+    'https://www.imdb.com/title/' || imdb_id AS url,
+    'https://image.tmdb.org/t/p/w500' || poster_path AS image,
+    CASE WHEN len(videos.results) > 0 THEN 'https://www.youtube.com/watch?v=' || videos.results[1].key
+         ELSE 'https://www.youtube.com/watch?v=dQw4w9WgXcQ' END AS youtube
+  FROM screened
+  WHERE NOT (imdb_id IS NULL OR imdb_id = '' OR poster_path IS NULL OR poster_path = ''
+             OR videos IS NULL OR keywords IS NULL OR credits IS NULL)),
+display AS (
+  SELECT imdb_id AS titre_id, title AS titre_str, array_to_string(genres, ', ') AS titre_genres,
+    array_to_string(actors, ', ') AS actors, actors_ids, array_to_string(director, ', ') AS director,
+    director_ids, array_to_string(keywords, ', ') AS keywords, id AS tmdb_id, overview, popularity,
+    year(release_date) AS date, vote_average AS rating_avg, vote_count AS rating_vote, url, image,
+    youtube, lower(title) AS titre_clean, runtime, tagline
+  FROM flat)"""
+
+FLATTEN_DETAILS_SQL = f"WITH {FLAT_SQL_CTES}\nSELECT * FROM flat"
+BUILD_DISPLAY_CATALOG_SQL = f"WITH {FLAT_SQL_CTES}\nSELECT * FROM display"
+
+FILTER_KEYWORD_SQL = f"""WITH {FLAT_SQL_CTES}
+SELECT tmdb_id, titre_str, keywords FROM display WHERE contains(keywords, 'ïmi')"""
+
+PAIR_NAMES_IDS_SQL = f"""WITH {FLAT_SQL_CTES},
+pairs AS (
+  SELECT tmdb_id, 'actor' AS role, unnest(string_split(actors, ', ')) AS name,
+         generate_subscripts(string_split(actors, ', '), 1) AS pos, actors_ids AS ids FROM display
+  UNION ALL
+  SELECT tmdb_id, 'director', unnest(string_split(director, ', ')),
+         generate_subscripts(string_split(director, ', '), 1), director_ids FROM display)
+SELECT tmdb_id, role, name, arg_max(ids[pos], pos) AS person_id
+FROM pairs WHERE pos <= len(ids) GROUP BY tmdb_id, role, name"""
+
+LOOKUP_FILMS_SQL = f"""WITH {FLAT_SQL_CTES},
+requests AS (SELECT DISTINCT r.title AS request FROM (SELECT unnest(results) AS r FROM discovery_pages
+             WHERE results IS NOT NULL) WHERE r.id IS NOT NULL AND r.title IS NOT NULL),
+hits AS (SELECT q.request, d.tmdb_id, d.titre_id, d.titre_str, 0 AS k FROM requests q JOIN display d ON d.titre_str = q.request
+         UNION ALL
+         SELECT q.request, d.tmdb_id, d.titre_id, d.titre_str, 1 FROM requests q JOIN display d ON d.titre_id = q.request),
+best AS (SELECT * FROM hits QUALIFY row_number() OVER (PARTITION BY request ORDER BY k, tmdb_id) = 1)
+SELECT q.request, b.tmdb_id, b.titre_id, b.titre_str FROM requests q LEFT JOIN best b ON b.request = q.request"""

@@ -21,3 +21,17 @@ def discovery_stream_ids(spark: SparkSession, data_dir: str, work: str | None =
     """Discovered ids, computed as a stream over ``discovery_pages``."""
     return landed.discovery_stream_ids(spark, f"{data_dir.rstrip('/')}/discovery_pages.parquet",
                                        work or fresh_subdir(spark, "discovery-stream"))
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the streams above converge to. -----
+
+DETAILS_STREAM_LATEST_SQL = """SELECT l.id, l.imdb_id, l.seq, l.fetched_at, l.popularity, l.vote_count, c.records
+FROM (SELECT * FROM film_details WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1) l
+JOIN (SELECT id, count(DISTINCT seq) AS records FROM film_details WHERE id IS NOT NULL GROUP BY id) c
+  ON c.id = l.id"""
+
+DISCOVERY_STREAM_IDS_SQL = """WITH e AS (
+  SELECT seq, r.id AS id FROM (SELECT seq, unnest(results) AS r FROM discovery_pages WHERE results IS NOT NULL)
+  WHERE r.id IS NOT NULL)
+SELECT id, min(seq) AS first_seq, count(DISTINCT seq) AS pages FROM e GROUP BY id"""
