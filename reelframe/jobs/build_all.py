@@ -37,8 +37,7 @@ def build_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = Fa
 
     s = b.sources
     meta = make("tmdb_full", lambda: b.metadata)
-    movies = make("movies", lambda: catalog.build_movies(
-        s.title_basics(), s.title_ratings(), s.title_akas(), meta, b.movie_params))
+    movies = make("movies", lambda: catalog.build_movies(*b.film_dumps, meta, b.movie_params))
     cleaned = make("movies_cleaned", lambda: catalog.build_movies_cleaned(movies, b.thresholds))
     persons = make("persons", lambda: people.build_persons(s.name_basics()))
     credits = make("characters", lambda: people.build_credits(s.title_principals()))

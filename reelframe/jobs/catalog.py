@@ -58,9 +58,7 @@ def director_films(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the film build loses to missing values and to repeated ids."""
     b = Build(spark, data_dir)
-    s = b.sources
-    return catalog_plan.cleaning_audit(s.title_basics(), s.title_ratings(), s.title_akas(),
-                                       b.metadata, b.movie_params)
+    return catalog_plan.cleaning_audit(*b.film_dumps, b.metadata, b.movie_params)
 
 
 def threshold_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelframe import settings
 from reelframe.operators.leaderboards import tag_roles
 from reelframe.plans import catalog, details, metadata, people
+from reelframe.sources import dumps
 from reelframe.sources.tables import SourceTables
 
 
@@ -38,11 +39,19 @@ class Build:
     def metadata(self) -> DataFrame:
         return metadata.refresh_metadata(self.sources.metadata_snapshot(), self.sources.film_details())
 
+    @cached_property
+    def film_dumps(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Parsed basics, ratings and akas for the film build, with the text filters applied
+        to the raw cells first so that they reach the Parquet scans."""
+        s, p = self.sources, self.movie_params
+        basics = catalog.prefilter_text(s.dump_text("title_basics"), "titleType", "movie")
+        akas = catalog.prefilter_text(s.dump_text("title_akas"), "region", p.region)
+        return (dumps.parse_dump(basics, "title_basics"), s.title_ratings(),
+                dumps.parse_dump(akas, "title_akas"))
+
     @cached_property
     def movies(self) -> DataFrame:
-        s = self.sources
-        return catalog.build_movies(s.title_basics(), s.title_ratings(), s.title_akas(),
-                                    self.metadata, self.movie_params)
+        return catalog.build_movies(*self.film_dumps, self.metadata, self.movie_params)
 
     @cached_property
     def catalog(self) -> DataFrame:

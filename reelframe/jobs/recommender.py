@@ -41,10 +41,7 @@ def similar_films(spark: SparkSession, data_dir: str, seeds: DataFrame | Sequenc
 
     The default ``top`` is the six films the catalog page shows.
     """
-    b = Build(spark, data_dir)
-    feats = b.features
-    seed_ids = seeds if seeds is not None else feats.select("tmdb_id")
-    return similarity.similar_films(feats, seed_ids, top)
+    return similarity.nearest_films(Build(spark, data_dir).features, seeds, top)
 
 
 def similar_films_catalog(spark: SparkSession, data_dir: str, top: int = 5,

@@ -44,9 +44,12 @@ def rating_summary(catalog: DataFrame) -> DataFrame:
 def _with_overall(per_label: DataFrame, **stats) -> DataFrame:
     """Add statistics over all rows of a small per-label table to each of its rows.
 
-    Each statistic is an uncorrelated scalar subquery: computed once, then used as a constant.
+    All statistics come from one uncorrelated scalar subquery (a struct), computed once and
+    then used as a constant; the per-label table is never joined to itself.
     """
-    return per_label.withColumns({name: per_label.select(expr).scalar() for name, expr in stats.items()})
+    overall = per_label.select(F.struct(*[expr.alias(name) for name, expr in stats.items()])).scalar()
+    return (per_label.withColumn("_overall", overall)
+            .select(*per_label.columns, *[F.col(f"_overall.{name}").alias(name) for name in stats]))
 
 
 def films_by_decade(catalog: DataFrame) -> DataFrame:
@@ -95,16 +98,18 @@ def modal_genre(catalog: DataFrame) -> DataFrame:
 
 def runtime_box(catalog: DataFrame) -> DataFrame:
     """Runtime quartiles, whiskers at the extreme values within 1.5 IQR, and the outliers."""
-    runtimes = catalog.where(F.col("titre_duree").isNotNull())
+    runtimes = catalog.where(F.col("titre_duree").isNotNull()).select("titre_id", "titre_duree")
     d = F.col("titre_duree")
     quartiles = runtimes.select(
         F.percentile(d, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).scalar()
-    q1, median, q3 = quartiles[0], quartiles[1], quartiles[2]
+    # The quartiles are one scalar subquery; every row carries them for the fence tests.
+    fenced = runtimes.withColumn("_q", quartiles)
+    q1, median, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
     lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     inside = (d >= lo) & (d <= hi)
     # Outlier ids are the rows outside the fences: the only list this report returns.
-    return runtimes.agg(
-        q1.alias("q1"), median.alias("median"), q3.alias("q3"),
+    return fenced.agg(
+        F.any_value(q1).alias("q1"), F.any_value(median).alias("median"), F.any_value(q3).alias("q3"),
         F.min(F.when(d >= lo, d)).alias("lower_whisker"),
         F.max(F.when(d <= hi, d)).alias("upper_whisker"),
         F.count_if(~inside).alias("outliers"),

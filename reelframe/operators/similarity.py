@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.text import terms
 from reelframe.operators.ranking import top_k_per_group
+from reelframe.session import work_dir
 
 SCORE_DECIMALS = 9
 
@@ -41,11 +42,22 @@ def term_counts(features: DataFrame, key: str = "tmdb_id", text: str = "one_for_
 
 
 class TermIndex:
-    """Term counts of the films split into rare and hot terms, with norms and signatures."""
+    """Term counts of the films split into rare and hot terms, with norms and signatures.
 
-    def __init__(self, features: DataFrame, key: str = "tmdb_id", hot_df: int = 200):
-        self.films = features.select(F.col(key).alias("film")).where(F.col("film").isNotNull()).distinct()
-        self.tc = term_counts(features, key).withColumnRenamed(key, "film")
+    With ``materialize`` the term counts are checkpointed once to the session's shared work
+    folder, so the many branches of a neighbour search read stored counts instead of
+    re-deriving the features each time.
+    """
+
+    def __init__(self, features: DataFrame, key: str = "tmdb_id", hot_df: int = 200,
+                 materialize: bool = True):
+        tc = term_counts(features, key).withColumnRenamed(key, "film")
+        films = features.select(F.col(key).alias("film")).where(F.col("film").isNotNull()).distinct()
+        if materialize:
+            work_dir(features.sparkSession)
+            tc, films = tc.checkpoint(), films.checkpoint()
+        self.films = films
+        self.tc = tc
         self.norms = self.tc.groupBy("film").agg(F.sum(F.col("count") * F.col("count")).alias("n2"))
         df = self.tc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
         tagged = self.tc.join(df, "term")
@@ -139,13 +151,13 @@ def _seed_frame(index: TermIndex, seeds: DataFrame | Sequence[int] | None) -> Da
 
 def nearest_films(features: DataFrame, seeds: DataFrame | Sequence[int] | None = None,
                   top: int = 5, hot_df: int = 200, exact: bool = True,
-                  key: str = "tmdb_id") -> DataFrame:
+                  key: str = "tmdb_id", materialize: bool = True) -> DataFrame:
     """The ``top`` most similar films of each seed (every film when ``seeds`` is None).
 
     Seeds may be a list of ids or a one-column DataFrame of ids; seeds that are not films of
     ``features`` give no rows. See the module docstring for the exact and approximate modes.
     """
-    index = TermIndex(features, key, hot_df)
+    index = TermIndex(features, key, hot_df, materialize)
     seed_df = _seed_frame(index, seeds)
     rare = _with_hot_dot(_rare_dots(index, seed_df), index).select(
         "seed", "film", (F.col("rdot") + F.col("hdot")).alias("dot"))

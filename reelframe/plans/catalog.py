@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.decades import decade_label
 from reelframe.operators import cleaning, filters
 from reelframe.settings import CatalogThresholds
+from reelframe.sources.dumps import MISSING
 
 MOVIE_COLUMNS = [
     "titre_id", "titre_str", "titre_date_sortie", "titre_duree", "titre_genres", "rating_avg",
@@ -31,6 +32,17 @@ class MovieBuildParams:
     as_of_year: int | None = None  # None: the current year
 
 
+def prefilter_text(text: DataFrame, column: str, value: str) -> DataFrame:
+    """Keep text-dump rows whose raw cell equals ``value``.
+
+    Equality with a value other than the missing marker holds for the raw cell exactly when
+    it holds for the parsed one, and on the raw column Catalyst pushes it into the scan.
+    """
+    if value == MISSING:
+        return text
+    return text.where(F.col(column) == F.lit(value))
+
+
 def joined_movies(basics: DataFrame, ratings: DataFrame, akas: DataFrame, metadata: DataFrame,
                   params: MovieBuildParams, as_of_year: int) -> DataFrame:
     """Feature films joined to ratings, metadata and regional aliases, projected to 16 columns.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +20,10 @@ from reelframe.functions.lists import join_list, pluck
 from reelframe.operators.cleaning import keep_last
 from reelframe.settings import DiscoveryFilter
 
-# French stop words removed from overviews: Apache Spark's default French list
-# (StopWordsRemover.loadDefaultStopWords("french")), 156 words, in its order.
-FRENCH_STOP_WORDS = (
-    "au aux avec ce ces dans de des du elle en et eux il je la le les leur lui ma mais me même "
-    "mes moi mon ne nos notre nous on ou par pas pour qu que qui sa se ses son sur ta te tes toi "
-    "ton tu un une vos votre vous c d j l à m n s t y été étée étées étés étant étante étants "
-    "étantes suis es est sommes êtes sont serai seras sera serons serez seront serais serait "
-    "serions seriez seraient étais était étions étiez étaient fus fut fûmes fûtes furent sois "
-    "soit soyons soyez soient fusse fusses fût fussions fussiez fussent ayant ayante ayantes "
-    "ayants eu eue eues eus ai as avons avez ont aurai auras aura aurons aurez auront aurais "
-    "aurait aurions auriez auraient avais avait avions aviez avaient eut eûmes eûtes eurent aie "
-    "aies ait ayons ayez aient eusse eusses eût eussions eussiez eussent"
-).split()
+def french_stop_words() -> list[str]:
+    """French stop words removed from overviews: Spark's default French list."""
+    return StopWordsRemover.loadDefaultStopWords("french")
+
 
 FLAT_COLUMNS = [
     "id", "imdb_id", "title", "overview", "tagline", "release_date", "runtime", "budget",
@@ -138,7 +130,7 @@ def clean_overviews(display: DataFrame, lemmas: DataFrame, key: str = "tmdb_id")
     """
     folded = tx.fold_accents(F.coalesce(F.col("overview"), F.lit("None")))
     words = F.regexp_extract_all(F.lower(folded), F.lit("[a-z]+"), 0)
-    stop = F.array(*[F.lit(w) for w in FRENCH_STOP_WORDS])
+    stop = F.array(*[F.lit(w) for w in french_stop_words()])
     kept = F.filter(words, lambda w: ~F.array_contains(stop, w))
     exploded = display.select(key, F.posexplode(kept).alias("_pos", "word"))
     lemmatized = (exploded.join(lemmas.select("word", "lemma"), "word", "left")
