@@ -42,11 +42,12 @@ def country_names(films: DataFrame, codes: DataFrame, key: str = "titre_id",
     """Country codes of each row as readable names joined by ``", "``, in array order.
 
     Unknown codes give ``Inconnu``; an empty array gives ``''`` and a null array null. The
-    code table is a fixed-size lookup, so the join is a broadcast.
+    code table is a small fixed-size lookup: adaptive execution measures it at run time and
+    broadcasts it, and would fall back to a shuffle join if it were ever large.
     """
     exploded = films.select(key, F.posexplode_outer(countries).alias("_pos", "_code"),
                             F.col(countries).isNull().alias("_null"))
-    names = F.broadcast(codes.select(F.col("code").alias("_code"), F.col("name").alias("_name")))
+    names = codes.select(F.col("code").alias("_code"), F.col("name").alias("_name"))
     named = exploded.join(names, "_code", "left").withColumn(
         "_label", F.when(F.col("_pos").isNotNull(), F.coalesce("_name", F.lit(UNKNOWN_COUNTRY))))
     return named.groupBy(key).agg(
@@ -69,7 +70,7 @@ def first_match(requests: DataFrame, films: DataFrame, request: str, match_cols:
         hits = (films.select(F.col(col).alias(request), F.lit(rank).alias("_rank"),
                              F.struct(order_col, *keep).alias("_film")))
         best = hits if best is None else best.unionByName(hits)
-    picked = (best.join(F.broadcast(result), request, "left_semi")
+    picked = (best.join(result, request, "left_semi")
               .groupBy(request).agg(F.min_by("_film", F.struct("_rank", F.col(f"_film.{order_col}"))).alias("_film")))
     return result.join(picked, request, "left").select(
         request, *[F.col(f"_film.{c}").alias(c) for c in [order_col, *keep]])

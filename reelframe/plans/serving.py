@@ -19,6 +19,10 @@ from reelframe.operators.joins import first_match
 from reelframe.operators.ranking import global_rank, top_k_per_group
 
 
+# Upper bound on the genre vocabulary fetched when no shelves are requested.
+MAX_GENRES = 1000
+
+
 def disambiguate_titles(display: DataFrame) -> DataFrame:
     """Each film's display title: a title shared by several films gets `` (year)`` appended.
 
@@ -57,10 +61,14 @@ def genre_shelves(display: DataFrame, genres: Sequence[str] | None = None, size:
     A film is on shelf ``g`` when its genre text contains ``g``; animated films are only on
     the animation shelf. The requested genres become a literal array tested on each row, so no
     film is paired with a genre it does not match. Without a list, every genre name of the
-    catalog is a shelf (a bounded vocabulary, fetched as a small distinct aggregate).
+    catalog is a shelf: a small vocabulary, fetched as a distinct aggregate of at most
+    ``MAX_GENRES`` names.
     """
     if genres is None:
-        genres = sorted(r["genre"] for r in genre_names(display).collect())
+        names = genre_names(display).limit(MAX_GENRES + 1).collect()
+        if len(names) > MAX_GENRES:
+            raise ValueError(f"more than {MAX_GENRES} genre names: pass the shelves to build")
+        genres = sorted(r["genre"] for r in names)
     films = with_display_titles(display)
     requested = F.array(*[F.lit(g) for g in genres]) if genres else F.array().cast("array<string>")
     text = F.coalesce(F.col("titre_genres"), F.lit(""))
