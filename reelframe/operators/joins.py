@@ -20,21 +20,18 @@ def resolve_known_for(people: DataFrame, key: str, ids: str, titles: DataFrame,
     value, is kept. A person with no surviving entry gets ``[]``.
 
     Only id-like entries go through the title join; fill values bypass it, so a fill value
-    shared by many people cannot become one hot join key.
+    shared by many people cannot become one hot join key. One grouping per person puts the
+    survivors back in order; people with empty lists keep a row through the outer explode.
     """
-    entries = people.select(key, F.posexplode(ids).alias("_pos", "_entry"))
-    idlike = entries.where(F.col("_entry").startswith(drop_prefix))
-    other = entries.where(~F.col("_entry").startswith(drop_prefix) | F.col("_entry").isNull())
+    entries = people.select(key, F.posexplode_outer(ids).alias("_pos", "_entry"))
+    idlike = F.coalesce(F.col("_entry").startswith(drop_prefix), F.lit(False))
     lookup = titles.select(F.col(title_id).alias("_entry"), F.col(title).alias("_title"))
-    resolved = (idlike.join(lookup, "_entry", "left")
+    resolved = (entries.where(idlike).join(lookup, "_entry", "left")
                 .select(key, "_pos", F.coalesce("_title", "_entry").alias("_value")))
-    kept = resolved.unionByName(other.select(key, "_pos", F.col("_entry").alias("_value")))
-    kept = kept.where(~F.coalesce(F.col("_value").startswith(drop_prefix), F.lit(False)))
-    lists = kept.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_value"))).alias("_items"))
-    return (people.select(key).distinct().join(lists, key, "left")
-            .select(key, F.coalesce(F.transform("_items", lambda s: s["_value"]),
-                                    F.array().cast("array<string>")).alias(out)))
+    values = resolved.unionByName(entries.where(~idlike).select(key, "_pos", F.col("_entry").alias("_value")))
+    survives = F.col("_pos").isNotNull() & ~F.coalesce(F.col("_value").startswith(drop_prefix), F.lit(False))
+    return values.groupBy(key).agg(F.transform(F.array_sort(F.collect_list(
+        F.when(survives, F.struct("_pos", "_value")))), lambda s: s["_value"]).alias(out))
 
 
 def country_names(films: DataFrame, codes: DataFrame, key: str = "titre_id",

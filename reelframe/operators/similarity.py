@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.text import terms
 from reelframe.operators.ranking import top_k_per_group
-from reelframe.session import work_dir
+from reelframe.sources.sinks import stage
 
 SCORE_DECIMALS = 9
 
@@ -44,20 +44,19 @@ def term_counts(features: DataFrame, key: str = "tmdb_id", text: str = "one_for_
 class TermIndex:
     """Term counts of the films split into rare and hot terms, with norms and signatures.
 
-    With ``materialize`` the term counts are checkpointed once to the session's shared work
+    With ``materialize`` the term counts are written once to the session's shared work
     folder, so the many branches of a neighbour search read stored counts instead of
     re-deriving the features each time.
     """
 
     def __init__(self, features: DataFrame, key: str = "tmdb_id", hot_df: int = 200,
-                 materialize: bool = True):
-        tc = term_counts(features, key).withColumnRenamed(key, "film")
-        films = features.select(F.col(key).alias("film")).where(F.col("film").isNotNull()).distinct()
+                 materialize: bool = True, text: str = "one_for_all"):
+        base = features.select(key, text)
         if materialize:
-            work_dir(features.sparkSession)
-            tc, films = tc.checkpoint(), films.checkpoint()
-        self.films = films
-        self.tc = tc
+            base = stage(base, "feature-text")
+        self.films = base.select(F.col(key).alias("film")).where(F.col("film").isNotNull()).distinct()
+        tc = term_counts(base, key, text).withColumnRenamed(key, "film")
+        self.tc = stage(tc, "term-counts") if materialize else tc
         self.norms = self.tc.groupBy("film").agg(F.sum(F.col("count") * F.col("count")).alias("n2"))
         df = self.tc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
         tagged = self.tc.join(df, "term")

@@ -12,6 +12,7 @@ from reelframe.operators import filters
 from reelframe.operators.joins import resolve_known_for
 from reelframe.plans.catalog import MOVIE_COLUMNS
 from reelframe.settings import UNKNOWN_TEXT
+from reelframe.sources.sinks import stage
 
 ACTING_ROLES = ("actor", "actress", "self")
 PERSON_FILM_COLUMNS = MOVIE_COLUMNS + [
@@ -40,16 +41,21 @@ def build_credits(principals: DataFrame) -> DataFrame:
 
 
 def credited_films(credits: DataFrame, persons: DataFrame, films: DataFrame,
-                   roles: Sequence[str] | None = None, substring: str | None = None) -> DataFrame:
+                   roles: Sequence[str] | None = None, substring: str | None = None,
+                   materialize: bool = True) -> DataFrame:
     """Role credits joined to films and persons, one row per film and qualifying credit.
 
     Credits meet the (small, curated) film table first, which removes most rows before the
     person join. ``person_film`` resolves each person's known-for ids to titles of films in
-    this result.
+    this result. The joined rows feed the output, the title lookup and the per-person lists,
+    so with ``materialize`` they are written once to the shared work folder and all three
+    read the stored rows.
     """
     role_rows = filters.role_credits(credits, roles=roles, substring=substring)
     with_films = role_rows.join(films, role_rows["tconst"] == films["titre_id"]).drop("tconst")
     joined = with_films.join(persons, "nconst")
+    if materialize:
+        joined = stage(joined, "credited-films")
     lookup = joined.select("titre_id", "titre_str").distinct()
     people = joined.groupBy("nconst").agg(F.any_value("person_movies").alias("person_movies"))
     resolved = resolve_known_for(people, "nconst", "person_movies", lookup,

@@ -65,6 +65,14 @@ def write_table(df: DataFrame, paths: Sequence[str] | str) -> DataFrame:
     return stored
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder below the shared work folder and return it
+    read back: the plan runs once, and every later use reads stored columnar rows instead of
+    recomputing the lineage."""
+    from reelframe.session import fresh_subdir
+    return write_table(df, fresh_subdir(df.sparkSession, name))
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                 params: dict, force: bool = False) -> tuple[DataFrame, bool]:
     """The table stored at ``path``, built first if absent, built with other parameters, or forced.

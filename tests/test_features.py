@@ -65,3 +65,14 @@ def test_search_title_on_the_catalog(spark, sf001):
     some_id = titles[matches[0]][0] if matches else "tt"
     by_id = [r.tmdb_id for r in filters.search_title(feats, some_id.upper(), 10).collect()]
     assert by_id == sorted(i for i, (tid, _) in titles.items() if some_id.lower() in tid)[:10]
+
+
+def test_large_lemma_tables_take_the_join_path_with_the_same_result(spark, sf001):
+    from reelframe.jobs.inputs import Build
+    from reelframe.plans.details import clean_overviews
+    b = Build(spark, sf001)
+    lemmas = b.sources.lemmas()
+    display = b.display.select("tmdb_id", "overview")
+    in_row = {r.tmdb_id: r.overview for r in clean_overviews(display, lemmas).collect()}
+    joined = {r.tmdb_id: r.overview for r in clean_overviews(display, lemmas, max_map=0).collect()}
+    assert in_row == joined and len(in_row) > 0
