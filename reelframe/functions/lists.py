@@ -2,52 +2,69 @@
 
 from __future__ import annotations
 
-import ast
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
-# One element of a list literal: a single- or double-quoted string without escapes, or None.
-_ITEM = r"""(?:'[^'\\]*'|"[^"\\]*"|None)"""
+# One element of a Python list literal: a single- or double-quoted string (escapes allowed) or None.
+_ITEM = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|None"""
 # A whole well-formed literal made of such elements (a trailing comma is allowed).
-_LITERAL = rf"^\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*\s*,?)?\s*\]$"
+_LITERAL = rf"(?s)^\[\s*(?:(?:{_ITEM})(?:\s*,\s*(?:{_ITEM}))*\s*,?)?\s*\]$"
+# Pieces of a string literal's body: one escape sequence, or a run of plain characters.
+_TOKEN = r"(?s)\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[0-7]{1,3}|\\.|[^\\]+"
+# Escapes that stand for one fixed character in a Python string literal.
+_SIMPLE_ESCAPES = {
+    "\\\\": "\\", "\\'": "'", '\\"': '"', "\\n": "\n", "\\t": "\t", "\\r": "\r",
+    "\\a": "\x07", "\\b": "\x08", "\\f": "\x0c", "\\v": "\x0b", "\\\n": "",
+}
+# Escape tokens that Python rejects: truncated hex escapes and names (the tokenizer leaves
+# them as two characters), lone surrogates, and code points past U+10FFFF.
+_BAD_ESCAPE = r"^\\[xuUN]$|^\\u[dD][89a-fA-F]|^\\U(?!0010|000[0-9a-fA-F])"
+
+
+def _unescape_token(token: Column) -> Column:
+    simple = F.create_map(*[F.lit(x) for pair in _SIMPLE_ESCAPES.items() for x in pair])
+    octal = F.lpad(F.conv(F.substring(token, 2, 3), 8, 16), 4, "0")
+    return (F.when(~token.startswith("\\"), token)
+            .when(token.rlike(r"^\\x[0-9a-fA-F]{2}$"), F.decode(F.unhex(F.substring(token, 3, 2)), "ISO-8859-1"))
+            .when(token.rlike(r"^\\u[0-9a-fA-F]{4}$"), F.decode(F.unhex(F.substring(token, 3, 4)), "UTF-16BE"))
+            .when(token.rlike(r"^\\U[0-9a-fA-F]{8}$"), F.decode(F.unhex(F.substring(token, 3, 8)), "UTF-32"))
+            .when(token.rlike(r"^\\[0-7]{1,3}$"), F.decode(F.unhex(octal), "UTF-16BE"))
+            .otherwise(F.coalesce(F.try_element_at(simple, token), token)))
+
 
+def _tokens(body: Column) -> Column:
+    return F.regexp_extract_all(body, F.lit(_TOKEN), 0)
 
-def _literal_items(text: str | None) -> list | None:
-    if text is None:
-        return None
-    try:
-        value = ast.literal_eval(text)
-    except (ValueError, SyntaxError, MemoryError, RecursionError):
-        return []
-    if not isinstance(value, (list, tuple)):
-        return []
-    return [None if v is None else str(v) for v in value]
 
+def has_bad_escape(body: Column) -> Column:
+    """True when a Python string literal's body holds an escape that Python rejects."""
+    return F.exists(_tokens(body), lambda t: t.rlike(_BAD_ESCAPE))
 
-@pandas_udf(T.ArrayType(T.StringType()))
-def _literal_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_literal_items, na_action="ignore")
+
+def unescape_string_body(body: Column) -> Column:
+    """The value of a Python string literal's body (the text between its quotes).
+
+    Handles the escapes Python writes and reads: ``\\\\``, quotes, ``\\n``-style controls,
+    ``\\xhh``, ``\\uhhhh``, ``\\Uhhhhhhhh`` and octal; an unknown escape such as ``\\q`` stays
+    as written. Check :func:`has_bad_escape` first: rejected escapes are not decoded.
+    """
+    return F.array_join(F.transform(_tokens(body), _unescape_token), "")
 
 
 def parse_list_literal(text: Column) -> Column:
     """Parse the text of a Python list of strings into ``array<string>``.
 
-    Both quote styles are accepted and ``None`` elements become null. Malformed text (for
-    example a truncated literal) gives ``[]`` and null stays null. Plain literals are parsed
-    with JVM regular expressions; only cells holding a backslash escape (``\\xe9``, ``\\'``)
-    take the Python fallback, which evaluates the literal safely.
+    Both quote styles are accepted, escapes are decoded and ``None`` elements become null.
+    Malformed text (for example a truncated literal, or an escape Python rejects) gives ``[]``
+    and null stays null. The whole parse is built from JVM string functions.
     """
-    items = F.regexp_extract_all(text, F.lit(_ITEM), 0)
-    native = F.transform(
-        items, lambda s: F.when(s != F.lit("None"), F.substring(s, 2, F.length(s) - 2)))
+    bodies = F.transform(F.regexp_extract_all(text, F.lit(_ITEM), 0), lambda s: F.when(
+        s != F.lit("None"), F.substring(s, 2, F.length(s) - 2)))
+    bad = F.exists(bodies, lambda b: F.coalesce(has_bad_escape(b), F.lit(False)))
+    items = F.transform(bodies, lambda b: F.when(b.isNotNull(), unescape_string_body(b)))
     empty = F.array().cast("array<string>")
     return (F.when(text.isNull(), F.lit(None).cast("array<string>"))
-            .when(text.contains("\\"), _literal_udf(F.when(text.contains("\\"), text)))
-            .when(text.rlike(_LITERAL), native)
+            .when(text.rlike(_LITERAL) & ~bad, items)
             .otherwise(empty))
 
 

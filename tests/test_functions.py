@@ -82,3 +82,23 @@ def test_half_even_rounding_on_tenths(spark):
         6.2, 6.4, 7.0, 6.9, None]
     df = spark.createDataFrame([(6.2,), (6.3,), (None,)], "r double")
     assert df.select(numbers.mean_rating_1(F.col("r"))).first()[0] == 6.2
+
+
+def test_list_literal_parse_equals_python_for_written_lists(spark):
+    import ast
+    import random
+    rng = random.Random(3)
+    alphabet = "aéZ '\"\\\n\t,[]\x07\x7f\xe9œ東😀​\x00"
+    lists_ = []
+    for _ in range(300):
+        items = [None if rng.random() < 0.1 else "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+                 for _ in range(rng.randint(0, 4))]
+        lists_.append(str(items))
+    got = apply(spark, lists_, lists.parse_list_literal)
+    assert got == [ast.literal_eval(t) for t in lists_]
+
+
+def test_list_literal_escapes_python_rejects_give_empty_lists(spark):
+    # Made-up malformed literals: truncated hex escapes, a lone surrogate, a named escape.
+    values = ["['a\\x4']", "['\\ud800']", "['\\N{BULLET}']", "['\\U00110000']", "['ok\\q', '\\101']"]
+    assert apply(spark, values, lists.parse_list_literal) == [[], [], [], [], ["ok\\q", "A"]]
