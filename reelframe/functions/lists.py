@@ -81,3 +81,13 @@ def pluck(array_of_structs: Column, field: str) -> Column:
 def join_list(array: Column, sep: str = ", ") -> Column:
     """Array elements joined with a separator; an empty array gives ''."""
     return F.array_join(array, sep)
+
+
+def ids_to_json(ids: Column) -> Column:
+    """An id array as JSON text (``[1,2]``), the form id lists take in text-only stores."""
+    return F.to_json(ids)
+
+
+def json_to_ids(text: Column) -> Column:
+    """JSON id-list text back to ``array<bigint>``; malformed text gives null."""
+    return F.from_json(text, "array<bigint>")

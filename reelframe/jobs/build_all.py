@@ -8,6 +8,7 @@ so each plan starts from written files rather than from the whole lineage.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,40 +19,64 @@ from reelframe.plans import catalog, details, people
 from reelframe.session import work_dir
 from reelframe.sources.sinks import materialize
 
+# How each stored table is built from the raw tables (``b``) and earlier stored ones (``t``).
+BUILDERS: dict[str, Callable[[Build, Callable[[str], DataFrame]], DataFrame]] = {
+    "tmdb_full": lambda b, t: b.metadata,
+    "movies": lambda b, t: catalog.build_movies(*b.film_dumps, t("tmdb_full"), b.movie_params),
+    "movies_cleaned": lambda b, t: catalog.build_movies_cleaned(t("movies"), b.thresholds),
+    "persons": lambda b, t: people.build_persons(b.sources.name_basics()),
+    "characters": lambda b, t: people.build_credits(b.sources.title_principals()),
+    "actors_movies": lambda b, t: people.build_actor_films(t("characters"), t("persons"), t("movies_cleaned")),
+    "directors_movies": lambda b, t: people.build_director_films(t("characters"), t("persons"),
+                                                                 t("movies_cleaned")),
+    "machine_learning_rejects": lambda b, t: details.rejected_details(
+        b.sources.film_details(), b.discovery, b.as_of_date),
+    "machine_learning": lambda b, t: b.flat,
+    "site_web": lambda b, t: details.build_display_catalog(t("machine_learning")),
+    "machine_learning_final": lambda b, t: details.build_features(t("site_web"), b.sources.lemmas()),
+    "similar_films": lambda b, t: similarity.similar_films_catalog(t("machine_learning_final")),
+}
+
+
+class TableStore:
+    """Named tables of one build, materialized below ``out_dir`` on first use."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, force: bool = False):
+        self.spark, self.out_dir, self.force = spark, out_dir.rstrip("/"), force
+        self.build = Build(spark, data_dir)
+        b = self.build
+        self.params = {"data_dir": data_dir, "as_of_date": b.as_of_date.isoformat(),
+                       "movie_params": repr(b.movie_params), "thresholds": repr(b.thresholds),
+                       "discovery": repr(b.discovery)}
+        self.stored: dict[str, DataFrame] = {}
+        self.built: dict[str, bool] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """The stored table ``name`` (case-insensitive); unknown names raise ``KeyError``."""
+        key = name.lower()
+        if key not in BUILDERS:
+            raise KeyError(f"unknown table {name!r}; known tables: {', '.join(BUILDERS)}")
+        if key not in self.stored:
+            path = f"{self.out_dir}/{key}"
+            table, built = materialize(self.spark, path, lambda: BUILDERS[key](self.build, self.table),
+                                       {**self.params, "table": key}, self.force)
+            self.stored[key], self.built[key] = table, built
+        return self.stored[key]
+
+
+def materialize_table(spark: SparkSession, data_dir: str, out_dir: str, name: str,
+                      force: bool = False) -> DataFrame:
+    """One named table, built with what it depends on unless already stored."""
+    return TableStore(spark, data_dir, out_dir, force).table(name)
+
 
 def build_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
     """Build (or reuse) every table below ``out_dir``; returns one row per table."""
-    b = Build(spark, data_dir)
-    base = {"data_dir": data_dir, "as_of_date": b.as_of_date.isoformat(),
-            "movie_params": repr(b.movie_params), "thresholds": repr(b.thresholds),
-            "discovery": repr(b.discovery)}
-    report: list[tuple[str, str, bool]] = []
-    stored: dict[str, DataFrame] = {}
-
-    def make(name: str, build) -> DataFrame:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        table, built = materialize(spark, path, build, {**base, "table": name}, force)
-        report.append((name, path, built))
-        stored[name] = table
-        return table
-
-    s = b.sources
-    meta = make("tmdb_full", lambda: b.metadata)
-    movies = make("movies", lambda: catalog.build_movies(*b.film_dumps, meta, b.movie_params))
-    cleaned = make("movies_cleaned", lambda: catalog.build_movies_cleaned(movies, b.thresholds))
-    persons = make("persons", lambda: people.build_persons(s.name_basics()))
-    credits = make("characters", lambda: people.build_credits(s.title_principals()))
-    make("actors_movies", lambda: people.build_actor_films(credits, persons, cleaned))
-    make("directors_movies", lambda: people.build_director_films(credits, persons, cleaned))
-    make("machine_learning_rejects", lambda: details.rejected_details(
-        s.film_details(), b.discovery, b.as_of_date))
-    flat = make("machine_learning", lambda: b.flat)
-    display = make("site_web", lambda: details.build_display_catalog(flat))
-    feats = make("machine_learning_final", lambda: details.build_features(display, s.lemmas()))
-    make("similar_films", lambda: similarity.similar_films_catalog(feats))
-
-    rows = [(name, path, "built" if built else "reused", stored[name].count())
-            for name, path, built in report]
+    store = TableStore(spark, data_dir, out_dir, force)
+    for name in BUILDERS:
+        store.table(name)
+    rows = [(name, f"{store.out_dir}/{name}", "built" if store.built[name] else "reused",
+             store.stored[name].count()) for name in BUILDERS]
     return spark.createDataFrame(rows, "table_name string, path string, status string, rows bigint")
 
 

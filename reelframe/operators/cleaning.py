@@ -70,6 +70,11 @@ def keep_last(df: DataFrame, key: str | Sequence[str], order: Sequence[Column])
     return df.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
 
+def keep_first(df: DataFrame, key: str | Sequence[str], arrival: str = "seq") -> DataFrame:
+    """Per key, keep the whole row that arrived first (smallest ``arrival``)."""
+    return keep_last(df, key, [F.col(arrival).asc()])
+
+
 def union_by_name(*frames: DataFrame) -> DataFrame:
     """Bag union by column name; columns missing from a frame become null."""
     out = frames[0]

@@ -18,6 +18,7 @@ from reelframe import settings
 from reelframe.functions import text as tx
 from reelframe.functions.lists import join_list, pluck
 from reelframe.operators.cleaning import keep_last
+from reelframe.operators.projection import rename_columns
 from reelframe.settings import DiscoveryFilter
 
 def french_stop_words() -> list[str]:
@@ -84,14 +85,33 @@ def rejected_details(details: DataFrame, f: DiscoveryFilter = DiscoveryFilter(),
             .select("id", "seq", "imdb_id", "reject_reason"))
 
 
+def first_names(named: Column, n: int) -> Column:
+    """Names of the first ``n`` entries of an array of named structs (the leading keywords)."""
+    return F.slice(pluck(named, "name"), 1, n)
+
+
+def lead_cast(cast: Column, max_billing: int) -> Column:
+    """Cast entries of acting department billed at position ``max_billing`` or earlier."""
+    return F.filter(cast, lambda c: (c["known_for_department"] == "Acting") & (c["order"] <= max_billing))
+
+
+def directors(crew: Column) -> Column:
+    """Crew entries whose job is ``Director``."""
+    return F.filter(crew, lambda c: c["job"] == "Director")
+
+
+def trailer_url(videos: Column) -> Column:
+    """Watch link of the first video, or of the fallback trailer when there is none."""
+    return F.when(F.size(videos) > 0, F.concat(F.lit(settings.WATCH_URL), videos[0]["key"])).otherwise(
+        F.lit(settings.WATCH_URL + settings.FALLBACK_TRAILER_KEY))
+
+
 def flatten_details(details: DataFrame, f: DiscoveryFilter = DiscoveryFilter(),
                     as_of_date: _dt.date | None = None) -> DataFrame:
     """One flat recommender row per valid film (see module docstring)."""
     valid = screened_details(details, f, as_of_date).where(F.col("reject_reason").isNull())
-    cast = F.filter(F.col("credits.cast"), lambda c: (c["known_for_department"] == "Acting")
-                    & (c["order"] <= f.max_billing))
-    crew = F.filter(F.col("credits.crew"), lambda c: c["job"] == "Director")
-    videos = F.col("videos.results")
+    cast = lead_cast(F.col("credits.cast"), f.max_billing)
+    crew = directors(F.col("credits.crew"))
     return valid.select(
         "id", "imdb_id", "title", "overview", "tagline",
         F.try_to_date(F.col("release_date"), "yyyy-MM-dd").alias("release_date"),
@@ -99,27 +119,27 @@ def flatten_details(details: DataFrame, f: DiscoveryFilter = DiscoveryFilter(),
         pluck(F.col("genres"), "name").alias("genres"),
         pluck(F.col("production_companies"), "name").alias("production_companies_name"),
         pluck(F.col("production_countries"), "iso_3166_1").alias("production_countries"),
-        F.slice(pluck(F.col("keywords.keywords"), "name"), 1, f.max_keywords).alias("keywords"),
+        first_names(F.col("keywords.keywords"), f.max_keywords).alias("keywords"),
         pluck(cast, "name").alias("actors"), pluck(cast, "id").alias("actors_ids"),
         pluck(crew, "name").alias("director"), pluck(crew, "id").alias("director_ids"),
         F.concat(F.lit(settings.IMDB_TITLE_URL), F.col("imdb_id")).alias("url"),
         F.concat(F.lit(settings.POSTER_URL), F.col("poster_path")).alias("image"),
-        F.when(F.size(videos) > 0, F.concat(F.lit(settings.WATCH_URL), videos[0]["key"]))
-        .otherwise(F.lit(settings.WATCH_URL + settings.FALLBACK_TRAILER_KEY)).alias("youtube"))
+        trailer_url(F.col("videos.results")).alias("youtube"))
 
 
 def build_display_catalog(flat: DataFrame) -> DataFrame:
     """Display rows: renamed columns, ``", "``-joined lists, lower-case title, release year."""
-    return flat.select(
-        F.col("imdb_id").alias("titre_id"), F.col("title").alias("titre_str"),
-        join_list(F.col("genres")).alias("titre_genres"),
+    renamed = rename_columns(flat, ["imdb_id", "title", "genres", "id", "release_date", "vote_average",
+                                    "vote_count"],
+                             ["titre_id", "titre_str", "titre_genres", "tmdb_id", "date", "rating_avg",
+                              "rating_vote"])
+    return renamed.select(
+        "titre_id", "titre_str", join_list(F.col("titre_genres")).alias("titre_genres"),
         join_list(F.col("actors")).alias("actors"), "actors_ids",
         join_list(F.col("director")).alias("director"), "director_ids",
-        join_list(F.col("keywords")).alias("keywords"),
-        F.col("id").alias("tmdb_id"), "overview", "popularity",
-        F.year("release_date").alias("date"),
-        F.col("vote_average").alias("rating_avg"), F.col("vote_count").alias("rating_vote"),
-        "url", "image", "youtube", F.lower("title").alias("titre_clean"), "runtime", "tagline")
+        join_list(F.col("keywords")).alias("keywords"), "tmdb_id", "overview", "popularity",
+        F.year("date").alias("date"), "rating_avg", "rating_vote", "url", "image", "youtube",
+        F.lower("titre_str").alias("titre_clean"), "runtime", "tagline")
 
 
 # Largest lemma table applied as an in-row map; a larger one is joined instead.

@@ -102,3 +102,10 @@ def test_list_literal_escapes_python_rejects_give_empty_lists(spark):
     # Made-up malformed literals: truncated hex escapes, a lone surrogate, a named escape.
     values = ["['a\\x4']", "['\\ud800']", "['\\N{BULLET}']", "['\\U00110000']", "['ok\\q', '\\101']"]
     assert apply(spark, values, lists.parse_list_literal) == [[], [], [], [], ["ok\\q", "A"]]
+
+
+def test_id_lists_round_trip_through_json(spark):
+    df = spark.createDataFrame([([1, 2, 30000000000],), ([],), (None,)], "ids array<bigint>")
+    back = df.select(lists.json_to_ids(lists.ids_to_json(F.col("ids"))).alias("ids"))
+    assert [r.ids for r in back.collect()] == [[1, 2, 30000000000], [], None]
+    assert df.select(lists.ids_to_json(F.col("ids"))).first()[0] == "[1,2,30000000000]"

@@ -227,3 +227,27 @@ def test_upsert_keeps_the_last_whole_row_and_one_null_group(spark):
     assert sorted((r.imdb_id or "", r.v) for r in kept.collect()) == [("", "y"), ("a", "new"), ("b", "only")]
     again = cleaning.keep_last(kept, "imdb_id", [F.col("_batch").desc(), F.col("seq").desc()])
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, kept.collect()), key=str)
+
+
+def test_projection_helpers(spark):
+    from reelframe.operators.projection import drop_columns, rename_columns, select_rename
+    df = spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double")
+    assert select_rename(df, ["z", "x"], ["zz", "xx"]).columns == ["zz", "xx"]
+    assert rename_columns(df, ["y"], ["why"]).columns == ["x", "why", "z"]
+    assert drop_columns(df, ["y", "absent"]).columns == ["x", "z"]
+
+
+def test_keep_first_keeps_the_earliest_arrival(spark):
+    df = spark.createDataFrame([(1, 5, "late"), (1, 2, "early"), (2, 9, "only")], "id int, seq int, v string")
+    assert sorted((r.id, r.v) for r in cleaning.keep_first(df, "id").collect()) == [(1, "early"), (2, "only")]
+
+
+def test_tables_are_named_case_insensitively(spark, tiny):
+    import tempfile
+    import pytest
+    from reelframe.jobs.build_all import materialize_table
+    out = tempfile.mkdtemp(prefix="named-table-")
+    movies = materialize_table(spark, tiny, out, "MOVIES_cleaned")
+    assert "titre_id" in movies.columns
+    with pytest.raises(KeyError):
+        materialize_table(spark, tiny, out, "no_such_table")
