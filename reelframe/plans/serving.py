@@ -17,6 +17,7 @@ from reelframe.functions.numbers import round_half_even_1
 from reelframe.operators import filters
 from reelframe.operators.joins import first_match
 from reelframe.operators.ranking import global_rank, top_k_per_group
+from reelframe.sources.sinks import stage
 
 
 # Upper bound on the genre vocabulary fetched when no shelves are requested.
@@ -150,11 +151,8 @@ def _filmography(credits: DataFrame, size: int) -> DataFrame:
     return top_k_per_group(first, ["person_id"], [*order, F.col("film_id")], size)
 
 
-def actor_filmography(persons: DataFrame, catalog_ids: DataFrame, titles: DataFrame,
-                      size: int = 8, max_order: int = 3,
-                      excluded_genres: Sequence[int] = settings.FILMOGRAPHY_EXCLUDED_GENRES) -> DataFrame:
-    """Each person's ``size`` best-known leading catalog roles, with character names."""
-    credits = credits_in_catalog(persons, catalog_ids, with_genres=True)
+def _acting(credits: DataFrame, titles: DataFrame, size: int, max_order: int,
+            excluded_genres: Sequence[int]) -> DataFrame:
     banned = F.array(*[F.lit(g) for g in excluded_genres])
     lead = credits.where((F.col("kind") == "cast") & (F.col("order") <= max_order)
                          & ~F.coalesce(F.arrays_overlap(F.array_compact("genre_ids"), banned), F.lit(False)))
@@ -162,15 +160,26 @@ def actor_filmography(persons: DataFrame, catalog_ids: DataFrame, titles: DataFr
     return ranked.select("person_id", "rank", "film_id", "title", "poster_path", "character")
 
 
-def director_filmography(persons: DataFrame, catalog_ids: DataFrame, titles: DataFrame,
-                         size: int = 8) -> DataFrame:
-    """Each person's ``size`` best-known catalog films as director."""
-    credits = credits_in_catalog(persons, catalog_ids, with_genres=True)
+def _directing(credits: DataFrame, titles: DataFrame, size: int) -> DataFrame:
     directed = credits.where((F.col("kind") == "crew") & (F.col("job") == "Director"))
     ranked = _filmography(credit_display_titles(directed, titles), size)
     return ranked.select("person_id", "rank", "film_id", "title", "poster_path")
 
 
+def actor_filmography(persons: DataFrame, catalog_ids: DataFrame, titles: DataFrame,
+                      size: int = 8, max_order: int = 3,
+                      excluded_genres: Sequence[int] = settings.FILMOGRAPHY_EXCLUDED_GENRES) -> DataFrame:
+    """Each person's ``size`` best-known leading catalog roles, with character names."""
+    credits = credits_in_catalog(persons, catalog_ids, with_genres=True)
+    return _acting(credits, titles, size, max_order, excluded_genres)
+
+
+def director_filmography(persons: DataFrame, catalog_ids: DataFrame, titles: DataFrame,
+                         size: int = 8) -> DataFrame:
+    """Each person's ``size`` best-known catalog films as director."""
+    return _directing(credits_in_catalog(persons, catalog_ids, with_genres=True), titles, size)
+
+
 def cast_characters(latest: DataFrame, flat: DataFrame) -> DataFrame:
     """The character each lead actor plays in each film, from the film's own cast list.
 
@@ -220,17 +229,20 @@ def filter_keyword(display: DataFrame, term: str) -> DataFrame:
 
 def person_pages(persons: DataFrame, catalog_ids: DataFrame, titles: DataFrame,
                  as_of: _dt.date | None = None) -> DataFrame:
-    """One page row per person: profile facts, catalog film counts and best-known film."""
+    """One page row per person: profile facts, catalog film counts and best-known film.
+
+    The person's catalog credits feed the counts and both filmographies, so they are written
+    once to the shared work folder and read three times.
+    """
     profiles = person_profiles(persons, as_of)
-    credits = credits_in_catalog(persons, catalog_ids)
+    credits = stage(credits_in_catalog(persons, catalog_ids, with_genres=True), "person-credits")
     counts = credits.groupBy("person_id").agg(
         F.count_distinct(F.when(F.col("kind") == "cast", F.col("film_id"))).alias("acted"),
         F.count_distinct(F.when((F.col("kind") == "crew") & (F.col("job") == "Director"),
                                 F.col("film_id"))).alias("directed"))
-    acting = actor_filmography(persons, catalog_ids, titles).where("rank = 1").select(
-        "person_id", F.col("title").alias("_acting"))
-    directing = director_filmography(persons, catalog_ids, titles).where("rank = 1").select(
-        "person_id", F.col("title").alias("_directing"))
+    acting = (_acting(credits, titles, 1, 3, settings.FILMOGRAPHY_EXCLUDED_GENRES)
+              .select("person_id", F.col("title").alias("_acting")))
+    directing = _directing(credits, titles, 1).select("person_id", F.col("title").alias("_directing"))
     page = (profiles.withColumnRenamed("id", "person_id")
             .join(counts, "person_id", "left").join(acting, "person_id", "left")
             .join(directing, "person_id", "left"))
