@@ -21,8 +21,8 @@ from reelframe.sources.sinks import materialize
 
 # How each stored table is built from the raw tables (``b``) and earlier stored ones (``t``).
 BUILDERS: dict[str, Callable[[Build, Callable[[str], DataFrame]], DataFrame]] = {
-    "tmdb_full": lambda b, t: b.metadata,
-    "movies": lambda b, t: catalog.build_movies(*b.film_dumps, t("tmdb_full"), b.movie_params),
+    "film_metadata": lambda b, t: b.metadata,
+    "movies": lambda b, t: catalog.build_movies(*b.film_dumps, t("film_metadata"), b.movie_params),
     "movies_cleaned": lambda b, t: catalog.build_movies_cleaned(t("movies"), b.thresholds),
     "persons": lambda b, t: people.build_persons(b.sources.name_basics()),
     "characters": lambda b, t: people.build_credits(b.sources.title_principals()),

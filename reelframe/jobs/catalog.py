@@ -19,7 +19,7 @@ from reelframe.sources.tables import SourceTables
 
 def refresh_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert newly landed film details into the metadata snapshot and store the result."""
-    return store(spark, Build(spark, data_dir).metadata, "tmdb_full", out_dir)
+    return store(spark, Build(spark, data_dir).metadata, "film_metadata", out_dir)
 
 
 def movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
