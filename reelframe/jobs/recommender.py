@@ -53,7 +53,7 @@ def similar_films_catalog(spark: SparkSession, data_dir: str, top: int = 5,
 
 def similar_films_approx(spark: SparkSession, data_dir: str, top: int = 5,
                          hot_df: int = 200) -> DataFrame:
-    """Approximate nearest films of every catalog film (candidates from rare shared terms)."""
+    """Approximate nearest films of every catalog film (bounded candidates, exact scores)."""
     return similarity.similar_films_approx(Build(spark, data_dir).features, top, hot_df)
 
 

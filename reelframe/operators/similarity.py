@@ -8,17 +8,19 @@ term with a seed, the remaining slots are filled with score 0 by the lowest film
 Exact neighbours avoid pairing all films that share a frequent term:
 
 * terms held by at most ``hot_df`` films ("rare" terms) are joined film-to-film, so each
-  term contributes at most ``hot_df`` squared pairs;
-* the frequent ("hot") terms of a film form its *signature*. Two films without a shared rare
-  term score ``hot_dot(sig_a, sig_b) / (|a| |b|)``, so within one signature group the best
-  partners of any seed are the films of smallest norm. Each group therefore offers only its
-  ``top + 1`` smallest-norm films, and each seed signature keeps the ``top + 1`` best of those
-  offers. Together with the rare-term partners this candidate set contains the exact top
-  ``top`` (up to ties created by rounding scores to 9 decimals between distinct norms).
-
-The approximate variant keeps only the rare-term partners (and the score-0 fill) as
-candidates, which skips the signature pairs entirely; every returned score is still an exact
-cosine, computed from the two films' term lists.
+  term contributes at most ``hot_df`` squared pairs. Together with score-0 fill films these
+  candidates give each seed a provisional ``top``-th score ``L``;
+* for frequent ("hot") terms, each round offers a seed the ``M`` films with the largest
+  normalized weight ``count / |film|`` for each of its hot terms (the term's champions). A
+  film that is not a champion of any of the seed's hot terms, and shares no rare term with
+  it, scores at most ``U = sum(count_seed(t) * tau(t)) / |seed|``, where ``tau(t)`` is the
+  weight of the term's ``M``-th champion. A seed whose ``U`` is below ``L`` is settled; the
+  others go to the next round with a longer ``M``. A finished list has ``tau = 0``, so the
+  rounds end, at the latest when every list is complete.
+
+Work per round is bounded by ``M`` per seed and hot term; no step pairs all films of a term.
+The approximate variant takes the rare-term candidates, the fill and one round of champions,
+without checking the bound; every returned score is still an exact cosine.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def term_counts(features: DataFrame, key: str = "tmdb_id", text: str = "one_for_
 
 
 class TermIndex:
-    """Term counts of the films split into rare and hot terms, with norms and signatures.
+    """Term counts of the films split into rare and hot terms, with norms and hot-term lists.
 
     With ``materialize`` the term counts are written once to the session's shared work
     folder, so the many branches of a neighbour search read stored counts instead of
@@ -61,9 +63,9 @@ class TermIndex:
         df = self.tc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
         tagged = self.tc.join(df, "term")
         self.rare = tagged.where(F.col("df") <= hot_df).drop("df")
-        hot = tagged.where(F.col("df") > hot_df).drop("df")
-        # A film's hot terms as a sorted list of (term, count): equal lists form one group.
-        self.sigs = hot.groupBy("film").agg(
+        self.hot = tagged.where(F.col("df") > hot_df).drop("df")
+        # A film's hot terms as a sorted list of (term, count), for hot-part dot products.
+        self.sigs = self.hot.groupBy("film").agg(
             F.array_sort(F.collect_list(F.struct("term", "count"))).alias("sig"))
 
 
@@ -94,26 +96,6 @@ def _with_hot_dot(pairs: DataFrame, index: TermIndex) -> DataFrame:
             .drop("sig_a", "sig_b"))
 
 
-def _signature_pairs(index: TermIndex, seeds: DataFrame, top: int) -> DataFrame:
-    """(seed, film, hdot) candidates from signature groups (see module docstring)."""
-    seed_sig = (index.sigs.join(seeds.select(F.col("seed").alias("film")), "film", "left_semi")
-                .select(F.col("film").alias("seed"), F.col("sig").alias("sig_a")))
-    sig_terms = (index.sigs.select("sig").distinct()
-                 .select("sig", F.explode("sig").alias("e")).select("sig", "e.term", "e.count"))
-    seed_sig_terms = sig_terms.join(seed_sig.select(F.col("sig_a").alias("sig")).distinct(),
-                                    "sig", "left_semi")
-    sig_dots = (seed_sig_terms.select(F.col("sig").alias("sig_a"), "term", F.col("count").alias("ca"))
-                .join(sig_terms.select(F.col("sig").alias("sig_b"), "term", F.col("count").alias("cb")),
-                      "term")
-                .groupBy("sig_a", "sig_b").agg(F.sum(F.col("ca") * F.col("cb")).alias("hdot")))
-    members = index.sigs.select("film", F.col("sig").alias("sig_b")).join(index.norms, "film")
-    offers = top_k_per_group(members, ["sig_b"], [F.col("n2"), F.col("film")], top + 1).drop("rank")
-    best = sig_dots.join(offers, "sig_b").withColumn("_key", F.col("hdot") / F.sqrt("n2"))
-    best = top_k_per_group(best, ["sig_a"], [F.col("_key").desc(), F.col("film")], top + 1)
-    return (seed_sig.join(best.select("sig_a", "film", "hdot"), "sig_a")
-            .where(F.col("seed") != F.col("film")).select("seed", "film", "hdot"))
-
-
 def _fill(index: TermIndex, seeds: DataFrame, top: int) -> DataFrame:
     """(seed, film) score-0 fill candidates: the ``2 * top + 1`` lowest film ids.
 
@@ -125,18 +107,67 @@ def _fill(index: TermIndex, seeds: DataFrame, top: int) -> DataFrame:
             .where(F.col("seed") != F.col("film")))
 
 
-def _rank(scored: DataFrame, index: TermIndex, top: int) -> DataFrame:
-    """Turn (seed, film, dot) into cosine scores and keep the ``top`` best per seed."""
+def _score(pairs: DataFrame, index: TermIndex) -> DataFrame:
+    """Turn (seed, film, dot) into (seed, film, score): cosine rounded, best entry per pair."""
     norms_a = index.norms.select(F.col("film").alias("seed"), F.col("n2").alias("n2_a"))
     norms_b = index.norms.select("film", F.col("n2").alias("n2_b"))
-    cos = (scored.join(norms_a, "seed", "left").join(norms_b, "film", "left")
+    cos = (pairs.join(norms_a, "seed", "left").join(norms_b, "film", "left")
            .select("seed", "film", F.coalesce(F.round(
                F.col("dot") / F.sqrt(F.col("n2_a") * F.col("n2_b")), SCORE_DECIMALS),
                F.lit(0.0)).alias("score")))
-    best = cos.groupBy("seed", "film").agg(F.max("score").alias("score"))
-    ranked = top_k_per_group(best, ["seed"], [F.col("score").desc(), F.col("film")], top)
-    return ranked.select(F.col("seed").alias("seed_id"), F.col("rank").cast("int"),
-                         F.col("film").alias("film_id"), "score")
+    return cos.groupBy("seed", "film").agg(F.max("score").alias("score"))
+
+
+def _best(scored: DataFrame, top: int) -> DataFrame:
+    return top_k_per_group(scored, ["seed"], [F.col("score").desc(), F.col("film")], top)
+
+
+# First champion-list length and its growth per round: a few rounds of bounded work each.
+FIRST_CHAMPIONS = 100
+CHAMPION_GROWTH = 4
+
+
+def _champion_rounds(index: TermIndex, seeds: DataFrame, scored: DataFrame, top: int,
+                     settle: bool = True) -> DataFrame:
+    """Add hot-term champions to the candidates until every seed is settled (module docstring).
+
+    Without ``settle`` only the first champion lists are added and no bound is checked.
+    """
+    hot = (index.hot.join(index.norms, "film")
+           .withColumn("rho", F.col("count") / F.sqrt("n2")).select("film", "term", "rho"))
+    seed_hot = (index.hot.join(seeds.select(F.col("seed").alias("film")), "film", "left_semi")
+                .select(F.col("film").alias("seed"), "term", F.col("count").alias("ca")))
+    seed_norms = index.norms.select(F.col("film").alias("seed"), F.sqrt("n2").alias("norm_a"))
+    longest = index.hot.groupBy("term").count().agg(F.max("count")).first()[0] or 0
+    pending = seeds.select("seed")
+    m = max(top + 1, FIRST_CHAMPIONS)
+    while True:
+        ranked = top_k_per_group(hot, ["term"], [F.col("rho").desc(), F.col("film")], m)
+        champions = ranked.select("term", "film")
+        # tau: weight of the m-th champion of a term whose list goes on past it, else 0.
+        tau = (ranked.where(F.col("rank") == m).select("term", F.col("rho").alias("tau"))
+               .join(index.hot.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term")
+               .where(F.col("n") > m).select("term", "tau"))
+        asking = seed_hot.join(pending, "seed", "left_semi")
+        offered = (asking.join(champions, "term").where(F.col("seed") != F.col("film"))
+                   .select("seed", "film").distinct())
+        offered = _with_hot_dot(offered, index).select("seed", "film", F.col("hdot").alias("dot"))
+        scored = stage(scored.unionByName(_score(offered, index))
+                       .groupBy("seed", "film").agg(F.max("score").alias("score")), "neighbour-candidates")
+        if m >= longest or not settle:
+            return scored
+        kth = (_best(scored.join(pending, "seed", "left_semi"), top)
+               .groupBy("seed").agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("found")))
+        bound = (asking.join(tau, "term").groupBy("seed").agg(F.sum(F.col("ca") * F.col("tau")).alias("u"))
+                 .join(seed_norms, "seed").select("seed", (F.col("u") / F.col("norm_a")).alias("bound")))
+        open_seeds = (bound.where(F.col("bound") > 0).join(kth, "seed", "left")
+                      .where(F.col("kth").isNull() | (F.col("found") < top)
+                             | (F.col("bound") + F.lit(10.0 ** -SCORE_DECIMALS) >= F.col("kth")))
+                      .select("seed"))
+        pending = stage(open_seeds, "neighbour-open-seeds")
+        if pending.isEmpty():
+            return scored
+        m *= CHAMPION_GROWTH
 
 
 def _seed_frame(index: TermIndex, seeds: DataFrame | Sequence[int] | None) -> DataFrame:
@@ -160,17 +191,13 @@ def nearest_films(features: DataFrame, seeds: DataFrame | Sequence[int] | None =
     seed_df = _seed_frame(index, seeds)
     rare = _with_hot_dot(_rare_dots(index, seed_df), index).select(
         "seed", "film", (F.col("rdot") + F.col("hdot")).alias("dot"))
-    candidates = rare
-    if exact:
-        group = (_signature_pairs(index, seed_df, top)
-                 .join(_rare_dots(index, seed_df), ["seed", "film"], "left")
-                 .select("seed", "film", (F.col("hdot") + F.coalesce("rdot", F.lit(0))).alias("dot")))
-        candidates = candidates.unionByName(group)
-        fill = _fill(index, seed_df, top).withColumn("dot", F.lit(0).cast("bigint"))
-    else:
-        fill = _with_hot_dot(_fill(index, seed_df, top), index).select(
-            "seed", "film", F.col("hdot").alias("dot"))
-    return _rank(candidates.unionByName(fill), index, top)
+    fill = _with_hot_dot(_fill(index, seed_df, top), index).select(
+        "seed", "film", F.col("hdot").alias("dot"))
+    scored = stage(_score(rare.unionByName(fill), index), "neighbour-candidates")
+    scored = _champion_rounds(index, seed_df, scored, top, settle=exact)
+    ranked = _best(scored, top)
+    return ranked.select(F.col("seed").alias("seed_id"), F.col("rank").cast("int"),
+                         F.col("film").alias("film_id"), "score")
 
 
 def similar_films(features: DataFrame, seeds: DataFrame | Sequence[int], top: int = 5,
@@ -187,5 +214,6 @@ def similar_films_catalog(features: DataFrame, top: int = 5, hot_df: int = 200,
 
 def similar_films_approx(features: DataFrame, top: int = 5, hot_df: int = 200,
                          key: str = "tmdb_id") -> DataFrame:
-    """Approximate ``top`` neighbours of every film: candidates from shared rare terms only."""
+    """Approximate ``top`` neighbours of every film: candidates from shared rare terms and the
+    first champion lists of hot terms, without the rounds that make the ranking exact."""
     return nearest_films(features, None, top, hot_df, exact=False, key=key)

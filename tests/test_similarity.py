@@ -92,3 +92,21 @@ def test_term_counts(spark):
     df = features(spark, {1: "Samuell.Jackson,jeanlucroy jackson", 2: "a", 3: None})
     got = sorted(tuple(r) for r in similarity.term_counts(df).collect())
     assert got == [(1, "jackson", 2), (1, "jeanlucroy", 1), (1, "samuell", 1)]
+
+
+@pytest.mark.parametrize("hot_df", [2, 8])
+def test_exact_neighbours_on_a_skewed_catalog(spark, hot_df):
+    rng = random.Random(11)
+    vocab = [f"w{i}" for i in range(40)]
+    weights = [1.0 / (i + 1) for i in range(40)]  # a few terms are in most films
+    texts = {i: " ".join(rng.choices(vocab, weights, k=rng.randint(1, 12))) for i in range(1, 160)}
+    got = as_lists(similarity.nearest_films(features(spark, texts), None, top=5, hot_df=hot_df))
+    assert got == brute_force(texts, 5)
+
+
+def test_catalog_neighbours_on_real_features(spark, sf001):
+    from reelframe.jobs import recommender
+    feats = recommender.features(spark, sf001)
+    texts = {r.tmdb_id: r.one_for_all for r in feats.select("tmdb_id", "one_for_all").collect()}
+    got = as_lists(similarity.similar_films_catalog(feats, top=5, hot_df=20))
+    assert got == brute_force(texts, 5)
