@@ -11,6 +11,7 @@ from reelframe.jobs.common import store
 from reelframe.jobs.inputs import Build
 from reelframe.operators import aggregates, cleaning, filters
 from reelframe.plans import catalog as catalog_plan
+from reelframe.plans import metadata as metadata_plan
 from reelframe.plans import validation
 from reelframe.settings import current_year
 from reelframe.sources.dumps import DUMP_COLUMNS
@@ -55,6 +56,19 @@ def director_films(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                  "directors_movies", out_dir)
 
 
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films that enter or leave the curated catalog with this metadata refresh.
+
+    Compares the catalog built from the previous snapshot alone with the one built from the
+    refreshed metadata: one row per film whose membership changes, ``added`` or ``removed``.
+    """
+    b = Build(spark, data_dir)
+    before_meta = metadata_plan.refresh_metadata(b.sources.metadata_snapshot(), None)
+    before = catalog_plan.build_movies_cleaned(
+        catalog_plan.build_movies(*b.film_dumps, before_meta, b.movie_params), b.thresholds)
+    return catalog_plan.membership_changes(before, b.catalog)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the film build loses to missing values and to repeated ids."""
     b = Build(spark, data_dir)
@@ -196,8 +210,7 @@ meta AS (
   SELECT * EXCLUDE (b) FROM (SELECT * FROM snap UNION ALL SELECT * FROM batch)
   QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY b DESC, seq DESC) = 1)"""
 
-# The film table and the curated catalog.
-CATALOG_SQL_CTES = METADATA_SQL_CTES + f""",
+_DUMP_SQL_CTES = f""",
 basics AS (
   SELECT {_text_sql('tconst')} AS tconst, {_text_sql('titleType')} AS titleType,
     {_text_sql('primaryTitle')} AS primaryTitle, {_int_sql('isAdult')} AS isAdult,
@@ -207,30 +220,41 @@ ratings AS (
   SELECT {_text_sql('tconst')} AS tconst, {_double_sql('averageRating')} AS averageRating,
     {_int_sql('numVotes', 'BIGINT')} AS numVotes
   FROM title_ratings),
-akas AS (SELECT {_text_sql('titleId')} AS titleId, {_text_sql('region')} AS region FROM title_akas),
-joined AS (
+akas AS (SELECT {_text_sql('titleId')} AS titleId, {_text_sql('region')} AS region FROM title_akas)"""
+
+
+def film_tables_sql_ctes(meta: str = "meta", suffix: str = "") -> str:
+    """CTEs ``joined``, ``complete``, ``movies`` and ``catalog`` (each name + ``suffix``) built
+    from the metadata CTE named ``meta``."""
+    x = suffix
+    return f""",
+joined{x} AS (
   SELECT bs.tconst AS titre_id, bs.primaryTitle AS titre_str, bs.startYear AS titre_date_sortie,
     bs.runtimeMinutes AS titre_duree, m.genres AS titre_genres, r.averageRating AS rating_avg,
     r.numVotes AS rating_votes, m.original_language, m.original_title, m.popularity,
     m.production_countries, m.revenue, m.spoken_languages, m.status, a.region,
     {decade_label_sql('bs.startYear')} AS cuts
-  FROM basics bs JOIN ratings r ON r.tconst = bs.tconst JOIN meta m ON m.imdb_id = bs.tconst
+  FROM basics bs JOIN ratings r ON r.tconst = bs.tconst JOIN {meta} m ON m.imdb_id = bs.tconst
   JOIN akas a ON a.titleId = bs.tconst AND a.region = 'FR'
   WHERE bs.titleType = 'movie' AND bs.isAdult = 0 AND m.status = 'Released'),
-complete AS (
-  SELECT * FROM joined WHERE titre_id IS NOT NULL AND titre_str IS NOT NULL
+complete{x} AS (
+  SELECT * FROM joined{x} WHERE titre_id IS NOT NULL AND titre_str IS NOT NULL
     AND titre_date_sortie IS NOT NULL AND titre_duree IS NOT NULL AND titre_genres IS NOT NULL
     AND rating_avg IS NOT NULL AND rating_votes IS NOT NULL AND original_language IS NOT NULL
     AND original_title IS NOT NULL AND popularity IS NOT NULL AND production_countries IS NOT NULL
     AND revenue IS NOT NULL AND spoken_languages IS NOT NULL AND status IS NOT NULL
     AND region IS NOT NULL AND cuts IS NOT NULL),
-movies AS (SELECT * FROM complete QUALIFY count(*) OVER (PARTITION BY titre_id) = 1),
-catalog AS (
-  SELECT * FROM movies
+movies{x} AS (SELECT * FROM complete{x} QUALIFY count(*) OVER (PARTITION BY titre_id) = 1),
+catalog{x} AS (
+  SELECT * FROM movies{x}
   WHERE titre_date_sortie >= 1960 AND rating_avg >= 6.3 AND rating_votes >= 5013
     AND titre_duree BETWEEN 63 AND 230
     AND len(list_filter(titre_genres, lambda g: g IN ('Documentary', 'Reality-TV', 'News'))) = 0)"""
 
+
+# The film table and the curated catalog.
+CATALOG_SQL_CTES = METADATA_SQL_CTES + _DUMP_SQL_CTES + film_tables_sql_ctes()
+
 REFRESH_METADATA_SQL = f"WITH {METADATA_SQL_CTES}\nSELECT * FROM meta"
 BUILD_MOVIES_SQL = f"WITH {CATALOG_SQL_CTES}\nSELECT * FROM movies"
 BUILD_MOVIES_CLEANED_SQL = f"WITH {CATALOG_SQL_CTES}\nSELECT * FROM catalog"
@@ -343,3 +367,11 @@ DUMP_PARSE_REPORT_SQL = "\nUNION ALL\n".join(_report_sql(t, c, ty) for t, c, ty
     ("title_ratings", "averageRating", "DOUBLE"), ("title_ratings", "numVotes", "BIGINT"),
     ("title_akas", "ordering", "INTEGER"), ("title_principals", "ordering", "INTEGER"),
     ("name_basics", "birthYear", "INTEGER"), ("name_basics", "deathYear", "INTEGER")])
+
+CATALOG_CHANGES_SQL = f"""WITH {CATALOG_SQL_CTES},
+snap_meta AS (SELECT * EXCLUDE (b) FROM snap QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY seq DESC) = 1)
+{film_tables_sql_ctes("snap_meta", "_before")}
+SELECT coalesce(a.titre_id, p.titre_id) AS titre_id, coalesce(a.titre_str, p.titre_str) AS titre_str,
+  CASE WHEN p.titre_id IS NULL THEN 'added' ELSE 'removed' END AS change
+FROM catalog a FULL OUTER JOIN catalog_before p ON p.titre_id = a.titre_id
+WHERE a.titre_id IS NULL OR p.titre_id IS NULL"""

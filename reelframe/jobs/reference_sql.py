@@ -21,6 +21,7 @@ def reference_queries() -> dict[str, str]:
         "build_actor_films": catalog.BUILD_ACTOR_FILMS_SQL,
         "build_director_films": catalog.BUILD_DIRECTOR_FILMS_SQL,
         "cleaning_audit": catalog.CLEANING_AUDIT_SQL,
+        "catalog_changes": catalog.CATALOG_CHANGES_SQL,
         "threshold_drift": catalog.THRESHOLD_DRIFT_SQL,
         "filter_adult_genre": catalog.FILTER_ADULT_GENRE_SQL,
         "replace_sentinel": catalog.REPLACE_SENTINEL_SQL,

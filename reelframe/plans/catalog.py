@@ -95,6 +95,19 @@ def build_movies_cleaned(movies: DataFrame,
     return filters.without_genres(kept, thresholds.excluded_genres)
 
 
+def membership_changes(before: DataFrame, after: DataFrame, key: str = "titre_id",
+                       title: str = "titre_str") -> DataFrame:
+    """Rows whose key is in only one of two tables: ``added`` (only after) or ``removed``."""
+    a = after.select(F.col(key).alias("_after"), F.col(title).alias("_title_after"))
+    b = before.select(F.col(key).alias("_before"), F.col(title).alias("_title_before"))
+    both = a.join(b, a["_after"] == b["_before"], "full_outer")
+    return (both.where(F.col("_after").isNull() | F.col("_before").isNull())
+            .select(F.coalesce("_after", "_before").alias(key),
+                    F.coalesce("_title_after", "_title_before").alias(title),
+                    F.when(F.col("_before").isNull(), F.lit("added")).otherwise(F.lit("removed"))
+                    .alias("change")))
+
+
 def cleaning_audit(basics: DataFrame, ratings: DataFrame, akas: DataFrame, metadata: DataFrame,
                    params: MovieBuildParams = MovieBuildParams()) -> DataFrame:
     """One row counting what the film build loses to nulls and to repeated ids.

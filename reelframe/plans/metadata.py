@@ -48,14 +48,17 @@ def parse_snapshot(snapshot: DataFrame) -> DataFrame:
                            *[parsed[c].alias(c) for c in LIST_COLUMNS])
 
 
-def refresh_metadata(snapshot: DataFrame, details: DataFrame) -> DataFrame:
+def refresh_metadata(snapshot: DataFrame, details: DataFrame | None) -> DataFrame:
     """Upsert the new detail batch into the snapshot; the last row per IMDb id wins whole.
 
     Rows are ordered snapshot first, then the batch, each by ``seq``; null ids form one group.
-    One shuffle on ``imdb_id`` serves the whole upsert.
+    One shuffle on ``imdb_id`` serves the whole upsert. Without a batch the snapshot is only
+    parsed and deduplicated the same way.
     """
     old = parse_snapshot(snapshot).withColumn("_batch", F.lit(0))
-    new = details_as_metadata(details).withColumn("_batch", F.lit(1))
-    merged = union_by_name(old, new)
+    if details is None:
+        merged = old
+    else:
+        merged = union_by_name(old, details_as_metadata(details).withColumn("_batch", F.lit(1)))
     latest = keep_last(merged, "imdb_id", [F.col("_batch").desc(), F.col("seq").desc()])
     return latest.select(*METADATA_COLUMNS)

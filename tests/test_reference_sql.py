@@ -21,6 +21,7 @@ JOBS = {
     "build_actor_films": catalog.actor_films,
     "build_director_films": catalog.director_films,
     "cleaning_audit": catalog.cleaning_audit,
+    "catalog_changes": catalog.catalog_changes,
     "threshold_drift": catalog.threshold_drift,
     "filter_adult_genre": catalog.filter_adult_genre,
     "replace_sentinel": catalog.replace_sentinel,
