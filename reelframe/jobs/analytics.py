@@ -24,102 +24,126 @@ def _films(spark: SparkSession, data_dir: str, cleaned: bool) -> DataFrame:
 
 def rating_histogram(spark: SparkSession, data_dir: str, width: float = 0.1,
                      cleaned: bool = True) -> DataFrame:
+    """Catalog films per rating bin of ``width``, binned on integer tenths."""
     return aggregates.rating_histogram(_films(spark, data_dir, cleaned), width)
 
 
 def rating_summary(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """The median catalog rating and how many films share the commonest rating."""
     return aggregates.rating_summary(_films(spark, data_dir, cleaned))
 
 
 def films_by_decade(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """Films per decade label, with the median of those counts on every row."""
     return aggregates.films_by_decade(_films(spark, data_dir, cleaned))
 
 
 def votes_by_decade(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """Mean votes per decade label, with the quartiles of those means."""
     return aggregates.votes_by_decade(_films(spark, data_dir, cleaned))
 
 
 def rating_by_decade(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """Mean rating per decade label, one decimal, half to even."""
     return aggregates.rating_by_decade(_films(spark, data_dir, cleaned))
 
 
 def films_by_genre(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """Films per genre (a film counts in each of its genres), ranked from the rarest."""
     return aggregates.films_by_genre(_films(spark, data_dir, cleaned))
 
 
 def rating_by_genre(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """Mean rating per genre, one decimal, half to even."""
     return aggregates.rating_by_genre(_films(spark, data_dir, cleaned))
 
 
 def modal_genre(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """The commonest genre of the catalog (ties to the smallest name)."""
     return aggregates.modal_genre(_films(spark, data_dir, cleaned))
 
 
 def runtime_box(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """Runtime quartiles, whiskers within 1.5 IQR, and the outlier films."""
     return aggregates.runtime_box(_films(spark, data_dir, cleaned))
 
 
 def runtime_box_by_decade(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """Five-number runtime summary per decade label."""
     return aggregates.runtime_box_by_decade(_films(spark, data_dir, cleaned))
 
 
 def decade_overview(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """Per decade label: films, mean votes, mean rating and runtime spread in one pass."""
     return aggregates.decade_overview(_films(spark, data_dir, cleaned))
 
 
 def distinct_genre_combinations(spark: SparkSession, data_dir: str,
                                 cleaned: bool = True) -> DataFrame:
+    """Each distinct genre list of the catalog with its number of films."""
     return aggregates.distinct_genre_combinations(_films(spark, data_dir, cleaned))
 
 
 def films_above_vote_quantile(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """Films strictly above the catalog's upper quartile of votes."""
     return leaderboards.films_above_vote_quantile(_films(spark, data_dir, cleaned))
 
 
 def longest_films(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """All catalog films tied for the longest runtime."""
     films = _films(spark, data_dir, cleaned)
     return filters.rows_at_max(films, "titre_duree").select("titre_id", "titre_str", "titre_duree")
 
 
 def top_countries(spark: SparkSession, data_dir: str, top: int = 10, cleaned: bool = True) -> DataFrame:
+    """The production countries with the most catalog films."""
     return aggregates.top_countries(_films(spark, data_dir, cleaned), top)
 
 
 def top_countries_rating(spark: SparkSession, data_dir: str, top: int = 10,
                          cleaned: bool = True) -> DataFrame:
+    """The production countries with the most films, with their mean rating."""
     return aggregates.top_countries_rating(_films(spark, data_dir, cleaned), top)
 
 
 def top_rated_films(spark: SparkSession, data_dir: str, top: int = 10, cleaned: bool = True) -> DataFrame:
+    """Among widely voted films, the titles with the highest mean rating."""
     return leaderboards.top_rated_films(_films(spark, data_dir, cleaned), top)
 
 
 def top_voted_films(spark: SparkSession, data_dir: str, top: int = 10, cleaned: bool = True) -> DataFrame:
+    """Among widely voted films, the titles with the highest mean vote count."""
     return leaderboards.top_voted_films(_films(spark, data_dir, cleaned), top)
 
 
 def country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog film's production countries as readable names, in order."""
     b = Build(spark, data_dir)
     return name_countries(b.catalog, b.sources.country_codes())
 
 
 def top_persons_by_films(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Per role, the actors and directors with the most catalog credits."""
     return leaderboards.top_persons_by_films(Build(spark, data_dir).roles(), top)
 
 
 def top_persons_by_votes(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Per role, the people whose catalog films gathered the most votes."""
     return leaderboards.top_persons_by_votes(Build(spark, data_dir).roles(), top)
 
 
 def top_persons_rating(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Per role, the most-voted people with their mean film rating."""
     return leaderboards.top_persons_rating(Build(spark, data_dir).roles(), top)
 
 
 def top_person_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role and decade label, the person with the most catalog credits."""
     return leaderboards.top_person_by_decade(Build(spark, data_dir).roles())
 
 
 def top_person_by_genre(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Per role, the most credited person of each genre, genres ranked by that count."""
     return leaderboards.top_person_by_genre(Build(spark, data_dir).roles(), top)
 
 

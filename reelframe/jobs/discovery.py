@@ -11,10 +11,12 @@ from reelframe.sources.tables import SourceTables
 
 
 def discovered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct film ids of all landed result pages, with first sighting and page count."""
     return details.discovered_ids(SourceTables(spark, data_dir).discovery_pages())
 
 
 def pending_detail_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discovered ids with no landed detail yet, to resume a stopped crawl."""
     s = SourceTables(spark, data_dir)
     return details.pending_detail_ids(s.discovery_pages(), s.film_details())
 
@@ -22,6 +24,7 @@ def pending_detail_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_discovery_ids(spark: SparkSession, data_dir: str,
                           start_date: _dt.date = _dt.date(2023, 5, 1),
                           as_of_date: _dt.date | None = None) -> DataFrame:
+    """Discovered non-adult ids released in the refresh window."""
     return details.refresh_discovery_ids(SourceTables(spark, data_dir).discovery_pages(),
                                          start_date, as_of_date)
 

@@ -32,6 +32,7 @@ def features(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw counts of each film's feature-text terms."""
     return similarity.term_counts(Build(spark, data_dir).features)
 
 

@@ -13,32 +13,39 @@ from reelframe.plans import serving
 
 
 def disambiguate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display title of every catalog film: repeated titles get their year."""
     return serving.disambiguate_titles(Build(spark, data_dir).display)
 
 
 def sorted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All display titles numbered in code-point order, as offered for selection."""
     return serving.sorted_titles(serving.disambiguate_titles(Build(spark, data_dir).display))
 
 
 def genre_shelves(spark: SparkSession, data_dir: str, genres: Sequence[str] | None = None,
                   size: int = 10) -> DataFrame:
+    """The ten newest, most popular films per genre shelf (animation on its own shelf)."""
     return serving.genre_shelves(Build(spark, data_dir).display, genres, size)
 
 
 def film_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card fields per film: runtime text, rounded rating, its band, title without year."""
     return serving.film_cards(Build(spark, data_dir).display)
 
 
 def person_profiles(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Age, formatted dates and usable biography of every person with landed details."""
     return serving.person_profiles(Build(spark, data_dir).sources.person_details(), as_of)
 
 
 def credits_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cast and crew film credits of every person, kept when the film is in the catalog."""
     b = Build(spark, data_dir)
     return serving.credits_in_catalog(b.sources.person_details(), b.catalog_ids)
 
 
 def credit_display_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog credit shown under its film's display title."""
     b = Build(spark, data_dir)
     credits = serving.credits_in_catalog(b.sources.person_details(), b.catalog_ids)
     titles = serving.disambiguate_titles(b.display)
@@ -47,23 +54,27 @@ def credit_display_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_filmography(spark: SparkSession, data_dir: str, size: int = 8, max_order: int = 3) -> DataFrame:
+    """Each person's best-known leading catalog roles, with character names."""
     b = Build(spark, data_dir)
     return serving.actor_filmography(b.sources.person_details(), b.catalog_ids,
                                      serving.disambiguate_titles(b.display), size, max_order)
 
 
 def director_filmography(spark: SparkSession, data_dir: str, size: int = 8) -> DataFrame:
+    """Each person's best-known catalog films as director."""
     b = Build(spark, data_dir)
     return serving.director_filmography(b.sources.person_details(), b.catalog_ids,
                                         serving.disambiguate_titles(b.display), size)
 
 
 def cast_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The character each lead actor plays in each catalog film."""
     b = Build(spark, data_dir)
     return serving.cast_characters(b.latest_details, b.flat)
 
 
 def person_pages(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """One page row per person: profile, catalog film counts, best-known film."""
     b = Build(spark, data_dir)
     return serving.person_pages(b.sources.person_details(), b.catalog_ids,
                                 serving.disambiguate_titles(b.display), as_of)
