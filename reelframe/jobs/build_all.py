@@ -7,72 +7,23 @@ so each plan starts from written files rather than from the whole lineage.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.jobs.inputs import Build
-from reelframe.operators import similarity
-from reelframe.plans import catalog, details, people
-from reelframe.session import work_dir
-from reelframe.sources.sinks import materialize
-
-# How each stored table is built from the raw tables (``b``) and earlier stored ones (``t``).
-BUILDERS: dict[str, Callable[[Build, Callable[[str], DataFrame]], DataFrame]] = {
-    "film_metadata": lambda b, t: b.metadata,
-    "movies": lambda b, t: catalog.build_movies(*b.film_dumps, t("film_metadata"), b.movie_params),
-    "movies_cleaned": lambda b, t: catalog.build_movies_cleaned(t("movies"), b.thresholds),
-    "persons": lambda b, t: people.build_persons(b.sources.name_basics()),
-    "characters": lambda b, t: people.build_credits(b.sources.title_principals()),
-    "actors_movies": lambda b, t: people.build_actor_films(t("characters"), t("persons"), t("movies_cleaned")),
-    "directors_movies": lambda b, t: people.build_director_films(t("characters"), t("persons"),
-                                                                 t("movies_cleaned")),
-    "machine_learning_rejects": lambda b, t: details.rejected_details(
-        b.sources.film_details(), b.discovery, b.as_of_date),
-    "machine_learning": lambda b, t: b.flat,
-    "site_web": lambda b, t: details.build_display_catalog(t("machine_learning")),
-    "machine_learning_final": lambda b, t: details.build_features(t("site_web"), b.sources.lemmas()),
-    "similar_films": lambda b, t: similarity.similar_films_catalog(t("machine_learning_final")),
-}
-
-
-class TableStore:
-    """Named tables of one build, materialized below ``out_dir`` on first use."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, force: bool = False):
-        self.spark, self.out_dir, self.force = spark, out_dir.rstrip("/"), force
-        self.build = Build(spark, data_dir)
-        b = self.build
-        self.params = {"data_dir": data_dir, "as_of_date": b.as_of_date.isoformat(),
-                       "movie_params": repr(b.movie_params), "thresholds": repr(b.thresholds),
-                       "discovery": repr(b.discovery)}
-        self.stored: dict[str, DataFrame] = {}
-        self.built: dict[str, bool] = {}
-
-    def table(self, name: str) -> DataFrame:
-        """The stored table ``name`` (case-insensitive); unknown names raise ``KeyError``."""
-        key = name.lower()
-        if key not in BUILDERS:
-            raise KeyError(f"unknown table {name!r}; known tables: {', '.join(BUILDERS)}")
-        if key not in self.stored:
-            path = f"{self.out_dir}/{key}"
-            table, built = materialize(self.spark, path, lambda: BUILDERS[key](self.build, self.table),
-                                       {**self.params, "table": key}, self.force)
-            self.stored[key], self.built[key] = table, built
-        return self.stored[key]
+from reelframe.jobs.store import BUILDERS, TableStore, shared_folder
 
 
 def materialize_table(spark: SparkSession, data_dir: str, out_dir: str, name: str,
                       force: bool = False) -> DataFrame:
-    """One named table, built with what it depends on unless already stored."""
-    return TableStore(spark, data_dir, out_dir, force).table(name)
+    """One named table (case-insensitive), built with what it depends on unless already stored;
+    unknown names raise ``KeyError``."""
+    return TableStore(Build(spark, data_dir, stored=False), out_dir, force).table(name)
 
 
 def build_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
     """Build (or reuse) every table below ``out_dir``; returns one row per table."""
-    store = TableStore(spark, data_dir, out_dir, force)
+    store = TableStore(Build(spark, data_dir, stored=False), out_dir, force)
     for name in BUILDERS:
         store.table(name)
     rows = [(name, f"{store.out_dir}/{name}", "built" if store.built[name] else "reused",
@@ -81,9 +32,9 @@ def build_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = Fa
 
 
 def catalog_build_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """:func:`build_all` into ``out_dir``, by default a folder of the shared work area named
-    after the input folder, so that calling it again resumes or reuses the same build."""
+    """:func:`build_all` into ``out_dir``, by default the shared folder of stored tables for
+    these inputs, so that calling it again resumes or reuses the same build and later jobs
+    read its tables."""
     if out_dir is None:
-        tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-        out_dir = f"{work_dir(spark)}/catalog-{tag}"
+        out_dir = shared_folder(spark, data_dir)
     return build_all(spark, data_dir, out_dir).withColumn("out_dir", F.lit(out_dir))

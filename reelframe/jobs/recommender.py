@@ -47,8 +47,15 @@ def similar_films(spark: SparkSession, data_dir: str, seeds: DataFrame | Sequenc
 
 def similar_films_catalog(spark: SparkSession, data_dir: str, top: int = 5,
                           out_dir: str | None = None) -> DataFrame:
-    """Store the exact five nearest films of every catalog film."""
-    neighbours = similarity.similar_films_catalog(Build(spark, data_dir).features, top)
+    """Store the exact five nearest films of every catalog film.
+
+    With the default ``top`` the build's stored neighbour table is used (built on first use).
+    """
+    b = Build(spark, data_dir)
+    if top == 5 and b._store is not None:
+        neighbours = b._store.table("similar_films")
+    else:
+        neighbours = similarity.similar_films_catalog(b.features, top)
     return store(spark, neighbours, "similar_films", out_dir)
 
 

@@ -51,6 +51,25 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the files below ``paths`` (name, size, modification time), read from the
+    file system's listing only; missing paths count as absent."""
+    import hashlib
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        p, fs = _hadoop_path(spark, path)
+        if not fs.exists(p):
+            digest.update(f"{path}:absent;".encode())
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        digest.update(";".join(sorted(entries)).encode())
+    return digest.hexdigest()[:16]
+
+
 def write_table(df: DataFrame, paths: Sequence[str] | str) -> DataFrame:
     """Overwrite the table at every path and return it as read back from the first one.
 

@@ -15,7 +15,7 @@ def plan_text(df) -> str:
 
 
 def lazy_tables(spark, data_dir):
-    b = Build(spark, data_dir)
+    b = Build(spark, data_dir, stored=False)
     return {"metadata": b.metadata, "movies": b.movies, "catalog": b.catalog, "persons": b.persons,
             "credits": b.credits, "flat": b.flat, "display": b.display, "features": b.features,
             "roles": b.roles()}
@@ -41,13 +41,13 @@ def test_jobs_have_no_cross_products_or_row_python(spark, sf001, job):
 
 
 def test_text_filters_reach_the_dump_scans(spark, sf001):
-    plan = plan_text(Build(spark, sf001).movies)
+    plan = plan_text(Build(spark, sf001, stored=False).movies)
     assert "EqualTo(titleType,movie)" in plan
     assert "EqualTo(region,FR)" in plan
 
 
 def test_catalog_lineage_runs_without_python(spark, sf001):
-    assert "ArrowEvalPython" not in plan_text(Build(spark, sf001).catalog)
+    assert "ArrowEvalPython" not in plan_text(Build(spark, sf001, stored=False).catalog)
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
@@ -67,3 +67,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_stored_tables_are_reused_and_keyed_by_the_inputs(spark, sf001, tiny):
+    first = Build(spark, sf001).catalog
+    again = Build(spark, sf001).catalog
+    assert first.inputFiles() == again.inputFiles()
+    assert set(Build(spark, tiny).catalog.inputFiles()).isdisjoint(first.inputFiles())
+    lazy = Build(spark, sf001, stored=False).catalog
+    assert sorted(map(tuple, lazy.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
