@@ -22,7 +22,8 @@ TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 _LATIN1_ONLY = r"^[\x{0}-\x{FF}]*$"
 
 
-def _fold(text: str | None) -> str | None:
+def fold_text(text: str | None) -> str | None:
+    """Python form of :func:`fold_accents`, for one value (a query parameter, say)."""
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFKD", text)
@@ -31,7 +32,7 @@ def _fold(text: str | None) -> str | None:
 
 @pandas_udf(T.StringType())
 def _fold_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_fold, na_action="ignore")
+    return texts.map(fold_text, na_action="ignore")
 
 
 def fold_accents(text: Column) -> Column:

@@ -89,7 +89,7 @@ def search_title(features: DataFrame, query: str, max_rows: int = 1) -> DataFram
     if q.startswith("tt"):
         cond: Column = F.col("titre_id").contains(F.lit(q))
     else:
-        wanted = squash_py(tx._fold(q) or "")
+        wanted = squash_py(tx.fold_text(q) or "")
         cond = tx.squash(tx.fold_accents(F.col("titre_clean"))).contains(F.lit(wanted))
     return (features.where(F.coalesce(cond, F.lit(False)))
             .select("tmdb_id", "titre_id", "titre_str")
