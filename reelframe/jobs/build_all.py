@@ -21,9 +21,14 @@ def materialize_table(spark: SparkSession, data_dir: str, out_dir: str, name: st
     return TableStore(Build(spark, data_dir, stored=False), out_dir, force).table(name)
 
 
-def build_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
-    """Build (or reuse) every table below ``out_dir``; returns one row per table."""
-    store = TableStore(Build(spark, data_dir, stored=False), out_dir, force)
+def build_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False,
+              versioned: bool = False) -> DataFrame:
+    """Build (or reuse) every table below ``out_dir``; returns one row per table.
+
+    Tables go to ``out_dir/<name>``; with ``versioned`` each build goes to a new folder below
+    it, named by the table's marker (the layout of the shared store).
+    """
+    store = TableStore(Build(spark, data_dir, stored=False), out_dir, force, versioned)
     for name in BUILDERS:
         store.table(name)
     rows = [(name, f"{store.out_dir}/{name}", "built" if store.built[name] else "reused",
@@ -32,9 +37,9 @@ def build_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = Fa
 
 
 def catalog_build_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """:func:`build_all` into ``out_dir``, by default the shared folder of stored tables for
-    these inputs, so that calling it again resumes or reuses the same build and later jobs
-    read its tables."""
-    if out_dir is None:
-        out_dir = shared_folder(spark, data_dir)
-    return build_all(spark, data_dir, out_dir).withColumn("out_dir", F.lit(out_dir))
+    """:func:`build_all` into ``out_dir``, by default into the shared store of these inputs, so
+    that calling it again resumes or reuses the same build and later jobs read its tables."""
+    if out_dir is not None:
+        return build_all(spark, data_dir, out_dir).withColumn("out_dir", F.lit(out_dir))
+    shared = shared_folder(spark, data_dir)
+    return build_all(spark, data_dir, shared, versioned=True).withColumn("out_dir", F.lit(shared))

@@ -47,7 +47,7 @@ class Build:
         if stored:
             from reelframe.jobs.store import TableStore, shared_folder
             lazy = Build(spark, data_dir, as_of_date, movie_params, thresholds, discovery, stored=False)
-            self._store = TableStore(lazy, shared_folder(spark, data_dir))
+            self._store = TableStore(lazy, shared_folder(spark, data_dir), versioned=True)
 
     def _stored(self, name: str) -> DataFrame | None:
         return self._store.table(name) if self._store is not None else None

@@ -42,8 +42,9 @@ BUILDERS: dict[str, Callable[[Build, Callable[[str], DataFrame]], DataFrame]] =
 class TableStore:
     """Named tables of one build, materialized below ``out_dir`` on first use."""
 
-    def __init__(self, build: Build, out_dir: str, force: bool = False):
+    def __init__(self, build: Build, out_dir: str, force: bool = False, versioned: bool = False):
         self.spark, self.out_dir, self.force = build.spark, out_dir.rstrip("/"), force
+        self.versioned = versioned
         self.build = build
         self.params = {"data_dir": build.sources.data_dir, "as_of_date": build.as_of_date.isoformat(),
                        "movie_params": repr(build.movie_params), "thresholds": repr(build.thresholds),
@@ -59,7 +60,7 @@ class TableStore:
         if key not in self.stored:
             path = f"{self.out_dir}/{key}"
             table, built = materialize(self.spark, path, lambda: BUILDERS[key](self.build, self.table),
-                                       {**self.params, "table": key}, self.force)
+                                       {**self.params, "table": key}, self.force, self.versioned)
             self.stored[key], self.built[key] = table, built
         return self.stored[key]
 

@@ -9,6 +9,7 @@ instead of building it again, and a stopped build resumes at the first missing t
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,16 +94,23 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                params: dict, force: bool = False) -> tuple[DataFrame, bool]:
+                params: dict, force: bool = False, versioned: bool = False) -> tuple[DataFrame, bool]:
     """The table stored at ``path``, built first if absent, built with other parameters, or forced.
 
     Returns the stored table and whether it was built in this call. The marker is written
-    only after the table, so an interrupted write is rebuilt on the next run.
+    only after the table, so an interrupted write is rebuilt on the next run. With
+    ``versioned`` each build goes to a new folder below ``path`` and the marker names it, so
+    a reader of an earlier version is never disturbed by a rebuild and concurrent builders
+    each finish a complete version; the last marker written wins.
     """
     marker = f"{path.rstrip('/')}/{MARKER}"
     wanted = json.dumps(params, sort_keys=True, default=str)
-    if not force and read_text_file(spark, marker) == wanted:
-        return spark.read.parquet(path), False
-    stored = write_table(build(), path)
-    write_text_file(spark, marker, wanted)
-    return stored, True
+    current = read_text_file(spark, marker)
+    if not force and current is not None:
+        stored = json.loads(current)
+        if stored.get("params") == wanted:
+            return spark.read.parquet(f"{path.rstrip('/')}/{stored['folder']}" if stored.get("folder") else path), False
+    folder = f"v-{uuid.uuid4().hex[:12]}" if versioned else None
+    table = write_table(build(), f"{path.rstrip('/')}/{folder}" if folder else path)
+    write_text_file(spark, marker, json.dumps({"params": wanted, "folder": folder}))
+    return table, True
