@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelframe.jobs.common import store
 from reelframe.jobs.inputs import Build
+from reelframe.jobs.store import STORED_NEIGHBOURS
 from reelframe.operators import filters, similarity
 from reelframe.plans import details, serving
 
@@ -40,20 +41,24 @@ def similar_films(spark: SparkSession, data_dir: str, seeds: DataFrame | Sequenc
                   top: int = 6) -> DataFrame:
     """Exact neighbours of seed films; by default every film of the catalog is a seed.
 
-    The default ``top`` is the six films the catalog page shows.
+    The default ``top`` is the six films the catalog page shows. For every film as a seed and
+    at most that many neighbours, the build's stored neighbour table is read.
     """
-    return similarity.nearest_films(Build(spark, data_dir).features, seeds, top)
+    b = Build(spark, data_dir)
+    if seeds is None and b._store is not None and top <= STORED_NEIGHBOURS:
+        return b._store.table("similar_films").where(F.col("rank") <= top)
+    return similarity.nearest_films(b.features, seeds, top)
 
 
 def similar_films_catalog(spark: SparkSession, data_dir: str, top: int = 5,
                           out_dir: str | None = None) -> DataFrame:
     """Store the exact five nearest films of every catalog film.
 
-    With the default ``top`` the build's stored neighbour table is used (built on first use).
+    Up to six neighbours come from the build's stored neighbour table (built on first use).
     """
     b = Build(spark, data_dir)
-    if top == 5 and b._store is not None:
-        neighbours = b._store.table("similar_films")
+    if top <= STORED_NEIGHBOURS and b._store is not None:
+        neighbours = b._store.table("similar_films").where(F.col("rank") <= top)
     else:
         neighbours = similarity.similar_films_catalog(b.features, top)
     return store(spark, neighbours, "similar_films", out_dir)

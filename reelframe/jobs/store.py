@@ -20,6 +20,10 @@ from reelframe.plans import catalog, details, people
 from reelframe.session import work_dir
 from reelframe.sources.sinks import input_fingerprint, materialize
 
+# Neighbours kept per film in the stored neighbour table: the six the catalog page shows. A
+# shorter list is its prefix, since ranks follow one total order (score, then film id).
+STORED_NEIGHBOURS = 6
+
 # How each stored table is built from the raw tables (``b``) and earlier stored ones (``t``).
 BUILDERS: dict[str, Callable[[Build, Callable[[str], DataFrame]], DataFrame]] = {
     "film_metadata": lambda b, t: b.metadata,
@@ -35,7 +39,8 @@ BUILDERS: dict[str, Callable[[Build, Callable[[str], DataFrame]], DataFrame]] =
     "machine_learning": lambda b, t: b.flat,
     "site_web": lambda b, t: details.build_display_catalog(t("machine_learning")),
     "machine_learning_final": lambda b, t: details.build_features(t("site_web"), b.sources.lemmas()),
-    "similar_films": lambda b, t: similarity.similar_films_catalog(t("machine_learning_final")),
+    "similar_films": lambda b, t: similarity.similar_films_catalog(t("machine_learning_final"),
+                                                                   top=STORED_NEIGHBOURS),
 }
 
 
