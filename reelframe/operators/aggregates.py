@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.numbers import mean_rating_1, tenths
+from reelframe.functions.numbers import mean_rating_1
 from reelframe.operators.ranking import top_k
 from reelframe.settings import CatalogThresholds
 
@@ -132,7 +132,7 @@ def distinct_genre_combinations(catalog: DataFrame) -> DataFrame:
 
 def threshold_drift(cleaned: DataFrame, t: CatalogThresholds = CatalogThresholds()) -> DataFrame:
     """Whether the catalog's extremes differ from the thresholds (all true when empty)."""
-    ext = cleaned.agg(F.min("titre_date_sortie").alias("y"), F.min(tenths(F.col("rating_avg"))).alias("r"),
+    ext = cleaned.agg(F.min("titre_date_sortie").alias("y"), F.min("rating_avg").alias("r"),
                       F.min("rating_votes").alias("v"), F.min("titre_duree").alias("lo"),
                       F.max("titre_duree").alias("hi"))
 
@@ -140,7 +140,7 @@ def threshold_drift(cleaned: DataFrame, t: CatalogThresholds = CatalogThresholds
         return F.coalesce(F.col(c) != F.lit(value), F.lit(True))
 
     flags = ext.select(differs("y", t.min_year).alias("year_drift"),
-                       differs("r", round(t.min_rating * 10)).alias("rating_drift"),
+                       differs("r", t.min_rating).alias("rating_drift"),
                        differs("v", t.min_votes).alias("votes_drift"),
                        differs("lo", t.min_runtime).alias("runtime_min_drift"),
                        differs("hi", t.max_runtime).alias("runtime_max_drift"))

@@ -76,3 +76,18 @@ def test_stored_tables_are_reused_and_keyed_by_the_inputs(spark, sf001, tiny):
     assert set(Build(spark, tiny).catalog.inputFiles()).isdisjoint(first.inputFiles())
     lazy = Build(spark, sf001, stored=False).catalog
     assert sorted(map(tuple, lazy.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
+
+
+def test_built_tables_have_their_declared_columns_in_order(spark, tiny):
+    from reelframe.plans.catalog import MOVIE_COLUMNS
+    from reelframe.plans.details import DISPLAY_COLUMNS, FEATURE_COLUMNS, FLAT_COLUMNS
+    from reelframe.plans.metadata import METADATA_COLUMNS
+    from reelframe.plans.people import PERSON_FILM_COLUMNS
+    b = Build(spark, tiny, stored=False)
+    assert b.metadata.columns == METADATA_COLUMNS
+    assert b.movies.columns == MOVIE_COLUMNS and b.catalog.columns == MOVIE_COLUMNS
+    assert b.actor_films().columns == PERSON_FILM_COLUMNS
+    assert b.director_films().columns == PERSON_FILM_COLUMNS
+    assert b.flat.columns == FLAT_COLUMNS
+    assert b.display.columns == DISPLAY_COLUMNS
+    assert b.features.columns == FEATURE_COLUMNS
