@@ -14,10 +14,31 @@ from reelframe.plans import catalog as catalog_plan
 from reelframe.plans import metadata as metadata_plan
 from reelframe.plans import validation
 from reelframe.settings import current_year
+from reelframe.sources import dumps
 from reelframe.sources.dumps import DUMP_COLUMNS
+from reelframe.sources.sinks import hadoop_path
 from reelframe.sources.tables import SourceTables
 
 
+def convert_dumps(spark: SparkSession, dump_dir: str, out_dir: str) -> DataFrame:
+    """Convert the delimited dumps of ``dump_dir`` (``<name>.tsv.gz`` or ``<name>.tsv``) to
+    Parquet text tables ``out_dir/<name>.parquet``, the layout every job reads.
+
+    A gzipped file is read by one task, since gzip cannot be split; converting once lets every
+    later scan split, prune columns and push filters. Returns one row per converted dump.
+    """
+    rows = []
+    for table in DUMP_COLUMNS:
+        for suffix in (".tsv.gz", ".tsv"):
+            src = f"{dump_dir.rstrip('/')}/{table}{suffix}"
+            path, fs = hadoop_path(spark, src)
+            if fs.exists(path):
+                stored = store(spark, dumps.read_dump_text(spark, src, table), f"{table}.parquet", out_dir)
+                rows.append((table, src, stored.count()))
+                break
+    return spark.createDataFrame(rows, "table_name string, source string, rows bigint")
+
+
 def refresh_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert newly landed film details into the metadata snapshot and store the result."""
     return store(spark, Build(spark, data_dir).metadata, "film_metadata", out_dir)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_build_params.json"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop path and file system of ``path`` (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,7 +26,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file on any Hadoop file system, or None if absent."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
@@ -44,7 +45,7 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write (replace) a small text file on any Hadoop file system."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -58,7 +59,7 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     import hashlib
     digest = hashlib.sha256()
     for path in sorted(paths):
-        p, fs = _hadoop_path(spark, path)
+        p, fs = hadoop_path(spark, path)
         if not fs.exists(p):
             digest.update(f"{path}:absent;".encode())
             continue

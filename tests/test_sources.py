@@ -84,3 +84,14 @@ def test_input_fingerprint_follows_file_changes(spark):
     assert before == input_fingerprint(spark, [path, f"{folder}/absent"])
     _write(folder, "x.txt", "one more")
     assert before != input_fingerprint(spark, [path, f"{folder}/absent"])
+
+
+def test_gzipped_dumps_convert_to_parquet_text_tables(spark):
+    from reelframe.jobs.catalog import convert_dumps
+    from reelframe.sources.tables import SourceTables
+    src, out = tempfile.mkdtemp(prefix="dump-src-"), tempfile.mkdtemp(prefix="dump-out-")
+    _write(src, "title_basics.tsv.gz", BASICS, gz=True)
+    report = {r.table_name: r.rows for r in convert_dumps(spark, src, out).collect()}
+    assert report == {"title_basics": 2}
+    basics = SourceTables(spark, out).title_basics().orderBy("tconst").collect()
+    assert [r.startYear for r in basics] == [1999, None]
