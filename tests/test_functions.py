@@ -109,3 +109,76 @@ def test_id_lists_round_trip_through_json(spark):
     back = df.select(lists.json_to_ids(lists.ids_to_json(F.col("ids"))).alias("ids"))
     assert [r.ids for r in back.collect()] == [[1, 2, 30000000000], [], None]
     assert df.select(lists.ids_to_json(F.col("ids"))).first()[0] == "[1,2,30000000000]"
+
+
+def _label_default(y, as_of):
+    s = max(1900, 1900 + 10 * ((as_of - 1 - 1900) // 10))
+    if y < 0:
+        return "before 0"
+    if y < 1900:
+        return "<1900"
+    if y < 1909:
+        return "1900-1909"
+    if y >= s + 9:
+        return f"{s + 9}+"
+    d = 10 * ((y + 1) // 10)
+    return f">{s}" if d == s else f"{d}-{d + 9}"
+
+
+def _label_right_closed(y, as_of):
+    s = max(1900, 1900 + 10 * ((as_of - 1 - 1900) // 10))
+    if 0 < y <= 1900:
+        return "<1900"
+    if 1900 < y <= s + 9:
+        d = 10 * (y // 10)
+        return f">{s}" if d == s else f"{d}-{d + 9}"
+    return None
+
+
+def test_decade_labels_equal_the_rule_for_every_year(spark):
+    years = list(range(-12, 2100))
+    for as_of in (1901, 1950, 2020, 2024, 2027, 2031):
+        df = one_column(spark, years, "int").select(
+            "v", decades.decade_label(F.col("v"), as_of).alias("d"),
+            decades.decade_label_right_closed(F.col("v"), as_of).alias("r"))
+        got = {r.v: (r.d, r.r) for r in df.collect()}
+        assert got == {y: (_label_default(y, as_of), _label_right_closed(y, as_of)) for y in years}
+
+
+def test_repair_equals_a_latin1_round_trip_on_generated_text(spark):
+    import random
+    rng = random.Random(5)
+    alphabet = "abcAZ éèœø東京€ÃÂ©­\x80"
+    originals = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 10))) for _ in range(300)]
+    # Made-up damage: half of the texts are UTF-8 bytes read back as Latin-1.
+    damaged = [o.encode("utf-8").decode("latin-1") if i % 2 else o for i, o in enumerate(originals)]
+
+    def expected(t):
+        try:
+            fixed = t.encode("latin-1").decode("utf-8")
+        except (UnicodeEncodeError, UnicodeDecodeError):
+            return t
+        return fixed
+
+    assert apply(spark, damaged, text.repair_mojibake) == [expected(t) for t in damaged]
+
+
+def test_squash_and_split_equal_python_on_generated_text(spark):
+    import random
+    rng = random.Random(9)
+    alphabet = "aB -':,.[]'\"Éœ"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(200)]
+
+    def squash_py(s):
+        for ch in " -':":
+            s = s.replace(ch, "")
+        return s.lower()
+
+    def split_py(s, keep_spaces):
+        for ch in "[]'\"" + ("" if keep_spaces else " "):
+            s = s.replace(ch, "")
+        return s.split(",")
+
+    assert apply(spark, values, text.squash) == [squash_py(v) for v in values]
+    assert apply(spark, values, text.strip_and_split) == [split_py(v, False) for v in values]
+    assert apply(spark, values, lambda c: text.strip_and_split(c, True)) == [split_py(v, True) for v in values]
