@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function in reelframe.jobs, e.g. analytics.top_countries")
     parser.add_argument("data_dir", help="folder holding the raw tables")
-    parser.add_argument("--out", help="folder to write the result to (Parquet, overwritten)")
+    parser.add_argument("--out", help="new folder to write the result to (Parquet); an existing folder is an error")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)

@@ -2,7 +2,9 @@
 
 Each table is materialized with its build parameters; a table already stored with the same
 parameters is read instead of rebuilt. Later tables are built from the stored earlier ones,
-so each plan starts from written files rather than from the whole lineage.
+so each plan starts from written files rather than from the whole lineage. Every build of a
+table is kept in its own version folder below ``out_dir/<name>``; the table's marker names the
+current one, and the report gives its folder.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelframe.jobs.inputs import Build
 from reelframe.jobs.store import BUILDERS, TableStore, shared_folder
+from reelframe.sources.sinks import current_version
 
 
 def materialize_table(spark: SparkSession, data_dir: str, out_dir: str, name: str,
@@ -21,25 +24,20 @@ def materialize_table(spark: SparkSession, data_dir: str, out_dir: str, name: st
     return TableStore(Build(spark, data_dir, stored=False), out_dir, force).table(name)
 
 
-def build_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False,
-              versioned: bool = False) -> DataFrame:
-    """Build (or reuse) every table below ``out_dir``; returns one row per table.
-
-    Tables go to ``out_dir/<name>``; with ``versioned`` each build goes to a new folder below
-    it, named by the table's marker (the layout of the shared store).
-    """
-    store = TableStore(Build(spark, data_dir, stored=False), out_dir, force, versioned)
+def build_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
+    """Build (or reuse) every table below ``out_dir``; returns one row per table with the
+    folder of its current version."""
+    store = TableStore(Build(spark, data_dir, stored=False), out_dir, force)
     for name in BUILDERS:
         store.table(name)
-    rows = [(name, f"{store.out_dir}/{name}", "built" if store.built[name] else "reused",
-             store.stored[name].count()) for name in BUILDERS]
+    rows = [(name, current_version(spark, f"{store.out_dir}/{name}"),
+             "built" if store.built[name] else "reused", store.stored[name].count())
+            for name in BUILDERS]
     return spark.createDataFrame(rows, "table_name string, path string, status string, rows bigint")
 
 
 def catalog_build_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """:func:`build_all` into ``out_dir``, by default into the shared store of these inputs, so
     that calling it again resumes or reuses the same build and later jobs read its tables."""
-    if out_dir is not None:
-        return build_all(spark, data_dir, out_dir).withColumn("out_dir", F.lit(out_dir))
-    shared = shared_folder(spark, data_dir)
-    return build_all(spark, data_dir, shared, versioned=True).withColumn("out_dir", F.lit(shared))
+    folder = out_dir or shared_folder(spark, data_dir)
+    return build_all(spark, data_dir, folder).withColumn("out_dir", F.lit(folder))

@@ -1,9 +1,11 @@
-"""Writing built tables: overwrite at one or several destinations, and resumable builds.
-
-A table is written once with ``mode("overwrite")``; further destinations copy the first
-written files instead of recomputing the plan. :func:`materialize` adds a small marker file
-holding the build parameters, so that a rerun with the same parameters reads the stored table
-instead of building it again, and a stopped build resumes at the first missing table.
+"""Writing built tables: one or several destinations, and resumable builds.
+
+Nothing here deletes or replaces existing files: a table is written to a new folder (an
+existing one is an error), further destinations copy the first written files instead of
+recomputing the plan. :func:`materialize` keeps each build of a table in its own version
+folder and a small marker naming the current version and its build parameters, so that a
+rerun with the same parameters reads the stored table instead of building it again, and a
+stopped build resumes at the first missing table.
 """
 
 from __future__ import annotations
@@ -73,16 +75,16 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 
 def write_table(df: DataFrame, paths: Sequence[str] | str) -> DataFrame:
-    """Overwrite the table at every path and return it as read back from the first one.
+    """Write the table to every path (none may exist yet) and return it read back from the first.
 
     The plan runs once; the other destinations are written from the stored files. Reading
     the written files back also cuts the lineage for whatever is computed next.
     """
     targets = [paths] if isinstance(paths, str) else list(paths)
-    df.write.mode("overwrite").parquet(targets[0])
+    df.write.mode("errorifexists").parquet(targets[0])
     stored = df.sparkSession.read.parquet(targets[0])
     for extra in targets[1:]:
-        stored.write.mode("overwrite").parquet(extra)
+        stored.write.mode("errorifexists").parquet(extra)
     return stored
 
 
@@ -95,14 +97,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                params: dict, force: bool = False, versioned: bool = False) -> tuple[DataFrame, bool]:
+                params: dict, force: bool = False) -> tuple[DataFrame, bool]:
     """The table stored at ``path``, built first if absent, built with other parameters, or forced.
 
-    Returns the stored table and whether it was built in this call. The marker is written
-    only after the table, so an interrupted write is rebuilt on the next run. With
-    ``versioned`` each build goes to a new folder below ``path`` and the marker names it, so
-    a reader of an earlier version is never disturbed by a rebuild and concurrent builders
-    each finish a complete version; the last marker written wins.
+    Returns the stored table and whether it was built in this call. Each build goes to a new
+    version folder below ``path`` and the marker, written after the table, names it: an
+    interrupted write is rebuilt on the next run, a reader of an earlier version is never
+    disturbed by a rebuild, and concurrent builders each finish a complete version (the last
+    marker written wins).
     """
     marker = f"{path.rstrip('/')}/{MARKER}"
     wanted = json.dumps(params, sort_keys=True, default=str)
@@ -110,8 +112,19 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     if not force and current is not None:
         stored = json.loads(current)
         if stored.get("params") == wanted:
-            return spark.read.parquet(f"{path.rstrip('/')}/{stored['folder']}" if stored.get("folder") else path), False
-    folder = f"v-{uuid.uuid4().hex[:12]}" if versioned else None
-    table = write_table(build(), f"{path.rstrip('/')}/{folder}" if folder else path)
+            return spark.read.parquet(stored_path(path, stored)), False
+    folder = f"v-{uuid.uuid4().hex[:12]}"
+    table = write_table(build(), f"{path.rstrip('/')}/{folder}")
     write_text_file(spark, marker, json.dumps({"params": wanted, "folder": folder}))
     return table, True
+
+
+def stored_path(path: str, marker: dict) -> str:
+    """The folder of the version a table's marker names."""
+    return f"{path.rstrip('/')}/{marker['folder']}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder holding the current version of a materialized table, or None."""
+    text = read_text_file(spark, f"{path.rstrip('/')}/{MARKER}")
+    return stored_path(path, json.loads(text)) if text else None

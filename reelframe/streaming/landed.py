@@ -2,10 +2,10 @@
 
 Landed responses arrive as files in a folder. Each query deduplicates exact repeats with
 streaming state, keeps a per-key aggregate, and writes every micro-batch's updated keys to a
-change log (one folder per batch id, overwritten if the batch is replayed). The current table
+change log (one folder per batch id). The current table
 is the last logged row per key. The checkpoint records which files and batches are done, so a
 restarted query neither loses nor double-counts records: a batch is either committed or
-replayed identically.
+replayed identically, and a replayed batch only repeats rows of its own batch id.
 """
 
 from __future__ import annotations
@@ -64,8 +64,10 @@ def start_change_log(updates: DataFrame, log_dir: str, checkpoint_dir: str,
                      available_now: bool = True) -> StreamingQuery:
     """Run an aggregating stream in update mode, logging each batch's updated rows."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Appending is safe on replay: a replayed batch repeats identical rows under the same
+        # batch id, and the current table keeps one row per key from the latest batch.
         (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{BATCH}={batch_id}"))
+         .write.mode("append").parquet(f"{log_dir.rstrip('/')}/{BATCH}={batch_id}"))
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
