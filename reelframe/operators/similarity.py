@@ -138,7 +138,8 @@ def _champion_rounds(index: TermIndex, seeds: DataFrame, scored: DataFrame, top:
     seed_hot = (index.hot.join(seeds.select(F.col("seed").alias("film")), "film", "left_semi")
                 .select(F.col("film").alias("seed"), "term", F.col("count").alias("ca")))
     seed_norms = index.norms.select(F.col("film").alias("seed"), F.sqrt("n2").alias("norm_a"))
-    longest = index.hot.groupBy("term").count().agg(F.max("count")).first()[0] or 0
+    sizes = index.hot.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    longest = sizes.agg(F.max("n")).first()[0] or 0
     pending = seeds.select("seed")
     m = max(top + 1, FIRST_CHAMPIONS)
     while True:
@@ -146,8 +147,7 @@ def _champion_rounds(index: TermIndex, seeds: DataFrame, scored: DataFrame, top:
         champions = ranked.select("term", "film")
         # tau: weight of the m-th champion of a term whose list goes on past it, else 0.
         tau = (ranked.where(F.col("rank") == m).select("term", F.col("rho").alias("tau"))
-               .join(index.hot.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term")
-               .where(F.col("n") > m).select("term", "tau"))
+               .join(sizes.where(F.col("n") > m), "term").select("term", "tau"))
         asking = seed_hot.join(pending, "seed", "left_semi")
         offered = (asking.join(champions, "term").where(F.col("seed") != F.col("film"))
                    .select("seed", "film").distinct())
