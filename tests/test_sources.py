@@ -95,3 +95,13 @@ def test_gzipped_dumps_convert_to_parquet_text_tables(spark):
     assert report == {"title_basics": 2}
     basics = SourceTables(spark, out).title_basics().orderBy("tconst").collect()
     assert [r.startYear for r in basics] == [1999, None]
+
+
+def test_command_line_runs_a_job_into_a_new_folder(spark, tiny):
+    import pytest
+    from reelframe.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "top_countries")
+    main(["analytics.top_countries", tiny, "--out", out])
+    assert spark.read.parquet(out).columns == ["rank", "country", "films"]
+    with pytest.raises(Exception):
+        main(["analytics.top_countries", tiny, "--out", out])
