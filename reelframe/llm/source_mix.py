@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reelframe.sources.sinks import stage
 
-#: Newton steps at most (5 to 8 are usual), and the relative error that ends them.
-STEPS, TOLERANCE = 40, 1e-6
+#: Newton steps at most (3 to 6 are usual), and the relative error that ends them.
+STEPS, TOLERANCE = 40, 1e-4
 #: Documents of one source and size are numbered in this many parts.
 PARTS = 64
 _WORD = r"[^\x20\x09-\x0D]+"
