@@ -1,14 +1,15 @@
 """Byte-level BPE encoding and decoding of whole texts, with a lexicon of frequent words.
 
 One pass counts the words of all texts. The most frequent are encoded once and compiled into a
-minimal acyclic transducer that every task maps into memory; words it doesn't hold are merged
-pair by pair, exactly as the vocabulary's merge list says. A word here is a run without white
-space, with the space before it.
+minimal acyclic transducer that every task maps into memory. Words it doesn't hold are merged by
+the tokenizer itself, each distinct one once and many in one call. A word here is a run without
+white space, with the space before it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import functools
 import json
 import os
 import re
@@ -21,16 +22,19 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import pre_tokenizers
+from tokenizers import Tokenizer
 
 from reelframe.llm.lexicon import Lexicon, compile_lexicon
 
 #: Words in the lexicon at most: a few megabytes.
 LEXICON_WORDS = 65_536
 #: Characters encoded at a time, and words that a task remembers before it starts anew.
-_SLICE_CHARS, _MEMORY = 1_000_000, 400_000
+_SLICE_CHARS, _MEMORY = 1_000_000, 1_000_000
+#: Words that the tokenizer encodes in one text.
+_JOINED = 1000
 
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACES = set("\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | set(map(chr, range(0x2000, 0x200B)))
 _WORD = re.compile(rf" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 
 
@@ -41,8 +45,34 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def plain_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def encode_joined(tokenizer: Tokenizer, words: list[str], widths: list[int], lengths: np.ndarray, glue: str = "") -> list[np.ndarray]:
+    """The ids of each word, many words being encoded as one text.
+
+    ``widths`` are the bytes of each word and ``lengths`` the bytes that each id stands for, which
+    tell where a word's ids end. No token may reach across two words.
+    """
+    out: list[np.ndarray] = []
+    starts = range(0, len(words), _JOINED)
+    found = tokenizer.encode_batch_fast([glue.join(words[k:k + _JOINED]) for k in starts], add_special_tokens=False)
+    for k, text in zip(starts, found):
+        ids = np.array(text.ids, np.int64)
+        ends, wanted = np.cumsum(lengths[ids]), np.cumsum(widths[k:k + _JOINED])
+        cuts = np.searchsorted(ends, wanted) + 1
+        if len(ids) != cuts[-1] or (ends[cuts - 1] != wanted).any():
+            raise ValueError("the tokenizer joined two words")
+        out += np.split(ids, cuts[:-1])
+    return out
+
+
 class Vocabulary:
-    """A byte-level BPE vocabulary: exact encoding of one word, and decoding of ids."""
+    """A byte-level BPE vocabulary: exact encoding of words, and decoding of ids."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -52,42 +82,32 @@ class Vocabulary:
             raise ValueError("only a plain byte-level BPE vocabulary is supported")
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in spec["added_tokens"]):
             raise ValueError("added tokens that take in white space or word borders are not supported")
-        self.ids = model["vocab"]
-        pairs = (p if isinstance(p, list) else p.split(" ") for p in model["merges"])
-        self.ranks = {tuple(p): rank for rank, p in enumerate(pairs)}
+        ids = model["vocab"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         letters = byte_letters()
-        size = max([*self.ids.values(), *self.added.values()]) + 1
+        size = max([*ids.values(), *self.added.values()]) + 1
         raw = [b""] * size
-        for token, number in self.ids.items():
+        for token, number in ids.items():
             raw[number] = bytes(letters[c] for c in token)
         for token, number in self.added.items():
             raw[number] = token.encode()
         self.lengths = np.fromiter(map(len, raw), np.int64, size)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(raw), np.uint8)
-        self.split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
-
-    def encode_word(self, word: str) -> list[int]:
-        return [number for piece, _ in self.split(word) for number in self._merge(list(piece))]
-
-    def _merge(self, parts: list[str]) -> list[int]:
-        while len(parts) > 1:
-            ranked = [self.ranks.get(pair, len(self.ranks)) for pair in zip(parts, parts[1:])]
-            best = min(ranked)
-            if best == len(self.ranks):
-                break
-            merged, k = [], 0
-            while k < len(parts):
-                if k < len(ranked) and ranked[k] == best:
-                    merged.append(parts[k] + parts[k + 1])
-                    k += 2
-                else:
-                    merged.append(parts[k])
-                    k += 1
-            parts = merged
-        return [self.ids[p] for p in parts]
+        self.tokenizer = plain_tokenizer(definition)
+
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of each word, none of which holds the string of an added token."""
+        spaced = [k for k, w in enumerate(words) if w[0] == " " and len(w) > 1 and w[1] not in _SPACES]
+        others = sorted(set(range(len(words))) - set(spaced))
+        out: list[np.ndarray] = [np.empty(0, np.int64)] * len(words)
+        run = [words[k] for k in spaced]
+        for k, ids in zip(spaced, encode_joined(self.tokenizer, run, [len(w.encode()) for w in run], self.lengths)):
+            out[k] = ids
+        for k, text in zip(others, self.tokenizer.encode_batch_fast([words[k] for k in others], add_special_tokens=False)):
+            out[k] = np.array(text.ids, np.int64)
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, added tokens included; bytes that form no character become U+FFFD."""
@@ -119,15 +139,23 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, row)) for row in words]
 
     def _learn(self, words: list[str]) -> None:
-        numbers = self.lexicon.numbers([w.encode() for w in words]) if self.lexicon else [-1] * len(words)
-        for word, number in zip(words, numbers):
+        numbers = self.lexicon.numbers([w.encode() for w in words]) if self.lexicon else np.full(len(words), -1)
+        unseen = []
+        for word, number in zip(words, numbers.tolist()):
             if number >= 0:
-                ids = self.lexicon.ids_of(number)
+                self.known[word] = self.lexicon.ids_of(number).astype("<u4").tobytes()
             elif word.startswith("\0added") and word[6:] in self.vocabulary.added:
-                ids = [self.vocabulary.added[word[6:]]]
+                self.known[word] = np.array([self.vocabulary.added[word[6:]]], "<u4").tobytes()
             else:
-                ids = self.vocabulary.encode_word(word)
-            self.known[word] = np.asarray(ids, "<u4").tobytes()
+                unseen.append(word)
+        for word, ids in zip(unseen, self.vocabulary.encode_words(unseen)):
+            self.known[word] = ids.astype("<u4").tobytes()
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str, lexicon: str) -> Encoder:
+    """The encoder of this worker process, which later tasks find with all the words it knows."""
+    return Encoder(Vocabulary(definition), Lexicon(lexicon))
 
 
 def _slices(column: pa.Array) -> Iterator[list[str]]:
@@ -163,7 +191,8 @@ def build_lexicon(docs: DataFrame, text_col: str, vocabulary: Vocabulary, size:
                 .where(~F.col("word").contains("\0")).orderBy(F.desc("times"), "word").limit(size).toArrow())
     folder = tempfile.mkdtemp(prefix="lexicon-")
     path = os.path.join(folder, os.path.basename(folder))
-    compile_lexicon({w.encode(): vocabulary.encode_word(w) for w in frequent["word"].to_pylist()}, path)
+    words = frequent["word"].to_pylist()
+    compile_lexicon({w.encode(): ids for w, ids in zip(words, vocabulary.encode_words(words))}, path)
     docs.sparkSession.sparkContext.addFile(path)
     return os.path.basename(path)
 
@@ -182,14 +211,13 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Vocabulary(shared.value)
-        encoder = Encoder(own, Lexicon(SparkFiles.get(name)))
+        encoder = _encoder(shared.value, SparkFiles.get(name))
         for batch in batches:
             at = 0
             for texts in _slices(batch.column(1)):
                 rows = encoder.encode(texts)
                 ids = [np.frombuffer(row, "<u4") for row in rows]
-                decoded = map(own.decode, ids)
+                decoded = map(encoder.vocabulary.decode, ids)
                 out = {"doc_id": batch.column(0).slice(at, len(texts))}
                 at += len(texts)
                 if digests:

@@ -6,6 +6,9 @@ Bloom filters on ``doc_id`` let a reader of a few documents skip all other rows.
 
 from __future__ import annotations
 
+import functools
+import json
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -14,21 +17,51 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from reelframe.llm.byte_pairs import _slices, read_definition
+from reelframe.llm.byte_pairs import _slices, encode_joined, plain_tokenizer, read_definition
 from reelframe.session import fresh_subdir
 
-_MEMORY = 400_000
+_MEMORY = 1_000_000
 _COLUMNS = "doc_id long, part int, before long, n_tokens int, ids array<int>"
 
 
+class WordEncoder:
+    """Encodes single words, remembering them."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = plain_tokenizer(definition)
+        spec = json.loads(definition)
+        self.added = [t["content"] for t in spec["added_tokens"]]
+        ids = spec["model"]["vocab"]
+        end = spec["model"].get("end_of_word_suffix") or ""
+        self.lengths = np.zeros(self.tokenizer.get_vocab_size() + 1, np.int64)
+        for token, number in ids.items():
+            self.lengths[number] = len(token.removesuffix(end))
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, words: list[bytes]) -> None:
+        plain, others = [], []
+        for word in (w.decode() for w in words):
+            # Letters up to U+012F keep their length in lower case, so byte counts tell words apart.
+            simple = max(word) < "\u0130" and not any(c in word for c in "\x85\xa0") and unicodedata.is_normalized("NFC", word)
+            (plain if simple and not any(t in word for t in self.added) else others).append(word)
+        found = encode_joined(self.tokenizer, plain, [len(w.encode()) for w in plain], self.lengths, glue=" ")
+        rest = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        for word, ids in zip([*plain, *others], [*found, *(np.array(x.ids, np.int64) for x in rest)]):
+            self.known[word.encode()] = ids.astype("<i4").tobytes()
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The encoder of this worker process, which later tasks find with all the words it knows."""
+    return WordEncoder(definition)
+
+
 def _encode(definition: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        end, known, part, before = np.array([end_id], "<i4").tobytes(), {}, TaskContext.get().partitionId(), 0
+        encoder = _encoder(definition)
+        known = encoder.known
+        end, part, before = np.array([end_id], "<i4").tobytes(), TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
             for texts in _slices(batch.column(1)):
@@ -36,9 +69,7 @@ def _encode(definition: str, end_id: int):
                 words = [text.encode().split() for text in texts]
                 if len(known) > _MEMORY:
                     known.clear()
-                fresh = list(set().union(*words) - known.keys())
-                for word, found in zip(fresh, tokenizer.encode_batch([w.decode() for w in fresh], add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<i4").tobytes()
+                encoder.learn(list(set().union(*words) - known.keys()))
                 rows = [b"".join(map(known.__getitem__, row)) + end for row in words]
                 counts = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
                 ends = np.cumsum(np.r_[0, counts])
