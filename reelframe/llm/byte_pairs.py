@@ -29,7 +29,7 @@ from reelframe.llm.lexicon import Lexicon, compile_lexicon
 #: Words in the lexicon at most: a few megabytes.
 LEXICON_WORDS = 65_536
 #: Characters encoded at a time, and words that a task remembers before it starts anew.
-_SLICE_CHARS, _MEMORY = 1_000_000, 1_000_000
+_SLICE_CHARS, _MEMORY = 500_000, 300_000
 #: Words that the tokenizer encodes in one text.
 _JOINED = 1000
 

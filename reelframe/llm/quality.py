@@ -22,7 +22,7 @@ from reelframe.llm.words import Words, binary, mix, string_slices
 #: Rows of the vector table, and their length.
 ROWS, WIDTH = 2**17, 8
 #: Labelled documents to learn from, at most.
-SAMPLE = 6000
+SAMPLE = 4000
 _GRAMS = (3, 4, 5)
 
 
@@ -60,7 +60,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({
                 "label": batch.column(0).slice(first, len(offsets) - 1),
                 "rows": pa.array([binary((pairs[i:j] % ROWS).astype(np.int32)) for i, j in zip(cuts, cuts[1:])], pa.binary()),
-                "times": pa.array([binary(times[i:j].astype(np.int32)) for i, j in zip(cuts, cuts[1:])], pa.binary())})
+                "times": pa.array([binary(np.minimum(times[i:j], 65535).astype(np.uint16)) for i, j in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def train(bags: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = 6, rate: float = 0.5, seed: int = 1) -> tuple[np.ndarray, float]:
@@ -105,8 +105,10 @@ def score_texts(docs: DataFrame, labels: DataFrame, learn_from, id_col: str = "d
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     bags = (texts.join(F.broadcast(known), "id").select("label", "text")
             .mapInArrow(_bags, "label int, rows binary, times binary").toArrow())
-    order = sorted(zip(*(bags[c].to_pylist() for c in ("label", "rows", "times"))))
-    numbers, bias = train([(y, np.frombuffer(r, np.int32), np.frombuffer(t, np.int32)) for y, r, t in order])
+    examples = sorted(zip(*(bags[c].to_pylist() for c in ("label", "rows", "times"))))
+    del bags
+    numbers, bias = train([(y, np.frombuffer(r, np.int32), np.frombuffer(t, np.uint16)) for y, r, t in examples])
+    del examples
     model = docs.sparkSession.sparkContext.broadcast((numbers, bias))
 
     others = [c for c in docs.columns if c != "score"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelframe.llm.byte_pairs import _slices, encode_joined, plain_tokenizer, read_definition
 from reelframe.session import fresh_subdir
 
-_MEMORY = 1_000_000
+_MEMORY = 300_000
 _COLUMNS = "doc_id long, part int, before long, n_tokens int, ids array<int>"
 
 
