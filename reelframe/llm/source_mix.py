@@ -50,7 +50,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
 
 def _balance(classes: DataFrame, targets: DataFrame) -> DataFrame:
     """``(source, source_size, target, mean, a)``: the multiplier that meets each source's target."""
-    fill = F.col("target") / (2 * F.col("source_size"))
+    fill = F.try_divide("target", 2 * F.col("source_size"))  # null for a source without words
     state = targets.join(classes.groupBy("source").agg((F.sum(F.col("size") * F.col("docs")) / F.sum("docs")).alias("mean"))
                          .withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     state = state.select("*", F.when(fill <= 0, float("-inf")).when(fill >= 1 - 1e-12, float("inf"))
@@ -58,7 +58,7 @@ def _balance(classes: DataFrame, targets: DataFrame) -> DataFrame:
                          F.lit(-1e6).alias("low"), F.lit(1e6).alias("high"), F.lit(False).alias("done"))
     named = classes.withColumnRenamed("source", "name")
     for _ in range(STEPS):
-        tilt = F.col("size") / F.col("mean")
+        tilt = F.coalesce(F.try_divide("size", "mean"), F.lit(0.0))
         p = 1 / (1 + F.exp(-F.col("a") * tilt))
         words = F.col("docs") * F.col("size")
         moved = (state.where("NOT done").join(named, F.col("source").eqNullSafe(F.col("name")))
@@ -67,7 +67,7 @@ def _balance(classes: DataFrame, targets: DataFrame) -> DataFrame:
                       F.sum(2 * words * p * (1 - p) * tilt).alias("slope")))
         low = F.when(F.col("over") < 0, F.col("a")).otherwise(F.col("low"))
         high = F.when(F.col("over") >= 0, F.col("a")).otherwise(F.col("high"))
-        newton = F.col("a") - F.col("over") / F.col("slope")
+        newton = F.col("a") - F.try_divide("over", "slope")
         done = F.abs("over") <= TOLERANCE * F.col("target") + TOLERANCE
         done = F.coalesce(done, F.lit(True)) | F.col("a").isin(float("inf"), float("-inf"))
         step = moved.select("source", "source_size", "target", "mean",
@@ -99,7 +99,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     rates = (classes.join(balanced.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
              .withColumn("rate", F.when(F.col("size") == 0, 0.0).when(F.col("a") == float("inf"), 2.0)
                          .when(F.col("a") == float("-inf"), 0.0)
-                         .otherwise(2 / (1 + F.exp(-F.col("a") * F.col("size") / F.col("mean")))))
+                         .otherwise(2 / (1 + F.exp(-F.col("a") * F.try_divide("size", "mean")))))
              .withColumn("start", F.coalesce(F.sum(F.col("rate") * F.col("docs")).over(before), F.lit(0.0)) + 0.5)
              .select("name", F.col("size").alias("class"), "source_size", "target", "rate", "start"))
     earlier = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
