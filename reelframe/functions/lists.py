@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One element of a Python list literal: a single- or double-quoted string (escapes allowed) or None.
-_ITEM = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|None"""
+# Repeats are possessive: others use up the Java stack on texts of a few thousand characters.
+_ITEM = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|None"""
 # A whole well-formed literal made of such elements (a trailing comma is allowed).
-_LITERAL = rf"(?s)^\[\s*(?:(?:{_ITEM})(?:\s*,\s*(?:{_ITEM}))*\s*,?)?\s*\]$"
+_LITERAL = rf"(?s)^\[\s*(?:(?:{_ITEM})(?:\s*,\s*(?:{_ITEM}))*+\s*,?)?\s*\]$"
 # Pieces of a string literal's body: one escape sequence, or a run of plain characters.
 _TOKEN = r"(?s)\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[0-7]{1,3}|\\.|[^\\]+"
 # Escapes that stand for one fixed character in a Python string literal.

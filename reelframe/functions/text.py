@@ -19,7 +19,7 @@ LIST_PUNCTUATION = "[]'\""
 # A term of the feature text: two or more Unicode letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
-_LATIN1_ONLY = r"^[\x{0}-\x{FF}]*$"
+_LATIN1_ONLY = r"^[\x{0}-\x{FF}]*+\z"
 
 
 def fold_text(text: str | None) -> str | None:
@@ -40,9 +40,9 @@ def fold_accents(text: Column) -> Column:
 
     ``Amélie`` becomes ``Amelie`` and ``ﬁ`` becomes ``fi``, while ``œ`` and ``ø`` (letters, not
     letter plus mark) stay. Spark has no Unicode normalization function, so this is an
-    Arrow-batched pandas UDF; ASCII-only cells, the vast majority, skip Python entirely.
+    Arrow-batched pandas UDF; cells of ASCII only, the vast majority, are sent to it as nulls.
     """
-    ascii_only = text.rlike(r"^[\x{0}-\x{7F}]*$")
+    ascii_only = text.rlike(r"^[\x{0}-\x{7F}]*+\z")
     return F.when(ascii_only, text).otherwise(_fold_udf(F.when(~ascii_only, text)))
 
 

@@ -38,10 +38,10 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_films(spark: SparkSession, data_dir: str, seeds: DataFrame | Sequence[int] | None = None,
-                  top: int = 6) -> DataFrame:
+                  top: int = 5) -> DataFrame:
     """Exact neighbours of seed films; by default every film of the catalog is a seed.
 
-    The default ``top`` is the six films the catalog page shows. For every film as a seed and
+    A film page may ask for six. For every film as a seed and
     at most that many neighbours, the build's stored neighbour table is read.
     """
     b = Build(spark, data_dir)

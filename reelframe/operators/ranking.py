@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.sources.sinks import stage
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with their rank 1..k.
@@ -35,11 +37,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank",
 
     Rows are range-partitioned and sorted on the order; each partition numbers its rows and
     the partition sizes (one small row per partition) give each partition its offset. The
-    shuffle is planned once and reused by both branches, so they see the same partitions.
+    ranged rows are stored once, so that both steps see the same partitions.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = stage(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "ranged")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

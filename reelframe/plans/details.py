@@ -142,10 +142,6 @@ def build_display_catalog(flat: DataFrame) -> DataFrame:
         F.lower("titre_str").alias("titre_clean"), "runtime", "tagline")
 
 
-# Largest lemma table applied as an in-row map; a larger one is joined instead.
-MAX_LEMMA_MAP = 1_000_000
-
-
 def _overview_words(overview: Column) -> Column:
     """The folded, lower-cased ``a-z`` words of an overview that are not French stop words."""
     folded = tx.fold_accents(F.coalesce(overview, F.lit("None")))
@@ -158,35 +154,11 @@ def _unique_lemmas(lemmas: DataFrame) -> DataFrame:
     return lemmas.groupBy("word").agg(F.min("lemma").alias("lemma"))
 
 
-def lemmatize_in_place(df: DataFrame, lemmas: DataFrame, column: str = "overview",
-                       max_map: int = MAX_LEMMA_MAP) -> DataFrame | None:
-    """``df`` with ``column`` replaced by its cleaned overview, or None for a large lemma table.
-
-    The lemma table is a small fixed lookup. When it holds at most ``max_map`` words it becomes
-    one map (an uncorrelated scalar subquery, computed once) and each row is lemmatized
-    without a shuffle.
-    """
-    if lemmas.count() > max_map:
-        return None
-    lookup = _unique_lemmas(lemmas).select(
-        F.map_from_entries(F.collect_list(F.struct("word", "lemma")))).scalar()
-    with_map = df.withColumn("_lemmas", lookup)
-    words = _overview_words(F.col(column))
-    cleaned = F.array_join(F.transform(
-        words, lambda w: F.coalesce(F.try_element_at(F.col("_lemmas"), w), w)), " ")
-    return with_map.withColumn(column, cleaned).drop("_lemmas")
-
-
-def clean_overviews(display: DataFrame, lemmas: DataFrame, key: str = "tmdb_id",
-                    max_map: int = MAX_LEMMA_MAP) -> DataFrame:
+def clean_overviews(display: DataFrame, lemmas: DataFrame, key: str = "tmdb_id") -> DataFrame:
     """Per film, its folded overview reduced to lemmatized non-stop-words joined by spaces.
 
-    A small lemma table is applied in place (see :func:`lemmatize_in_place`); a larger one is
-    joined word by word, and the words are put back in order per film.
+    The lemmas are joined word by word, and the words are put back in order per film.
     """
-    in_place = lemmatize_in_place(display.select(key, "overview"), lemmas, max_map=max_map)
-    if in_place is not None:
-        return in_place
     exploded = display.select(key, F.posexplode(_overview_words(F.col("overview"))).alias("_pos", "word"))
     replaced = (exploded.join(_unique_lemmas(lemmas), "word", "left")
                 .select(key, "_pos", F.coalesce("lemma", "word").alias("_word")))
@@ -202,9 +174,7 @@ def build_features(display: DataFrame, lemmas: DataFrame) -> DataFrame:
     def fold(c: str) -> Column:
         return tx.fold_accents(F.coalesce(F.col(c), F.lit("None")))
 
-    base = lemmatize_in_place(display, lemmas)
-    if base is None:
-        base = display.drop("overview").join(clean_overviews(display, lemmas), "tmdb_id")
+    base = display.drop("overview").join(clean_overviews(display, lemmas), "tmdb_id")
     squashed = {c: tx.squash(fold(c)) for c in ("titre_genres", "actors", "director", "keywords")}
     out = base.select(
         "titre_id", "titre_str", squashed["titre_genres"].alias("titre_genres"),

@@ -20,9 +20,6 @@ from reelframe.operators.ranking import global_rank, top_k_per_group
 from reelframe.sources.sinks import stage
 
 
-# Upper bound on the genre vocabulary fetched when no shelves are requested.
-MAX_GENRES = 1000
-
 
 def disambiguate_titles(display: DataFrame) -> DataFrame:
     """Each film's display title: a title shared by several films gets `` (year)`` appended.
@@ -55,6 +52,14 @@ def genre_names(display: DataFrame) -> DataFrame:
             .where(F.col("genre") != "").distinct())
 
 
+def _shelves_of_names(names: DataFrame) -> DataFrame:
+    """``(name, genre)`` for every genre name and each name that it contains, itself included."""
+    parts = F.expr("flatten(transform(sequence(1, length(genre)), start -> transform("
+                   "sequence(1, length(genre) - start + 1), size -> substring(genre, start, size))))")
+    inside = names.select(F.col("genre").alias("name"), F.explode(F.array_distinct(parts)).alias("genre"))
+    return inside.join(names, "genre", "left_semi")
+
+
 def genre_shelves(display: DataFrame, genres: Sequence[str] | None = None, size: int = 10,
                   animation: str = "Animation") -> DataFrame:
     """The ``size`` newest, most popular films per requested genre.
@@ -62,22 +67,22 @@ def genre_shelves(display: DataFrame, genres: Sequence[str] | None = None, size:
     A film is on shelf ``g`` when its genre text contains ``g``; animated films are only on
     the animation shelf. The requested genres become a literal array tested on each row, so no
     film is paired with a genre it does not match. Without a list, every genre name of the
-    catalog is a shelf: a small vocabulary, fetched as a distinct aggregate of at most
-    ``MAX_GENRES`` names.
+    catalog is a shelf; a film's own names then lead to the shelves they contain by a join.
     """
-    if genres is None:
-        names = genre_names(display).limit(MAX_GENRES + 1).collect()
-        if len(names) > MAX_GENRES:
-            raise ValueError(f"more than {MAX_GENRES} genre names: pass the shelves to build")
-        genres = sorted(r["genre"] for r in names)
     films = with_display_titles(display)
-    requested = F.array(*[F.lit(g) for g in genres]) if genres else F.array().cast("array<string>")
+    fields = ["tmdb_id", "title", "date", "popularity", "rating_avg", "rating_vote"]
     text = F.coalesce(F.col("titre_genres"), F.lit(""))
     animated = text.contains(animation)
-    matches = F.filter(requested, lambda g: F.when(animated, g == F.lit(animation))
-                       .otherwise(F.instr(text, g) > 0))
-    on_shelves = films.select("tmdb_id", "title", "date", "popularity", "rating_avg",
-                              "rating_vote", F.explode(matches).alias("genre"))
+    if genres is None:
+        named = films.select(*fields, animated.alias("_animated"), F.explode(F.split(text, ", ")).alias("name"))
+        on_shelves = (named.join(_shelves_of_names(genre_names(display)), "name")
+                      .where(~F.col("_animated") | (F.col("genre") == animation))
+                      .select(*fields, "genre").distinct())
+    else:
+        requested = F.array(*[F.lit(g) for g in genres]) if genres else F.array().cast("array<string>")
+        matches = F.filter(requested, lambda g: F.when(animated, g == F.lit(animation))
+                           .otherwise(F.instr(text, g) > 0))
+        on_shelves = films.select(*fields, F.explode(matches).alias("genre"))
     order = [F.col(c).desc_nulls_last() for c in ("date", "popularity", "rating_avg", "rating_vote")]
     ranked = top_k_per_group(on_shelves, ["genre"], [*order, F.col("tmdb_id")], size)
     return ranked.select("genre", "rank", "tmdb_id", "title", "date", "popularity")
@@ -139,9 +144,9 @@ def credits_in_catalog(persons: DataFrame, catalog_ids: DataFrame,
 
 def credit_display_titles(credits: DataFrame, titles: DataFrame) -> DataFrame:
     """Each credit under its film's disambiguated title when the film has one."""
-    t = titles.select(F.col("tmdb_id").alias("film_id"), F.col("title").alias("_display"))
+    t = titles.select(F.col("tmdb_id").alias("film_id"), F.col("title").alias("_display"), F.lit(True).alias("_found"))
     return credits.join(t, "film_id", "left").select(
-        "person_id", "kind", "position", F.coalesce("_display", "title").alias("title"),
+        "person_id", "kind", "position", F.when(F.col("_found"), F.col("_display")).otherwise(F.col("title")).alias("title"),
         *[c for c in credits.columns if c not in ("person_id", "kind", "position", "title")])
 
 

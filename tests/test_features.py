@@ -67,12 +67,18 @@ def test_search_title_on_the_catalog(spark, sf001):
     assert by_id == sorted(i for i, (tid, _) in titles.items() if some_id.lower() in tid)[:10]
 
 
-def test_large_lemma_tables_take_the_join_path_with_the_same_result(spark, sf001):
+def test_overviews_are_lemmatized_word_by_word(spark, sf001):
+    import re
+
+    from reelframe.functions.text import fold_text
     from reelframe.jobs.inputs import Build
-    from reelframe.plans.details import clean_overviews
+    from reelframe.plans.details import clean_overviews, french_stop_words
     b = Build(spark, sf001)
-    lemmas = b.sources.lemmas()
+    lemmas = {r.word: r.lemma for r in b.sources.lemmas().collect()}
+    stop = set(french_stop_words())
     display = b.display.select("tmdb_id", "overview")
-    in_row = {r.tmdb_id: r.overview for r in clean_overviews(display, lemmas).collect()}
-    joined = {r.tmdb_id: r.overview for r in clean_overviews(display, lemmas, max_map=0).collect()}
-    assert in_row == joined and len(in_row) > 0
+    expected = {}
+    for r in display.collect():
+        words = re.findall("[a-z]+", fold_text("None" if r.overview is None else r.overview).lower())
+        expected[r.tmdb_id] = " ".join(lemmas.get(w, w) for w in words if w not in stop)
+    assert {r.tmdb_id: r.overview for r in clean_overviews(display, b.sources.lemmas()).collect()} == expected

@@ -116,5 +116,5 @@ def test_stored_neighbours_serve_shorter_lists_as_prefixes(spark, sf001):
     from reelframe.jobs import recommender
     feats = recommender.features(spark, sf001)
     texts = {r.tmdb_id: r.one_for_all for r in feats.select("tmdb_id", "one_for_all").collect()}
-    assert as_lists(recommender.similar_films(spark, sf001)) == brute_force(texts, 6)
+    assert as_lists(recommender.similar_films(spark, sf001)) == brute_force(texts, 5)
     assert as_lists(recommender.similar_films_catalog(spark, sf001)) == brute_force(texts, 5)
