@@ -52,25 +52,31 @@ def plain_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_joined(tokenizer: Tokenizer, words: list[str], widths: list[int], lengths: np.ndarray, glue: str = "") -> list[np.ndarray]:
-    """The ids of each word, many words being encoded as one text.
+def encode_joined(tokenizer: Tokenizer, words: list[str], widths: list[int], lengths: np.ndarray, glue: str = "") -> list[bytes]:
+    """The ids of each word as little-endian 32-bit integers, many words being encoded as one text.
 
     ``widths`` are the bytes of each word and ``lengths`` the bytes that each id stands for, which
     tell where a word's ids end. No token may reach across two words.
     """
-    out: list[np.ndarray] = []
+    out: list[bytes] = []
     starts = range(0, len(words), _JOINED)
     found = tokenizer.encode_batch_fast([glue.join(words[k:k + _JOINED]) for k in starts], add_special_tokens=False)
     for k, text in zip(starts, found):
-        ids = np.array(text.ids, np.int64)
+        ids = np.array(text.ids, "<u4")
         ends, wanted = np.cumsum(lengths[ids]), np.cumsum(widths[k:k + _JOINED])
         cuts = np.searchsorted(ends, wanted) + 1
         if len(ids) != cuts[-1] or (ends[cuts - 1] != wanted).any():
             raise ValueError("the tokenizer joined two words")
-        out += np.split(ids, cuts[:-1])
+        raw, cuts = ids.tobytes(), (4 * cuts).tolist()
+        out += [raw[low:high] for low, high in zip([0, *cuts], cuts)]
     return out
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return np.array(ids, "<u4").tobytes()
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary: exact encoding of words, and decoding of ids."""
 
@@ -97,16 +103,16 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(raw), np.uint8)
         self.tokenizer = plain_tokenizer(definition)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word, none of which holds the string of an added token."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as bytes; no word may hold the string of an added token."""
         spaced = [k for k, w in enumerate(words) if w[0] == " " and len(w) > 1 and w[1] not in _SPACES]
-        others = sorted(set(range(len(words))) - set(spaced))
-        out: list[np.ndarray] = [np.empty(0, np.int64)] * len(words)
+        others = sorted(set(range(len(words))).difference(spaced))
+        out = [b""] * len(words)
         run = [words[k] for k in spaced]
         for k, ids in zip(spaced, encode_joined(self.tokenizer, run, [len(w.encode()) for w in run], self.lengths)):
             out[k] = ids
         for k, text in zip(others, self.tokenizer.encode_batch_fast([words[k] for k in others], add_special_tokens=False)):
-            out[k] = np.array(text.ids, np.int64)
+            out[k] = id_bytes(text.ids)
         return out
 
     def decode(self, ids: np.ndarray) -> str:
@@ -145,11 +151,10 @@ class Encoder:
             if number >= 0:
                 self.known[word] = self.lexicon.ids_of(number).astype("<u4").tobytes()
             elif word.startswith("\0added") and word[6:] in self.vocabulary.added:
-                self.known[word] = np.array([self.vocabulary.added[word[6:]]], "<u4").tobytes()
+                self.known[word] = id_bytes([self.vocabulary.added[word[6:]]])
             else:
                 unseen.append(word)
-        for word, ids in zip(unseen, self.vocabulary.encode_words(unseen)):
-            self.known[word] = ids.astype("<u4").tobytes()
+        self.known.update(zip(unseen, self.vocabulary.encode_words(unseen)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -192,7 +197,7 @@ def build_lexicon(docs: DataFrame, text_col: str, vocabulary: Vocabulary, size:
     folder = tempfile.mkdtemp(prefix="lexicon-")
     path = os.path.join(folder, os.path.basename(folder))
     words = frequent["word"].to_pylist()
-    compile_lexicon({w.encode(): ids for w, ids in zip(words, vocabulary.encode_words(words))}, path)
+    compile_lexicon({w.encode(): np.frombuffer(ids, "<u4") for w, ids in zip(words, vocabulary.encode_words(words))}, path)
     docs.sparkSession.sparkContext.addFile(path)
     return os.path.basename(path)
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import functools
 import json
-import unicodedata
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelframe.llm.byte_pairs import _slices, encode_joined, plain_tokenizer, read_definition
+from reelframe.llm.byte_pairs import _slices, encode_joined, id_bytes, plain_tokenizer, read_definition
 from reelframe.session import fresh_subdir
 
 _MEMORY = 300_000
@@ -31,7 +32,8 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = plain_tokenizer(definition)
         spec = json.loads(definition)
-        self.added = [t["content"] for t in spec["added_tokens"]]
+        # Other letters up to U+012F keep their length in lower case, so byte counts tell words apart.
+        self.odd = re.compile("|".join(["[\x85\xa0\u0130-\U0010ffff]", *(re.escape(t["content"]) for t in spec["added_tokens"])]))
         ids = spec["model"]["vocab"]
         end = spec["model"].get("end_of_word_suffix") or ""
         self.lengths = np.zeros(self.tokenizer.get_vocab_size() + 1, np.int64)
@@ -40,15 +42,15 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
-        plain, others = [], []
-        for word in (w.decode() for w in words):
-            # Letters up to U+012F keep their length in lower case, so byte counts tell words apart.
-            simple = max(word) < "\u0130" and not any(c in word for c in "\x85\xa0") and unicodedata.is_normalized("NFC", word)
-            (plain if simple and not any(t in word for t in self.added) else others).append(word)
-        found = encode_joined(self.tokenizer, plain, [len(w.encode()) for w in plain], self.lengths, glue=" ")
-        rest = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        for word, ids in zip([*plain, *others], [*found, *(np.array(x.ids, np.int64) for x in rest)]):
-            self.known[word.encode()] = ids.astype("<i4").tobytes()
+        if not words:
+            return
+        texts = b" ".join(words).decode().split(" ")
+        odd = [bool(self.odd.search(text)) for text in texts]
+        found = self.tokenizer.encode_batch_fast(list(compress(texts, odd)), add_special_tokens=False)
+        self.known.update(zip(compress(words, odd), (id_bytes(x.ids) for x in found)))
+        plain = [not x for x in odd]
+        words, texts = list(compress(words, plain)), list(compress(texts, plain))
+        self.known.update(zip(words, encode_joined(self.tokenizer, texts, list(map(len, words)), self.lengths, glue=" ")))
 
 
 @functools.lru_cache(maxsize=1)
