@@ -15,6 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,27 @@ class WordEncoder:
         self.lengths = np.zeros(self.tokenizer.get_vocab_size() + 1, np.int64)
         for token, number in ids.items():
             self.lengths[number] = len(token.removesuffix(end))
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one row, and where each text ends in it.
+
+        White space never joins two tokens, so every distinct word is encoded once.
+        """
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > _MEMORY:
+            self.known = {b"": b""}
+        self.learn([w for w in words if w not in self.known])
+        found = [self.known[w] for w in words]
+        widths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, at = np.cumsum(widths) - widths, coded.indices.to_numpy()
+        counts = widths[at]
+        ends = np.r_[0, np.cumsum(counts)]
+        flat = np.frombuffer(b"".join(found), "<i4")
+        ids = flat[np.repeat(starts[at] - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, ends[split.offsets.to_numpy()[1:]]
 
     def learn(self, words: list[bytes]) -> None:
         if not words:
@@ -62,23 +83,17 @@ def _encoder(definition: str) -> WordEncoder:
 def _encode(definition: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
-        known = encoder.known
-        end, part, before = np.array([end_id], "<i4").tobytes(), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
             for texts in _slices(batch.column(1)):
-                # White space never joins two tokens, so every distinct word is encoded once.
-                words = [text.encode().split() for text in texts]
-                if len(known) > _MEMORY:
-                    known.clear()
-                encoder.learn(list(set().union(*words) - known.keys()))
-                rows = [b"".join(map(known.__getitem__, row)) + end for row in words]
-                counts = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
-                ends = np.cumsum(np.r_[0, counts])
+                ids, stops = encoder.encode(texts)
+                ids = np.insert(ids, stops, end_id)
+                ends = np.r_[0, stops + np.arange(1, len(texts) + 1)]
                 yield pa.record_batch({
-                    "doc_id": batch.column(0).slice(at, len(texts)), "part": pa.array(np.full(len(rows), part), pa.int32()),
-                    "before": pa.array(before + ends[:-1]), "n_tokens": pa.array(counts, pa.int32()),
-                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))})
+                    "doc_id": batch.column(0).slice(at, len(texts)), "part": pa.array(np.full(len(texts), part), pa.int32()),
+                    "before": pa.array(before + ends[:-1]), "n_tokens": pa.array(np.diff(ends), pa.int32()),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
                 at, before = at + len(texts), before + int(ends[-1])
     return encode
 
