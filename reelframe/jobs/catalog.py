@@ -12,11 +12,12 @@ from reelframe.jobs.inputs import Build
 from reelframe.operators import aggregates, cleaning, filters
 from reelframe.plans import catalog as catalog_plan
 from reelframe.plans import metadata as metadata_plan
-from reelframe.plans import validation
+from reelframe.plans import membership, validation
+from reelframe.session import fresh_subdir
 from reelframe.settings import current_year
 from reelframe.sources import dumps
 from reelframe.sources.dumps import DUMP_COLUMNS
-from reelframe.sources.sinks import hadoop_path
+from reelframe.sources.sinks import current_version, hadoop_path, materialize, stage
 from reelframe.sources.tables import SourceTables
 
 
@@ -44,6 +45,48 @@ def refresh_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store(spark, Build(spark, data_dir).metadata, "film_metadata", out_dir)
 
 
+def refresh_metadata_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the metadata month by month of landing; one row per run with what it changed.
+
+    Every run merges its month's records into the table that the run before it left and stores the
+    result as the current version of ``out_dir/film_metadata``. A later call with the same
+    ``out_dir`` goes on from that version, so films of batches that are gone stay.
+    """
+    sources = SourceTables(spark, data_dir)
+    path = f"{out_dir.rstrip('/')}/film_metadata" if out_dir else fresh_subdir(spark, "film_metadata")
+    current = current_version(spark, path)
+    table = (spark.read.parquet(current) if current else
+             stage(metadata_plan.refresh_metadata(sources.metadata_snapshot(), None), "snapshot"))
+    # Time stamps are stored in UTC, whatever the time zone of the session.
+    month = F.trunc(F.to_utc_timestamp("fetched_at", F.current_timezone()), "month")
+    landed = sources.film_details().where("imdb_id IS NOT NULL").withColumn("month", month)
+    films, runs = table.count(), []
+    for (start,) in landed.select("month").distinct().orderBy("month").collect():
+        batch = landed.where(F.col("month") == F.lit(start))
+        added, replaced = metadata_plan.batch_changes(table, batch).first()
+        table, _ = materialize(spark, path, lambda: metadata_plan.upsert_metadata(table, batch), {"month": start}, force=True)
+        films += added
+        runs.append((start, added, replaced, films))
+    return spark.createDataFrame(runs, "month date, added bigint, replaced bigint, films bigint")
+
+
+def catalog_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is each film of the title dump in the curated catalog and, if not, what first kept it out?"""
+    b = Build(spark, data_dir)
+    basics, ratings, akas = b.film_dumps
+    return membership.exclusion_reasons(membership.film_facts(basics, ratings, b.metadata, b.movie_params.as_of_year), akas,
+                                        b.movie_params, b.thresholds)
+
+
+def region_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the curated catalog of every release region."""
+    b = Build(spark, data_dir)
+    basics, ratings, _ = b.film_dumps
+    facts = membership.film_facts(basics, ratings, b.metadata, b.movie_params.as_of_year)
+    return store(spark, membership.region_catalogs(facts, b.sources.title_akas(), b.movie_params, b.thresholds),
+                 "region_catalogs", out_dir)
+
+
 def movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the film table (``movies``)."""
     return store(spark, Build(spark, data_dir).movies, "movies", out_dir)

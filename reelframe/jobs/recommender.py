@@ -50,6 +50,13 @@ def similar_films(spark: SparkSession, data_dir: str, seeds: DataFrame | Sequenc
     return similarity.nearest_films(b.features, seeds, top)
 
 
+def similar_films_for_seeds(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Exact neighbours of every catalog film that users rated or marked as seen."""
+    rated = spark.read.parquet(f"{data_dir.rstrip('/')}/user_ratings.parquet").select(F.col("film_id").alias("seed_id"))
+    neighbours = similar_films(spark, data_dir, top=top)
+    return neighbours.join(rated.distinct(), "seed_id", "left_semi").select(*neighbours.columns)
+
+
 def similar_films_catalog(spark: SparkSession, data_dir: str, top: int = 5,
                           out_dir: str | None = None) -> DataFrame:
     """Store the exact five nearest films of every catalog film.

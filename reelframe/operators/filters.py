@@ -39,9 +39,14 @@ def within_thresholds(movies: DataFrame, t: CatalogThresholds) -> DataFrame:
 
 def without_genres(df: DataFrame, banned: Sequence[str], genres: str = "titre_genres") -> DataFrame:
     """Drop rows whose genre array holds any banned name; empty arrays and nulls inside pass."""
-    banned_arr = F.array(*[F.lit(b) for b in banned])
-    hit = F.exists(F.col(genres), lambda g: F.coalesce(F.array_contains(banned_arr, g), F.lit(False)))
-    return df.where(~F.coalesce(hit, F.lit(False)))
+    return df.where(~holds_genre(F.col(genres), banned))
+
+
+def holds_genre(genres: Column, names: Sequence[str]) -> Column:
+    """True when the genre array holds any of ``names``; never null."""
+    wanted = F.array(*[F.lit(n) for n in names])
+    hit = F.exists(genres, lambda g: F.coalesce(F.array_contains(wanted, g), F.lit(False)))
+    return F.coalesce(hit, F.lit(False))
 
 
 def role_credits(credits: DataFrame, roles: Sequence[str] | None = None,

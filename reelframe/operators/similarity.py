@@ -152,12 +152,11 @@ def _champion_rounds(index: TermIndex, seeds: DataFrame, scored: DataFrame, top:
         offered = (asking.join(champions, "term").where(F.col("seed") != F.col("film"))
                    .select("seed", "film").distinct())
         offered = _with_hot_dot(offered, index).select("seed", "film", F.col("hdot").alias("dot"))
-        scored = stage(scored.unionByName(_score(offered, index))
-                       .groupBy("seed", "film").agg(F.max("score").alias("score")), "neighbour-candidates")
+        merged = scored.unionByName(_score(offered, index)).groupBy("seed", "film").agg(F.max("score").alias("score"))
+        scored = stage(_best(merged, top).drop("rank"), "neighbour-candidates")
         if m >= longest or not settle:
             return scored
-        kth = (_best(scored.join(pending, "seed", "left_semi"), top)
-               .groupBy("seed").agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("found")))
+        kth = (scored.join(pending, "seed", "left_semi").groupBy("seed").agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("found")))
         bound = (asking.join(tau, "term").groupBy("seed").agg(F.sum(F.col("ca") * F.col("tau")).alias("u"))
                  .join(seed_norms, "seed").select("seed", (F.col("u") / F.col("norm_a")).alias("bound")))
         open_seeds = (bound.where(F.col("bound") > 0).join(kth, "seed", "left")
@@ -193,7 +192,8 @@ def nearest_films(features: DataFrame, seeds: DataFrame | Sequence[int] | None =
         "seed", "film", (F.col("rdot") + F.col("hdot")).alias("dot"))
     fill = _with_hot_dot(_fill(index, seed_df, top), index).select(
         "seed", "film", F.col("hdot").alias("dot"))
-    scored = stage(_score(rare.unionByName(fill), index), "neighbour-candidates")
+    # Between rounds each seed keeps its best ``top`` films only: ranks and bounds need no more.
+    scored = stage(_best(_score(rare.unionByName(fill), index), top).drop("rank"), "neighbour-candidates")
     scored = _champion_rounds(index, seed_df, scored, top, settle=exact)
     ranked = _best(scored, top)
     return ranked.select(F.col("seed").alias("seed_id"), F.col("rank").cast("int"),

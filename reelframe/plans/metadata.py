@@ -55,10 +55,21 @@ def refresh_metadata(snapshot: DataFrame, details: DataFrame | None) -> DataFram
     One shuffle on ``imdb_id`` serves the whole upsert. Without a batch the snapshot is only
     parsed and deduplicated the same way.
     """
-    old = parse_snapshot(snapshot).withColumn("_batch", F.lit(0))
-    if details is None:
-        merged = old
-    else:
-        merged = union_by_name(old, details_as_metadata(details).withColumn("_batch", F.lit(1)))
+    return upsert_metadata(parse_snapshot(snapshot), details)
+
+
+def upsert_metadata(table: DataFrame, details: DataFrame | None) -> DataFrame:
+    """The metadata ``table`` an earlier refresh left, with a new detail batch merged in."""
+    merged = table.withColumn("_batch", F.lit(0))
+    if details is not None:
+        merged = union_by_name(merged, details_as_metadata(details).withColumn("_batch", F.lit(1)))
     latest = keep_last(merged, "imdb_id", [F.col("_batch").desc(), F.col("seq").desc()])
     return latest.select(*METADATA_COLUMNS)
+
+
+def batch_changes(table: DataFrame, details: DataFrame) -> DataFrame:
+    """One row: how many IMDb ids of a detail batch are new to ``table`` and how many it holds."""
+    ids = details.select("imdb_id").where("imdb_id IS NOT NULL").distinct()
+    held = table.select("imdb_id", F.lit(True).alias("_held"))
+    return ids.join(held, "imdb_id", "left").agg(F.count_if(F.col("_held").isNull()).alias("added"),
+                                                 F.count("_held").alias("replaced"))
