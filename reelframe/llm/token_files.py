@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from itertools import compress
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 from reelframe.llm.byte_pairs import _slices, encode_joined, id_bytes, plain_tokenizer, read_definition
 from reelframe.session import fresh_subdir
 
-_MEMORY = 300_000
+#: Words that a task remembers before it starts anew.
+_MEMORY = 1_000_000
+#: Marks that often end a word.
+_MARKS = ".,;:!?"
 _COLUMNS = "doc_id long, part int, before long, n_tokens int, ids array<int>"
 
 
@@ -41,6 +45,12 @@ class WordEncoder:
         for token, number in ids.items():
             self.lengths[number] = len(token.removesuffix(end))
         self.known: dict[bytes, bytes] = {b"": b""}
+        # Ids of lower-case words and of marks, when the tokenizer cuts between the two and ignores case.
+        self.letters: dict[bytes, bytes] = {}
+        self.marks: dict[bytes, bytes] = {b"": b""}
+        normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.apart = (normal is not None and normal.normalize_str("Ab" + _MARKS) == "ab" + _MARKS
+                      and all([piece for piece, _ in cut.pre_tokenize_str("ab" + m)] == ["ab", m] for m in _MARKS))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one row, and where each text ends in it.
@@ -63,6 +73,8 @@ class WordEncoder:
         return ids, ends[split.offsets.to_numpy()[1:]]
 
     def learn(self, words: list[bytes]) -> None:
+        if self.apart:
+            words = self._learn_letters(words)
         if not words:
             return
         texts = b" ".join(words).decode().split(" ")
@@ -73,6 +85,32 @@ class WordEncoder:
         words, texts = list(compress(words, plain)), list(compress(texts, plain))
         self.known.update(zip(words, encode_joined(self.tokenizer, texts, list(map(len, words)), self.lengths, glue=" ")))
 
+    def _learn_letters(self, words: list[bytes]) -> list[bytes]:
+        """Learn words of ASCII letters, with or without marks at the end, and return the others.
+
+        Case and marks make many words of one, which is merged only once.
+        """
+        if len(self.letters) > _MEMORY:
+            self.letters.clear()
+        merge, marks = self.tokenizer.model.tokenize, _MARKS.encode()
+        others = []
+        for word in words:
+            stem = word.rstrip(marks)
+            if not stem.isalpha():
+                others.append(word)
+                continue
+            low, end = stem.lower(), word[len(stem):]
+            if low not in self.letters:
+                self.letters[low] = _packed([t.id for t in merge(low.decode())])
+            if end not in self.marks:
+                self.marks[end] = id_bytes(self.tokenizer.encode(end.decode(), add_special_tokens=False).ids)
+            self.known[word] = self.letters[low] + self.marks[end]
+        return others
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @functools.lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
