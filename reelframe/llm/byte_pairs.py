@@ -13,6 +13,7 @@ import functools
 import json
 import os
 import re
+import struct
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
@@ -29,9 +30,11 @@ from reelframe.llm.lexicon import Lexicon, compile_lexicon
 #: Words in the lexicon at most: a few megabytes.
 LEXICON_WORDS = 65_536
 #: Characters encoded at a time, and words that a task remembers before it starts anew.
-_SLICE_CHARS, _MEMORY = 500_000, 300_000
+_SLICE_CHARS, _MEMORY = 500_000, 700_000
 #: Words that the tokenizer encodes in one text.
 _JOINED = 1000
+#: Marks that often end a word.
+_MARKS = ".,;:!?"
 
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACES = set("\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | set(map(chr, range(0x2000, 0x200B)))
@@ -102,6 +105,13 @@ class Vocabulary:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(raw), np.uint8)
         self.tokenizer = plain_tokenizer(definition)
+        self.letter_of = {byte: letter for letter, byte in letters.items()}
+
+    def merge_stem(self, stem: str) -> bytes:
+        """The ids of a run of ASCII letters, which may have one space before it."""
+        letters = self.letter_of[0x20] + stem[1:] if stem[0] == " " else stem
+        ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as bytes; no word may hold the string of an added token."""
@@ -129,6 +139,9 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.known: dict[str, bytes] = {}
+        # Letters and the marks after them are never merged, so each is encoded once.
+        self.stems: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -141,7 +154,7 @@ class Encoder:
                           for w in (["\0added" + piece] if k % 2 else _WORD.findall(piece))])
         if len(self.known) > _MEMORY:
             self.known.clear()
-        self._learn(list(set().union(*words) - self.known.keys()))
+        self._learn([w for w in set().union(*words) if w not in self.known])
         return [b"".join(map(self.known.__getitem__, row)) for row in words]
 
     def _learn(self, words: list[str]) -> None:
@@ -153,9 +166,25 @@ class Encoder:
             elif word.startswith("\0added") and word[6:] in self.vocabulary.added:
                 self.known[word] = id_bytes([self.vocabulary.added[word[6:]]])
             else:
-                unseen.append(word)
+                stem = word.rstrip(_MARKS)
+                if stem.isascii() and stem.removeprefix(" ").isalpha():
+                    self.known[word] = self._stem(stem) + self._mark(word[len(stem):])
+                else:
+                    unseen.append(word)
         self.known.update(zip(unseen, self.vocabulary.encode_words(unseen)))
 
+    def _stem(self, stem: str) -> bytes:
+        if stem not in self.stems:
+            if len(self.stems) > _MEMORY:
+                self.stems.clear()
+            self.stems[stem] = self.vocabulary.merge_stem(stem)
+        return self.stems[stem]
+
+    def _mark(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self.vocabulary.encode_words([marks])[0]
+        return self.marks[marks]
+
 
 @functools.lru_cache(maxsize=1)
 def _encoder(definition: str, lexicon: str) -> Encoder:
