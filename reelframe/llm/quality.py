@@ -90,6 +90,13 @@ def train(bags: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = 6, rate:
     return vectors @ (layer[1] - layer[0]), float(bias[1] - bias[0])
 
 
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on all examples, put in an order that does not depend on how they arrive."""
+    examples = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    numbers, bias = train([(y, np.frombuffer(r, np.int32), np.frombuffer(t, np.uint16)) for y, r, t in examples])
+    yield pa.record_batch({"numbers": pa.array([binary(numbers.astype(np.float32))], pa.binary()), "bias": pa.array([bias])})
+
+
 def score_texts(docs: DataFrame, labels: DataFrame, learn_from, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", sample: int = SAMPLE) -> DataFrame:
     """``docs`` with a column ``score`` from 0 to 1: how likely the text has label 1.
@@ -103,12 +110,10 @@ def score_texts(docs: DataFrame, labels: DataFrame, learn_from, id_col: str = "d
              .where(F.col("label").isin(0, 1) & F.col("id").isNotNull()).groupBy("id").agg(F.min("label").alias("label"))
              .where(learn_from(F.col("id"))).orderBy(F.xxhash64("id"), "id").limit(sample))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    bags = (texts.join(F.broadcast(known), "id").select("label", "text")
-            .mapInArrow(_bags, "label int, rows binary, times binary").toArrow())
-    examples = sorted(zip(*(bags[c].to_pylist() for c in ("label", "rows", "times"))))
-    del bags
-    numbers, bias = train([(y, np.frombuffer(r, np.int32), np.frombuffer(t, np.uint16)) for y, r, t in examples])
-    del examples
+    bags = texts.join(F.broadcast(known), "id").select("label", "text").mapInArrow(_bags, "label int, rows binary, times binary")
+    # One task learns from the bounded sample, so the driver holds the finished table only.
+    learned = bags.repartition(1).mapInArrow(_learn, "numbers binary, bias double").toArrow().to_pylist()
+    numbers, bias = (np.frombuffer(learned[0]["numbers"], np.float32), learned[0]["bias"]) if learned else train([])
     model = docs.sparkSession.sparkContext.broadcast((numbers, bias))
 
     others = [c for c in docs.columns if c != "score"]
