@@ -1,11 +1,19 @@
 """Removal of lines that nearly repeat an earlier line.
 
-Two lines are near copies if at most ``errors`` edits of single UTF-8 bytes turn one into the
-other. Of two such lines one has a segment, out of ``errors + 1`` equal segments, that occurs
-unchanged in the other at nearly the same place. Each line therefore sends the hashes of its own
-segments and of those places in it where a segment of a line of its length, or a little less,
-could lie. Only lines that meet another line there send their text and are compared, by a banded
-bit-parallel edit distance. Exact copies of a line are recognised by its hash before that.
+Two lines are near copies if few edits of single UTF-8 bytes turn one into the other: at most
+``errors``, or a tenth of the bytes of the shorter line if that is more. A line sends hashes of
+parts of it that a near copy must share, and only lines that meet another one there send their
+text and are compared by their edit distance:
+
+* Of two lines within ``k`` edits one has a segment, out of ``k + 1`` equal segments, that occurs
+  unchanged in the other at nearly the same place. This finds every pair of lines under
+  ``LONG`` bytes, and of longer lines every pair within ``errors`` edits.
+* Longer lines also send their two ends and their runs of ``RUN`` words. This finds every pair
+  whose edits lie in one stretch, or leave ``RUN`` words in a row (``RUN + SPREAD - 1`` from
+  ``WIDE`` bytes on). Edits spread more evenly than that may go unnoticed: the parts left between
+  them are so short that most unrelated lines share some.
+
+Exact copies of a line are recognised by its hash before that.
 """
 
 from __future__ import annotations
@@ -23,39 +31,52 @@ from reelframe.llm.words import binary, doc_ids, mix, powers, string_slices, _BY
 
 _VALUES = mix(_BYTE_VALUES + np.uint64(1)) | np.uint64(1)  # white space counts here
 
+#: From this length in bytes on, a tenth of a line is too many edits to look for equal segments.
+LONG = 60
+#: Words in a row that longer lines are compared by.
+RUN = 5
+#: From ``WIDE`` bytes on a line sends only the least hash of each ``SPREAD`` runs in a row.
+WIDE, SPREAD = 200, 3
+#: Letters and digits; all bytes of other alphabets count as letters.
+_LETTER = np.array([k >= 128 or chr(k).isalnum() for k in range(256)])
+
+
+def edits_allowed(length, errors: int):
+    """How many edits may part a line of ``length`` bytes from a near copy that is no shorter."""
+    return np.maximum(errors, length // 10)
+
 
 def edit_distance_within(a: bytes, b: bytes, errors: int) -> bool:
     """Whether at most ``errors`` insertions, deletions and replacements turn ``a`` into ``b``.
 
-    Bit ``d`` of a row stands for the place ``d - errors`` bytes ahead in ``b``; there is one row
-    for each number of edits.
+    The steps from one cell to the next of a column of the distance table are kept as bits.
     """
     if abs(len(a) - len(b)) > errors:
         return False
-    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
     short = min(len(a), len(b))
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
     other = np.flatnonzero(x[:short] != y[:short])
     head = int(other[0]) if len(other) else short
-    a, b = a[head:], b[head:]
+    other = np.flatnonzero(x[len(a) - short + head:][::-1] != y[len(b) - short + head:][::-1])
+    tail = int(other[0]) if len(other) else short - head
+    a, b = a[head:len(a) - tail], b[head:len(b) - tail]
+    if not a or not b:
+        return len(a) + len(b) <= errors
     places: dict[int, int] = {}
-    for k, c in enumerate(b):
-        places[c] = places.get(c, 0) | 1 << (k + errors)
-    band = (1 << 2 * errors + 1) - 1
-    rows = [(2 << k) - 1 << errors & band for k in range(errors + 1)]
     for k, c in enumerate(a):
-        same, last = places.get(c, 0) >> k & band, 0
-        after = []
-        for row in rows:
-            # Keep, replace or delete this byte, or insert one of b.
-            now = row & same | last | last >> 1
-            if after:
-                now |= after[-1] << 1 & band
-            after.append(now)
-            last = row
-        if not after[-1]:
+        places[c] = places.get(c, 0) | 1 << k
+    full, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    up, down, distance = full, 0, len(a)
+    for k, c in enumerate(b, 1):
+        same = places.get(c, 0)
+        level = ((same & up) + up ^ up) | same | down
+        rise, fall = down | ~(level | up) & full, up & level
+        distance += bool(rise & last) - bool(fall & last)
+        if distance - (len(b) - k) > errors:
             return False
-        rows = after
-    return bool(rows[-1] >> (len(b) - len(a) + errors) & 1)
+        rise, fall = (rise << 1 | 1) & full, fall << 1 & full
+        up, down = fall | ~(level | rise) & full, rise & level
+    return distance <= errors
 
 
 class Lines:
@@ -110,30 +131,91 @@ def segment_keys(lines: Lines, chosen: np.ndarray, errors: int) -> tuple[np.ndar
     """Keys of the chosen lines' segments and of the places probed: key, line, and 1 for a segment."""
     length = lines.end[chosen] - lines.start[chosen]
     keys, owners, own = [], [], []
-    count = errors + 1
-    for shorter in range(count):
+    most = max(errors, (LONG - 1) // 10)
+    for edits, shorter in ((e, s) for e in range(errors, most + 1) for s in range(e + 1)):
+        count = edits + 1
         indexed = length - shorter
+        mine = np.where(indexed < LONG, edits_allowed(indexed, errors), errors) == edits
+        line, size_of, indexed = chosen[mine], length[mine], indexed[mine]
         base, longer = indexed // count, indexed % count
         for k in range(count):
             size = base + (k >= count - longer)
             start = k * base + np.maximum(0, k - (count - longer))
             salt = mix((indexed * count + k).astype(np.uint64))
             # Places left out here are covered by another segment of the same pair of lines.
-            low, high = max(-k, shorter - (errors - k)), min(k, shorter + errors - k)
+            low, high = max(-k, shorter - (edits - k)), min(k, shorter + edits - k)
             for shift in range(low, high + 1):
                 at = start + shift
-                fits = (at >= 0) & (at + size <= length)
-                keys.append(mix(lines.substrings(chosen[fits], at[fits], size[fits]) ^ salt[fits]))
-                owners.append(chosen[fits])
+                fits = (at >= 0) & (at + size <= size_of)
+                keys.append(mix(lines.substrings(line[fits], at[fits], size[fits]) ^ salt[fits]))
+                owners.append(line[fits])
                 own.append(np.full(int(fits.sum()), shorter == 0 and shift == 0))
     return np.concatenate(keys), np.concatenate(owners), np.concatenate(own)
 
 
+def end_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of both ends of the chosen lines, each two fifths of a line or a little less: key and line."""
+    length = lines.end[chosen] - lines.start[chosen]
+    own, shortest = (np.floor(np.log2(np.maximum(n, 1) / LONG)).astype(np.int64) for n in (length, length - length // 11))
+    keys, owners = [np.empty(0, np.uint64)], [chosen[:0]]
+    for step, mine in ((own, own >= 0), (shortest, (shortest >= 0) & (shortest < own))):
+        line, size = chosen[mine], 2 * LONG // 5 << step[mine]
+        for side, at in enumerate((np.zeros_like(size), length[mine] - size)):
+            keys.append(mix(lines.substrings(line, at, size) ^ mix((2 * size + side).astype(np.uint64))))
+            owners.append(line)
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def run_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of runs of words in the chosen lines: key and line.
+
+    Two lines that share ``RUN + SPREAD - 1`` words in a row share the least key among them. A
+    character of a script written without spaces counts as a word.
+    """
+    keys, owners = [np.empty(0, np.uint64)], [chosen[:0]]
+    for k, (_, data, _, sums, down) in enumerate(lines.parts):
+        mine = np.sort(chosen[lines.part[chosen] == k])
+        letter = _LETTER[data]
+        begins = letter & (data >= 0xE3)
+        begins[1:] |= letter[1:] & ~letter[:-1]
+        starts = lines.start[lines.part == k]
+        starts = starts[starts < len(data)]
+        begins[starts] = letter[starts]
+        ends = letter.copy()
+        ends[:-1] &= ~letter[1:] | begins[1:]
+        begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        if len(begin) < RUN or not len(mine):
+            continue
+        begin, end = begin[:len(begin) - RUN + 1], end[RUN - 1:]
+        at = np.searchsorted(lines.start[mine], begin, "right") - 1
+        inside = (at >= 0) & (end <= lines.end[mine[at]])
+        begin, end, line = begin[inside], end[inside], mine[at[inside]]
+        key = mix((sums[end] - sums[begin]) * down[begin])
+        sent = lines.end[line] - lines.start[line] < WIDE
+        if len(key) >= SPREAD:
+            windows = np.lib.stride_tricks.sliding_window_view(key, SPREAD)
+            whole = np.flatnonzero(line[SPREAD - 1:] == line[:len(line) - SPREAD + 1])
+            sent[whole + windows[whole].argmin(1)] = True
+        keys.append(key[sent])
+        owners.append(line[sent])
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def line_keys(lines: Lines, chosen: np.ndarray, errors: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All keys by which the chosen lines meet near copies: key, line, and 0 if it only probes."""
+    keys, owners, own = segment_keys(lines, chosen, errors)
+    # A near copy of a line under LONG bytes is found by its segments.
+    long = chosen[lines.end[chosen] - lines.start[chosen] >= LONG]
+    more = [end_keys(lines, long), run_keys(lines, long)]
+    return (np.concatenate([keys, *(k for k, _ in more)]), np.concatenate([owners, *(o for _, o in more)]),
+            np.r_[own, np.ones(sum(len(k) for k, _ in more), bool)])
+
+
 def _send_lines(count: int, errors: int, least: int, names: tuple[str, str]):
     def send(table: pa.Table) -> pa.Table:
         lines = Lines(table, *names)
         firsts = lines.firsts(least)
-        keys, _, own = segment_keys(lines, firsts, errors)
+        keys, _, own = line_keys(lines, firsts, errors)
         order = np.argsort(keys)
         keys, own = keys[order], own[order]
         hashes = lines.hash[firsts]
@@ -191,7 +273,7 @@ def _send_texts(count: int, errors: int, least: int, names: tuple[str, str]):
         lines = Lines(table, *names)
         firsts = lines.firsts(least)
         firsts = firsts[~_member(lines.hash[firsts], shelves.joined(met["copies"], np.uint64)[0])]
-        keys, owners, _ = segment_keys(lines, firsts, errors)
+        keys, owners, _ = line_keys(lines, firsts, errors)
         short, row = shelves.joined(met["keys"], np.uint32)
         known = (met["bucket"].to_numpy().astype(np.uint64)[row] << np.uint64(32)) | short
         hit = _member((shelves.bucket_of(keys, count) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF)), known)
@@ -204,7 +286,7 @@ def _send_texts(count: int, errors: int, least: int, names: tuple[str, str]):
 
 
 def near_copies(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, lines: list[bytes], errors: int) -> np.ndarray:
-    """Which lines have an earlier line with a common key within ``errors`` edits."""
+    """Which lines nearly copy an earlier line with a common key."""
     order = np.lexsort((places, docs, keys))
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     bags = np.stack([np.bincount(np.frombuffer(x, np.uint8) & 31, minlength=32) for x in lines]).astype(np.int32)
@@ -218,10 +300,13 @@ def near_copies(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, lines: l
             if not len(later):
                 break
             one = run[k]
+            allowed = edits_allowed(np.minimum(sizes[later], sizes[one]), errors)
+            near = np.abs(sizes[later] - sizes[one]) <= allowed
+            later, allowed = later[near], allowed[near]
             # One edit changes the count of at most two bytes by one.
-            close = (np.abs(sizes[later] - sizes[one]) <= errors) & (np.abs(bags[later] - bags[one]).sum(1) <= 2 * errors)
-            for other in later[close].tolist():
-                copy[other] = edit_distance_within(lines[one], lines[other], errors)
+            close = np.abs(bags[later] - bags[one]).sum(1) <= 2 * allowed
+            for other, edits in zip(later[close].tolist(), allowed[close].tolist()):
+                copy[other] = edit_distance_within(lines[one], lines[other], edits)
     return copy
 
 
@@ -260,7 +345,7 @@ def remove_repeated_lines(docs: DataFrame, errors: int = 2, least: int = 24, id_
     """``docs`` without the lines that nearly repeat an earlier one, plus ``n_lines`` and ``n_removed``.
 
     Earlier means a smaller id (null first) or a place further up in the same text. Lines are near
-    copies within ``errors`` edits of UTF-8 bytes; lines shorter than ``least`` bytes always stay,
+    copies within ``errors`` edits of UTF-8 bytes, or a tenth of their bytes if that is more; lines shorter than ``least`` bytes always stay,
     as headings and the like repeat by chance. The first of several near copies stays. Null stays
     null, and texts that lose no line are unchanged. Columns of the names ``n_lines`` and
     ``n_removed`` are replaced, all others are kept.

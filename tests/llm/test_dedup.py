@@ -135,7 +135,8 @@ def test_repeated_lines_match_all_pairs(spark, errors):
         kept, removed = [], 0
         for line in (text or "").split("\n"):
             raw = line.encode()
-            near = len(raw) >= 12 and any(edit_distance_within(raw, other, errors) for other in seen)
+            near = len(raw) >= 12 and any(
+                edit_distance_within(raw, other, max(errors, min(len(raw), len(other)) // 10)) for other in seen)
             seen += [raw] if len(raw) >= 12 else []
             removed += near
             kept += [] if near else [line]
@@ -145,6 +146,22 @@ def test_repeated_lines_match_all_pairs(spark, errors):
     same(left.select("doc_id", "text", "n_removed").collect(), expected)
 
 
+def test_long_lines_with_replaced_words_are_removed(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(500)]
+    first = [rng.choices(vocabulary, k=size) for size in (11, 12, 19, 25, 40, 90, 300) for _ in range(6)]
+    second = []
+    for words in first:
+        again = list(words)
+        for k in rng.sample(range(len(words)), max(1, len(words) // 20)):
+            again[k] = "".join(rng.choices("klmno", k=5))
+        second.append(again)
+    rows = [(k, " ".join(words)) for k, words in enumerate(first + second)]
+    rows.append((len(rows), " ".join(first[0][:6] + second[9][:5])))  # half of it is new
+    left = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), shelf_bytes=3000)
+    assert sorted(r.doc_id for r in left.collect() if r.n_removed) == list(range(len(first), 2 * len(first)))
+
+
 @pytest.mark.parametrize("operator", [exact_copies, similar_documents, remove_repeated_passages, remove_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
