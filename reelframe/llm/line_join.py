@@ -13,7 +13,7 @@ text and are compared by their edit distance:
   ``WIDE`` bytes on). Edits spread more evenly than that may go unnoticed: the parts left between
   them are so short that most unrelated lines share some.
 
-Exact copies of a line are recognised by its hash before that.
+Exact copies of a line, however short, are recognised by its hash before that.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reelframe.llm import shelves
-from reelframe.llm.words import binary, doc_ids, mix, powers, string_slices, _BYTE_VALUES
+from reelframe.llm.words import binary, doc_ids, mix, powers, string_slices, _BYTE_VALUES, _SPACE
 
 _VALUES = mix(_BYTE_VALUES + np.uint64(1)) | np.uint64(1)  # white space counts here
 
@@ -84,7 +85,7 @@ class Lines:
 
     def __init__(self, table: pa.Table, text_col: str, id_col: str):
         ids = doc_ids(table[id_col])
-        self.parts, owners, starts, ends, hashes, where = [], [], [], [], [], []
+        self.parts, owners, starts, ends, hashes, where, filled = [], [], [], [], [], [], []
         for row, data, offsets in string_slices(table[text_col]):
             breaks = np.flatnonzero(data == 0x0A)
             begin = np.unique(np.r_[offsets[:-1], breaks + 1])
@@ -102,9 +103,12 @@ class Lines:
             ends.append(stop)
             where.append(np.full(len(begin), part))
             hashes.append(mix((sums[stop] - sums[begin]) * down[begin]))
+            seen = np.r_[0, np.cumsum(~_SPACE[data])]
+            filled.append(seen[stop] > seen[begin])
         none = np.empty(0, np.int64)
         self.owner, self.start, self.end, self.part = (np.concatenate([none, *x]) for x in (owners, starts, ends, where))
         self.hash, self.doc = np.concatenate([none.astype(np.uint64), *hashes]), ids[self.owner]
+        self.filled = np.concatenate([none.astype(bool), *filled])
         first = np.searchsorted(self.owner, self.owner)
         self.place = np.arange(len(self.owner)) - first
 
@@ -117,12 +121,21 @@ class Lines:
             out[mine] = (sums[low + length[mine]] - sums[low]) * down[low]
         return out
 
-    def firsts(self, least: int) -> np.ndarray:
-        """The first occurrence on this shelf of each distinct line of at least ``least`` bytes."""
-        long = np.flatnonzero(self.end - self.start >= least)
-        order = long[np.lexsort((self.place[long], self.doc[long], self.hash[long]))]
+    def removable(self, least: int) -> np.ndarray:
+        """Whether each line may go as an exact copy: blank ones of under ``least`` bytes stay."""
+        return self.filled | (self.end - self.start >= least)
+
+    def firsts(self, wanted: np.ndarray) -> np.ndarray:
+        """The first occurrence on this shelf of each distinct line that is wanted."""
+        found = np.flatnonzero(wanted)
+        order = found[np.lexsort((self.place[found], self.doc[found], self.hash[found]))]
         return order[shelves.first_of_runs(self.hash[order])]
 
+    def originals(self, least: int, copies: pa.ChunkedArray) -> np.ndarray:
+        """The first occurrences of lines of at least ``least`` bytes that no earlier document elsewhere has."""
+        firsts = self.firsts(self.end - self.start >= least)
+        return firsts[~_member(self.hash[firsts], shelves.joined(copies, np.uint64)[0])]
+
     def text(self, line: int) -> bytes:
         return self.parts[self.part[line]][1][self.start[line]:self.end[line]].tobytes()
 
@@ -211,51 +224,63 @@ def line_keys(lines: Lines, chosen: np.ndarray, errors: int) -> tuple[np.ndarray
             np.r_[own, np.ones(sum(len(k) for k, _ in more), bool)])
 
 
-def _send_lines(count: int, errors: int, least: int, names: tuple[str, str]):
+def _packed(table: pa.Table, sent: dict[int, tuple[bytes, bytes]], names: tuple[str, str]) -> pa.Table:
+    """One row for each bucket with what this shelf sends to it."""
+    return pa.table({
+        "bucket": pa.array(list(sent), pa.int32()),
+        "from_shelf": pa.array([table["_shelf"][0].as_py()] * len(sent), pa.int32()) if sent else pa.array([], pa.int32()),
+        **{name: pa.array([row[k] for row in sent.values()], pa.binary()) for k, name in enumerate(names)}})
+
+
+def _send_hashes(count: int, least: int, names: tuple[str, str]):
     def send(table: pa.Table) -> pa.Table:
         lines = Lines(table, *names)
-        firsts = lines.firsts(least)
-        keys, _, own = line_keys(lines, firsts, errors)
-        order = np.argsort(keys)
-        keys, own = keys[order], own[order]
-        hashes = lines.hash[firsts]
-        exact = {b: (binary(hashes[i:j]), binary(lines.doc[firsts[i:j]])) for b, i, j in
-                 shelves.cut_by_bucket(shelves.bucket_of(hashes, count))}
-        short = keys.astype(np.uint32)
-        parts = {b: (binary(short[i:j][own[i:j]]), binary(short[i:j][~own[i:j]])) for b, i, j in
-                 shelves.cut_by_bucket(shelves.bucket_of(keys, count))}
-        buckets = sorted(exact.keys() | parts.keys())
-        return pa.table({
-            "bucket": pa.array(buckets, pa.int32()),
-            "from_shelf": pa.array([table["_shelf"][0].as_py()] * len(buckets), pa.int32()),
-            **{name: pa.array([rows.get(b, (b"", b""))[k] for b in buckets], pa.binary())
-               for name, rows, k in (("hashes", exact, 0), ("docs", exact, 1), ("segments", parts, 0), ("probes", parts, 1))}})
+        firsts = lines.firsts(lines.removable(least))
+        hashes, docs = lines.hash[firsts], lines.doc[firsts]
+        return _packed(table, {b: (binary(hashes[i:j]), binary(docs[i:j])) for b, i, j in
+                               shelves.cut_by_bucket(shelves.bucket_of(hashes, count))}, ("hashes", "docs"))
     return send
 
 
-def _answer_lines(table: pa.Table) -> pa.Table:
-    """For each shelf, its lines that an earlier document elsewhere has, and its keys that meet."""
+def _answer_hashes(table: pa.Table) -> pa.Table:
+    """For each shelf, its lines that an earlier document elsewhere has."""
     hashes, row = shelves.joined(table["hashes"], np.uint64)
     docs, _ = shelves.joined(table["docs"], np.int64)
     distinct, index = np.unique(hashes, return_inverse=True)
     least = np.full(len(distinct), 2**63 - 1, np.int64)
     np.minimum.at(least, index, docs)
     earlier = least[index] < docs
+    ends = np.searchsorted(row, np.arange(len(table) + 1))
+    return pa.table({"_shelf": table["from_shelf"],
+                     "copies": pa.array([binary(hashes[i:j][earlier[i:j]]) for i, j in zip(ends, ends[1:])], pa.binary())})
+
+
+def _send_keys(count: int, errors: int, least: int, names: tuple[str, str]):
+    def send(table: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(table):
+            return _packed(table, {}, ("segments", "probes"))
+        lines = Lines(table, *names)
+        keys, _, own = line_keys(lines, lines.originals(least, known["copies"]), errors)
+        order = np.argsort(keys)
+        keys, own = keys[order], own[order]
+        short = keys.astype(np.uint32)
+        return _packed(table, {b: (binary(short[i:j][own[i:j]]), binary(short[i:j][~own[i:j]])) for b, i, j in
+                               shelves.cut_by_bucket(shelves.bucket_of(keys, count))}, ("segments", "probes"))
+    return send
+
+
+def _answer_keys(table: pa.Table) -> pa.Table:
+    """For each shelf, its keys that meet."""
     segments, segment_row = shelves.joined(table["segments"], np.uint32)
     probes, probe_row = shelves.joined(table["probes"], np.uint32)
     keys, at = np.unique(np.r_[segments, probes], return_inverse=True)
-    held = np.bincount(at[:len(segments)], minlength=len(keys))
-    met = (held > 0) & (np.bincount(at, minlength=len(keys)) > 1)
-    rows = np.r_[segment_row, probe_row]
-    order = np.argsort(rows, kind="stable")
-    at, rows = at[order], rows[order]
-    keep = met[at]
-    cuts = np.searchsorted(rows[keep], np.arange(len(table) + 1))
-    shared = keys[at[keep]]
-    ends = np.searchsorted(row, np.arange(len(table) + 1))
+    held, met_by = np.bincount(at[:len(segments)], minlength=len(keys)), np.bincount(at, minlength=len(keys))
+    keep = ((held > 0) & (met_by > 1))[at]
+    pairs = np.unique(np.stack([np.r_[segment_row, probe_row][keep], at[keep]], 1), axis=0)
+    cuts = np.searchsorted(pairs[:, 0], np.arange(len(table) + 1))
+    shared = keys[pairs[:, 1]]
     return pa.table({"_shelf": table["from_shelf"], "bucket": table["bucket"],
-                     "copies": pa.array([binary(hashes[i:j][earlier[i:j]]) for i, j in zip(ends, ends[1:])], pa.binary()),
-                     "keys": pa.array([binary(np.unique(shared[i:j])) for i, j in zip(cuts, cuts[1:])], pa.binary())})
+                     "keys": pa.array([binary(shared[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -268,23 +293,29 @@ def _send_texts(count: int, errors: int, least: int, names: tuple[str, str]):
              "place": pa.int64(), "line": pa.binary()}
 
     def send(table: pa.Table, met: pa.Table) -> pa.Table:
-        if not len(table) or not len(met):
+        copies, met = met.filter(pc.is_valid(met["copies"])), met.filter(pc.is_valid(met["keys"]))
+        known, row = shelves.joined(met["keys"], np.uint32)
+        if not len(table) or not len(known):
             return pa.table({name: pa.array([], kind) for name, kind in kinds.items()})
         lines = Lines(table, *names)
-        firsts = lines.firsts(least)
-        firsts = firsts[~_member(lines.hash[firsts], shelves.joined(met["copies"], np.uint64)[0])]
-        keys, owners, _ = line_keys(lines, firsts, errors)
-        short, row = shelves.joined(met["keys"], np.uint32)
-        known = (met["bucket"].to_numpy().astype(np.uint64)[row] << np.uint64(32)) | short
+        keys, owners, _ = line_keys(lines, lines.originals(least, copies["copies"]), errors)
+        known = (met["bucket"].to_numpy().astype(np.uint64)[row] << np.uint64(32)) | known
         hit = _member((shelves.bucket_of(keys, count) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF)), known)
         pairs = np.unique(np.stack([keys[hit], owners[hit].astype(np.uint64)], 1), axis=0)
-        owners = pairs[:, 1].astype(np.int64)
-        values = (shelves.bucket_of(pairs[:, 0], count), np.full(len(pairs), table["_shelf"][0].as_py()), pairs[:, 0].astype(np.int64),
+        keys, owners = pairs[:, 0], pairs[:, 1].astype(np.int64)
+        buckets = shelves.bucket_of(keys, count)
+        values = (buckets, np.full(len(keys), table["_shelf"][0].as_py()), keys.astype(np.int64),
                   lines.hash[owners].astype(np.int64), lines.doc[owners], lines.place[owners], [lines.text(k) for k in owners])
         return pa.table({name: pa.array(v, kind) for (name, kind), v in zip(kinds.items(), values)})
     return send
 
 
+def _byte_pairs(line: bytes) -> np.ndarray:
+    """How often each pair of neighbouring bytes occurs, by a hash of the pair."""
+    data = np.frombuffer(line, np.uint8).astype(np.int64)
+    return np.bincount((data[:-1] * 37 + data[1:]) & 1023, minlength=1024)
+
+
 def near_copies(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, lines: list[bytes], errors: int) -> np.ndarray:
     """Which lines nearly copy an earlier line with a common key."""
     order = np.lexsort((places, docs, keys))
@@ -305,8 +336,12 @@ def near_copies(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, lines: l
             later, allowed = later[near], allowed[near]
             # One edit changes the count of at most two bytes by one.
             close = np.abs(bags[later] - bags[one]).sum(1) <= 2 * allowed
+            if close.any():
+                pairs = _byte_pairs(lines[one])
             for other, edits in zip(later[close].tolist(), allowed[close].tolist()):
-                copy[other] = edit_distance_within(lines[one], lines[other], edits)
+                # One edit takes away at most two pairs of neighbouring bytes and adds two.
+                copy[other] = (np.abs(_byte_pairs(lines[other]) - pairs).sum() <= 4 * edits
+                               and edit_distance_within(lines[one], lines[other], edits))
     return copy
 
 
@@ -324,12 +359,12 @@ def _remove(least: int, names: tuple[str, str], columns: list[str]):
 
     def remove(table: pa.Table, known: pa.Table) -> pa.Table:
         lines = Lines(table, *names)
-        long = lines.end - lines.start >= least
-        first = np.zeros(len(long), bool)
+        removable = lines.removable(least)
+        first = np.zeros(len(removable), bool)
         order = np.lexsort((lines.place, lines.doc, lines.hash))
         runs = shelves.first_of_runs(lines.hash[order])
         first[order[runs]] = True
-        gone = long & (~first | _member(lines.hash, shelves.joined(known["copies"], np.uint64)[0]))
+        gone = removable & (~first | _member(lines.hash, shelves.joined(known["copies"], np.uint64)[0]))
         texts: list[str | None] = table[text_col].to_pylist()
         removed = np.bincount(lines.owner[gone], minlength=len(texts))
         bounds = np.searchsorted(lines.owner, np.arange(len(texts) + 1))
@@ -345,8 +380,8 @@ def remove_repeated_lines(docs: DataFrame, errors: int = 2, least: int = 24, id_
     """``docs`` without the lines that nearly repeat an earlier one, plus ``n_lines`` and ``n_removed``.
 
     Earlier means a smaller id (null first) or a place further up in the same text. Lines are near
-    copies within ``errors`` edits of UTF-8 bytes, or a tenth of their bytes if that is more; lines shorter than ``least`` bytes always stay,
-    as headings and the like repeat by chance. The first of several near copies stays. Null stays
+    copies within ``errors`` edits of UTF-8 bytes, or a tenth of their bytes if that is more; lines shorter than ``least`` bytes go
+    only as exact copies, and blank ones of them always stay. The first of several near copies stays. Null stays
     null, and texts that lose no line are unchanged. Columns of the names ``n_lines`` and
     ``n_removed`` are replaced, all others are kept.
     """
@@ -355,14 +390,16 @@ def remove_repeated_lines(docs: DataFrame, errors: int = 2, least: int = 24, id_
     count, names = max(1, -(-total // shelf_bytes)), (text_col, id_col)
     shelved = docs.withColumn("_shelf", F.pmod(F.xxhash64(id_col, text_col), F.lit(count)).cast("int"))
     by_shelf = shelved.groupBy("_shelf")
-    met = (by_shelf.applyInArrow(_send_lines(count, errors, least, names),
-                                 "bucket int, from_shelf int, hashes binary, docs binary, segments binary, probes binary")
-           .groupBy("bucket").applyInArrow(_answer_lines, "_shelf int, bucket int, copies binary, keys binary"))
-    near = (by_shelf.cogroup(met.groupBy("_shelf"))
+    exact = (by_shelf.applyInArrow(_send_hashes(count, least, names), "bucket int, from_shelf int, hashes binary, docs binary")
+             .groupBy("bucket").applyInArrow(_answer_hashes, "_shelf int, copies binary"))
+    met = (by_shelf.cogroup(exact.groupBy("_shelf"))
+           .applyInArrow(_send_keys(count, errors, least, names), "bucket int, from_shelf int, segments binary, probes binary")
+           .groupBy("bucket").applyInArrow(_answer_keys, "_shelf int, bucket int, keys binary"))
+    near = (by_shelf.cogroup(met.unionByName(exact, allowMissingColumns=True).groupBy("_shelf"))
             .applyInArrow(_send_texts(count, errors, least, names),
                           "bucket int, from_shelf int, key long, hash long, doc long, place long, line binary")
             .groupBy("bucket").applyInArrow(_compare(errors), "_shelf int, copies binary"))
-    copies = met.select("_shelf", "copies").union(near)
+    copies = exact.union(near)
     schema = StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_removed", LongType())])
     return by_shelf.cogroup(copies.groupBy("_shelf")).applyInArrow(_remove(least, names, docs.columns), schema)
 

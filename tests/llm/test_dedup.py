@@ -130,14 +130,15 @@ def test_repeated_lines_match_all_pairs(spark, errors):
                 line[k:k + rng.randint(0, 1)] = rng.choices("abcd", k=rng.randint(0, 1))
             lines.append("".join(line))
         rows.append((doc_id, None if doc_id % 40 == 7 else "\n".join(lines), "x", "y", 1))
-    seen, expected = [], []
+    seen, short, expected = [], [], []
     for doc_id, text, *_ in rows:
         kept, removed = [], 0
         for line in (text or "").split("\n"):
             raw = line.encode()
             near = len(raw) >= 12 and any(
                 edit_distance_within(raw, other, max(errors, min(len(raw), len(other)) // 10)) for other in seen)
-            seen += [raw] if len(raw) >= 12 else []
+            near |= bool(raw.strip()) and raw in short
+            (seen if len(raw) >= 12 else short).append(raw)
             removed += near
             kept += [] if near else [line]
         expected.append((doc_id, "\n".join(kept) if removed else text, removed))
@@ -162,6 +163,12 @@ def test_long_lines_with_replaced_words_are_removed(spark):
     assert sorted(r.doc_id for r in left.collect() if r.n_removed) == list(range(len(first), 2 * len(first)))
 
 
+def test_short_lines_go_as_exact_copies_only(spark):
+    rows = [(1, "All rights reserved.\n\n  \nOne"), (2, "Two\n\n  \nAll rights reserved."), (3, "All rights reserved!\nTwo\nTwo")]
+    left = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in left] == [(rows[0][1], 0), ("Two\n\n  ", 1), ("All rights reserved!", 2)]
+
+
 @pytest.mark.parametrize("operator", [exact_copies, similar_documents, remove_repeated_passages, remove_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
