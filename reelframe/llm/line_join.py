@@ -38,6 +38,8 @@ LONG = 60
 RUN = 5
 #: From ``WIDE`` bytes on a line sends only the least hash of each ``SPREAD`` runs in a row.
 WIDE, SPREAD = 200, 3
+#: Lines with a common key that are compared in one task: those of two blocks of this many.
+BLOCK_LINES = 10_000
 #: Letters and digits; all bytes of other alphabets count as letters.
 _LETTER = np.array([k >= 128 or chr(k).isalnum() for k in range(256)])
 
@@ -270,7 +272,7 @@ def _send_keys(count: int, errors: int, least: int, names: tuple[str, str]):
 
 
 def _answer_keys(table: pa.Table) -> pa.Table:
-    """For each shelf, its keys that meet."""
+    """For each shelf, its keys that meet, and into how many blocks the lines of each are split."""
     segments, segment_row = shelves.joined(table["segments"], np.uint32)
     probes, probe_row = shelves.joined(table["probes"], np.uint32)
     keys, at = np.unique(np.r_[segments, probes], return_inverse=True)
@@ -278,9 +280,10 @@ def _answer_keys(table: pa.Table) -> pa.Table:
     keep = ((held > 0) & (met_by > 1))[at]
     pairs = np.unique(np.stack([np.r_[segment_row, probe_row][keep], at[keep]], 1), axis=0)
     cuts = np.searchsorted(pairs[:, 0], np.arange(len(table) + 1))
-    shared = keys[pairs[:, 1]]
+    shared, blocks = keys[pairs[:, 1]], (1 + (met_by - 1) // BLOCK_LINES)[pairs[:, 1]].astype(np.uint32)
     return pa.table({"_shelf": table["from_shelf"], "bucket": table["bucket"],
-                     "keys": pa.array([binary(shared[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary())})
+                     "keys": pa.array([binary(shared[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary()),
+                     "blocks": pa.array([binary(blocks[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -300,16 +303,38 @@ def _send_texts(count: int, errors: int, least: int, names: tuple[str, str]):
         lines = Lines(table, *names)
         keys, owners, _ = line_keys(lines, lines.originals(least, copies["copies"]), errors)
         known = (met["bucket"].to_numpy().astype(np.uint64)[row] << np.uint64(32)) | known
-        hit = _member((shelves.bucket_of(keys, count) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF)), known)
-        pairs = np.unique(np.stack([keys[hit], owners[hit].astype(np.uint64)], 1), axis=0)
-        keys, owners = pairs[:, 0], pairs[:, 1].astype(np.int64)
-        buckets = shelves.bucket_of(keys, count)
+        order = np.argsort(known)
+        known, blocks = known[order], shelves.joined(met["blocks"], np.uint32)[0][order].astype(np.int64)
+        wanted = (shelves.bucket_of(keys, count) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        hit = known[at] == wanted
+        pairs = np.unique(np.stack([keys[hit], owners[hit].astype(np.uint64), blocks[at[hit]].astype(np.uint64)], 1), axis=0)
+        keys, owners, blocks = pairs[:, 0], pairs[:, 1].astype(np.int64), pairs[:, 2].astype(np.int64)
+        buckets, keys, owners = _block_pairs(keys, owners, blocks, lines.hash[owners], count)
         values = (buckets, np.full(len(keys), table["_shelf"][0].as_py()), keys.astype(np.int64),
                   lines.hash[owners].astype(np.int64), lines.doc[owners], lines.place[owners], [lines.text(k) for k in owners])
         return pa.table({name: pa.array(v, kind) for (name, kind), v in zip(kinds.items(), values)})
     return send
 
 
+def _block_pairs(keys: np.ndarray, owners: np.ndarray, blocks: np.ndarray, hashes: np.ndarray,
+                 count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket, key and line of each row to send.
+
+    The lines of a frequent key are dealt into blocks, and each pair of blocks has a key and a
+    bucket of its own. A line goes to all pairs that its block is in, so it meets all others.
+    """
+    row = np.repeat(np.arange(len(keys)), blocks)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    total = blocks[row]
+    mine = (hashes[row] % total.astype(np.uint64)).astype(np.int64)
+    pair = np.minimum(mine, other) * total + np.maximum(mine, other)
+    split = total > 1
+    keys = np.where(split, mix(keys[row] ^ mix((pair + 1).astype(np.uint64))), keys[row])
+    buckets = np.where(split, np.uint64(count) + (keys >> np.uint64(34)), shelves.bucket_of(keys, count))
+    return buckets.astype(np.int64), keys, owners[row]
+
+
 def _byte_pairs(line: bytes) -> np.ndarray:
     """How often each pair of neighbouring bytes occurs, by a hash of the pair."""
     data = np.frombuffer(line, np.uint8).astype(np.int64)
@@ -394,7 +419,7 @@ def remove_repeated_lines(docs: DataFrame, errors: int = 2, least: int = 24, id_
              .groupBy("bucket").applyInArrow(_answer_hashes, "_shelf int, copies binary"))
     met = (by_shelf.cogroup(exact.groupBy("_shelf"))
            .applyInArrow(_send_keys(count, errors, least, names), "bucket int, from_shelf int, segments binary, probes binary")
-           .groupBy("bucket").applyInArrow(_answer_keys, "_shelf int, bucket int, keys binary"))
+           .groupBy("bucket").applyInArrow(_answer_keys, "_shelf int, bucket int, keys binary, blocks binary"))
     near = (by_shelf.cogroup(met.unionByName(exact, allowMissingColumns=True).groupBy("_shelf"))
             .applyInArrow(_send_texts(count, errors, least, names),
                           "bucket int, from_shelf int, key long, hash long, doc long, place long, line binary")

@@ -7,8 +7,10 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from reelframe.llm import line_join
 from reelframe.llm.exact_copies import exact_copies
 from reelframe.llm.line_join import edit_distance_within, remove_repeated_lines
 from reelframe.llm.repeated_passages import remove_repeated_passages
@@ -169,6 +171,16 @@ def test_short_lines_go_as_exact_copies_only(spark):
     assert [(r.text, r.n_removed) for r in left] == [(rows[0][1], 0), ("Two\n\n  ", 1), ("All rights reserved!", 2)]
 
 
+def test_lines_of_a_frequent_template_are_compared_in_blocks():
+    keys, hashes = np.full(90, 7, np.uint64), np.arange(90, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    buckets, parts, owners = line_join._block_pairs(keys, np.arange(90), np.full(90, 9), hashes, 4)
+    groups = defaultdict(set)
+    for bucket, part, owner in zip(buckets.tolist(), parts.tolist(), owners.tolist()):
+        groups[bucket, part].add(owner)
+    assert max(map(len, groups.values())) < 45
+    assert {(a, b) for g in groups.values() for a in g for b in g} == {(a, b) for a in range(90) for b in range(90)}
+
+
 @pytest.mark.parametrize("operator", [exact_copies, similar_documents, remove_repeated_passages, remove_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
