@@ -10,6 +10,7 @@ text by their tag or class (menus, adverts, comments, forms and so on) are never
 from __future__ import annotations
 
 import html
+import os.path
 import re
 from collections.abc import Iterator
 
@@ -40,6 +41,9 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: What an opening tag closes if it is still open.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
+#: Elements that are a part of an article, never all of it.
+_PARTS = {"p", "li", "ul", "ol", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "blockquote", "pre", "figure",
+          "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"}
 _MARKS = re.compile(r"[.,;:!?…。，！？、]")
 
 
@@ -121,19 +125,17 @@ def main_text(page: str | None) -> str:
     fused = [a * (1 + b) for a, b in zip(smooth(length), smooth(marks))]
     threshold = sum(fused) / len(fused) / 2
     content = [k for k, score in enumerate(fused) if score >= threshold]
-    # The article is the element that holds most of the content text and no more than that.
+    # An article or main element that holds most of the content text, or else what holds all of it.
     held: dict[tuple[str, ...], int] = {}
     for k in content:
         path, text = blocks[k]
         for depth in range(len(path) + 1):
             held[path[:depth]] = held.get(path[:depth], 0) + len(text)
     whole = held[()]
-    article = max((p for p, size in held.items() if 2 * size > whole and (not p or p[-1].partition("#")[0] not in ("p", "li", "td"))),
-                  key=len)
-    named = [p for p in held if p and p[-1].partition("#")[0] in ("article", "main")]
-    inside = [p for p in named if article[:len(p)] == p]
-    if inside:
-        article = max(inside, key=len)
+    named = [p for p, size in held.items() if 2 * size > whole and p and p[-1].partition("#")[0] in ("article", "main")]
+    article = max(named, key=len) if named else tuple(os.path.commonprefix([blocks[k][0] for k in content]))
+    while article and article[-1].partition("#")[0] in _PARTS:
+        article = article[:-1]
     return "\n\n".join(text for path, text in blocks if path[:len(article)] == article)
 
 

@@ -69,6 +69,14 @@ def test_main_text_is_the_article_only(spark):
     assert [(r.page_id, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, len(main_text(PAGE))), (2, 0)]
 
 
+@pytest.mark.parametrize("inner", ["blockquote", "ul", "section", "div"])
+def test_main_text_keeps_what_surrounds_a_long_part(inner):
+    a, b, c, d = (letter * size for letter, size in zip("abcd", (200, 300, 300, 200)))
+    item = "li" if inner == "ul" else "p"
+    page = f"<body><div><p>{a}</p><{inner}><{item}>{b}</{item}><{item}>{c}</{item}></{inner}><p>{d}</p></div></body>"
+    assert main_text(page) == "\n\n".join([a, b, c, d])
+
+
 def test_classifier_tells_unseen_texts_apart(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text", F.lit("x").alias("score"))
     labels = spark.read.parquet(f"{tiny}/labels.parquet")
