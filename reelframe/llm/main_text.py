@@ -4,7 +4,8 @@ For each path of tags from the root to a text, the characters and the punctuatio
 texts are added up and divided by the number of its nodes. The two ratios are smoothed along the
 page and fused into one score. Paths above a threshold hold content; the part of the page that
 they share is the article, and all its blocks are returned in order. Parts that are no article
-text by their tag or class (menus, adverts, comments, forms and so on) are never counted.
+text by their tag or class (menus, adverts, comments, forms and so on) are never counted, unless
+such a class or form encloses most of the page's text.
 """
 
 from __future__ import annotations
@@ -24,14 +25,23 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|
 #: Elements whose content is no markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math"}
 #: Elements that are never part of an article's text.
-_ASIDE = _RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "label", "input"}
-#: Words in a class, id or role that mark such parts.
+_ASIDE = _RAW | {"head", "nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "label", "input"}
+#: Elements that no class, id or role makes such a part.
+_WHOLE = {"html", "body", "main", "article"}
+#: Classes, ids and roles that mark such parts, alone or joined with each other and with ``_PLACES``.
 _ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "gdpr", "header", "login", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promoted",
     "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget"}
+#: Words that say where or in what shape such a part is.
+_PLACES = {
+    "", "area", "bar", "block", "bottom", "box", "container", "footer", "global", "inner", "item", "left", "links", "list", "main",
+    "mobile", "outer", "page", "post", "primary", "right", "secondary", "section", "site", "slot", "sticky", "thread", "top", "wrap",
+    "wrapper"}
+#: Parts that may well be longer than the article.
+_REPLIES = {"comment", "comments", "disqus", "replies", "reply"}
 #: Elements that start and end inside a block of text.
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -47,11 +57,35 @@ _PARTS = {"p", "li", "ul", "ol", "dl", "dt", "dd", "table", "thead", "tbody", "t
 _MARKS = re.compile(r"[.,;:!?…。，！？、]")
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
+def _aside_words(attributes: str) -> set[str]:
+    """The words of those classes, ids and roles that mark a part as no article text."""
+    found = set()
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.split(r"[^a-z]+", name))
+            if words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PLACES:
+                found |= words & _ASIDE_NAMES
+    return found
+
+
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The blocks of text outside menus, adverts and the like, with the tag path of each.
 
     A path step is a tag's name and its position, so that parts of a page can be told apart.
     """
+    doubtful: dict[str, int] = {}
+    blocks = list(_all_blocks(page, doubtful))
+    for path, text in blocks:
+        for step in path:
+            if step in doubtful:
+                doubtful[step] += len(text)
+    total = sum(len(text) for _, text in blocks)
+    dropped = {step for step, size in doubtful.items() if 2 * size <= total}
+    return [(path, text) for path, text in blocks if dropped.isdisjoint(path)]
+
+
+def _all_blocks(page: str, doubtful: dict[str, int]) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The blocks outside parts that are never article text; ``doubtful`` gets the steps of those that may be."""
     stack: list[tuple[str, str, bool]] = []
     parts: list[str] = []
     at, number, lower = 0, 0, None
@@ -73,7 +107,6 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if not name:
             continue
         if name in _INLINE:
-            names = set()
             if not tag[1] and name == "br":
                 parts.append(" ")
             continue
@@ -95,11 +128,14 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             stack.pop()
         elif stack and stack[-1][0] in _CLOSES.get(name, ()):
             stack.pop()
-        names = {w for m in _NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+        names = set() if name in _WHOLE else _aside_words(tag[3])
         number += 1
         in_article = any(n == "article" for n, _, _ in stack)
-        skip = aside() or name in _ASIDE or bool(names & _ASIDE_NAMES) or bool(_HIDDEN.search(tag[3]))
-        stack.append((name, f"{name}#{number}", skip and not (name == "header" and in_article and not names)))
+        never = name in _ASIDE and not (name == "header" and in_article and not names)
+        skip = aside() or never or bool(names & _REPLIES) or bool(_HIDDEN.search(tag[3]))
+        stack.append((name, f"{name}#{number}", skip))
+        if not skip and (names or name == "form"):
+            doubtful[stack[-1][1]] = 0
     if not aside():
         parts.append(page[at:])
     yield from block()
@@ -107,7 +143,7 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by an empty line, or an empty text."""
-    blocks = list(text_blocks(page or ""))
+    blocks = text_blocks(page or "")
     if not blocks:
         return ""
     kinds = [tuple(step.partition("#")[0] for step in path) for path, _ in blocks]

@@ -77,6 +77,14 @@ def test_main_text_keeps_what_surrounds_a_long_part(inner):
     assert main_text(page) == "\n\n".join([a, b, c, d])
 
 
+@pytest.mark.parametrize("start", [
+    "<body class='has-sidebar'><div>", "<body><div class='content no-comments'>", "<body><article class='post tag-social'>",
+    "<body class='search'><div>", "<body><form><div>", "<body><div id='widget'>"])
+def test_main_text_keeps_what_wraps_the_article(start):
+    page = f"{start}<p>The first paragraph.<p>The second one.</p><div class='site-footer'>Imprint</div>"
+    assert main_text(page) == "The first paragraph.\n\nThe second one."
+
+
 def test_classifier_tells_unseen_texts_apart(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text", F.lit("x").alias("score"))
     labels = spark.read.parquet(f"{tiny}/labels.parquet")
