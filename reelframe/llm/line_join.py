@@ -341,15 +341,20 @@ def _byte_pairs(line: bytes) -> np.ndarray:
     return np.bincount((data[:-1] * 37 + data[1:]) & 1023, minlength=1024)
 
 
-def near_copies(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, lines: list[bytes], errors: int) -> np.ndarray:
+def near_copies(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, from_shelf: np.ndarray, lines: list[bytes],
+                errors: int) -> np.ndarray:
     """Which lines nearly copy an earlier line with a common key."""
     order = np.lexsort((places, docs, keys))
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     bags = np.stack([np.bincount(np.frombuffer(x, np.uint8) & 31, minlength=32) for x in lines]).astype(np.int32)
+    # A shelf's line comes once for each of its keys, but needs to be found once only.
+    first_at: dict[tuple[int, bytes], int] = {}
+    same = np.array([first_at.setdefault(x, k) for k, x in enumerate(zip(from_shelf.tolist(), lines))], np.int64)
+    parted: set[tuple[int, int]] = set()
     copy = np.zeros(len(lines), bool)
     runs = np.r_[shelves.first_of_runs(keys[order]), len(order)]
     for low, high in zip(runs[:-1].tolist(), runs[1:].tolist()):
-        run = order[low:high]
+        run = same[order[low:high]]
         for k in range(len(run) - 1):
             later = run[k + 1:]
             later = later[~copy[later]]
@@ -364,15 +369,19 @@ def near_copies(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, lines: l
             if close.any():
                 pairs = _byte_pairs(lines[one])
             for other, edits in zip(later[close].tolist(), allowed[close].tolist()):
+                if (one, other) in parted:
+                    continue
                 # One edit takes away at most two pairs of neighbouring bytes and adds two.
                 copy[other] = (np.abs(_byte_pairs(lines[other]) - pairs).sum() <= 4 * edits
                                and edit_distance_within(lines[one], lines[other], edits))
+                if not copy[other]:
+                    parted.add((int(one), other))
     return copy
 
 
 def _compare(errors: int):
     def compare(table: pa.Table) -> pa.Table:
-        copy = near_copies(*(table[c].to_numpy() for c in ("key", "doc", "place")), table["line"].to_pylist(), errors)
+        copy = near_copies(*(table[c].to_numpy() for c in ("key", "doc", "place", "from_shelf")), table["line"].to_pylist(), errors)
         found = table.filter(pa.array(copy))
         return pa.table({"_shelf": found["from_shelf"], "copies": pa.array(
             [h.to_bytes(8, "little", signed=True) for h in found["hash"].to_pylist()], pa.binary())})
