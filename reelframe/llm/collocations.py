@@ -8,13 +8,14 @@ cycle, so phrases of all lengths are counted side by side and every count is com
 Tasks learn from a table of fixed size when parts became frequent: two cells per phrase hold the
 first scan after which some phrase there was frequent. Phrases that share cells can only start
 another count earlier than needed, never leave one out. A fuller table makes the scans count more, and
-results stay the same. Phrases are known by 64-bit hashes until the frequent ones are spelled out.
+results stay the same. Phrases are known by 64-bit hashes. Each count comes with one block of texts
+that holds the phrase, and in the end every block spells out the frequent phrases that it was chosen for.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from reelframe.sources.sinks import stage
 CELLS = 2**24
 #: Parts of the corpus that are scanned in turn.
 SHARDS = 2
+#: Text in a block, which one task reads at a time to spell phrases out.
+BLOCK_BYTES = 16_000_000
 #: Distinct phrases that a task counts before it passes them on.
 _HELD = 3_000_000
 _NEVER = 255
@@ -89,13 +92,14 @@ def frequent_since(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.maximum(table[one], table[other])
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Phrases, list[str]]]:
+def _phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Phrases, pa.RecordBatch]]:
+    """The phrases of slices of ``(lang, text, ...)``, each with its rows."""
     for batch in batches:
         names = batch.column(0).dictionary_encode()
         seeds = np.array([_language(x) for x in names.dictionary.to_pylist()], np.uint64)[names.indices.to_numpy()]
         for row, data, offsets in string_slices(batch.column(1)):
             count = len(offsets) - 1
-            yield Phrases(data, offsets, seeds[row:row + count]), batch.column(0).slice(row, count).to_pylist()
+            yield Phrases(data, offsets, seeds[row:row + count]), batch.slice(row, count)
 
 
 def _known(found: Phrases, table: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -112,30 +116,39 @@ def _known(found: Phrases, table: np.ndarray, longest: int) -> Iterator[tuple[in
         since[first] = np.maximum(ready, frequent_since(keys, table))
 
 
-def _merged(keys: list[np.ndarray], starts: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _merged(keys: list[np.ndarray], tags: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, with one of its tags and the sum of its times."""
     key = np.concatenate(keys)
     order = np.argsort(key)
     key = key[order]
     runs = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.empty(0, np.int64)
     total = np.add.reduceat(np.concatenate(times)[order], runs) if len(key) else np.empty(0, np.int64)
-    return key[runs], np.concatenate(starts)[order][runs], total
+    return key[runs], np.concatenate(tags)[order][runs], total
 
 
 def _count(table, scan: int, shards: int, longest: int):
-    """Counts of the phrases whose cycle of scans takes in this one."""
-    def rows(key: np.ndarray, start: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"key": pa.array(key.view(np.int64)), "start": pa.array(start, pa.int32()), "times": pa.array(times)})
+    """Counts of the phrases whose cycle of scans takes in this one.
+
+    A tag holds the first scan of the cycle in its last 8 bits, and above them a block with the
+    phrase. That is mixed with the phrase's hash, so that the greatest tag is that of any block.
+    """
+    def rows(key: np.ndarray, tag: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        mixed = tag ^ (key & np.uint64(255)).astype(np.int64) << 8
+        return pa.record_batch({"key": pa.array(key.view(np.int64)), "tag": pa.array(mixed), "times": pa.array(times)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.frombuffer(table.value, np.uint8)
         held = ([np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)])
         fresh = size = 0
-        for found, _ in _phrases(batches):
-            for _, _, keys, ready in _known(found, frequent, longest):
-                due = (ready < scan) & (scan <= ready.astype(np.int64) + shards)
-                for values, more in zip(held, (keys[due], ready[due].astype(np.int64) + 1, np.ones(int(due.sum()), np.int64))):
-                    values.append(more)
-                fresh += int(due.sum())
+        for found, docs in _phrases(batches):
+            blocks = docs.column(2).to_numpy().astype(np.int64)[found.owner] << 8
+            for _, first, keys, ready in _known(found, frequent, longest):
+                ready = ready.astype(np.int64)
+                due = (ready < scan) & (scan <= ready + shards)
+                more = keys[due], blocks[first[due]] + ready[due] + 1, np.ones(int(due.sum()), np.int64)
+                for values, new in zip(held, more):
+                    values.append(new)
+                fresh += len(more[0])
             if fresh > max(_HELD, size):
                 merged = _merged(*held)
                 if len(merged[0]) > _HELD:
@@ -147,26 +160,25 @@ def _count(table, scan: int, shards: int, longest: int):
 
 
 def _spell(table, longest: int):
-    """The text of every frequent phrase that a task meets, and under the empty phrase its number of words."""
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of the phrases wanted from a block, and under the empty phrase how many words of each language it has."""
+    def spell(docs: pa.Table, wanted: pa.Table) -> pa.Table:
         frequent = np.frombuffer(table.value, np.uint8)
-        seen, words = np.empty(0, np.uint64), {}
-        for found, names in _phrases(batches):
+        keys, times = wanted["key"].to_numpy().view(np.uint64), wanted["times"].to_numpy()
+        order = np.argsort(keys)
+        keys, times, missing = keys[order], times[order], np.ones(len(keys), bool)
+        words, out = {}, []
+        for found, rows in _phrases(docs.select(["lang", "text"]).to_batches()):
+            names = rows.column(0).to_pylist()
             for name, count in zip(names, np.bincount(found.owner, minlength=len(names)).tolist()):
                 words[name] = words.get(name, 0) + count
-            out = []
-            for n, first, keys, _ in _known(found, frequent, longest):
-                often = frequent_since(keys, frequent) < _NEVER
-                keys, at = np.unique(keys[often], return_index=True)
-                new = ~np.isin(keys, seen, assume_unique=True)
-                first = first[often][at[new]]
-                out += [(key, names[found.owner[k]], found.text(k, n)) for key, k in zip(keys[new].view(np.int64).tolist(), first.tolist())]
-                seen = np.concatenate([seen, keys[new]])
-            if out:
-                yield pa.record_batch({c: pa.array(x) for c, x in zip(("key", "lang", "phrase"), zip(*out))} | {
-                    "words": pa.array([0] * len(out), pa.int64())})
-        yield pa.record_batch({"key": pa.array([0] * len(words), pa.int64()), "lang": pa.array(list(words), pa.string()),
-                               "phrase": pa.array([""] * len(words), pa.string()), "words": pa.array(list(words.values()), pa.int64())})
+            for n, first, held, _ in _known(found, frequent, longest):
+                at = np.minimum(np.searchsorted(keys, held), len(keys) - 1)
+                hit = np.flatnonzero((keys[at] == held) & missing[at]) if len(keys) else at
+                at, which = np.unique(at[hit], return_index=True)
+                missing[at] = False
+                out += [(names[found.owner[k]], found.text(k, n), count) for k, count in zip(first[hit[which]].tolist(), times[at].tolist())]
+        lang, phrase, count = zip(*out, *((name, "", total) for name, total in words.items())) if words else ((), (), ())
+        return pa.table({"lang": pa.array(lang, pa.string()), "phrase": pa.array(phrase, pa.string()), "times": pa.array(count, pa.int64())})
     return spell
 
 
@@ -176,22 +188,24 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, lang_co
     ``least`` times in a language, and under the phrase '' the number of words of each language."""
     spark = docs.sparkSession
     path = fresh_subdir(spark, "shards")
+    blocks = 1 + (docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0) // BLOCK_BYTES
+    number = F.monotonically_increasing_id()
     (docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"),
-                 F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard"))
+                 F.pmod(F.xxhash64(number), F.lit(blocks)).cast("int").alias("block"), F.pmod(number, F.lit(shards)).alias("shard"))
      .where("text != ''").write.partitionBy("shard").option("compression", "zstd").parquet(path))
-    corpus = spark.read.schema("lang string, text string, shard int").parquet(path)
+    corpus = spark.read.schema("lang string, text string, block int, shard int").parquet(path)
 
     frequent = np.full(cells, _NEVER, np.uint8)
     known, running, found, last_hit = spark.sparkContext.broadcast(frequent.tobytes()), None, None, 0
     for scan in range(1, shards * longest + 1):
-        part = corpus.where(F.col("shard") == (scan - 1) % shards).select("lang", "text")
-        counts = part.mapInArrow(_count(known, scan, shards, longest), "key long, start int, times long").withColumn("before", F.lit(0).cast("long"))
+        part = corpus.where(F.col("shard") == (scan - 1) % shards).select("lang", "text", "block")
+        counts = part.mapInArrow(_count(known, scan, shards, longest), "key long, tag long, times long").withColumn("before", F.lit(0).cast("long"))
         if running is not None:
-            counts = counts.union(running.select("key", "start", "times", F.col("times").alias("before")))
-        complete = F.col("start") == scan - shards + 1
-        counts = stage(counts.groupBy("key", "start").agg(F.sum("times").alias("times"), F.sum("before").alias("before"))
+            counts = counts.union(running.select("key", "tag", "times", F.col("times").alias("before")))
+        complete = F.expr(f"tag & 255 = {scan - shards + 1}")
+        counts = stage(counts.groupBy("key").agg(F.max("tag").alias("tag"), F.sum("times").alias("times"), F.sum("before").alias("before"))
                        .where(~complete | (F.col("times") >= least)), "phrase-counts")
-        running, done = counts.where(~complete), counts.where(complete).select("key", "times")
+        running, done = counts.where(~complete), counts.where(complete).select("key", "tag", "times")
         found = done if found is None else found.union(done)
 
         cell = F.explode(F.array(F.expr(f"key & {cells - 1}"), F.expr(f"shiftrightunsigned(key, 32) & {cells - 1}")))
@@ -208,10 +222,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, lang_co
         if scan >= shards and scan - last_hit >= shards:
             break
 
-    names = corpus.select("lang", "text").mapInArrow(_spell(known, longest), "key long, lang string, phrase string, words long")
-    names = stage(names.groupBy("key", "lang", "phrase").agg(F.sum("words").alias("words")), "phrase-names")
-    return (names.where("phrase != ''").join(found, "key").select("lang", "phrase", "times")
-            .union(names.where("phrase = ''").select("lang", "phrase", "words")))
+    wanted = found.select("key", "times", F.expr("int(shiftright(tag, 8) ^ (key & 255))").alias("block"))
+    return (corpus.select("lang", "text", "block").groupBy("block").cogroup(wanted.groupBy("block"))
+            .applyInArrow(_spell(known, longest), "lang string, phrase string, times long")
+            .groupBy("lang", "phrase").agg(F.sum("times").alias("times")))
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, covered: int = 80, lang_col: str = "lang",
