@@ -164,6 +164,11 @@ def persons_by_decade_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
     return aggregates.approx_distinct_per_group(labelled, "cuts", "nconst", rsd, "persons")
 
 
+def catalog_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films, votes and mean rating of the catalog by decade, genre and country, with all subtotals."""
+    return aggregates.catalog_totals(Build(spark, data_dir).catalog)
+
+
 # Reference SQL (DuckDB) over the raw tables, stating what the jobs above return. -------------
 
 _W = f"WITH {CATALOG_SQL_CTES}"
@@ -304,3 +309,16 @@ EXACT_PERSONS_BY_DECADE_SQL = f"""WITH b AS (
   FROM title_basics)
 SELECT {decade_label_sql('b.y')} AS cuts, count(DISTINCT p.nconst) AS persons
 FROM title_principals p JOIN b ON b.tconst = p.tconst WHERE b.y IS NOT NULL GROUP BY 1"""
+
+CATALOG_TOTALS_SQL = f"""WITH {CATALOG_SQL_CTES},
+own AS (
+  SELECT titre_id, cuts, rating_avg, rating_votes,
+    unnest(CASE WHEN len(titre_genres) > 0 THEN titre_genres ELSE [NULL] END) AS genre, production_countries FROM catalog),
+parts AS (SELECT * EXCLUDE (production_countries),
+    unnest(CASE WHEN len(production_countries) > 0 THEN production_countries ELSE [NULL] END) AS country FROM own),
+grouped AS (
+  SELECT titre_id, cuts, genre, country, grouping(cuts) = 1 AS all_cuts, grouping(genre) = 1 AS all_genres, grouping(country) = 1 AS all_countries,
+    min(rating_votes) AS votes, min(rating_avg) AS rating
+  FROM parts GROUP BY titre_id, CUBE (cuts, genre, country))
+SELECT cuts, genre, country, all_cuts, all_genres, all_countries, count(*) AS films, sum(votes)::BIGINT AS votes, avg(rating) AS rating
+FROM grouped GROUP BY ALL"""

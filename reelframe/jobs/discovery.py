@@ -6,7 +6,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.plans import details
+from reelframe.jobs.inputs import Build
+from reelframe.jobs.recommender import FLAT_SQL_CTES
+from reelframe.plans import crawl, details
+from reelframe.plans.catalog import prefilter_text
+from reelframe.sources.dumps import parse_dump
 from reelframe.sources.tables import SourceTables
 
 
@@ -29,6 +33,24 @@ def refresh_discovery_ids(spark: SparkSession, data_dir: str,
                                          start_date, as_of_date)
 
 
+def recover_imdb_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which title of the dump is each landed film that came without an IMDb id?"""
+    b = Build(spark, data_dir)
+    basics = prefilter_text(b.sources.dump_text("title_basics"), "titleType", "movie")
+    return crawl.recover_imdb_ids(b.latest_details, parse_dump(basics, "title_basics"))
+
+
+def search_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which catalog films did a search of their release window fail to list?"""
+    b = Build(spark, data_dir)
+    return crawl.search_gaps(b.sources.discovery_pages(), b.flat)
+
+
+def popularity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When did a film's popularity grow from each fetched record to the next?"""
+    return crawl.popularity_runs(SourceTables(spark, data_dir).film_details())
+
+
 # Reference SQL (DuckDB) over the raw tables, stating what the jobs above return. -------------
 
 DISCOVERY_ENTRIES_SQL_CTES = """
@@ -53,3 +75,21 @@ SELECT id, min(seq) AS first_seq FROM entries
 WHERE adult = false
   AND TRY_STRPTIME(release_date, '%Y-%m-%d')::DATE BETWEEN DATE '2023-05-01' AND current_date
 GROUP BY id"""
+
+SEARCH_GAPS_SQL = f"""WITH {FLAT_SQL_CTES},
+windows AS (SELECT DISTINCT window_start FROM discovery_pages),
+listed AS (SELECT DISTINCT window_start, r.id AS id FROM (
+             SELECT window_start, unnest(results) AS r FROM discovery_pages WHERE results IS NOT NULL) WHERE r.id IS NOT NULL)
+SELECT w.window_start, f.id, f.release_date, f.id IN (SELECT id FROM listed) AS elsewhere
+FROM windows w JOIN flat f ON f.release_date BETWEEN w.window_start AND w.window_start + 30
+WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.window_start = w.window_start AND l.id = f.id)"""
+
+POPULARITY_RUNS_SQL = """WITH records AS (
+  SELECT DISTINCT seq, id, fetched_at, popularity FROM film_details
+  WHERE id IS NOT NULL AND popularity IS NOT NULL AND NOT isnan(popularity)),
+placed AS (SELECT *, row_number() OVER o AS n,
+             coalesce(popularity <= lag(popularity) OVER o, true) AS starts FROM records WINDOW o AS (PARTITION BY id ORDER BY fetched_at, seq)),
+runs AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY id ORDER BY n) AS run FROM placed)
+SELECT id, arg_min(seq, n) AS first_seq, arg_min(fetched_at, n) AS started_at, arg_max(fetched_at, n) AS ended_at,
+  count(*) AS records, arg_min(popularity, n) AS popularity_from, arg_max(popularity, n) AS popularity_to
+FROM runs GROUP BY id, run HAVING count(*) > 1"""

@@ -7,7 +7,7 @@ and jobs built on Unicode normalization have none; their tests use other checks.
 
 from __future__ import annotations
 
-from reelframe.jobs import analytics, catalog, discovery, recommender, serving, streams
+from reelframe.jobs import analytics, audience, catalog, discovery, recommender, serving, streams
 
 
 def reference_queries() -> dict[str, str]:
@@ -75,4 +75,9 @@ def reference_queries() -> dict[str, str]:
         "director_filmography": serving.DIRECTOR_FILMOGRAPHY_SQL,
         "cast_characters": serving.CAST_CHARACTERS_SQL,
         "person_pages": serving.PERSON_PAGES_SQL,
+        "catalog_totals": analytics.CATALOG_TOTALS_SQL,
+        "search_gaps": discovery.SEARCH_GAPS_SQL,
+        "popularity_runs": discovery.POPULARITY_RUNS_SQL,
+        "landed_by_day": streams.LANDED_BY_DAY_SQL,
+        "ratings_as_of": audience.RATINGS_AS_OF_SQL,
     }

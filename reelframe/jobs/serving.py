@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelframe.jobs.common import store
 from reelframe.jobs.inputs import Build
-from reelframe.jobs.recommender import FLAT_SQL_CTES
+from reelframe.jobs.recommender import FLAT_SQL_CTES, similar_films
 from reelframe.plans import serving
 
 
@@ -80,6 +81,14 @@ def person_pages(spark: SparkSession, data_dir: str, as_of: _dt.date | None = No
                                 serving.disambiguate_titles(b.display), as_of)
 
 
+def film_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the page of every catalog film: facts, trailer, people with portraits, similar films."""
+    b = Build(spark, data_dir)
+    pages = serving.film_pages(b.display, serving.cast_characters(b.latest_details, b.flat), b.sources.person_details(),
+                               similar_films(spark, data_dir, top=6))
+    return store(spark, pages, "film_pages", out_dir)
+
+
 # Reference SQL (DuckDB) over the raw tables, stating what the jobs above return. -------------
 
 

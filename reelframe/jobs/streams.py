@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.session import fresh_subdir
-from reelframe.streaming import landed
+from reelframe.streaming import daily, landed
 
 
 def details_stream_latest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -23,6 +23,15 @@ def discovery_stream_ids(spark: SparkSession, data_dir: str, work: str | None =
                                        work or fresh_subdir(spark, "discovery-stream"))
 
 
+def landed_by_day(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """What was fetched on each day and how much of it has no content, counted as a stream.
+
+    ``work`` holds the checkpoint and the log; reuse it to resume a stopped run.
+    """
+    sources = {kind: f"{data_dir.rstrip('/')}/{kind}.parquet" for kind in daily.NO_CONTENT}
+    return daily.landed_by_day(spark, sources, work or fresh_subdir(spark, "landed-by-day"))
+
+
 # Reference SQL (DuckDB) over the raw tables, stating what the streams above converge to. -----
 
 DETAILS_STREAM_LATEST_SQL = """SELECT l.id, l.imdb_id, l.seq, l.fetched_at, l.popularity, l.vote_count, c.records
@@ -35,3 +44,8 @@ DISCOVERY_STREAM_IDS_SQL = """WITH e AS (
   SELECT seq, r.id AS id FROM (SELECT seq, unnest(results) AS r FROM discovery_pages WHERE results IS NOT NULL)
   WHERE r.id IS NOT NULL)
 SELECT id, min(seq) AS first_seq, count(DISTINCT seq) AS pages FROM e GROUP BY id"""
+
+LANDED_BY_DAY_SQL = """SELECT source, fetched_at::DATE AS day, count(*) AS landed, count(*) FILTER (error) AS errors FROM (
+  SELECT 'film_details' AS source, fetched_at, id IS NULL AS error FROM film_details
+  UNION ALL SELECT 'discovery_pages', fetched_at, results IS NULL FROM discovery_pages
+  UNION ALL SELECT 'person_details', fetched_at, false FROM person_details) GROUP BY source, day"""

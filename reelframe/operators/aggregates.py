@@ -7,7 +7,7 @@ and rounded half to even.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.numbers import mean_rating_1
@@ -200,3 +200,24 @@ def approx_distinct_per_group(df: DataFrame, group: str, column: str, rsd: float
     """
     return (df.where(F.col(group).isNotNull()).groupBy(group)
             .agg(F.approx_count_distinct(column, rsd).alias(value_name)))
+
+
+def catalog_totals(films: DataFrame) -> DataFrame:
+    """Films, votes and mean rating by decade, genre and country, with every subtotal.
+
+    ``all_cuts``, ``all_genres`` and ``all_countries`` mark a dimension that is totalled; a null
+    value without the mark stands for films that lack one. A film becomes one row per combination of
+    its own values and the totals, so it counts once per group without a distinct count.
+    """
+    def choices(values: Column) -> Column:
+        """The distinct values, or null for none, and last the total."""
+        own = F.array_distinct(F.when(F.size(values) > 0, values).otherwise(F.array(F.lit(None).cast("string"))))
+        marked = F.transform(own, lambda v: F.struct(v.alias("value"), F.lit(False).alias("total")))
+        return F.concat(marked, F.array(F.struct(F.lit(None).cast("string").alias("value"), F.lit(True).alias("total"))))
+
+    rows = films.select("rating_votes", "rating_avg", "titre_genres", "production_countries", F.explode(choices(F.array("cuts"))).alias("c"))
+    rows = rows.withColumn("g", F.explode(choices(F.col("titre_genres")))).withColumn("p", F.explode(choices(F.col("production_countries"))))
+    return (rows.groupBy("c", "g", "p").agg(F.count(F.lit(1)).alias("films"), F.sum("rating_votes").alias("votes"), F.avg("rating_avg").alias("rating"))
+            .select(F.col("c.value").alias("cuts"), F.col("g.value").alias("genre"), F.col("p.value").alias("country"),
+                    F.col("c.total").alias("all_cuts"), F.col("g.total").alias("all_genres"), F.col("p.total").alias("all_countries"),
+                    "films", "votes", "rating"))

@@ -95,7 +95,7 @@ def film_cards(display: DataFrame) -> DataFrame:
     titled = with_display_titles(display)
     return titled.select(
         "tmdb_id",
-        F.regexp_replace("title", r" \([0-9]{4}\)$", "").alias("title"),
+        F.regexp_replace("title", r" \([0-9]{4}\)\z", "").alias("title"),
         F.when(rt.isNotNull(), F.format_string("%dh %dm", F.floor(rt / 60).cast("int"),
                                                (rt % 60).cast("int"))).alias("duration"),
         rating.alias("rating"),
@@ -204,11 +204,8 @@ def cast_characters(latest: DataFrame, flat: DataFrame) -> DataFrame:
         F.when(F.col("_n").isNull(), F.lit("")).otherwise(F.col("_char")).alias("character"))
 
 
-def pair_names_ids(display: DataFrame) -> DataFrame:
-    """Listed actor and director names paired with their ids, position by position.
-
-    Pairs stop at the shorter of names and ids; a name listed twice keeps its last id.
-    """
+def _placed_pairs(display: DataFrame) -> DataFrame:
+    """The pairs of :func:`pair_names_ids`, each with the first place of its name in the list."""
     def pairs(role: str, names: str, ids: str) -> DataFrame:
         exploded = display.select("tmdb_id", F.col(ids).alias("_ids"), F.posexplode(
             F.split(F.col(names), ", ")).alias("_pos", "name"))
@@ -218,7 +215,40 @@ def pair_names_ids(display: DataFrame) -> DataFrame:
 
     both = pairs("actor", "actors", "actors_ids").unionByName(
         pairs("director", "director", "director_ids"))
-    return both.groupBy("tmdb_id", "role", "name").agg(F.max_by("person_id", "_pos").alias("person_id"))
+    return both.groupBy("tmdb_id", "role", "name").agg(
+        F.max_by("person_id", "_pos").alias("person_id"), F.min("_pos").alias("place"))
+
+
+def pair_names_ids(display: DataFrame) -> DataFrame:
+    """Listed actor and director names paired with their ids, position by position.
+
+    Pairs stop at the shorter of names and ids; a name listed twice keeps its last id.
+    """
+    return _placed_pairs(display).drop("place")
+
+
+def film_pages(display: DataFrame, characters: DataFrame, persons: DataFrame, similar: DataFrame) -> DataFrame:
+    """One row per film with all that its page shows.
+
+    ``people`` lists the directors, then the actors, in the film's own order, with portrait and
+    character; ``similar`` the neighbours by rank. Films without people or neighbours have empty lists.
+    """
+    portraits = persons.where("profile_path != ''").select(
+        F.col("id").alias("person_id"), F.concat(F.lit(settings.PORTRAIT_URL), F.col("profile_path")).alias("_portrait"))
+    roles = characters.select(F.col("film_id").alias("tmdb_id"), "person_id", "character", F.lit(True).alias("_cast"))
+    person = F.struct("role", "person_id", "name", F.when(F.col("_cast"), F.col("character")).otherwise(F.lit("")).alias("character"),
+                      F.coalesce("_portrait", F.lit(settings.NO_PORTRAIT_URL)).alias("portrait"))
+    people = (_placed_pairs(display).join(roles, ["tmdb_id", "person_id"], "left").join(portraits, "person_id", "left")
+              .groupBy("tmdb_id").agg(F.array_sort(F.collect_list(F.struct(
+                  (F.col("role") == "actor").alias("_second"), "place", person.alias("person")))).alias("_people")))
+    neighbours = similar.groupBy(F.col("seed_id").alias("tmdb_id")).agg(
+        F.array_sort(F.collect_list(F.struct("rank", "film_id"))).alias("_similar"))
+    page = display.join(film_cards(display), "tmdb_id").join(people, "tmdb_id", "left").join(neighbours, "tmdb_id", "left")
+    return page.select(
+        "tmdb_id", "title", "date", "image", "titre_genres", "duration", "tagline", "rating", "band", "overview",
+        F.concat(F.replace("youtube", F.lit("watch?v="), F.lit("embed/")), F.lit("?autoplay=0&mute=1")).alias("trailer"),
+        F.coalesce(F.transform("_people", lambda p: p["person"]), F.array()).alias("people"),
+        F.coalesce(F.transform("_similar", lambda p: p["film_id"]), F.array()).alias("similar"))
 
 
 def lookup_films(display: DataFrame, requests: DataFrame) -> DataFrame:

@@ -39,6 +39,10 @@ WATCH_URL = "https://www.youtube.com/watch?v="
 
 FALLBACK_TRAILER_KEY = "dQw4w9WgXcQ"
 
+# Link prefix of a person's portrait on a film page, and the image shown without one.
+PORTRAIT_URL = "https://image.tmdb.org/t/p/w300_and_h450_bestv2"
+NO_PORTRAIT_URL = "https://images.assetsdelivery.com/compings_v2/2nix/2nix1408/2nix140800145.jpg"
+
 # Fill values of the person and credit tables ("Unknow" is the catalog's spelling).
 UNKNOWN_TEXT = "Unknow"
 UNKNOWN_COUNTRY = "Inconnu"

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["title_basics", "title_ratings", "title_akas", "title_principals", "name_basics",
           "film_details", "metadata_snapshot", "discovery_pages", "person_details",
-          "country_codes", "lemmas"]
+          "country_codes", "lemmas", "user_ratings", "title_queries"]
 
 
 def _norm(v):

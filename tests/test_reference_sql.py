@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from comparing import difference, duckdb_rows, spark_rows
-from reelframe.jobs import analytics, build_all, catalog, discovery, recommender, serving, streams
+from reelframe.jobs import analytics, audience, build_all, catalog, discovery, recommender, serving, streams
 from reelframe.jobs.reference_sql import reference_queries
 
 JOBS = {
@@ -75,6 +75,11 @@ JOBS = {
     "director_filmography": serving.director_filmography,
     "cast_characters": serving.cast_characters,
     "person_pages": serving.person_pages,
+    "catalog_totals": analytics.catalog_totals,
+    "search_gaps": discovery.search_gaps,
+    "popularity_runs": discovery.popularity_runs,
+    "landed_by_day": streams.landed_by_day,
+    "ratings_as_of": audience.ratings_as_of,
 }
 SQL = reference_queries()
 
