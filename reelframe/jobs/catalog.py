@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,14 @@ def convert_dumps(spark: SparkSession, dump_dir: str, out_dir: str) -> DataFrame
 
 
 def refresh_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert newly landed film details into the metadata snapshot and store the result."""
-    return store(spark, Build(spark, data_dir).metadata, "film_metadata", out_dir)
+    """Upsert newly landed film details into the metadata snapshot and store the result.
+
+    In ``out_dir`` it becomes the current version of ``film_metadata`` in place of an earlier one.
+    """
+    refreshed = Build(spark, data_dir).metadata
+    if out_dir is None:
+        return store(spark, refreshed, "film_metadata")
+    return materialize(spark, f"{out_dir.rstrip('/')}/film_metadata", lambda: refreshed, {"data_dir": data_dir}, force=True)[0]
 
 
 def refresh_metadata_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,12 +65,13 @@ def refresh_metadata_monthly(spark: SparkSession, data_dir: str, out_dir: str |
     current = current_version(spark, path)
     table = (spark.read.parquet(current) if current else
              stage(metadata_plan.refresh_metadata(sources.metadata_snapshot(), None), "snapshot"))
-    # Time stamps are stored in UTC, whatever the time zone of the session.
-    month = F.trunc(F.to_utc_timestamp("fetched_at", F.current_timezone()), "month")
-    landed = sources.film_details().where("imdb_id IS NOT NULL").withColumn("month", month)
+    landed = sources.film_details().where("imdb_id IS NOT NULL")
+    moment = landed.schema["fetched_at"].dataType
     films, runs = table.count(), []
-    for (start,) in landed.select("month").distinct().orderBy("month").collect():
-        batch = landed.where(F.col("month") == F.lit(start))
+    for (start,) in landed.select(F.trunc("fetched_at", "month").alias("month")).distinct().orderBy("month").collect():
+        following = (start.replace(day=1) + dt.timedelta(days=31)).replace(day=1)
+        # A plain range on the stored column, so that other months are skipped by the scan.
+        batch = landed.where((F.col("fetched_at") >= F.lit(start).cast(moment)) & (F.col("fetched_at") < F.lit(following).cast(moment)))
         added, replaced = metadata_plan.batch_changes(table, batch).first()
         table, _ = materialize(spark, path, lambda: metadata_plan.upsert_metadata(table, batch), {"month": start}, force=True)
         films += added

@@ -57,10 +57,12 @@ def credited_films(credits: DataFrame, persons: DataFrame, films: DataFrame,
     if materialize:
         joined = stage(joined, "credited-films")
     lookup = joined.select("titre_id", "titre_str").distinct()
-    people = joined.groupBy("nconst").agg(F.any_value("person_movies").alias("person_movies"))
-    resolved = resolve_known_for(people, "nconst", "person_movies", lookup,
+    # A person listed twice may have two lists of known titles.
+    joined = joined.withColumn("_listed", F.struct("nconst", "person_movies"))
+    people = joined.select("_listed", "person_movies").distinct()
+    resolved = resolve_known_for(people, "_listed", "person_movies", lookup,
                                  "titre_id", "titre_str", "person_film")
-    return joined.join(resolved, "nconst").select(
+    return joined.join(resolved, "_listed").select(
         *MOVIE_COLUMNS,
         F.col("nconst").alias("person_id"), "person_job",
         F.col("primaryName").alias("person_name"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelframe.jobs import catalog, recommender
+from reelframe.plans import people
 from reelframe.sources.sinks import current_version
 
 
@@ -47,3 +48,30 @@ def test_rated_seeds_have_the_neighbours_of_the_full_search(spark, sf001):
     rated = {r.film_id for r in spark.read.parquet(f"{sf001}/user_ratings.parquet").select("film_id").distinct().collect()}
     full = {tuple(r) for r in recommender.similar_films(spark, sf001).collect() if r.seed_id in rated}
     assert {tuple(r) for r in recommender.similar_films_for_seeds(spark, sf001).collect()} == full
+
+
+def test_a_refresh_takes_the_place_of_the_one_before(spark, tiny, tmp_path):
+    first = catalog.refresh_metadata(spark, tiny, str(tmp_path))
+    rows = first.count()
+    assert catalog.refresh_metadata(spark, tiny, str(tmp_path)).count() == rows
+    assert first.count() == rows  # readers of the earlier version are not disturbed
+
+
+def test_months_do_not_depend_on_the_time_zone(spark, tiny):
+    expected = sorted(map(tuple, catalog.refresh_metadata_monthly(spark, tiny).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(tuple, catalog.refresh_metadata_monthly(spark, tiny).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_person_listed_twice_keeps_both_lists_of_titles(spark):
+    films = spark.createDataFrame([tuple([f"tt{k}", f"Film {k}"] + [None] * 14) for k in (1, 2)],
+                                  ", ".join(f"{c} string" for c in people.MOVIE_COLUMNS))
+    persons = spark.createDataFrame([("nm1", "A", 1, ["tt1"]), ("nm1", "A", 1, ["tt2", "tt9", "Unknow"])],
+                                    "nconst string, primaryName string, birthYear int, person_movies array<string>")
+    credits = spark.createDataFrame([("tt1", "nm1", ["actor"]), ("tt2", "nm1", ["self"])], "tconst string, nconst string, category array<string>")
+    got = sorted((r.titre_id, r.person_film) for r in people.build_actor_films(credits, persons, films).collect())
+    assert got == [(t, f) for t in ("tt1", "tt2") for f in (["Film 1"], ["Film 2", "Unknow"])]
