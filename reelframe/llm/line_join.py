@@ -1,17 +1,17 @@
 """Removal of lines that nearly repeat an earlier line.
 
 Two lines are near copies if few edits of single UTF-8 bytes turn one into the other: at most
-``errors``, or a tenth of the bytes of the shorter line if that is more. A line sends hashes of
-parts of it that a near copy must share, and only lines that meet another one there send their
-text and are compared by their edit distance:
+``errors``, or a tenth of the bytes of the shorter line if that is more. Lines first exchange only
+hashes of parts that a near copy must share. Lines that share some send their text once for each
+group of lines that they meet, and are compared by their edit distance:
 
 * Of two lines within ``k`` edits one has a segment, out of ``k + 1`` equal segments, that occurs
   unchanged in the other at nearly the same place. This finds every pair of lines under
   ``LONG`` bytes, and of longer lines every pair within ``errors`` edits.
-* Longer lines also send their two ends and their runs of ``RUN`` words. This finds every pair
-  whose edits lie in one stretch, or leave ``RUN`` words in a row (``RUN + SPREAD - 1`` from
-  ``WIDE`` bytes on). Edits spread more evenly than that may go unnoticed: the parts left between
-  them are so short that most unrelated lines share some.
+* If the edits of a longer line touch up to a tenth of its words, one of the segments between them
+  is a run of ``RUN`` words or more. Such runs and the two ends of a line find every such pair. Edits
+  that are spread over more of the words may go unnoticed: the parts left between them are so
+  short that most unrelated lines share some.
 
 Exact copies of a line, however short, are recognised by its hash before that.
 """
@@ -36,8 +36,9 @@ _VALUES = mix(_BYTE_VALUES + np.uint64(1)) | np.uint64(1)  # white space counts
 LONG = 60
 #: Words in a row that longer lines are compared by.
 RUN = 5
-#: From ``WIDE`` bytes on a line sends only the least hash of each ``SPREAD`` runs in a row.
-WIDE, SPREAD = 200, 3
+#: From ``WIDE`` words on a line sends only the least hash of each ``SPREAD`` runs in a row. A tenth of its
+#: words leaves a longer run unchanged, which has such a hash, and no segments are needed.
+WIDE, SPREAD = 30, 3
 #: Lines with a common key that are compared in one task: those of two blocks of this many.
 BLOCK_LINES = 10_000
 #: Letters and digits; all bytes of other alphabets count as letters.
@@ -52,7 +53,8 @@ def edits_allowed(length, errors: int):
 def edit_distance_within(a: bytes, b: bytes, errors: int) -> bool:
     """Whether at most ``errors`` insertions, deletions and replacements turn ``a`` into ``b``.
 
-    The steps from one cell to the next of a column of the distance table are kept as bits.
+    The steps from one cell to the next of a column of the distance table are kept as bits. Of a
+    long column only the band of cells matters that ``errors`` edits can reach.
     """
     if abs(len(a) - len(b)) > errors:
         return False
@@ -68,6 +70,8 @@ def edit_distance_within(a: bytes, b: bytes, errors: int) -> bool:
     places: dict[int, int] = {}
     for k, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << k
+    if len(a) > 2 * errors + 1:
+        return _distance_in_band(places, len(a), b, errors) <= errors
     full, last = (1 << len(a)) - 1, 1 << len(a) - 1
     up, down, distance = full, 0, len(a)
     for k, c in enumerate(b, 1):
@@ -82,6 +86,34 @@ def edit_distance_within(a: bytes, b: bytes, errors: int) -> bool:
     return distance <= errors
 
 
+def _distance_in_band(places: dict[int, int], rows: int, b: bytes, errors: int) -> int:
+    """The edit distance of ``b`` and a text of ``rows`` bytes found at ``places``, or more than ``errors``.
+
+    The lowest bit is the cell ``errors`` rows above the diagonal, the highest one as far below it.
+    The distance is followed down along the lowest diagonal of the band, then along the last row.
+    """
+    width = 2 * errors + 1
+    full, corner = (1 << width) - 1, 1 << width - 1
+    up, down, distance = full ^ (1 << errors) - 1, 0, errors
+    for k, c in enumerate(b):
+        found = places.get(c, 0)
+        same = (found >> k - errors if k >= errors else found << errors - k) & full
+        level = (((same & up) + up ^ up) | same | down) & full
+        rise, fall = down | ~(level | up) & full, up & level
+        past = k + errors - rows + 1  # rows of the band below the last one
+        if past <= 0:
+            distance += not level & corner
+        else:
+            last = corner >> past
+            distance += bool(rise & last) - bool(fall & last)
+        # Each column to come can lower the distance by one, once the last row is reached.
+        if distance - (min(len(b) - k - 1, errors + len(b) - rows) if past > 0 else errors + len(b) - rows) > errors:
+            return errors + 1
+        level >>= 1
+        up, down = fall | ~(level | rise) & full, rise & level
+    return distance
+
+
 class Lines:
     """The lines of a shelf's texts: their bounds, documents, places and hashes."""
 
@@ -181,13 +213,13 @@ def end_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def run_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of runs of words in the chosen lines: key and line.
+def run_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of runs of words in the chosen lines: key, line, and the lines of ``WIDE`` words or more.
 
     Two lines that share ``RUN + SPREAD - 1`` words in a row share the least key among them. A
     character of a script written without spaces counts as a word.
     """
-    keys, owners = [np.empty(0, np.uint64)], [chosen[:0]]
+    keys, owners, wide = [np.empty(0, np.uint64)], [chosen[:0]], [chosen[:0]]
     for k, (_, data, _, sums, down) in enumerate(lines.parts):
         mine = np.sort(chosen[lines.part[chosen] == k])
         letter = _LETTER[data]
@@ -206,30 +238,38 @@ def run_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inside = (at >= 0) & (end <= lines.end[mine[at]])
         begin, end, line = begin[inside], end[inside], mine[at[inside]]
         key = mix((sums[end] - sums[begin]) * down[begin])
-        sent = lines.end[line] - lines.start[line] < WIDE
+        place = at[inside]
+        many = np.bincount(place, minlength=len(mine)) + RUN - 1 >= WIDE
+        wide.append(mine[many])
+        sent = ~many[place]
         if len(key) >= SPREAD:
             windows = np.lib.stride_tricks.sliding_window_view(key, SPREAD)
             whole = np.flatnonzero(line[SPREAD - 1:] == line[:len(line) - SPREAD + 1])
             sent[whole + windows[whole].argmin(1)] = True
         keys.append(key[sent])
         owners.append(line[sent])
-    return np.concatenate(keys), np.concatenate(owners)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(wide)
 
 
 def line_keys(lines: Lines, chosen: np.ndarray, errors: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys by which the chosen lines meet near copies: key, line, and 0 if it only probes."""
-    keys, owners, own = segment_keys(lines, chosen, errors)
+    """All keys by which the chosen lines meet near copies, in order: key, line, and 0 if it only probes."""
     # A near copy of a line under LONG bytes is found by its segments.
     long = chosen[lines.end[chosen] - lines.start[chosen] >= LONG]
-    more = [end_keys(lines, long), run_keys(lines, long)]
-    return (np.concatenate([keys, *(k for k, _ in more)]), np.concatenate([owners, *(o for _, o in more)]),
-            np.r_[own, np.ones(sum(len(k) for k, _ in more), bool)])
-
-
-def _packed(table: pa.Table, sent: dict[int, tuple[bytes, bytes]], names: tuple[str, str]) -> pa.Table:
+    runs, run_owners, wide = run_keys(lines, long)
+    ends, end_owners = end_keys(lines, long)
+    keys, owners, own = segment_keys(lines, np.setdiff1d(chosen, wide), errors)
+    keys, owners = np.concatenate([keys, ends, runs]), np.concatenate([owners, end_owners, run_owners])
+    own = np.r_[own, np.ones(len(keys) - len(own), bool)]
+    order = np.lexsort((~own, owners, keys))
+    keys, owners, own = keys[order], owners[order], own[order]
+    first = np.r_[True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])] if len(keys) else own
+    return keys[first], owners[first], own[first]
+
+
+def _packed(table: pa.Table, sent: dict[int, tuple[bytes, ...]], names: tuple[str, ...]) -> pa.Table:
     """One row for each bucket with what this shelf sends to it."""
     return pa.table({
-        "bucket": pa.array(list(sent), pa.int32()),
+        "bucket": pa.array(list(sent), pa.int64()),
         "from_shelf": pa.array([table["_shelf"][0].as_py()] * len(sent), pa.int32()) if sent else pa.array([], pa.int32()),
         **{name: pa.array([row[k] for row in sent.values()], pa.binary()) for k, name in enumerate(names)}})
 
@@ -257,33 +297,46 @@ def _answer_hashes(table: pa.Table) -> pa.Table:
                      "copies": pa.array([binary(hashes[i:j][earlier[i:j]]) for i, j in zip(ends, ends[1:])], pa.binary())})
 
 
+def _short_names(hashes: np.ndarray) -> bytes:
+    """24 bits of each hash."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 5:].tobytes()
+
+
 def _send_keys(count: int, errors: int, least: int, names: tuple[str, str]):
     def send(table: pa.Table, known: pa.Table) -> pa.Table:
         if not len(table):
-            return _packed(table, {}, ("segments", "probes"))
+            return _packed(table, {}, ("segments", "probes", "lines"))
         lines = Lines(table, *names)
-        keys, _, own = line_keys(lines, lines.originals(least, known["copies"]), errors)
-        order = np.argsort(keys)
-        keys, own = keys[order], own[order]
-        short = keys.astype(np.uint32)
-        return _packed(table, {b: (binary(short[i:j][own[i:j]]), binary(short[i:j][~own[i:j]])) for b, i, j in
-                               shelves.cut_by_bucket(shelves.bucket_of(keys, count))}, ("segments", "probes"))
+        keys, owners, own = line_keys(lines, lines.originals(least, known["copies"]), errors)
+        short, hashes = keys.astype(np.uint32), lines.hash[owners]
+        return _packed(table, {b: (binary(short[i:j][own[i:j]]), binary(short[i:j][~own[i:j]]),
+                                   _short_names(np.r_[hashes[i:j][own[i:j]], hashes[i:j][~own[i:j]]]))
+                               for b, i, j in shelves.cut_by_bucket(shelves.bucket_of(keys, count))}, ("segments", "probes", "lines"))
     return send
 
 
 def _answer_keys(table: pa.Table) -> pa.Table:
-    """For each shelf, its keys that meet, and into how many blocks the lines of each are split."""
-    segments, segment_row = shelves.joined(table["segments"], np.uint32)
-    probes, probe_row = shelves.joined(table["probes"], np.uint32)
-    keys, at = np.unique(np.r_[segments, probes], return_inverse=True)
-    held, met_by = np.bincount(at[:len(segments)], minlength=len(keys)), np.bincount(at, minlength=len(keys))
-    keep = ((held > 0) & (met_by > 1))[at]
-    pairs = np.unique(np.stack([np.r_[segment_row, probe_row][keep], at[keep]], 1), axis=0)
+    """For each shelf, its keys that meet, the group of lines that meet there, and into how many blocks these are split."""
+    packed = [np.r_[np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)] for a, b in zip(table["segments"].to_pylist(), table["probes"].to_pylist())]
+    row = np.repeat(np.arange(len(packed)), list(map(len, packed)))
+    own = np.concatenate([np.arange(len(x)) < len(a) // 4 for x, a in zip(packed, table["segments"].to_pylist())])
+    line = np.frombuffer(b"".join(table["lines"].to_pylist()), np.uint8).reshape(-1, 3).astype(np.uint64)
+    line = mix(line[:, 0] | line[:, 1] << np.uint64(8) | line[:, 2] << np.uint64(16) | table["from_shelf"].to_numpy().astype(np.uint64)[row] << np.uint64(24))
+    keys = np.concatenate(packed)
+    order = np.argsort(keys, kind="stable")
+    keys, row, own, line = keys[order], row[order], own[order], line[order]
+    runs = shelves.first_of_runs(keys)
+    sizes = np.diff(np.r_[runs, len(keys)])
+    held, group = np.logical_or.reduceat(own, runs) if len(runs) else own, np.add.reduceat(line, runs) if len(runs) else line
+    at = np.repeat(np.arange(len(runs)), sizes)
+    met = np.flatnonzero((held & (sizes > 1))[at])
+    # A shelf needs each key once.
+    pairs = np.unique(np.stack([row[met], at[met]], 1), axis=0)
     cuts = np.searchsorted(pairs[:, 0], np.arange(len(table) + 1))
-    shared, blocks = keys[pairs[:, 1]], (1 + (met_by - 1) // BLOCK_LINES)[pairs[:, 1]].astype(np.uint32)
+    shared = pairs[:, 1]
+    answers = {"keys": keys[runs][shared], "groups": group[shared], "blocks": (1 + (sizes - 1) // BLOCK_LINES)[shared].astype(np.uint32)}
     return pa.table({"_shelf": table["from_shelf"], "bucket": table["bucket"],
-                     "keys": pa.array([binary(shared[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary()),
-                     "blocks": pa.array([binary(blocks[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary())})
+                     **{name: pa.array([binary(x[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary()) for name, x in answers.items()}})
 
 
 def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -291,29 +344,41 @@ def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
     return of[np.minimum(np.searchsorted(of, values), len(of) - 1)] == values if len(of) else np.zeros(len(values), bool)
 
 
-def _send_texts(count: int, errors: int, least: int, names: tuple[str, str]):
-    kinds = {"bucket": pa.int32(), "from_shelf": pa.int32(), "key": pa.int64(), "hash": pa.int64(), "doc": pa.int64(),
-             "place": pa.int64(), "line": pa.binary()}
+_SENT = {"keys": np.uint64, "which": np.int32, "hashes": np.uint64, "docs": np.int64, "places": np.int64, "sizes": np.int64}
+
 
+def _send_texts(count: int, errors: int, least: int, names: tuple[str, str]):
+    """One row for each bucket: keys, the line of each, and the lines' texts, compressed."""
     def send(table: pa.Table, met: pa.Table) -> pa.Table:
         copies, met = met.filter(pc.is_valid(met["copies"])), met.filter(pc.is_valid(met["keys"]))
         known, row = shelves.joined(met["keys"], np.uint32)
         if not len(table) or not len(known):
-            return pa.table({name: pa.array([], kind) for name, kind in kinds.items()})
+            return _packed(table, {}, (*_SENT, "texts"))
         lines = Lines(table, *names)
         keys, owners, _ = line_keys(lines, lines.originals(least, copies["copies"]), errors)
         known = (met["bucket"].to_numpy().astype(np.uint64)[row] << np.uint64(32)) | known
         order = np.argsort(known)
-        known, blocks = known[order], shelves.joined(met["blocks"], np.uint32)[0][order].astype(np.int64)
+        known = known[order]
+        groups, blocks = (shelves.joined(met[c], kind)[0][order] for c, kind in (("groups", np.uint64), ("blocks", np.uint32)))
         wanted = (shelves.bucket_of(keys, count) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
         at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
         hit = known[at] == wanted
-        pairs = np.unique(np.stack([keys[hit], owners[hit].astype(np.uint64), blocks[at[hit]].astype(np.uint64)], 1), axis=0)
-        keys, owners, blocks = pairs[:, 0], pairs[:, 1].astype(np.int64), pairs[:, 2].astype(np.int64)
+        keys, owners, groups, blocks = keys[hit], owners[hit], groups[at[hit]], blocks[at[hit]].astype(np.int64)
+        # Near copies share many keys. Those where the same lines meet are worth one: the least, for all these lines.
+        order = np.lexsort((keys, groups, owners))
+        first = np.r_[True, (owners[order][1:] != owners[order][:-1]) | (groups[order][1:] != groups[order][:-1])] if len(order) else order
+        order = order[first.astype(bool)]
+        keys, owners, blocks = keys[order], owners[order], blocks[order]
         buckets, keys, owners = _block_pairs(keys, owners, blocks, lines.hash[owners], count)
-        values = (buckets, np.full(len(keys), table["_shelf"][0].as_py()), keys.astype(np.int64),
-                  lines.hash[owners].astype(np.int64), lines.doc[owners], lines.place[owners], [lines.text(k) for k in owners])
-        return pa.table({name: pa.array(v, kind) for (name, kind), v in zip(kinds.items(), values)})
+        order = np.argsort(buckets, kind="stable")
+        buckets, keys, owners = buckets[order], keys[order], owners[order]
+        sent = {}
+        for bucket, i, j in shelves.cut_by_bucket(buckets):
+            own, which = np.unique(owners[i:j], return_inverse=True)
+            values = (keys[i:j], which, lines.hash[own], lines.doc[own], lines.place[own], lines.end[own] - lines.start[own])
+            text = b"".join(map(lines.text, own.tolist()))
+            sent[bucket] = (*(binary(v.astype(kind)) for v, kind in zip(values, _SENT.values())), pa.compress(text, "zstd", asbytes=True))
+        return _packed(table, sent, (*_SENT, "texts"))
     return send
 
 
@@ -381,10 +446,24 @@ def near_copies(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, from_she
 
 def _compare(errors: int):
     def compare(table: pa.Table) -> pa.Table:
-        copy = near_copies(*(table[c].to_numpy() for c in ("key", "doc", "place", "from_shelf")), table["line"].to_pylist(), errors)
-        found = table.filter(pa.array(copy))
-        return pa.table({"_shelf": found["from_shelf"], "copies": pa.array(
-            [h.to_bytes(8, "little", signed=True) for h in found["hash"].to_pylist()], pa.binary())})
+        found: dict[int, list] = {}
+        columns, texts = {name: [] for name in (*_SENT, "shelf")}, []
+        for row in table.to_pylist():
+            part = {name: np.frombuffer(row[name], kind) for name, kind in _SENT.items()}
+            ends = np.cumsum(part["sizes"])
+            text = pa.decompress(row["texts"], int(ends[-1]), "zstd", asbytes=True)
+            own = [text[i:j] for i, j in zip((ends - part["sizes"]).tolist(), ends.tolist())]
+            texts += [own[k] for k in part["which"].tolist()]
+            columns["keys"].append(part["keys"])
+            columns["shelf"].append(np.full(len(part["keys"]), row["from_shelf"]))
+            for name in ("hashes", "docs", "places"):
+                columns[name].append(part[name][part["which"]])
+        keys, shelf, hashes, docs, places = (np.concatenate(columns[c]) for c in ("keys", "shelf", "hashes", "docs", "places"))
+        copy = near_copies(keys, docs, places, shelf, texts, errors)
+        for one, line in zip(shelf[copy].tolist(), hashes[copy]):
+            found.setdefault(one, []).append(line)
+        return pa.table({"_shelf": pa.array(list(found), pa.int32()), "copies": pa.array(
+            [binary(np.array(x, np.uint64)) for x in found.values()], pa.binary())})
     return compare
 
 
@@ -414,28 +493,32 @@ def remove_repeated_lines(docs: DataFrame, errors: int = 2, least: int = 24, id_
     """``docs`` without the lines that nearly repeat an earlier one, plus ``n_lines`` and ``n_removed``.
 
     Earlier means a smaller id (null first) or a place further up in the same text. Lines are near
-    copies within ``errors`` edits of UTF-8 bytes, or a tenth of their bytes if that is more; lines shorter than ``least`` bytes go
-    only as exact copies, and blank ones of them always stay. The first of several near copies stays. Null stays
+    copies within ``errors`` edits of UTF-8 bytes, or a tenth of their bytes if that is more
+    (see above for which of those are found); lines shorter than ``least`` bytes go only as exact copies, and blank ones of them always stay. The first of several near copies stays. Null stays
     null, and texts that lose no line are unchanged. Columns of the names ``n_lines`` and
     ``n_removed`` are replaced, all others are kept.
     """
     docs = docs.drop("n_lines", "n_removed")
+    columns, schema = docs.columns, StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_removed", LongType())])
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    count, names = max(1, -(-total // shelf_bytes)), (text_col, id_col)
-    shelved = docs.withColumn("_shelf", F.pmod(F.xxhash64(id_col, text_col), F.lit(count)).cast("int"))
+    count, names = max(1, -(-total // shelf_bytes)), (f"c{columns.index(text_col)}", f"c{columns.index(id_col)}")
+    # Plain names, so that no column of the input can clash with those added here.
+    docs = docs.toDF(*[f"c{k}" for k in range(len(columns))])
+    shelved = docs.withColumn("_shelf", F.pmod(F.xxhash64(names[1], names[0]), F.lit(count)).cast("int"))
     by_shelf = shelved.groupBy("_shelf")
-    exact = (by_shelf.applyInArrow(_send_hashes(count, least, names), "bucket int, from_shelf int, hashes binary, docs binary")
+    exact = (by_shelf.applyInArrow(_send_hashes(count, least, names), "bucket long, from_shelf int, hashes binary, docs binary")
              .groupBy("bucket").applyInArrow(_answer_hashes, "_shelf int, copies binary"))
     met = (by_shelf.cogroup(exact.groupBy("_shelf"))
-           .applyInArrow(_send_keys(count, errors, least, names), "bucket int, from_shelf int, segments binary, probes binary")
-           .groupBy("bucket").applyInArrow(_answer_keys, "_shelf int, bucket int, keys binary, blocks binary"))
+           .applyInArrow(_send_keys(count, errors, least, names), "bucket long, from_shelf int, segments binary, probes binary, lines binary")
+           .groupBy("bucket").applyInArrow(_answer_keys, "_shelf int, bucket long, keys binary, groups binary, blocks binary"))
     near = (by_shelf.cogroup(met.unionByName(exact, allowMissingColumns=True).groupBy("_shelf"))
             .applyInArrow(_send_texts(count, errors, least, names),
-                          "bucket int, from_shelf int, key long, hash long, doc long, place long, line binary")
+                          "bucket long, from_shelf int, " + ", ".join(f"{c} binary" for c in (*_SENT, "texts")))
             .groupBy("bucket").applyInArrow(_compare(errors), "_shelf int, copies binary"))
     copies = exact.union(near)
-    schema = StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_removed", LongType())])
-    return by_shelf.cogroup(copies.groupBy("_shelf")).applyInArrow(_remove(least, names, docs.columns), schema)
+    internal = StructType([StructField(f"c{k}", f.dataType) for k, f in enumerate(schema.fields[:-2])] + schema.fields[-2:])
+    return (by_shelf.cogroup(copies.groupBy("_shelf")).applyInArrow(_remove(least, names, docs.columns), internal)
+            .toDF(*[f.name for f in schema.fields]))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

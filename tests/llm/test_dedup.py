@@ -165,6 +165,29 @@ def test_long_lines_with_replaced_words_are_removed(spark):
     assert sorted(r.doc_id for r in left.collect() if r.n_removed) == list(range(len(first), 2 * len(first)))
 
 
+@pytest.mark.parametrize("spread", ["evenly", "at random"])
+def test_edits_in_a_tenth_of_the_words_are_all_found(spark, spread):
+    rng = random.Random(spread)
+    first, second = [], []
+    for size in range(60, 500, 8):
+        words = []
+        while len(" ".join(words)) < size or len(words) < 10:
+            words.append("".join(rng.choices("abcdefghij", k=rng.randint(3, 9))))
+        edits = len(words) // 10
+        at = rng.sample(range(len(words)), edits) if spread == "at random" else [(k + 1) * len(words) // (edits + 1) for k in range(edits)]
+        again = list(words)
+        for k in at:
+            place = rng.randrange(len(again[k]))
+            again[k] = again[k][:place] + rng.choice(["", "x", "xy"]) + again[k][place + 1:]
+        first.append(" ".join(words))
+        second.append(" ".join(again))
+    docs = spark.createDataFrame([(k, line, k, "s", "c") for k, line in enumerate(first + second)],
+                                 "doc_id long, text string, n_lines int, _shelf string, c0 string")
+    left = remove_repeated_lines(docs, shelf_bytes=4000)
+    assert left.columns == ["doc_id", "text", "_shelf", "c0", "n_lines", "n_removed"]
+    assert sorted(r.doc_id for r in left.collect() if r.n_removed) == list(range(len(first), 2 * len(first)))
+
+
 def test_short_lines_go_as_exact_copies_only(spark):
     rows = [(1, "All rights reserved.\n\n  \nOne"), (2, "Two\n\n  \nAll rights reserved."), (3, "All rights reserved!\nTwo\nTwo")]
     left = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
