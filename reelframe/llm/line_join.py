@@ -1,24 +1,26 @@
 """Removal of lines that nearly repeat an earlier line.
 
 Two lines are near copies if few edits of single UTF-8 bytes turn one into the other: at most
-``errors``, or a tenth of the bytes of the shorter line if that is more. Lines first exchange only
+``errors``, or a tenth of the bytes of the shorter line if that is more. From ``BY_WORDS`` bytes on whole
+words are edited instead, at most a seventh of them. Lines first exchange only
 hashes of parts that a near copy must share. Lines that share some send their text once for each
 group of lines that they meet, and are compared by their edit distance:
 
 * Of two lines within ``k`` edits one has a segment, out of ``k + 1`` equal segments, that occurs
   unchanged in the other at nearly the same place. This finds every pair of lines under
   ``LONG`` bytes, and of longer lines every pair within ``errors`` edits.
-* If the edits of a longer line touch up to a tenth of its words, one of the segments between them
-  is a run of ``RUN`` words or more. Such runs and the two ends of a line find every such pair. Edits
-  that are spread over more of the words may go unnoticed: the parts left between them are so
-  short that most unrelated lines share some.
+* Lines that are compared by words have a segment of ``RUN + SPREAD - 1`` words in common if there are more
+  segments than edits. Runs of words find every such pair.
+* In between, runs of ``RUN`` words and the two ends of a line find every pair whose edits touch up to a
+  tenth of the words. Edits that are spread over more of them may go unnoticed: the parts left
+  between them are so short that most unrelated lines share some.
 
 Exact copies of a line, however short, are recognised by its hash before that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ RUN = 5
 #: From ``WIDE`` words on a line sends only the least hash of each ``SPREAD`` runs in a row. A tenth of its
 #: words leaves a longer run unchanged, which has such a hash, and no segments are needed.
 WIDE, SPREAD = 30, 3
+#: From this length in bytes on, lines are compared by words.
+BY_WORDS = 320
 #: Lines with a common key that are compared in one task: those of two blocks of this many.
 BLOCK_LINES = 10_000
 #: Letters and digits; all bytes of other alphabets count as letters.
@@ -50,7 +54,7 @@ def edits_allowed(length, errors: int):
     return np.maximum(errors, length // 10)
 
 
-def edit_distance_within(a: bytes, b: bytes, errors: int) -> bool:
+def edit_distance_within(a: Sequence[int], b: Sequence[int], errors: int) -> bool:
     """Whether at most ``errors`` insertions, deletions and replacements turn ``a`` into ``b``.
 
     The steps from one cell to the next of a column of the distance table are kept as bits. Of a
@@ -58,8 +62,8 @@ def edit_distance_within(a: bytes, b: bytes, errors: int) -> bool:
     """
     if abs(len(a) - len(b)) > errors:
         return False
+    x, y = np.array(bytearray(a) if isinstance(a, bytes) else a), np.array(bytearray(b) if isinstance(b, bytes) else b)
     short = min(len(a), len(b))
-    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
     other = np.flatnonzero(x[:short] != y[:short])
     head = int(other[0]) if len(other) else short
     other = np.flatnonzero(x[len(a) - short + head:][::-1] != y[len(b) - short + head:][::-1])
@@ -86,8 +90,8 @@ def edit_distance_within(a: bytes, b: bytes, errors: int) -> bool:
     return distance <= errors
 
 
-def _distance_in_band(places: dict[int, int], rows: int, b: bytes, errors: int) -> int:
-    """The edit distance of ``b`` and a text of ``rows`` bytes found at ``places``, or more than ``errors``.
+def _distance_in_band(places: dict[int, int], rows: int, b: Sequence[int], errors: int) -> int:
+    """The edit distance of ``b`` and ``rows`` items found at ``places``, or more than ``errors``.
 
     The lowest bit is the cell ``errors`` rows above the diagonal, the highest one as far below it.
     The distance is followed down along the lowest diagonal of the band, then along the last row.
@@ -174,6 +178,18 @@ class Lines:
         return self.parts[self.part[line]][1][self.start[line]:self.end[line]].tobytes()
 
 
+def word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each byte of texts that start at ``texts``.
+
+    A word is a run of letters and digits. A character of a script written without spaces is a word.
+    """
+    letter = _LETTER[data]
+    begins = letter & (data >= 0xE3)
+    begins[1:] |= letter[1:] & ~letter[:-1]
+    begins[texts] = letter[texts]
+    return begins
+
+
 def segment_keys(lines: Lines, chosen: np.ndarray, errors: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the chosen lines' segments and of the places probed: key, line, and 1 for a segment."""
     length = lines.end[chosen] - lines.start[chosen]
@@ -216,18 +232,13 @@ def end_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def run_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of runs of words in the chosen lines: key, line, and the lines of ``WIDE`` words or more.
 
-    Two lines that share ``RUN + SPREAD - 1`` words in a row share the least key among them. A
-    character of a script written without spaces counts as a word.
+    Two lines that share ``RUN + SPREAD - 1`` words in a row share the least key among them.
     """
     keys, owners, wide = [np.empty(0, np.uint64)], [chosen[:0]], [chosen[:0]]
     for k, (_, data, _, sums, down) in enumerate(lines.parts):
         mine = np.sort(chosen[lines.part[chosen] == k])
-        letter = _LETTER[data]
-        begins = letter & (data >= 0xE3)
-        begins[1:] |= letter[1:] & ~letter[:-1]
         starts = lines.start[lines.part == k]
-        starts = starts[starts < len(data)]
-        begins[starts] = letter[starts]
+        begins, letter = word_starts(data, starts[starts < len(data)]), _LETTER[data]
         ends = letter.copy()
         ends[:-1] &= ~letter[1:] | begins[1:]
         begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
@@ -252,7 +263,7 @@ def run_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def line_keys(lines: Lines, chosen: np.ndarray, errors: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys by which the chosen lines meet near copies, in order: key, line, and 0 if it only probes."""
+    """All keys by which the chosen lines meet near copies: key, line, and 0 if it only probes. Some repeat."""
     # A near copy of a line under LONG bytes is found by its segments.
     long = chosen[lines.end[chosen] - lines.start[chosen] >= LONG]
     runs, run_owners, wide = run_keys(lines, long)
@@ -260,10 +271,7 @@ def line_keys(lines: Lines, chosen: np.ndarray, errors: int) -> tuple[np.ndarray
     keys, owners, own = segment_keys(lines, np.setdiff1d(chosen, wide), errors)
     keys, owners = np.concatenate([keys, ends, runs]), np.concatenate([owners, end_owners, run_owners])
     own = np.r_[own, np.ones(len(keys) - len(own), bool)]
-    order = np.lexsort((~own, owners, keys))
-    keys, owners, own = keys[order], owners[order], own[order]
-    first = np.r_[True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])] if len(keys) else own
-    return keys[first], owners[first], own[first]
+    return keys, owners, own
 
 
 def _packed(table: pa.Table, sent: dict[int, tuple[bytes, ...]], names: tuple[str, ...]) -> pa.Table:
@@ -308,7 +316,9 @@ def _send_keys(count: int, errors: int, least: int, names: tuple[str, str]):
             return _packed(table, {}, ("segments", "probes", "lines"))
         lines = Lines(table, *names)
         keys, owners, own = line_keys(lines, lines.originals(least, known["copies"]), errors)
-        short, hashes = keys.astype(np.uint32), lines.hash[owners]
+        order = np.argsort(keys)
+        keys, own = keys[order], own[order]
+        short, hashes = keys.astype(np.uint32), lines.hash[owners[order]]
         return _packed(table, {b: (binary(short[i:j][own[i:j]]), binary(short[i:j][~own[i:j]]),
                                    _short_names(np.r_[hashes[i:j][own[i:j]], hashes[i:j][~own[i:j]]]))
                                for b, i, j in shelves.cut_by_bucket(shelves.bucket_of(keys, count))}, ("segments", "probes", "lines"))
@@ -328,8 +338,10 @@ def _answer_keys(table: pa.Table) -> pa.Table:
     runs = shelves.first_of_runs(keys)
     sizes = np.diff(np.r_[runs, len(keys)])
     held, group = np.logical_or.reduceat(own, runs) if len(runs) else own, np.add.reduceat(line, runs) if len(runs) else line
+    # A line may have sent a key twice.
+    several = np.minimum.reduceat(line, runs) != np.maximum.reduceat(line, runs) if len(runs) else own
     at = np.repeat(np.arange(len(runs)), sizes)
-    met = np.flatnonzero((held & (sizes > 1))[at])
+    met = np.flatnonzero((held & several)[at])
     # A shelf needs each key once.
     pairs = np.unique(np.stack([row[met], at[met]], 1), axis=0)
     cuts = np.searchsorted(pairs[:, 0], np.arange(len(table) + 1))
@@ -400,68 +412,136 @@ def _block_pairs(keys: np.ndarray, owners: np.ndarray, blocks: np.ndarray, hashe
     return buckets.astype(np.int64), keys, owners[row]
 
 
-def _byte_pairs(line: bytes) -> np.ndarray:
-    """How often each pair of neighbouring bytes occurs, by a hash of the pair."""
-    data = np.frombuffer(line, np.uint8).astype(np.int64)
-    return np.bincount((data[:-1] * 37 + data[1:]) & 1023, minlength=1024)
-
-
-def near_copies(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, from_shelf: np.ndarray, lines: list[bytes],
-                errors: int) -> np.ndarray:
-    """Which lines nearly copy an earlier line with a common key."""
-    order = np.lexsort((places, docs, keys))
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    bags = np.stack([np.bincount(np.frombuffer(x, np.uint8) & 31, minlength=32) for x in lines]).astype(np.int32)
-    # A shelf's line comes once for each of its keys, but needs to be found once only.
-    first_at: dict[tuple[int, bytes], int] = {}
-    same = np.array([first_at.setdefault(x, k) for k, x in enumerate(zip(from_shelf.tolist(), lines))], np.int64)
-    parted: set[tuple[int, int]] = set()
-    copy = np.zeros(len(lines), bool)
-    runs = np.r_[shelves.first_of_runs(keys[order]), len(order)]
-    for low, high in zip(runs[:-1].tolist(), runs[1:].tolist()):
-        run = same[order[low:high]]
-        for k in range(len(run) - 1):
-            later = run[k + 1:]
-            later = later[~copy[later]]
-            if not len(later):
-                break
-            one = run[k]
-            allowed = edits_allowed(np.minimum(sizes[later], sizes[one]), errors)
-            near = np.abs(sizes[later] - sizes[one]) <= allowed
-            later, allowed = later[near], allowed[near]
-            # One edit changes the count of at most two bytes by one.
-            close = np.abs(bags[later] - bags[one]).sum(1) <= 2 * allowed
-            if close.any():
-                pairs = _byte_pairs(lines[one])
-            for other, edits in zip(later[close].tolist(), allowed[close].tolist()):
-                if (one, other) in parted:
-                    continue
-                # One edit takes away at most two pairs of neighbouring bytes and adds two.
-                copy[other] = (np.abs(_byte_pairs(lines[other]) - pairs).sum() <= 4 * edits
-                               and edit_distance_within(lines[one], lines[other], edits))
-                if not copy[other]:
-                    parted.add((int(one), other))
-    return copy
+def _counts(texts: list[bytes], kinds: int, kind_of) -> np.ndarray:
+    """How often each of ``kinds`` kinds of bytes, or of pairs of bytes, occurs in each text; 255 at most."""
+    out = np.zeros((len(texts), kinds), np.uint8)
+    for low in range(0, len(texts), 1000):
+        part = texts[low:low + 1000]
+        data = np.frombuffer(b"".join(part), np.uint8).astype(np.int64)
+        owner = np.repeat(np.arange(len(part)), list(map(len, part)))
+        kind, owner = kind_of(data, owner)
+        found = np.bincount(owner * kinds + kind, minlength=len(part) * kinds)
+        out[low:low + 1000] = np.minimum(found, 255).reshape(len(part), kinds)
+    return out
+
+
+def _single(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return data & 31, owner
+
+
+def _neighbours(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = owner[1:] == owner[:-1]
+    return ((data[:-1] * 37 + data[1:]) & 1023)[inside], owner[1:][inside]
+
+
+def _apart(counts: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """By how much the counts of two texts differ in all, for many pairs of texts."""
+    out = np.empty(len(one), np.int64)
+    for low in range(0, len(one), 4096):
+        a, b = counts[one[low:low + 4096]], counts[other[low:low + 4096]]
+        out[low:low + 4096] = (np.maximum(a, b) - np.minimum(a, b)).sum(1, dtype=np.int64)
+    return out
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, each with the marks and blanks after it, and where each text's words start."""
+    hashes, counts = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
+    for low in range(0, len(texts), 1000):
+        part = texts[low:low + 1000]
+        data = np.frombuffer(b"".join(part), np.uint8)
+        bounds = np.cumsum([0, *map(len, part)])
+        begins = word_starts(data, bounds[:-1])
+        begins[bounds[:-1]] = True
+        starts = np.flatnonzero(begins)
+        up, down = powers(len(data))
+        hashes.append(mix(np.add.reduceat(_VALUES[data] * up, starts) * down[starts]).view(np.int64))
+        counts.append(np.diff(np.searchsorted(starts, bounds)))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
+class Texts:
+    """Lines to compare, with what rules most pairs of them out quickly."""
+
+    def __init__(self, texts: list[bytes], errors: int):
+        self.texts, self.errors = texts, errors
+        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.bytes_of, self.pairs_of = _counts(texts, 32, _single), _counts(texts, 1024, _neighbours)
+        self.words, self.bounds = _words(texts)
+        numbers = np.diff(self.bounds)
+        kinds = np.repeat(np.arange(len(texts)), numbers) * 256 + (self.words & 255)
+        self.words_of = np.minimum(np.bincount(kinds, minlength=256 * len(texts)), 255).astype(np.uint8).reshape(-1, 256)
+        #: Words of a line that may be edited: as many as it has segments.
+        self.edits = numbers // (RUN + SPREAD - 1)
+
+    def maybe_near(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that quick tests don't rule out."""
+        by_words = np.minimum(self.sizes[one], self.sizes[other]) >= BY_WORDS
+        a, b = one[by_words], other[by_words]
+        # One edit changes the count of at most two bytes or words by one, and of at most four pairs of neighbours.
+        close = (_apart(self.words_of, a, b) + 1) // 2 <= np.minimum(self.edits[a], self.edits[b])
+        long = a[close], b[close]
+        a, b = one[~by_words], other[~by_words]
+        for test in (lambda: np.abs(self.sizes[a] - self.sizes[b]), lambda: (_apart(self.bytes_of, a, b) + 1) // 2,
+                     lambda: (_apart(self.pairs_of, a, b) + 3) // 4):
+            close = test() <= edits_allowed(np.minimum(self.sizes[a], self.sizes[b]), self.errors)
+            a, b = a[close], b[close]
+        return np.r_[long[0], a], np.r_[long[1], b]
+
+    def near(self, one: int, other: int) -> bool:
+        short = int(min(self.sizes[one], self.sizes[other]))
+        if short < BY_WORDS:
+            return edit_distance_within(self.texts[one], self.texts[other], int(edits_allowed(short, self.errors)))
+        a, b = (self.words[self.bounds[k]:self.bounds[k + 1]].tolist() for k in (one, other))
+        return edit_distance_within(a, b, int(min(self.edits[one], self.edits[other])))
+
+
+def near_copies(keys: np.ndarray, which: np.ndarray, rank: np.ndarray, texts: list[bytes], errors: int) -> np.ndarray:
+    """Which texts nearly copy one of lower rank with a common key; ``which`` text has each of the ``keys``."""
+    copy = np.zeros(len(texts), bool)
+    order = np.lexsort((rank[which], keys))
+    keys, which = keys[order], which[order]
+    runs = np.r_[shelves.first_of_runs(keys), len(keys)].astype(np.int64)
+    lines, parted = Texts(texts, errors), set()
+    # The first text of every run is compared with all later ones, then the second, and so on.
+    # Texts known as copies are not asked again, so a large group of copies takes few steps.
+    starts, ends = runs[:-1], runs[1:]
+    while True:
+        inside = ends - starts > 1
+        starts, ends = starts[inside], ends[inside]
+        if not len(starts):
+            return copy
+        waiting = np.flatnonzero(~copy[which])
+        low, high = np.searchsorted(waiting, starts, "right"), np.searchsorted(waiting, ends)
+        number = high - low
+        one = np.repeat(which[starts], number)
+        other = which[waiting[np.repeat(low - (np.cumsum(number) - number), number) + np.arange(number.sum())]]
+        one, other = lines.maybe_near(one, other)
+        for pair in zip(one.tolist(), other.tolist()):
+            if not copy[pair[1]] and pair not in parted:
+                copy[pair[1]] = lines.near(*pair)
+                parted.add(pair)
+        starts = starts + 1
 
 
 def _compare(errors: int):
     def compare(table: pa.Table) -> pa.Table:
-        found: dict[int, list] = {}
         columns, texts = {name: [] for name in (*_SENT, "shelf")}, []
         for row in table.to_pylist():
             part = {name: np.frombuffer(row[name], kind) for name, kind in _SENT.items()}
             ends = np.cumsum(part["sizes"])
             text = pa.decompress(row["texts"], int(ends[-1]), "zstd", asbytes=True)
-            own = [text[i:j] for i, j in zip((ends - part["sizes"]).tolist(), ends.tolist())]
-            texts += [own[k] for k in part["which"].tolist()]
-            columns["keys"].append(part["keys"])
-            columns["shelf"].append(np.full(len(part["keys"]), row["from_shelf"]))
-            for name in ("hashes", "docs", "places"):
-                columns[name].append(part[name][part["which"]])
-        keys, shelf, hashes, docs, places = (np.concatenate(columns[c]) for c in ("keys", "shelf", "hashes", "docs", "places"))
-        copy = near_copies(keys, docs, places, shelf, texts, errors)
-        for one, line in zip(shelf[copy].tolist(), hashes[copy]):
-            found.setdefault(one, []).append(line)
+            part["which"] = part["which"].astype(np.int64) + len(texts)
+            part["shelf"] = np.full(len(ends), row["from_shelf"])
+            texts += [text[i:j] for i, j in zip((ends - part["sizes"]).tolist(), ends.tolist())]
+            for name, values in columns.items():
+                values.append(part[name])
+        sent = {name: np.concatenate(values) for name, values in columns.items()}
+        rank = np.empty(len(texts), np.int64)
+        rank[np.lexsort((sent["places"], sent["docs"]))] = np.arange(len(texts))
+        copy = near_copies(sent["keys"], sent["which"], rank, texts, errors)
+        found: dict[int, list] = {}
+        for shelf, line in zip(sent["shelf"][copy].tolist(), sent["hashes"][copy]):
+            found.setdefault(shelf, []).append(line)
         return pa.table({"_shelf": pa.array(list(found), pa.int32()), "copies": pa.array(
             [binary(np.array(x, np.uint64)) for x in found.values()], pa.binary())})
     return compare
@@ -493,8 +573,8 @@ def remove_repeated_lines(docs: DataFrame, errors: int = 2, least: int = 24, id_
     """``docs`` without the lines that nearly repeat an earlier one, plus ``n_lines`` and ``n_removed``.
 
     Earlier means a smaller id (null first) or a place further up in the same text. Lines are near
-    copies within ``errors`` edits of UTF-8 bytes, or a tenth of their bytes if that is more
-    (see above for which of those are found); lines shorter than ``least`` bytes go only as exact copies, and blank ones of them always stay. The first of several near copies stays. Null stays
+    copies within ``errors`` edits of UTF-8 bytes or a tenth of their bytes, long ones within a seventh of their words
+    (see above for which of those are sure to be found); lines shorter than ``least`` bytes go only as exact copies, and blank ones of them always stay. The first of several near copies stays. Null stays
     null, and texts that lose no line are unchanged. Columns of the names ``n_lines`` and
     ``n_removed`` are replaced, all others are kept.
     """
