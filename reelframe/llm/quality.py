@@ -69,6 +69,8 @@ def train(bags: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = 6, rate:
     A text's probability of label 1 is the logistic function of its rows' mean number plus bias.
     Without examples every probability is one half.
     """
+    if not bags:
+        return np.zeros(ROWS, np.float32), 0.0
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (ROWS, WIDTH)).astype(np.float32)
     layer, bias = rng.uniform(-1, 1, (2, WIDTH)).astype(np.float32), np.zeros(2, np.float32)

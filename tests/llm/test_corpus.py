@@ -103,3 +103,20 @@ def test_pipeline_keeps_the_columns_until_the_last_stage(spark, tiny):
         docs = corpus_pipeline.stage(step(spark, docs, tiny), "test-stage")
         assert docs.columns == columns and docs.count() > 0, name
     assert corpus_pipeline.STAGES[-1][1](spark, docs, tiny).count() == docs.count()
+
+
+def test_stages_take_any_further_columns_and_odd_rows(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    names = ["copies", "score", "_shelf", "_row", "_copy", "n_lines", "n_removed"]
+    schema = "doc_id long, text string, source string, n_chars int, " + ", ".join(f"{name} string" for name in names)
+    rows = [(k, f"text number {k} is its own " + chr(97 + k) * 9, None if k % 2 else "web", 30, *names) for k in range(12)]
+    rows += [(None, None, None, None, *names), (3, "", "web", 0, *names), rows[0]]
+    for table in (rows, []):
+        docs = spark.createDataFrame(table, schema)
+        for number, (_, step) in enumerate(corpus_pipeline.STAGES[:-1]):
+            docs = corpus_pipeline.stage(step(spark, docs, str(tmp_path)), "test-stage")
+            assert docs.columns == schema.replace(" long", "").replace(" string", "").replace(" int", "").split(", ")
+            assert all(list(r[4:]) == names for r in docs.collect())
+            if number == 0:
+                assert docs.count() == len(table)  # nothing was learned, so nothing is rejected
+        assert (docs.count() > 0) == bool(table)
