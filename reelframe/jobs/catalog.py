@@ -11,6 +11,7 @@ from reelframe.functions.decades import decade_label, decade_label_right_closed
 from reelframe.functions.text import strip_and_split as split_list_text
 from reelframe.jobs.common import store
 from reelframe.jobs.inputs import Build
+from reelframe.jobs.recommender import FLAT_SQL_CTES
 from reelframe.operators import aggregates, cleaning, filters
 from reelframe.plans import catalog as catalog_plan
 from reelframe.plans import metadata as metadata_plan
@@ -96,6 +97,12 @@ def region_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = No
                  "region_catalogs", out_dir)
 
 
+def reconcile_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which films do the curated catalog and the film site not share, and where do their facts differ?"""
+    b = Build(spark, data_dir)
+    return membership.reconcile_catalogs(b.catalog, b.display)
+
+
 def movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the film table (``movies``)."""
     return store(spark, Build(spark, data_dir).movies, "movies", out_dir)
@@ -332,6 +339,12 @@ REFRESH_METADATA_SQL = f"WITH {METADATA_SQL_CTES}\nSELECT * FROM meta"
 BUILD_MOVIES_SQL = f"WITH {CATALOG_SQL_CTES}\nSELECT * FROM movies"
 BUILD_MOVIES_CLEANED_SQL = f"WITH {CATALOG_SQL_CTES}\nSELECT * FROM catalog"
 
+RECONCILE_CATALOGS_SQL = f"""WITH analytics AS (WITH {CATALOG_SQL_CTES} SELECT * FROM catalog),
+site AS (WITH {FLAT_SQL_CTES} SELECT * FROM display)
+SELECT coalesce(a.titre_id, s.titre_id) AS titre_id, s.tmdb_id, a.titre_id IS NOT NULL AS in_analytics, s.titre_id IS NOT NULL AS in_site,
+  s.date - a.titre_date_sortie AS year_gap, s.runtime - a.titre_duree AS runtime_gap
+FROM analytics a FULL JOIN site s ON s.titre_id = a.titre_id"""
+
 CLEANING_AUDIT_SQL = f"""WITH {CATALOG_SQL_CTES}
 SELECT (SELECT count(*) FROM joined) AS joined_rows,
   (SELECT count(*) FROM joined) - (SELECT count(*) FROM complete) AS null_rows,

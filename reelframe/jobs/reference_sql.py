@@ -80,4 +80,7 @@ def reference_queries() -> dict[str, str]:
         "popularity_runs": discovery.POPULARITY_RUNS_SQL,
         "landed_by_day": streams.LANDED_BY_DAY_SQL,
         "ratings_as_of": audience.RATINGS_AS_OF_SQL,
+        "weekly_charts": audience.WEEKLY_CHARTS_SQL,
+        "reconcile_catalogs": catalog.RECONCILE_CATALOGS_SQL,
+        "details_after_discovery": streams.DETAILS_AFTER_DISCOVERY_SQL,
     }

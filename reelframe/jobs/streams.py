@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelframe.jobs.common import store
 from reelframe.session import fresh_subdir
-from reelframe.streaming import daily, landed
+from reelframe.streaming import daily, follow, landed
 
 
 def details_stream_latest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -32,6 +33,21 @@ def landed_by_day(spark: SparkSession, data_dir: str, work: str | None = None) -
     return daily.landed_by_day(spark, sources, work or fresh_subdir(spark, "landed-by-day"))
 
 
+def details_after_discovery(spark: SparkSession, data_dir: str, limit_days: int = follow.LIMIT_DAYS, work: str | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """When did the details of each discovered film land, if they came in time?
+
+    Also stores the films whose details are overdue as ``overdue_details``. ``work`` holds the
+    checkpoint and the log; reuse it to go on after the last run.
+    """
+    source = data_dir.rstrip("/")
+    log = follow.follow_films(spark, f"{source}/discovery_pages.parquet", f"{source}/film_details.parquet",
+                              work or fresh_subdir(spark, "follow-films"))
+    films = follow.details_in_time(log, limit_days)
+    store(spark, follow.overdue(films, log, limit_days), "overdue_details", out_dir)
+    return films
+
+
 # Reference SQL (DuckDB) over the raw tables, stating what the streams above converge to. -----
 
 DETAILS_STREAM_LATEST_SQL = """SELECT l.id, l.imdb_id, l.seq, l.fetched_at, l.popularity, l.vote_count, c.records
@@ -49,3 +65,10 @@ LANDED_BY_DAY_SQL = """SELECT source, fetched_at::DATE AS day, count(*) AS lande
   SELECT 'film_details' AS source, fetched_at, id IS NULL AS error FROM film_details
   UNION ALL SELECT 'discovery_pages', fetched_at, results IS NULL FROM discovery_pages
   UNION ALL SELECT 'person_details', fetched_at, false FROM person_details) GROUP BY source, day"""
+
+DETAILS_AFTER_DISCOVERY_SQL = """WITH found AS (
+  SELECT id, fetched_at AS found_at FROM (SELECT seq, fetched_at, unnest(results).id AS id FROM discovery_pages)
+  WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+SELECT f.id, f.found_at, d.fetched_at AS details_at, d.seq AS details_seq
+FROM found f LEFT JOIN film_details d ON d.id = f.id AND d.fetched_at BETWEEN f.found_at AND f.found_at + INTERVAL 30 DAY
+QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY d.fetched_at, d.seq) = 1"""

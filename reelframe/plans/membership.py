@@ -65,3 +65,15 @@ def region_catalogs(facts: DataFrame, akas: DataFrame, params: MovieBuildParams
     regions = akas.where("region IS NOT NULL").select(F.col("titleId").alias("titre_id"), "region").distinct()
     return curated.join(regions, "titre_id").select(
         "region", "titre_id", "titre_str", "titre_date_sortie", "titre_genres", "rating_avg", "rating_votes")
+
+
+def reconcile_catalogs(films: DataFrame, display: DataFrame) -> DataFrame:
+    """Every film of the curated catalog and of the film site, side by side where their IMDb ids agree.
+
+    The gaps are the site's value minus the catalog's. Site films that share an id have a row each.
+    """
+    analytics = films.select("titre_id", F.col("titre_date_sortie").alias("_year"), F.col("titre_duree").alias("_runtime"), F.lit(True).alias("_film"))
+    site = display.select("titre_id", "tmdb_id", "date", "runtime", F.lit(True).alias("_site"))
+    return analytics.join(site, "titre_id", "full").select(
+        "titre_id", "tmdb_id", F.col("_film").isNotNull().alias("in_analytics"), F.col("_site").isNotNull().alias("in_site"),
+        (F.col("date") - F.col("_year")).cast("int").alias("year_gap"), (F.col("runtime") - F.col("_runtime")).cast("int").alias("runtime_gap"))

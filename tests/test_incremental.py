@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from reelframe.jobs.streams import DETAILS_STREAM_LATEST_SQL, DISCOVERY_STREAM_I
 from reelframe.plans import validation
 from reelframe.sources.tables import SourceTables
 from reelframe.streaming import landed
+from reelframe.streaming.follow import details_in_time, follow_films, overdue
 
 
 def _rows(df, cols):
@@ -45,6 +47,41 @@ def test_details_stream_survives_a_restart_and_repeated_files(spark, sf001):
     assert got == want
 
 
+def test_details_that_come_in_time_are_found_however_late_they_arrive(spark):
+    pages, details, work = (tempfile.mkdtemp(prefix=p) for p in ("pages-", "details-", "follow-"))
+    start = dt.datetime(2026, 1, 1)
+
+    def land(folder, name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}")
+
+    def page(seq, day, ids):
+        return seq, start + dt.timedelta(days=day), None if ids is None else [(i,) for i in ids]
+
+    def record(seq, day, film):
+        return seq, start + dt.timedelta(days=day), film
+
+    page_schema = "seq bigint, fetched_at timestamp_ntz, results array<struct<id:bigint>>"
+    record_schema = "seq bigint, fetched_at timestamp_ntz, id bigint"
+
+    def follow():
+        log = follow_films(spark, f"{pages}/*/*.parquet", f"{details}/*/*.parquet", work, files_per_batch=1)
+        films = details_in_time(log)
+        return ({r.id: ((r.found_at - start).days, r.details_seq) for r in films.collect()},
+                {r.id for r in overdue(films, log).collect()})
+
+    land(pages, "a", [page(5, 2, [1, 2, 3, 1, None]), page(6, 3, None)], page_schema)
+    # Film 1 was fetched before it was found, film 2 on the last day of its limit, film 4 never found.
+    land(details, "a", [record(1, 1, 1), record(2, 32, 2), record(3, 40, 4), record(4, 40, None)], record_schema)
+    assert follow() == ({1: (2, None), 2: (2, 2), 3: (2, None)}, {1, 3})
+    # A page with a smaller seq is the first sighting, and a record fetched in time arrives late.
+    land(pages, "b", [page(4, 9, [2]), page(9, 50, [3, 5])], page_schema)
+    land(details, "b", [record(7, 20, 3), record(6, 20, 3), record(8, 33, 1)], record_schema)
+    land(details, "c", [record(2, 32, 2)], record_schema)
+    wanted = {1: (2, None), 2: (9, 2), 3: (2, 6), 5: (50, None)}
+    assert follow() == (wanted, {1})
+    assert follow() == (wanted, {1})  # nothing new has landed
+
+
 def test_discovery_stream_equals_the_batch_result(spark, sf001):
     source = tempfile.mkdtemp(prefix="landed-pages-")
     _split_into_files(spark, f"{sf001}/discovery_pages.parquet", source, 4)

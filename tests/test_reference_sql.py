@@ -80,6 +80,9 @@ JOBS = {
     "popularity_runs": discovery.popularity_runs,
     "landed_by_day": streams.landed_by_day,
     "ratings_as_of": audience.ratings_as_of,
+    "weekly_charts": audience.weekly_charts,
+    "reconcile_catalogs": catalog.reconcile_catalogs,
+    "details_after_discovery": streams.details_after_discovery,
 }
 SQL = reference_queries()
 
