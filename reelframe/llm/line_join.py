@@ -305,9 +305,9 @@ def _answer_hashes(table: pa.Table) -> pa.Table:
                      "copies": pa.array([binary(hashes[i:j][earlier[i:j]]) for i, j in zip(ends, ends[1:])], pa.binary())})
 
 
-def _short_names(hashes: np.ndarray) -> bytes:
-    """24 bits of each hash."""
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 5:].tobytes()
+def _places(keys: np.ndarray, count: int) -> np.ndarray:
+    """The bucket of each key and, below it, the 32 bits that stand for the key there."""
+    return (shelves.bucket_of(keys, count) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
 
 
 def _send_keys(count: int, errors: int, least: int, names: tuple[str, str]):
@@ -315,23 +315,28 @@ def _send_keys(count: int, errors: int, least: int, names: tuple[str, str]):
         if not len(table):
             return _packed(table, {}, ("segments", "probes", "lines"))
         lines = Lines(table, *names)
-        keys, owners, own = line_keys(lines, lines.originals(least, known["copies"]), errors)
-        order = np.argsort(keys)
-        keys, own = keys[order], own[order]
-        short, hashes = keys.astype(np.uint32), lines.hash[owners[order]]
-        return _packed(table, {b: (binary(short[i:j][own[i:j]]), binary(short[i:j][~own[i:j]]),
-                                   _short_names(np.r_[hashes[i:j][own[i:j]], hashes[i:j][~own[i:j]]]))
-                               for b, i, j in shelves.cut_by_bucket(shelves.bucket_of(keys, count))}, ("segments", "probes", "lines"))
+        chosen = lines.originals(least, known["copies"])
+        keys, owners, own = line_keys(lines, chosen, errors)
+        number = np.zeros(len(lines.hash), np.uint32)  # tells the lines of this shelf apart
+        number[chosen] = np.arange(len(chosen))
+        places = _places(keys, count)
+        order = np.argsort(places)
+        places, own, sender = places[order], own[order], number[owners[order]]
+        short = places.astype(np.uint32)
+        return _packed(table, {b: (shelves.squeezed(short[i:j][own[i:j]], True), shelves.squeezed(short[i:j][~own[i:j]], True),
+                                   shelves.squeezed(np.r_[sender[i:j][own[i:j]], sender[i:j][~own[i:j]]]))
+                               for b, i, j in shelves.cut_by_bucket(places >> np.uint64(32))}, ("segments", "probes", "lines"))
     return send
 
 
 def _answer_keys(table: pa.Table) -> pa.Table:
     """For each shelf, its keys that meet, the group of lines that meet there, and into how many blocks these are split."""
-    packed = [np.r_[np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)] for a, b in zip(table["segments"].to_pylist(), table["probes"].to_pylist())]
+    segments, probes = ([shelves.unsqueezed(x, np.uint32, True) for x in table[name].to_pylist()] for name in ("segments", "probes"))
+    packed = [np.r_[a, b] for a, b in zip(segments, probes)]
     row = np.repeat(np.arange(len(packed)), list(map(len, packed)))
-    own = np.concatenate([np.arange(len(x)) < len(a) // 4 for x, a in zip(packed, table["segments"].to_pylist())])
-    line = np.frombuffer(b"".join(table["lines"].to_pylist()), np.uint8).reshape(-1, 3).astype(np.uint64)
-    line = mix(line[:, 0] | line[:, 1] << np.uint64(8) | line[:, 2] << np.uint64(16) | table["from_shelf"].to_numpy().astype(np.uint64)[row] << np.uint64(24))
+    own = np.concatenate([np.arange(len(x)) < len(a) for x, a in zip(packed, segments)])
+    line = np.concatenate([shelves.unsqueezed(x, np.uint32) for x in table["lines"].to_pylist()]).astype(np.uint64)
+    line = mix(line | table["from_shelf"].to_numpy().astype(np.uint64)[row] << np.uint64(32))
     keys = np.concatenate(packed)
     order = np.argsort(keys, kind="stable")
     keys, row, own, line = keys[order], row[order], own[order], line[order]
@@ -347,8 +352,9 @@ def _answer_keys(table: pa.Table) -> pa.Table:
     cuts = np.searchsorted(pairs[:, 0], np.arange(len(table) + 1))
     shared = pairs[:, 1]
     answers = {"keys": keys[runs][shared], "groups": group[shared], "blocks": (1 + (sizes - 1) // BLOCK_LINES)[shared].astype(np.uint32)}
+    # Keys are in order within each shelf's answer.
     return pa.table({"_shelf": table["from_shelf"], "bucket": table["bucket"],
-                     **{name: pa.array([binary(x[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary()) for name, x in answers.items()}})
+                     **{name: pa.array([shelves.squeezed(x[i:j], name == "keys") for i, j in zip(cuts, cuts[1:])], pa.binary()) for name, x in answers.items()}})
 
 
 def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -356,23 +362,24 @@ def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
     return of[np.minimum(np.searchsorted(of, values), len(of) - 1)] == values if len(of) else np.zeros(len(values), bool)
 
 
-_SENT = {"keys": np.uint64, "which": np.int32, "hashes": np.uint64, "docs": np.int64, "places": np.int64, "sizes": np.int64}
+_SENT = {"keys": np.uint32, "which": np.int32, "hashes": np.uint64, "docs": np.int64, "places": np.int64, "sizes": np.int64}
 
 
 def _send_texts(count: int, errors: int, least: int, names: tuple[str, str]):
     """One row for each bucket: keys, the line of each, and the lines' texts, compressed."""
     def send(table: pa.Table, met: pa.Table) -> pa.Table:
         copies, met = met.filter(pc.is_valid(met["copies"])), met.filter(pc.is_valid(met["keys"]))
-        known, row = shelves.joined(met["keys"], np.uint32)
-        if not len(table) or not len(known):
+        parts = [shelves.unsqueezed(x, np.uint32, True) for x in met["keys"].to_pylist()]
+        if not len(table) or not any(map(len, parts)):
             return _packed(table, {}, (*_SENT, "texts"))
         lines = Lines(table, *names)
         keys, owners, _ = line_keys(lines, lines.originals(least, copies["copies"]), errors)
-        known = (met["bucket"].to_numpy().astype(np.uint64)[row] << np.uint64(32)) | known
+        bucket = np.repeat(met["bucket"].to_numpy().astype(np.uint64), list(map(len, parts)))
+        known = (bucket << np.uint64(32)) | np.concatenate(parts)
         order = np.argsort(known)
         known = known[order]
-        groups, blocks = (shelves.joined(met[c], kind)[0][order] for c, kind in (("groups", np.uint64), ("blocks", np.uint32)))
-        wanted = (shelves.bucket_of(keys, count) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
+        groups, blocks = (np.concatenate([shelves.unsqueezed(x, kind) for x in met[c].to_pylist()])[order] for c, kind in (("groups", np.uint64), ("blocks", np.uint32)))
+        wanted = _places(keys, count)
         at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
         hit = known[at] == wanted
         keys, owners, groups, blocks = keys[hit], owners[hit], groups[at[hit]], blocks[at[hit]].astype(np.int64)
@@ -389,7 +396,7 @@ def _send_texts(count: int, errors: int, least: int, names: tuple[str, str]):
             own, which = np.unique(owners[i:j], return_inverse=True)
             values = (keys[i:j], which, lines.hash[own], lines.doc[own], lines.place[own], lines.end[own] - lines.start[own])
             text = b"".join(map(lines.text, own.tolist()))
-            sent[bucket] = (*(binary(v.astype(kind)) for v, kind in zip(values, _SENT.values())), pa.compress(text, "zstd", asbytes=True))
+            sent[bucket] = (*(shelves.squeezed(v.astype(kind)) for v, kind in zip(values, _SENT.values())), shelves.squeezed_text(text))
         return _packed(table, sent, (*_SENT, "texts"))
     return send
 
@@ -527,9 +534,9 @@ def _compare(errors: int):
     def compare(table: pa.Table) -> pa.Table:
         columns, texts = {name: [] for name in (*_SENT, "shelf")}, []
         for row in table.to_pylist():
-            part = {name: np.frombuffer(row[name], kind) for name, kind in _SENT.items()}
+            part = {name: shelves.unsqueezed(row[name], kind) for name, kind in _SENT.items()}
             ends = np.cumsum(part["sizes"])
-            text = pa.decompress(row["texts"], int(ends[-1]), "zstd", asbytes=True)
+            text = shelves.unsqueezed_text(row["texts"], int(ends[-1]))
             part["which"] = part["which"].astype(np.int64) + len(texts)
             part["shelf"] = np.full(len(ends), row["from_shelf"])
             texts += [text[i:j] for i, j in zip((ends - part["sizes"]).tolist(), ends.tolist())]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 #: Text on one shelf. Larger shelves send fewer repeats, smaller ones need less memory.
 SHELF_BYTES = 4_000_000
+_CODEC, _TEXT_CODEC = pa.Codec("zstd", compression_level=1), pa.Codec("zstd", compression_level=7)
 
 
 def shelve(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -49,6 +50,29 @@ def joined(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(parts) if parts else np.empty(0, dtype)), np.repeat(np.arange(len(parts)), sizes)
 
 
+def squeezed(values: np.ndarray, ordered: bool = False) -> bytes:
+    """The numbers in little space: high bytes, which mostly agree, side by side; steps between ``ordered`` ones."""
+    steps = np.diff(values, prepend=values.dtype.type(0)) if ordered else values
+    planes = np.ascontiguousarray(steps).view(np.uint8).reshape(len(values), values.dtype.itemsize).T
+    return np.uint32(len(values)).tobytes() + _CODEC.compress(planes.tobytes(), asbytes=True)
+
+
+def unsqueezed(raw: bytes, dtype, ordered: bool = False) -> np.ndarray:
+    """The numbers that :func:`squeezed` packed."""
+    count, size = int(np.frombuffer(raw, np.uint32, 1)[0]), np.dtype(dtype).itemsize
+    planes = np.frombuffer(_CODEC.decompress(raw[4:], count * size, asbytes=True), np.uint8).reshape(size, count)
+    values = np.ascontiguousarray(planes.T).view(dtype).reshape(count)
+    return np.cumsum(values, dtype=dtype) if ordered else values
+
+
+def squeezed_text(text: bytes) -> bytes:
+    return _TEXT_CODEC.compress(text, asbytes=True)
+
+
+def unsqueezed_text(raw: bytes, size: int) -> bytes:
+    return _TEXT_CODEC.decompress(raw, size, asbytes=True)
+
+
 def first_of_runs(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts in a sorted array."""
     return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.empty(0, np.int64)
