@@ -1,9 +1,7 @@
 """Films nearest to a weighted profile of terms, such as a user's taste.
 
 The score of a film is the dot product of the profile with the film's term counts divided by their
-norm. As in :mod:`reelframe.operators.similarity`, rare terms lead to films directly, and for
-frequent terms each profile is offered the films that weigh most on them, in rounds, until no other
-film can enter its list.
+norm. Every profile is compared with every film, in blocks (:mod:`reelframe.operators.term_search`).
 """
 
 from __future__ import annotations
@@ -11,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.operators.ranking import top_k_per_group
-from reelframe.operators.similarity import CHAMPION_GROWTH, FIRST_CHAMPIONS, SCORE_DECIMALS, TermIndex
+from reelframe.operators.similarity import TermIndex
+from reelframe.operators.term_search import best_films, term_lists
 from reelframe.sources.sinks import stage
 
 
@@ -21,47 +19,12 @@ def film_weights(index: TermIndex) -> DataFrame:
     return index.tc.join(index.norms, "film").select("film", "term", (F.col("count") / F.sqrt("n2")).alias("weight"))
 
 
-def _scores(pairs: DataFrame, profiles: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(profile, film, score)`` of the given pairs, over all terms."""
-    return (pairs.join(weights, "film").join(profiles, ["profile", "term"]).groupBy("profile", "film")
-            .agg(F.round(F.sum(F.col("share") * F.col("weight")), SCORE_DECIMALS).alias("score")).where("score > 0"))
-
-
-def nearest_to_profiles(index: TermIndex, profiles: DataFrame, left_out: DataFrame, top: int) -> DataFrame:
+def nearest_to_profiles(index: TermIndex, profiles: DataFrame, left_out: DataFrame, top: int, hot_df: int = 200) -> DataFrame:
     """``(profile, rank, film, score)``: the ``top`` films per profile, without score 0.
 
     ``profiles`` has one row ``(profile, term, share)`` for each term, ``left_out`` the films that a
     profile must not be given, as ``(profile, film)``. Ties go to the smaller film.
     """
-    weights = stage(film_weights(index), "film-weights")
-    rare_terms = index.rare.select("term").distinct()
-    rare = weights.join(rare_terms, "term", "left_semi")
-    hot = weights.join(rare_terms, "term", "left_anti")
-    order = [F.col("score").desc(), F.col("film")]
-
-    def best(pairs: DataFrame) -> DataFrame:
-        allowed = pairs.distinct().join(left_out, ["profile", "film"], "left_anti")
-        return top_k_per_group(_scores(allowed, profiles, weights), ["profile"], order, top).drop("rank")
-
-    found = stage(best(profiles.join(rare.select("term", "film"), "term").select("profile", "film")), "profile-films")
-    sizes = hot.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    longest = sizes.agg(F.max("n")).first()[0] or 0
-    pending, m = profiles.select("profile").distinct(), max(top + 1, FIRST_CHAMPIONS)
-    while longest:
-        ranked = top_k_per_group(hot, ["term"], [F.col("weight").desc(), F.col("film")], m)
-        asking = profiles.join(pending, "profile", "left_semi")
-        offered = best(asking.join(ranked.select("term", "film"), "term").select("profile", "film"))
-        found = stage(top_k_per_group(found.union(offered).distinct(), ["profile"], order, top).drop("rank"), "profile-films")
-        if m >= longest:
-            break
-        # Any other film weighs at most as much on a term as the last one offered for it.
-        least = ranked.where(F.col("rank") == m).join(sizes.where(F.col("n") > m), "term").select("term", F.col("weight").alias("least"))
-        bound = asking.join(least, "term").groupBy("profile").agg(F.sum(F.col("share") * F.col("least")).alias("bound"))
-        kth = found.groupBy("profile").agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("n"))
-        pending = stage(bound.join(kth, "profile", "left").where(
-            F.col("kth").isNull() | (F.col("n") < top) | (F.col("bound") + 10.0 ** -SCORE_DECIMALS >= F.col("kth")))
-            .select("profile"), "open-profiles")
-        if pending.isEmpty():
-            break
-        m *= CHAMPION_GROWTH
-    return top_k_per_group(found, ["profile"], order, top).select("profile", "rank", "film", "score")
+    queries = term_lists(profiles, "profile", "share").withColumnRenamed("profile", "query")
+    found = best_films(stage(index.vectors(), "film-terms"), queries, left_out.withColumnRenamed("profile", "query"), top, cosine=False, hot_df=hot_df)
+    return found.where("score > 0").withColumnRenamed("query", "profile")

@@ -41,10 +41,10 @@ def recommend_for_users(features: DataFrame, ratings: DataFrame, least: float =
     The mean of cosines is a dot product with one profile of terms per user, so the number of
     liked films doesn't multiply the work. Films that a user has rated or seen are left out.
     """
-    index = TermIndex(features, hot_df=hot_df)
+    index = TermIndex(features)
     profiles = _profiles(liked_films(ratings, index, least), film_weights(index))
     seen = ratings.select(F.col("user_id").alias("profile"), F.col("film_id").alias("film")).distinct()
-    return nearest_to_profiles(index, stage(profiles, "profiles"), seen, top).select(
+    return nearest_to_profiles(index, stage(profiles, "profiles"), seen, top, hot_df).select(
         F.col("profile").alias("user_id"), "rank", F.col("film").alias("film_id"), "score")
 
 

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from reelframe.operators import similarity
+from reelframe.operators import similarity, term_search
 
 
 def brute_force(texts: dict[int, str], top: int, seeds=None) -> dict[int, list[tuple[int, float]]]:
@@ -118,3 +118,13 @@ def test_stored_neighbours_serve_shorter_lists_as_prefixes(spark, sf001):
     texts = {r.tmdb_id: r.one_for_all for r in feats.select("tmdb_id", "one_for_all").collect()}
     assert as_lists(recommender.similar_films(spark, sf001)) == brute_force(texts, 5)
     assert as_lists(recommender.similar_films_catalog(spark, sf001)) == brute_force(texts, 5)
+
+
+def test_neighbours_from_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(term_search, "FILM_BLOCK", 60)
+    monkeypatch.setattr(term_search, "QUERY_BLOCK", 90)
+    rng = random.Random(5)
+    texts = {i: "drama film " + " ".join(f"w{rng.randrange(50)}" for _ in range(rng.randint(0, 5))) for i in range(300)}
+    texts |= {i: "" for i in range(300, 310)}
+    assert as_lists(similarity.nearest_films(features(spark, texts), None, top=6)) == brute_force(texts, 6)
+    assert as_lists(similarity.nearest_films(features(spark, texts), [7, 305], top=6)) == brute_force(texts, 6, [7, 305])
