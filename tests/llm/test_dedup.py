@@ -207,3 +207,13 @@ def test_lines_of_a_frequent_template_are_compared_in_blocks():
 @pytest.mark.parametrize("operator", [exact_copies, similar_documents, remove_repeated_passages, remove_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_regular_words_are_told_apart(spark):
+    # Made-up words: each half is the one before with its letters swapped.
+    word, other = "a", "b"
+    for _ in range(11):
+        word, other = word + other, other + word
+    rows = [(1, word), (2, other), (3, other.upper() + " \n"), (4, f"{word} {other}"), (5, f" {word}\t{other}")]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1), (2, 1, 2), (3, 1, 2), (4, 1, 4), (5, 1, 4)]
