@@ -3,8 +3,8 @@
 Two lines are near copies if few edits of single UTF-8 bytes turn one into the other: at most
 ``errors``, or a tenth of the bytes of the shorter line if that is more. From ``BY_WORDS`` bytes on whole
 words are edited instead, at most a seventh of them. Lines first exchange only
-hashes of parts that a near copy must share. Lines that share some send their text once for each
-group of lines that they meet, and are compared by their edit distance:
+hashes of parts that a near copy must share. Lines of like size that share some send their text once for
+each group of lines that they meet, and are compared by their edit distance:
 
 * Of two lines within ``k`` edits one has a segment, out of ``k + 1`` equal segments, that occurs
   unchanged in the other at nearly the same place. This finds every pair of lines under
@@ -54,6 +54,11 @@ def edits_allowed(length, errors: int):
     return np.maximum(errors, length // 10)
 
 
+def word_edits_allowed(words):
+    """How many words may be edited between a line of ``words`` words and a near copy that has no fewer: as many as it has segments."""
+    return words // (RUN + SPREAD - 1)
+
+
 def edit_distance_within(a: Sequence[int], b: Sequence[int], errors: int) -> bool:
     """Whether at most ``errors`` insertions, deletions and replacements turn ``a`` into ``b``.
 
@@ -65,6 +70,8 @@ def edit_distance_within(a: Sequence[int], b: Sequence[int], errors: int) -> boo
     x, y = np.array(bytearray(a) if isinstance(a, bytes) else a), np.array(bytearray(b) if isinstance(b, bytes) else b)
     short = min(len(a), len(b))
     other = np.flatnonzero(x[:short] != y[:short])
+    if len(other) + abs(len(a) - len(b)) <= errors:
+        return True
     head = int(other[0]) if len(other) else short
     other = np.flatnonzero(x[len(a) - short + head:][::-1] != y[len(b) - short + head:][::-1])
     tail = int(other[0]) if len(other) else short - head
@@ -174,6 +181,15 @@ class Lines:
         firsts = self.firsts(self.end - self.start >= least)
         return firsts[~_member(self.hash[firsts], shelves.joined(copies, np.uint64)[0])]
 
+    def words(self, lines: np.ndarray) -> np.ndarray:
+        """The number of words of each line that is not empty, marks and blanks before the first counting as one."""
+        out = np.empty(len(lines), np.int64)
+        for k, (_, data, _, _, _) in enumerate(self.parts):
+            starts, mine = self.start[self.part == k], self.part[lines] == k
+            before = np.r_[0, np.cumsum(word_starts(data, starts))]
+            out[mine] = 1 + before[self.end[lines[mine]]] - before[self.start[lines[mine]] + 1]
+        return out
+
     def text(self, line: int) -> bytes:
         return self.parts[self.part[line]][1][self.start[line]:self.end[line]].tobytes()
 
@@ -254,9 +270,11 @@ def run_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         wide.append(mine[many])
         sent = ~many[place]
         if len(key) >= SPREAD:
-            windows = np.lib.stride_tricks.sliding_window_view(key, SPREAD)
             whole = np.flatnonzero(line[SPREAD - 1:] == line[:len(line) - SPREAD + 1])
-            sent[whole + windows[whole].argmin(1)] = True
+            least = whole
+            for k in range(1, SPREAD):
+                least = np.where(key[whole + k] < key[least], whole + k, least)
+            sent[least] = True
         keys.append(key[sent])
         owners.append(line[sent])
     return np.concatenate(keys), np.concatenate(owners), np.concatenate(wide)
@@ -310,51 +328,106 @@ def _places(keys: np.ndarray, count: int) -> np.ndarray:
     return (shelves.bucket_of(keys, count) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
 
 
+def _steps(least: int, most: int) -> np.ndarray:
+    """Where classes of sizes start, each some 5% wider than the one before."""
+    return np.unique(np.floor(least * 1.05 ** np.arange(1 + int(np.log(most / least) / np.log(1.05)))).astype(np.int64))
+
+
+#: Classes of lines by their bytes, and after them of lines that are compared by words, by their words.
+_BYTES, _WORDS = _steps(1, 2 * BY_WORDS), _steps(1, 2**31)
+
+
+def _reach(errors: int) -> np.ndarray:
+    """For each class the last one that holds near copies of its lines."""
+    widest = np.r_[_BYTES[1:], 2**31] - 1
+    by_bytes = np.searchsorted(_BYTES, widest + edits_allowed(widest, errors), "right") - 1
+    widest = np.r_[_WORDS[1:], 2**32] - 1
+    return np.r_[by_bytes, len(_BYTES) + np.searchsorted(_WORDS, widest + word_edits_allowed(widest), "right") - 1]
+
+
+def classed(lines: Lines, chosen: np.ndarray, errors: int) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen lines in order of their class, and that class.
+
+    Lines that can be near copies of both shorter lines, by bytes, and longer ones, by words, come twice.
+    """
+    size = lines.end[chosen] - lines.start[chosen]
+    shorter, longer = size < BY_WORDS + edits_allowed(BY_WORDS, errors), size >= BY_WORDS
+    line = np.r_[chosen[shorter], chosen[longer]]
+    kind = np.r_[np.searchsorted(_BYTES, size[shorter], "right") - 1,
+                 len(_BYTES) + np.searchsorted(_WORDS, lines.words(chosen[longer]), "right") - 1]
+    order = np.argsort(kind, kind="stable")
+    return line[order], kind[order]
+
+
 def _send_keys(count: int, errors: int, least: int, names: tuple[str, str]):
     def send(table: pa.Table, known: pa.Table) -> pa.Table:
         if not len(table):
-            return _packed(table, {}, ("segments", "probes", "lines"))
+            return _packed(table, {}, ("segments", "probes", "lines", "classes"))
         lines = Lines(table, *names)
         chosen = lines.originals(least, known["copies"])
         keys, owners, own = line_keys(lines, chosen, errors)
-        number = np.zeros(len(lines.hash), np.uint32)  # tells the lines of this shelf apart
-        number[chosen] = np.arange(len(chosen))
-        places = _places(keys, count)
+        line, kind = classed(lines, chosen, errors)
+        number = np.full((2, len(lines.hash)), -1)  # tells the lines of this shelf apart
+        for row, part in enumerate((kind < len(_BYTES), kind >= len(_BYTES))):
+            number[row, line[part]] = np.flatnonzero(part)
+        sender = number[:, owners].ravel()
+        sent = sender >= 0
+        places, own, sender = np.tile(_places(keys, count), 2)[sent], np.tile(own, 2)[sent], sender[sent].astype(np.uint32)
         order = np.argsort(places)
-        places, own, sender = places[order], own[order], number[owners[order]]
+        places, own, sender = places[order], own[order], sender[order]
         short = places.astype(np.uint32)
+        classes = shelves.squeezed(np.searchsorted(kind, np.arange(len(_BYTES) + len(_WORDS))).astype(np.uint32), True)
         return _packed(table, {b: (shelves.squeezed(short[i:j][own[i:j]], True), shelves.squeezed(short[i:j][~own[i:j]], True),
-                                   shelves.squeezed(np.r_[sender[i:j][own[i:j]], sender[i:j][~own[i:j]]]))
-                               for b, i, j in shelves.cut_by_bucket(places >> np.uint64(32))}, ("segments", "probes", "lines"))
+                                   shelves.squeezed(np.r_[sender[i:j][own[i:j]], sender[i:j][~own[i:j]]]), classes)
+                               for b, i, j in shelves.cut_by_bucket(places >> np.uint64(32))}, ("segments", "probes", "lines", "classes"))
     return send
 
 
-def _answer_keys(table: pa.Table) -> pa.Table:
-    """For each shelf, its keys that meet, the group of lines that meet there, and into how many blocks these are split."""
-    segments, probes = ([shelves.unsqueezed(x, np.uint32, True) for x in table[name].to_pylist()] for name in ("segments", "probes"))
-    packed = [np.r_[a, b] for a, b in zip(segments, probes)]
-    row = np.repeat(np.arange(len(packed)), list(map(len, packed)))
-    own = np.concatenate([np.arange(len(x)) < len(a) for x, a in zip(packed, segments)])
-    line = np.concatenate([shelves.unsqueezed(x, np.uint32) for x in table["lines"].to_pylist()]).astype(np.uint64)
-    line = mix(line | table["from_shelf"].to_numpy().astype(np.uint64)[row] << np.uint64(32))
-    keys = np.concatenate(packed)
-    order = np.argsort(keys, kind="stable")
-    keys, row, own, line = keys[order], row[order], own[order], line[order]
-    runs = shelves.first_of_runs(keys)
-    sizes = np.diff(np.r_[runs, len(keys)])
-    held, group = np.logical_or.reduceat(own, runs) if len(runs) else own, np.add.reduceat(line, runs) if len(runs) else line
-    # A line may have sent a key twice.
-    several = np.minimum.reduceat(line, runs) != np.maximum.reduceat(line, runs) if len(runs) else own
-    at = np.repeat(np.arange(len(runs)), sizes)
-    met = np.flatnonzero((held & several)[at])
-    # A shelf needs each key once.
-    pairs = np.unique(np.stack([row[met], at[met]], 1), axis=0)
-    cuts = np.searchsorted(pairs[:, 0], np.arange(len(table) + 1))
-    shared = pairs[:, 1]
-    answers = {"keys": keys[runs][shared], "groups": group[shared], "blocks": (1 + (sizes - 1) // BLOCK_LINES)[shared].astype(np.uint32)}
-    # Keys are in order within each shelf's answer.
-    return pa.table({"_shelf": table["from_shelf"], "bucket": table["bucket"],
-                     **{name: pa.array([shelves.squeezed(x[i:j], name == "keys") for i, j in zip(cuts, cuts[1:])], pa.binary()) for name, x in answers.items()}})
+def _answer_keys(errors: int):
+    """For each shelf, its lines that meet others of like size, the group they meet in, and into how many blocks it is split.
+
+    A group is named after one of its lines, the least by hash. Near copies share many keys, but few
+    such lines, so they meet in few groups.
+    """
+    reach = _reach(errors)
+
+    def answer(table: pa.Table) -> pa.Table:
+        segments, probes = ([shelves.unsqueezed(x, np.uint32, True) for x in table[name].to_pylist()] for name in ("segments", "probes"))
+        numbers = [shelves.unsqueezed(x, np.uint32) for x in table["lines"].to_pylist()]
+        kind = np.concatenate([np.searchsorted(shelves.unsqueezed(x, np.uint32, True), n, "right") - 1
+                               for x, n in zip(table["classes"].to_pylist(), numbers)]).astype(np.uint64)
+        row = np.repeat(np.arange(len(numbers), dtype=np.int32), list(map(len, numbers)))
+        own = np.concatenate([np.arange(len(n)) < len(x) for x, n in zip(segments, numbers)])
+        places = np.concatenate([x for pair in zip(segments, probes) for x in pair]).astype(np.uint64) << np.uint64(16) | kind
+        order = np.argsort(places)
+        places, row, own, number = places[order], row[order], own[order], np.concatenate(numbers)[order]
+        keys, kind = places >> np.uint64(16), (places & np.uint64(0xFFFF)).astype(np.int64)
+        line = mix(number | table["from_shelf"].to_numpy().astype(np.uint64)[row] << np.uint64(32))
+        # Lines of one key are in order of size: where the next is too long for a near copy, another group starts.
+        runs = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (kind[1:] > reach[kind[:-1]])])
+        sizes, leader = np.diff(np.r_[runs, len(keys)]), np.minimum.reduceat(line, runs)
+        # A line may have sent a key twice.
+        meets = np.logical_or.reduceat(own, runs) & (leader != np.maximum.reduceat(line, runs))
+        blocks = 1 + (sizes - 1) // BLOCK_LINES
+        met = np.flatnonzero(np.repeat(meets, sizes))
+        at = np.repeat(np.arange(len(runs)), sizes)[met]
+        group = mix(leader ^ blocks.astype(np.uint64))[at]  # mixed, as the least hashes are all small
+        row, number, blocks = row[met], number[met], blocks[at].astype(np.uint32)
+        order = np.lexsort((group, number, row))
+        row, number, group, blocks = row[order], number[order], group[order], blocks[order]
+        new = _changes(row, number, group)
+        row, answers = row[new], {"lines": number[new], "groups": group[new], "blocks": blocks[new]}
+        cuts = np.searchsorted(row, np.arange(len(table) + 1))
+        return pa.table({"_shelf": table["from_shelf"], **{name: pa.array(
+            [shelves.squeezed(x[i:j], name == "lines") for i, j in zip(cuts, cuts[1:])], pa.binary()) for name, x in answers.items()}})
+    return answer
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where the first of each run of equal rows is in sorted columns."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([x[1:] != x[:-1] for x in columns])
+    return np.flatnonzero(new)
 
 
 def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -366,29 +439,19 @@ _SENT = {"keys": np.uint32, "which": np.int32, "hashes": np.uint64, "docs": np.i
 
 
 def _send_texts(count: int, errors: int, least: int, names: tuple[str, str]):
-    """One row for each bucket: keys, the line of each, and the lines' texts, compressed."""
+    """One row for each bucket: groups, the line of each, and the lines' texts, compressed."""
     def send(table: pa.Table, met: pa.Table) -> pa.Table:
-        copies, met = met.filter(pc.is_valid(met["copies"])), met.filter(pc.is_valid(met["keys"]))
-        parts = [shelves.unsqueezed(x, np.uint32, True) for x in met["keys"].to_pylist()]
-        if not len(table) or not any(map(len, parts)):
+        copies, met = met.filter(pc.is_valid(met["copies"])), met.filter(pc.is_valid(met["lines"]))
+        numbers = np.concatenate([np.empty(0, np.uint32), *(shelves.unsqueezed(x, np.uint32, True) for x in met["lines"].to_pylist())])
+        if not len(table) or not len(numbers):
             return _packed(table, {}, (*_SENT, "texts"))
+        groups, blocks = (np.concatenate([shelves.unsqueezed(x, kind) for x in met[c].to_pylist()]) for c, kind in (("groups", np.uint64), ("blocks", np.uint32)))
         lines = Lines(table, *names)
-        keys, owners, _ = line_keys(lines, lines.originals(least, copies["copies"]), errors)
-        bucket = np.repeat(met["bucket"].to_numpy().astype(np.uint64), list(map(len, parts)))
-        known = (bucket << np.uint64(32)) | np.concatenate(parts)
-        order = np.argsort(known)
-        known = known[order]
-        groups, blocks = (np.concatenate([shelves.unsqueezed(x, kind) for x in met[c].to_pylist()])[order] for c, kind in (("groups", np.uint64), ("blocks", np.uint32)))
-        wanted = _places(keys, count)
-        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        hit = known[at] == wanted
-        keys, owners, groups, blocks = keys[hit], owners[hit], groups[at[hit]], blocks[at[hit]].astype(np.int64)
-        # Near copies share many keys. Those where the same lines meet are worth one: the least, for all these lines.
-        order = np.lexsort((keys, groups, owners))
-        first = np.r_[True, (owners[order][1:] != owners[order][:-1]) | (groups[order][1:] != groups[order][:-1])] if len(order) else order
-        order = order[first.astype(bool)]
-        keys, owners, blocks = keys[order], owners[order], blocks[order]
-        buckets, keys, owners = _block_pairs(keys, owners, blocks, lines.hash[owners], count)
+        owners = classed(lines, lines.originals(least, copies["copies"]), errors)[0][numbers]
+        order = np.lexsort((groups, owners))
+        order = order[_changes(owners[order], groups[order])]
+        owners = owners[order]
+        buckets, keys, owners = _block_pairs(groups[order], owners, blocks[order].astype(np.int64), lines.hash[owners], count)
         order = np.argsort(buckets, kind="stable")
         buckets, keys, owners = buckets[order], keys[order], owners[order]
         sent = {}
@@ -472,18 +535,21 @@ class Texts:
     def __init__(self, texts: list[bytes], errors: int):
         self.texts, self.errors = texts, errors
         self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.bytes_of, self.pairs_of = _counts(texts, 32, _single), _counts(texts, 1024, _neighbours)
+        # Longer lines are compared by words only.
+        shorter = [text if len(text) < BY_WORDS + edits_allowed(BY_WORDS, errors) else b"" for text in texts]
+        self.bytes_of, self.pairs_of = _counts(shorter, 32, _single), _counts(shorter, 1024, _neighbours)
         self.words, self.bounds = _words(texts)
-        numbers = np.diff(self.bounds)
-        kinds = np.repeat(np.arange(len(texts)), numbers) * 256 + (self.words & 255)
+        self.numbers = np.diff(self.bounds)
+        kinds = np.repeat(np.arange(len(texts)), self.numbers) * 256 + (self.words & 255)
         self.words_of = np.minimum(np.bincount(kinds, minlength=256 * len(texts)), 255).astype(np.uint8).reshape(-1, 256)
-        #: Words of a line that may be edited: as many as it has segments.
-        self.edits = numbers // (RUN + SPREAD - 1)
+        self.edits = word_edits_allowed(self.numbers)
 
     def maybe_near(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that quick tests don't rule out."""
         by_words = np.minimum(self.sizes[one], self.sizes[other]) >= BY_WORDS
         a, b = one[by_words], other[by_words]
+        close = np.abs(self.numbers[a] - self.numbers[b]) <= np.minimum(self.edits[a], self.edits[b])
+        a, b = a[close], b[close]
         # One edit changes the count of at most two bytes or words by one, and of at most four pairs of neighbours.
         close = (_apart(self.words_of, a, b) + 1) // 2 <= np.minimum(self.edits[a], self.edits[b])
         long = a[close], b[close]
@@ -596,8 +662,8 @@ def remove_repeated_lines(docs: DataFrame, errors: int = 2, least: int = 24, id_
     exact = (by_shelf.applyInArrow(_send_hashes(count, least, names), "bucket long, from_shelf int, hashes binary, docs binary")
              .groupBy("bucket").applyInArrow(_answer_hashes, "_shelf int, copies binary"))
     met = (by_shelf.cogroup(exact.groupBy("_shelf"))
-           .applyInArrow(_send_keys(count, errors, least, names), "bucket long, from_shelf int, segments binary, probes binary, lines binary")
-           .groupBy("bucket").applyInArrow(_answer_keys, "_shelf int, bucket long, keys binary, groups binary, blocks binary"))
+           .applyInArrow(_send_keys(count, errors, least, names), "bucket long, from_shelf int, segments binary, probes binary, lines binary, classes binary")
+           .groupBy("bucket").applyInArrow(_answer_keys(errors), "_shelf int, lines binary, groups binary, blocks binary"))
     near = (by_shelf.cogroup(met.unionByName(exact, allowMissingColumns=True).groupBy("_shelf"))
             .applyInArrow(_send_texts(count, errors, least, names),
                           "bucket long, from_shelf int, " + ", ".join(f"{c} binary" for c in (*_SENT, "texts")))

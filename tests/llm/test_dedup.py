@@ -8,9 +8,10 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelframe.llm import line_join
+from reelframe.llm import line_join, shelves
 from reelframe.llm.exact_copies import exact_copies
 from reelframe.llm.line_join import edit_distance_within, remove_repeated_lines
 from reelframe.llm.repeated_passages import remove_repeated_passages
@@ -204,6 +205,25 @@ def test_lines_of_a_frequent_template_are_compared_in_blocks():
     assert {(a, b) for g in groups.values() for a in g for b in g} == {(a, b) for a in range(90) for b in range(90)}
 
 
+def test_only_lines_of_like_size_meet_and_near_copies_meet_in_few_groups():
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(500)]
+    template = rng.choices(vocabulary, k=80)
+    texts = []
+    for _ in range(60):  # near copies, each with other words replaced
+        words = list(template)
+        for k in rng.sample(range(80), 5):
+            words[k] = rng.choice(vocabulary)
+        texts.append(" ".join(words))
+    texts += [" ".join(template[:12] + rng.choices(vocabulary, k=size)) for size in (20, 200, 400, 800)]
+    shelf = pa.table({"_shelf": pa.array([0] * len(texts), pa.int32()), "text": texts, "doc_id": list(range(len(texts)))})
+    known = pa.table({"copies": pa.array([b""], pa.binary())})
+    answer = line_join._answer_keys(2)(line_join._send_keys(1, 2, 24, ("text", "doc_id"))(shelf, known))
+    met = np.concatenate([shelves.unsqueezed(x, np.uint32, True) for x in answer["lines"].to_pylist()])
+    assert len(np.unique(met)) == 60
+    assert len(met) < 60 * 12  # they share some 30 keys each
+
+
 @pytest.mark.parametrize("operator", [exact_copies, similar_documents, remove_repeated_passages, remove_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
