@@ -20,6 +20,7 @@ Exact copies of a line, however short, are recognised by its hash before that.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 import numpy as np
@@ -30,9 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reelframe.llm import shelves
-from reelframe.llm.words import binary, doc_ids, mix, powers, string_slices, _BYTE_VALUES, _SPACE
+from reelframe.llm.words import binary, doc_ids, mix, powers, string_slices, _BASE, _BYTE_VALUES, _SPACE
 
 _VALUES = mix(_BYTE_VALUES + np.uint64(1)) | np.uint64(1)  # white space counts here
+#: The same of two bytes in a row, read as one little-endian number.
+_PAIR_VALUES = (_VALUES[:, None] * np.uint64(_BASE) + _VALUES).ravel()
 
 #: From this length in bytes on, a tenth of a line is too many edits to look for equal segments.
 LONG = 60
@@ -45,6 +48,8 @@ WIDE, SPREAD = 30, 3
 BY_WORDS = 320
 #: Lines with a common key that are compared in one task: those of two blocks of this many.
 BLOCK_LINES = 10_000
+#: Pairs of lines that are tested together, unless the next line of each group has more.
+PAIRS = 50_000
 #: Letters and digits; all bytes of other alphabets count as letters.
 _LETTER = np.array([k >= 128 or chr(k).isalnum() for k in range(256)])
 
@@ -125,6 +130,42 @@ def _distance_in_band(places: dict[int, int], rows: int, b: Sequence[int], error
     return distance
 
 
+class Sums:
+    """Sums of the hash values of all bytes before any place in ``data``.
+
+    They are added up for every second place, which is all that the hashes of whole lines need.
+    """
+
+    def __init__(self, data: np.ndarray):
+        self.data, (self.up, self.down) = data, powers(len(data) + 1)
+        half = len(data) // 2
+        self.even = np.zeros(half + 1, np.uint64)
+        np.cumsum(_PAIR_VALUES[data[:2 * half].view("<u2")] * self.up[:2 * half:2], out=self.even[1:])
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        found = self.even[places >> 1]
+        odd = np.flatnonzero(places & 1)
+        last = places[odd] - 1
+        found[odd] += _VALUES[self.data[last]] * self.up[last]
+        return found
+
+    @functools.cached_property
+    def all(self) -> np.ndarray:
+        """The sums at all places, the end included."""
+        sums = np.empty(len(self.data) + 1, np.uint64)
+        sums[::2] = self.even
+        sums[1::2] = self.even[:(len(self.data) + 1) // 2] + _VALUES[self.data[::2]] * self.up[:len(self.data):2]
+        return sums
+
+
+def _filled(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Whether each line has a character that is not white space."""
+    filled = ~_SPACE[data[begin]]
+    for k in np.flatnonzero(~filled & (stop > begin)).tolist():
+        filled[k] = not data[begin[k]:stop[k]].tobytes().isspace()
+    return filled
+
+
 class Lines:
     """The lines of a shelf's texts: their bounds, documents, places and hashes."""
 
@@ -138,32 +179,29 @@ class Lines:
             owner = np.searchsorted(offsets, begin, "right") - 1
             stop = np.r_[begin[1:], len(data)]
             stop = np.where(data[stop - 1] == 0x0A, stop - 1, stop) if len(begin) else stop[:0]
-            up, down = powers(len(data) + 1)
-            sums = np.zeros(len(data) + 1, np.uint64)
-            np.cumsum(_VALUES[data] * up[:len(data)], out=sums[1:])
-            part = len(self.parts)
-            self.parts.append((row, data, offsets, sums, down))
+            sums, part = Sums(data), len(self.parts)
+            self.parts.append((data, sums))
             owners.append(owner + row)
             starts.append(begin)
             ends.append(stop)
             where.append(np.full(len(begin), part))
-            hashes.append(mix((sums[stop] - sums[begin]) * down[begin]))
-            seen = np.r_[0, np.cumsum(~_SPACE[data])]
-            filled.append(seen[stop] > seen[begin])
+            hashes.append(mix((sums.at(stop) - sums.at(begin)) * sums.down[begin]))
+            filled.append(_filled(data, begin, stop))
         none = np.empty(0, np.int64)
         self.owner, self.start, self.end, self.part = (np.concatenate([none, *x]) for x in (owners, starts, ends, where))
         self.hash, self.doc = np.concatenate([none.astype(np.uint64), *hashes]), ids[self.owner]
         self.filled = np.concatenate([none.astype(bool), *filled])
         first = np.searchsorted(self.owner, self.owner)
         self.place = np.arange(len(self.owner)) - first
+        self._word_starts: dict[int, np.ndarray] = {}
 
     def substrings(self, lines: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Hashes of the bytes ``start`` to ``start + length`` of each line."""
         out = np.empty(len(lines), np.uint64)
-        for k, (_, _, _, sums, down) in enumerate(self.parts):
+        for k, (_, sums) in enumerate(self.parts):
             mine = self.part[lines] == k
             low = self.start[lines[mine]] + start[mine]
-            out[mine] = (sums[low + length[mine]] - sums[low]) * down[low]
+            out[mine] = (sums.all[low + length[mine]] - sums.all[low]) * sums.down[low]
         return out
 
     def removable(self, least: int) -> np.ndarray:
@@ -184,14 +222,19 @@ class Lines:
     def words(self, lines: np.ndarray) -> np.ndarray:
         """The number of words of each line that is not empty, marks and blanks before the first counting as one."""
         out = np.empty(len(lines), np.int64)
-        for k, (_, data, _, _, _) in enumerate(self.parts):
-            starts, mine = self.start[self.part == k], self.part[lines] == k
-            before = np.r_[0, np.cumsum(word_starts(data, starts))]
-            out[mine] = 1 + before[self.end[lines[mine]]] - before[self.start[lines[mine]] + 1]
+        for k in np.unique(self.part[lines]).tolist():
+            mine, starts = self.part[lines] == k, np.flatnonzero(self.word_starts(k))
+            out[mine] = 1 + np.searchsorted(starts, self.end[lines[mine]]) - np.searchsorted(starts, self.start[lines[mine]] + 1)
         return out
 
+    def word_starts(self, part: int) -> np.ndarray:
+        """Whether a word starts at each byte of a part; lines start anew."""
+        if part not in self._word_starts:
+            self._word_starts[part] = word_starts(self.parts[part][0], self.start[self.part == part])
+        return self._word_starts[part]
+
     def text(self, line: int) -> bytes:
-        return self.parts[self.part[line]][1][self.start[line]:self.end[line]].tobytes()
+        return self.parts[self.part[line]][0][self.start[line]:self.end[line]].tobytes()
 
 
 def word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -251,20 +294,21 @@ def run_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     Two lines that share ``RUN + SPREAD - 1`` words in a row share the least key among them.
     """
     keys, owners, wide = [np.empty(0, np.uint64)], [chosen[:0]], [chosen[:0]]
-    for k, (_, data, _, sums, down) in enumerate(lines.parts):
+    for k, (data, sums) in enumerate(lines.parts):
         mine = np.sort(chosen[lines.part[chosen] == k])
-        starts = lines.start[lines.part == k]
-        begins, letter = word_starts(data, starts[starts < len(data)]), _LETTER[data]
+        if not len(mine):
+            continue
+        begins, letter = lines.word_starts(k), _LETTER[data]
         ends = letter.copy()
         ends[:-1] &= ~letter[1:] | begins[1:]
         begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        if len(begin) < RUN or not len(mine):
+        if len(begin) < RUN:
             continue
         begin, end = begin[:len(begin) - RUN + 1], end[RUN - 1:]
         at = np.searchsorted(lines.start[mine], begin, "right") - 1
         inside = (at >= 0) & (end <= lines.end[mine[at]])
         begin, end, line = begin[inside], end[inside], mine[at[inside]]
-        key = mix((sums[end] - sums[begin]) * down[begin])
+        key = mix((sums.all[end] - sums.all[begin]) * sums.down[begin])
         place = at[inside]
         many = np.bincount(place, minlength=len(mine)) + RUN - 1 >= WIDE
         wide.append(mine[many])
@@ -575,25 +619,29 @@ def near_copies(keys: np.ndarray, which: np.ndarray, rank: np.ndarray, texts: li
     keys, which = keys[order], which[order]
     runs = np.r_[shelves.first_of_runs(keys), len(keys)].astype(np.int64)
     lines, parted = Texts(texts, errors), set()
-    # The first text of every run is compared with all later ones, then the second, and so on.
+    # The first text of every run is compared with all later ones, then the next few, and so on.
     # Texts known as copies are not asked again, so a large group of copies takes few steps.
-    starts, ends = runs[:-1], runs[1:]
+    starts, ends, several = runs[:-1], runs[1:], 1
     while True:
         inside = ends - starts > 1
         starts, ends = starts[inside], ends[inside]
         if not len(starts):
             return copy
         waiting = np.flatnonzero(~copy[which])
-        low, high = np.searchsorted(waiting, starts, "right"), np.searchsorted(waiting, ends)
+        firsts = np.minimum(several, ends - starts - 1)
+        first = np.repeat(starts - (np.cumsum(firsts) - firsts), firsts) + np.arange(firsts.sum())
+        low, high = np.searchsorted(waiting, first, "right"), np.repeat(np.searchsorted(waiting, ends), firsts)
         number = high - low
-        one = np.repeat(which[starts], number)
+        one = np.repeat(which[first], number)
         other = which[waiting[np.repeat(low - (np.cumsum(number) - number), number) + np.arange(number.sum())]]
         one, other = lines.maybe_near(one, other)
         for pair in zip(one.tolist(), other.tolist()):
             if not copy[pair[1]] and pair not in parted:
                 copy[pair[1]] = lines.near(*pair)
                 parted.add(pair)
-        starts = starts + 1
+        starts = starts + several
+        left = np.maximum(np.searchsorted(waiting, ends) - np.searchsorted(waiting, starts), 0).sum()
+        several = int(max(1, min(2 * several, PAIRS // max(left, 1))))
 
 
 def _compare(errors: int):

@@ -205,6 +205,17 @@ def test_lines_of_a_frequent_template_are_compared_in_blocks():
     assert {(a, b) for g in groups.values() for a in g for b in g} == {(a, b) for a in range(90) for b in range(90)}
 
 
+def test_a_large_group_of_lines_is_compared_in_few_rounds(monkeypatch):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh", k=40)).encode() for _ in range(600)]  # invented
+    texts += [text[:20] + b"x" + text[21:] for text in texts[300:500]]
+    rounds, test = [], line_join.Texts.maybe_near
+    monkeypatch.setattr(line_join.Texts, "maybe_near", lambda self, *pairs: rounds.append(len(pairs[0])) or test(self, *pairs))
+    copy = line_join.near_copies(np.zeros(len(texts), np.uint64), np.arange(len(texts)), np.arange(len(texts)), texts, 2)
+    assert np.flatnonzero(copy).tolist() == list(range(600, 800))
+    assert len(rounds) < 40 and max(rounds) <= line_join.PAIRS
+
+
 def test_only_lines_of_like_size_meet_and_near_copies_meet_in_few_groups():
     rng = random.Random(6)
     vocabulary = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(500)]
