@@ -25,6 +25,6 @@ def nearest_to_profiles(index: TermIndex, profiles: DataFrame, left_out: DataFra
     ``profiles`` has one row ``(profile, term, share)`` for each term, ``left_out`` the films that a
     profile must not be given, as ``(profile, film)``. Ties go to the smaller film.
     """
-    queries = term_lists(profiles, "profile", "share").withColumnRenamed("profile", "query")
+    queries = stage(term_lists(profiles, "profile", "share").withColumnRenamed("profile", "query"), "profiles")
     found = best_films(stage(index.vectors(), "film-terms"), queries, left_out.withColumnRenamed("profile", "query"), top, cosine=False, hot_df=hot_df)
     return found.where("score > 0").withColumnRenamed("query", "profile")

@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from reelframe.operators import similarity, term_search
 
@@ -128,3 +130,13 @@ def test_neighbours_from_several_blocks(spark, monkeypatch):
     texts |= {i: "" for i in range(300, 310)}
     assert as_lists(similarity.nearest_films(features(spark, texts), None, top=6)) == brute_force(texts, 6)
     assert as_lists(similarity.nearest_films(features(spark, texts), [7, 305], top=6)) == brute_force(texts, 6, [7, 305])
+
+
+def test_pairs_of_small_blocks_are_scored_in_many_tasks(spark, monkeypatch):
+    def tasks(*_):
+        return lambda queries, films: pa.table({"query": [TaskContext.get().partitionId()], "film": [len(films)], "score": [1.0]})
+
+    monkeypatch.setattr(term_search, "FILM_BLOCK", 20)
+    monkeypatch.setattr(term_search, "_best_of_block", tasks)
+    found = similarity.nearest_films(features(spark, {i: f"drama w{i % 9}" for i in range(400)}), None)
+    assert found.select("seed_id").distinct().count() >= 10
